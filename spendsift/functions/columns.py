@@ -1,8 +1,9 @@
-"""General helpers for building column expressions."""
+"""General helpers for building columns and tables."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,3 +42,8 @@ def evaluate_once(table: DataFrame, **columns: Column) -> DataFrame:
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     others = [quoted(name) for name in table.columns if name not in columns]
     return table.select(*others, F.inline(F.array(values)))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """Put tables under each other by column name; a column that one lacks is null there."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendsift.functions.columns import evaluate_once
 from spendsift.functions.text import merchant_name
 from spendsift.operators import signs
-from spendsift.operators.cleaning import clean_text, with_dates
+from spendsift.operators.cleaning import clean_text, with_dates, with_money_values
 from spendsift.operators.ordering import SortedRows
 
 
@@ -45,6 +45,16 @@ def keep_expenses(rows: DataFrame) -> DataFrame:
     return with_dates(clean_text(_spending(rows)))
 
 
+def expenses_under_each_mode(rows: DataFrame) -> DataFrame:
+    """Each raw row once for every ``sign_mode`` under which it would be an expense."""
+    readings = (
+        F.struct(F.lit(mode).alias("sign_mode"), amount.alias("signed_amount"))
+        for mode, amount in signs.signed_amounts().items()
+    )
+    signed = with_money_values(rows).select(*rows.columns, F.inline(F.array(*readings)))
+    return with_dates(clean_text(signed.where(F.col("signed_amount") < 0)))
+
+
 def find_movements(rows: DataFrame) -> DataFrame:
     """Dated rows in which money moved, with ``spend`` and ``inflow`` (null where there is none).
 

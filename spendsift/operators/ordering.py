@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import ColumnOrName, long_array
+from spendsift.operators.skew import KeyedRows
 from spendsift.workspace import materialize, pin
 
 
@@ -97,3 +98,21 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows from 1 without gaps, overall or in each group of ``within``."""
     return SortedRows(table, order_by, within).numbered(name)
+
+
+def with_previous(
+    table: DataFrame,
+    columns: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    within: Sequence[str],
+) -> DataFrame:
+    """Add ``previous``, a struct of ``columns`` from the group's row before; null on the first.
+
+    Small groups take a plain window, and only the crowded ones pay for the range sort.
+    """
+    ordinary, crowded = KeyedRows(materialize(table), within).split()
+    group = Window.partitionBy(*within).orderBy(*order_by)
+    result = ordinary.withColumn("previous", F.lag(F.struct(*columns)).over(group))
+    if crowded is None:
+        return result
+    return result.unionByName(SortedRows(crowded, order_by, within).with_previous(columns))

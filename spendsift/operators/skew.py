@@ -12,24 +12,22 @@ from spendsift.functions.columns import long_array
 
 BUCKETS_PER_PARTITION = 16
 # Fewer rows than this are never worth splitting.
-MIN_ROWS_PER_SALT = 2_000
+MIN_ROWS_PER_SALT = 5_000
 
 
-class SaltedRows:
-    """Rows prepared for equi-joins in which no key overloads a task.
+class KeyedRows:
+    """Rows, and which of their keys would overload a task.
 
-    Keys are hashed into a fixed number of buckets, and the rows of each bucket are counted.
-    The rows of a crowded bucket are dealt out over several salts, and the other side's rows in
-    that bucket are repeated once per salt. The result equals that of the plain join.
+    Keys are hashed into a fixed number of buckets and the rows of each bucket are counted, so
+    the counts stay small whatever the data. A bucket is crowded if it holds more than a quarter
+    of an average shuffle partition.
 
     ``rows`` is scanned for the count, so it should be a stored or materialized table.
-    ``spread_by`` names columns that tell the rows of one key apart.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
-        self._spread_by = list(spread_by)
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         buckets = partitions * BUCKETS_PER_PARTITION
@@ -39,8 +37,19 @@ class SaltedRows:
         salts = [math.ceil(sizes.get(number, 1) / rows_per_salt) for number in range(buckets)]
         self._salts = long_array(salts)[bucket] if max(salts) > 1 else None
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner, left, semi or anti join with a table that has few rows per key."""
+    def split(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows whose keys are safe for a window, and the crowded rest if there is any."""
+        if self._salts is None:
+            return self._rows, None
+        return self._rows.where(self._salts == 1), self._rows.where(self._salts > 1)
+
+    def join(self, lookup: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Inner, left, semi or anti join with a table that has few rows per key.
+
+        The rows of a crowded bucket are dealt out over several salts by the columns
+        ``spread_by``, and the lookup's rows in that bucket are repeated once per salt. The
+        result equals that of the plain join.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted join cannot be of type {how!r}.")
         if self._salts is None:
@@ -49,7 +58,7 @@ class SaltedRows:
         key_types = {key: F.col(key).cast(self._rows.schema[key].dataType) for key in self._keys}
         every_salt = F.explode(F.sequence(F.lit(0), self._salts - 1))
         repeated = lookup.withColumns(key_types).withColumn("_salt", every_salt)
-        dealt = self._rows.withColumn("_salt", F.pmod(F.xxhash64(*self._spread_by), self._salts))
+        dealt = self._rows.withColumn("_salt", F.pmod(F.hash(*spread_by), self._salts))
         return dealt.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
 
@@ -60,8 +69,8 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` on ``keys``, splitting hot keys; see ``SaltedRows``."""
-    return SaltedRows(rows, keys, spread_by).join(lookup, how)
+    """Join ``rows`` to ``lookup`` on ``keys``, splitting hot keys; see ``KeyedRows.join``."""
+    return KeyedRows(rows, keys).join(lookup, spread_by, how)
 
 
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:

@@ -18,14 +18,13 @@ from spendsift.schema import SOURCE
 from spendsift.sinks.csv_reports import write_wide_table
 from spendsift.workspace import materialize, new_folder
 
-SUMMARY_COLUMNS = ("category_group", "category", "description", "is_total", "count", "total_amount")
 _GROUP_LINE = ("category_group", "group_slug", "line_no")
 
 
 def merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much was spent by group, category and description, ending in a grand total."""
     lines = summaries.merchant_summary(Dataset(spark, data_dir).labelled).numbered()
-    return money_as_double(lines.select("line_no", *SUMMARY_COLUMNS))
+    return money_as_double(lines.select("line_no", *summaries.SUMMARY_COLUMNS))
 
 
 def group_category_summaries(

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import quoted
+from spendsift.functions.columns import ColumnOrName, quoted
 from spendsift.functions.money import share, total
 from spendsift.functions.text import present, slug, trim
 from spendsift.schema import POSITION, SOURCE
@@ -22,6 +22,8 @@ TOTAL = "__TOTAL__"
 GROUP_TOTAL = "__GROUP_TOTAL__"
 GROUP_SUBTOTAL = "__GROUP_SUBTOTAL__"
 
+SUMMARY_COLUMNS = ("category_group", "category", "description", "is_total", "count", "total_amount")
+
 # What a detail table shows, where the expenses have it. Credit is never shown.
 DETAIL_COLUMNS = (
     "posted_date",
@@ -49,7 +51,7 @@ def merchant_summary(
     """
     body = _by_description(labelled, levels)
     labels = {**dict.fromkeys(levels, ALL), "description": TOTAL}
-    return Report(append_totals(body, _add_up(body), labels), _summary_order(levels))
+    return Report(append_totals(body, _add_up(body), labels), summary_order(levels))
 
 
 def folder_summaries(labelled: DataFrame, rows: DataFrame) -> Report:
@@ -59,7 +61,7 @@ def folder_summaries(labelled: DataFrame, rows: DataFrame) -> Report:
     every_folder = body.unionByName(rows.select("source_dir"), allowMissingColumns=True)
     labels = {**dict.fromkeys(levels, ALL), "description": TOTAL}
     lines = append_totals(body, _add_up(every_folder, "source_dir"), labels)
-    return Report(lines, _summary_order(levels), sections=["source_dir"])
+    return Report(lines, summary_order(levels), sections=["source_dir"])
 
 
 def category_summaries(labelled: DataFrame) -> Report:
@@ -147,6 +149,12 @@ def yearly_subtotals(labelled: DataFrame) -> DataFrame:
     )
 
 
+def summary_order(levels: Sequence[str]) -> list[ColumnOrName]:
+    """The order of a summary's lines: by ``levels``, total and description, the total line last."""
+    by_level = map(F.asc_nulls_last, levels)
+    return ["is_total", *by_level, F.desc("total_amount"), F.asc_nulls_last("description")]
+
+
 def append_totals(body: DataFrame, totals: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Add total lines to a report. They get the ``labels``, ``is_total`` and otherwise nulls."""
     marks = {name: F.lit(value) for name, value in {**labels, "is_total": True}.items()}
@@ -165,10 +173,5 @@ def _add_up(body: DataFrame, *keys: str) -> DataFrame:
     return body.groupBy(*keys).agg(*(total(name).alias(name) for name in ("count", "total_amount")))
 
 
-def _summary_order(levels: Sequence[str]) -> list:
-    by_level = map(F.asc_nulls_last, levels)
-    return ["is_total", *by_level, F.desc("total_amount"), F.asc_nulls_last("description")]
-
-
 def _with_slug(lines: DataFrame) -> DataFrame:
     return lines.withColumn("group_slug", slug("category_group"))

@@ -44,16 +44,7 @@ class TableStore:
         """The table's current rows. If it does not exist yet, an empty table ``like`` this."""
         if name not in self and like is not None:
             return like.where(F.lit(False))
-        table = self._state["tables"][name]
-        rows = self._scan(StructType.fromJson(table["schema"]), table["rows"])
-        if table["deletes"]:
-            key = table["key"]
-            deletes = self._scan(rows.select(*key, "_version").schema, table["deletes"])
-            last_delete = deletes.groupBy(*key).agg(F.max("_version").alias("_deleted"))
-            joined = salted_join(rows, last_delete, key, table["row_key"], "left")
-            alive = F.col("_version") >= F.coalesce("_deleted", F.lit(0))
-            rows = joined.where(alive).select(rows.columns)
-        return rows.drop("_version")
+        return self._current_rows(self._state["tables"][name])
 
     def begin(self) -> Update:
         """Start an update. Readers see none of it before its ``commit``."""
@@ -65,6 +56,17 @@ class TableStore:
         update.overwrite(name, self.read(name))
         update.commit()
 
+    def _current_rows(self, table: dict) -> DataFrame:
+        rows = self._scan(StructType.fromJson(table["schema"]), table["rows"])
+        if table["deletes"]:
+            key = table["key"]
+            deletes = self._scan(rows.select(*key, "_version").schema, table["deletes"])
+            last_delete = deletes.groupBy(*key).agg(F.max("_version").alias("_deleted"))
+            joined = salted_join(rows, last_delete, key, table["row_key"], "left")
+            alive = F.col("_version") >= F.coalesce("_deleted", F.lit(0))
+            rows = joined.where(alive).select(rows.columns)
+        return rows.drop("_version")
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
@@ -111,6 +113,10 @@ class Update:
         """Remove the earlier commits' rows that match a row of ``keys``."""
         self._mark_deleted(name, self._write(name, keys)[0], keys.columns, row_key)
 
+    def read(self, name: str) -> DataFrame:
+        """A table's rows as they will be after the commit."""
+        return self._store._current_rows(self._state["tables"][name])
+
     def commit(self, batch_id: int | None = None) -> None:
         """Publish the update; a stream passes the batch that it completes."""
         if batch_id is not None:

@@ -20,11 +20,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendsift.functions.columns import stack
 from spendsift.functions.money import total
 from spendsift.functions.paths import is_csv_name
 from spendsift.sources.file_access import FileSystems
 from spendsift.sources.formats import FALLBACK_ENCODING, decode
-from spendsift.sources.layouts import stack
 from spendsift.sources.ranges import read_in_pieces
 from spendsift.sources.records import LARGE_FILE_BYTES, OpenFiles, Step, with_header_text
 from spendsift.storage import hadoop_path

@@ -6,7 +6,9 @@ one in every folder, so here the dialect is data: a few columns beside the file'
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +45,11 @@ def record_pattern(delimiter: str, quote: str) -> str:
     return f"{cell}(?:{delimiter}{cell})*+"
 
 
-def own_record_pattern() -> Column:
-    """The ``record_pattern`` of each row's ``delimiter`` and ``quote_char``."""
-    dialects = [delimiter + quote for delimiter in DELIMITERS for quote in QUOTES]
-    patterns = F.map_from_arrays(F.lit(dialects), F.lit([record_pattern(*d) for d in dialects]))
-    return patterns[F.concat("delimiter", "quote_char")]
+def dialect_pattern(build: Callable[[str, str], str] = record_pattern) -> Column:
+    """The pattern that ``build`` gives for each row's ``delimiter`` and ``quote_char``."""
+    patterns = {d + quote: build(d, quote) for d in DELIMITERS for quote in QUOTES}
+    by_dialect = F.from_json(F.lit(json.dumps(patterns)), "map<string,string>")
+    return by_dialect[F.concat("delimiter", "quote_char")]
 
 
 def decode_single_byte(content: Column, encoding: str) -> Column:

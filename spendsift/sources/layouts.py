@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +84,3 @@ def bind_roles(
         *(first_of(names).cast("string").alias(role) for role, names in role_names.items()),
         F.coalesce(*labels).alias("bank_label"),
     )
-
-
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """Put tables under each other by column name; a column that one lacks is null there."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendsift.dataset import Dataset
 from spendsift.functions.money import money_as_double
-from spendsift.sources import archives, enriched, headerless, statements
+from spendsift.sources import archives, enriched, headerless, recovery, statements
 from spendsift.sources.layouts import KEY_ROLES
 
 
@@ -65,6 +65,11 @@ def record_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.audit_repairs(Dataset(spark, data_dir).all_statements)
 
 
+def recover_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of the files that plain reading gets wrong, with the repairs made."""
+    return recovery.recover_transactions(Dataset(spark, data_dir).table("statement_files"))
+
+
 def scan_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Already-categorized files as one typed table."""
     rows = enriched.scan_enriched(Dataset(spark, data_dir).enriched_files)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.sources.file_access import FileSystems
-from spendsift.sources.formats import LINE_BREAK, UTF_8, decode, decode_as, own_record_pattern
+from spendsift.sources.formats import LINE_BREAK, UTF_8, decode, decode_as, dialect_pattern
 from spendsift.sources.records import Step, with_header_text
 from spendsift.workspace import materialize
 
@@ -66,7 +66,7 @@ def _summarize_quoting(lines: DataFrame) -> DataFrame:
 
     def closed_length(text: Column, how_many: str) -> Column:
         ended_records = F.concat(
-            F.lit(r"\A(?:"), own_record_pattern(), F.lit(f"{LINE_BREAK}){how_many}")
+            F.lit(r"\A(?:"), dialect_pattern(), F.lit(f"{LINE_BREAK}){how_many}")
         )
         return F.length(F.call_function("regexp_extract", text, ended_records, F.lit(0)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from spendsift.functions.columns import evaluate_once
-from spendsift.sources.formats import LINE_BREAK, own_record_pattern
+from spendsift.sources.formats import LINE_BREAK, dialect_pattern
 from spendsift.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -67,7 +67,7 @@ def open_files(
     is_large = F.coalesce(F.octet_length(content) > large_file_bytes, F.lit(False))
     per_piece = max(1, large_file_bytes // _BYTES_PER_RECORD)
     run_of_records = F.concat(
-        F.lit(r"(?:(?!\z)"), own_record_pattern(), F.lit(rf"(?:{LINE_BREAK}|\z)){{1,{per_piece}}}+")
+        F.lit(r"(?:(?!\z)"), dialect_pattern(), F.lit(rf"(?:{LINE_BREAK}|\z)){{1,{per_piece}}}+")
     )
     large = with_header_text(describe(files.where(is_large)))
     pieces = large.select(
@@ -88,7 +88,7 @@ def cut_size(files: DataFrame, content: str, large_file_bytes: int) -> int | Non
 
 def with_header_text(described: DataFrame) -> DataFrame:
     """Add ``header_text``, the body's first record, which every piece of a file needs."""
-    first_record = F.concat(F.lit(r"\A"), own_record_pattern())
+    first_record = F.concat(F.lit(r"\A"), dialect_pattern())
     extracted = F.call_function("regexp_extract", F.col("body"), first_record, F.lit(0))
     return described.withColumn("header_text", extracted)
 
