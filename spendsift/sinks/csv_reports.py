@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import ColumnOrName
+from spendsift.functions.columns import ColumnOrName, quoted
 from spendsift.operators.ordering import SortedRows, number_rows
 from spendsift.workspace import run_together
 
@@ -66,7 +66,8 @@ class Report:
     def read_back(self, path: str) -> DataFrame:
         """The lines as they stand in the files at ``path``."""
         reader = self.lines.sparkSession.read.schema(self.lines.schema).options(**_DIALECT)
-        return reader.csv(path, multiLine=True, nullValue=_NULL_MARKER).select(self.lines.columns)
+        lines = reader.csv(path, multiLine=True, nullValue=_NULL_MARKER)
+        return lines.select(*map(quoted, self.lines.columns))
 
     @property
     def _split_by(self) -> list[str]:

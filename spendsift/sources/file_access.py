@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_BATCH = 8 * 2**20
 
 
 class FileSystems:
@@ -35,3 +42,33 @@ class FileSystems:
             self._by_root[root] = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
         file_system, base = self._by_root[root]
         return file_system, base.rstrip("/") + path
+
+
+def with_file_bytes(
+    requests: DataFrame, read: Callable[[FileSystems, dict], dict], tasks: int
+) -> DataFrame:
+    """Share the requests out over ``tasks``, where ``read`` fetches each one's ``file_bytes``.
+
+    ``read`` returns them in a dict, along with any other columns of the request that it changes.
+    """
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_systems = FileSystems()
+        for batch in batches:
+            schema = batch.schema.append(pa.field("file_bytes", pa.binary()))
+            bundle, size = [], 0
+            for request in batch.to_pylist():
+                bundle.append(request | read(file_systems, request))
+                size += len(bundle[-1]["file_bytes"] or b"")
+                if size >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(bundle, schema)
+                    bundle, size = [], 0
+            yield pa.RecordBatch.from_pylist(bundle, schema)
+
+    schema = requests.withColumn("file_bytes", F.lit(None).cast("binary")).schema
+    return requests.repartition(tasks, *requests.columns).mapInArrow(read_all, schema)
+
+
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks should read this much."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / _BYTES_PER_TASK))

@@ -8,11 +8,11 @@ Nothing is ever written to an input folder.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import cached_property
 
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spendsift.functions.columns import stack
 from spendsift.functions.money import total
 from spendsift.functions.paths import is_csv_name
-from spendsift.sources.file_access import FileSystems
+from spendsift.sources.file_access import FileSystems, tasks_for, with_file_bytes
 from spendsift.sources.formats import FALLBACK_ENCODING, decode
 from spendsift.sources.ranges import read_in_pieces
 from spendsift.sources.records import LARGE_FILE_BYTES, OpenFiles, Step, with_header_text
@@ -32,7 +32,6 @@ from spendsift.workspace import materialize
 
 # After this many entries a task hands its unvisited folders back to be shared out.
 ENTRIES_PER_TASK = 20_000
-_BYTES_PER_TASK = 64 * 2**20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 16 * 2**10
 
@@ -128,23 +127,10 @@ def list_files(
 
 def read_files(listing: DataFrame) -> DataFrame:
     """The ``file_bytes`` of listed files; null for one that has gone or may not be read."""
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_systems = FileSystems()
-        for batch in batches:
-            bundles = batch["size_bytes"].fillna(0).cumsum() // LARGE_FILE_BYTES
-            for _, files in batch.groupby(bundles):
-                contents = [
-                    None if pd.isna(size) else _read_whole(file_systems, path)
-                    for path, size in zip(files["file_path"], files["size_bytes"])
-                ]
-                yield pd.DataFrame({"file_path": files["file_path"], "file_bytes": contents})
-
     (cost,) = listing.agg(total(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(cost / _BYTES_PER_TASK))
-    shared_out = listing.select("file_path", "size_bytes").repartition(tasks, "file_path")
-    return shared_out.mapInPandas(read, "file_path string, file_bytes binary")
+    requests = listing.select("file_path", "size_bytes")
+    tasks = tasks_for(listing.sparkSession, cost)
+    return with_file_bytes(requests, _read_whole, tasks).drop("size_bytes")
 
 
 def _walk(file_systems: FileSystems, paths: Sequence[str], budget: int) -> Iterator[tuple]:
@@ -171,10 +157,10 @@ def _walk(file_systems: FileSystems, paths: Sequence[str], budget: int) -> Itera
             queue.extend((f"{folder}/{child.base_name}", child, False) for child in children)
 
 
-def _read_whole(file_systems: FileSystems, path: str) -> bytes | None:
+def _read_whole(file_systems: FileSystems, listed: dict) -> dict:
     # Other errors may be passing ones; they fail the task, so that Spark tries it again.
-    try:
-        with file_systems.open(path) as file:
-            return file.read()
-    except (FileNotFoundError, PermissionError):
-        return None
+    if listed["size_bytes"] is not None:
+        with suppress(FileNotFoundError, PermissionError):
+            with file_systems.open(listed["file_path"]) as file:
+                return {"file_bytes": file.read()}
+    return {"file_bytes": None}

@@ -9,21 +9,18 @@ summaries along the file settles every boundary exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsift.sources.file_access import FileSystems
+from spendsift.sources.file_access import FileSystems, tasks_for, with_file_bytes
 from spendsift.sources.formats import LINE_BREAK, UTF_8, decode, decode_as, dialect_pattern
 from spendsift.sources.records import Step, with_header_text
 from spendsift.workspace import materialize
 
 # The dialect of a large file is detected on its first lines, up to about this size.
 _HEAD_BYTES = 4 * 2**20
-_RANGES_PER_TASK = 8
 _LOOK_AHEAD_BYTES = 64 * 2**10
 
 
@@ -36,11 +33,10 @@ def read_in_pieces(
     ranges = listing.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
         "file_path", "piece", start.alias("start"), (start + piece_bytes).alias("end")
     )
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, ranges.count() // _RANGES_PER_TASK)
+    tasks = tasks_for(listing.sparkSession, listing.agg(F.sum("size_bytes")).first()[0])
 
     def read(spans: DataFrame) -> DataFrame:
-        return _read_lines(spans.repartition(tasks, "file_path", "start"))
+        return with_file_bytes(spans, _read_lines, tasks)
 
     is_utf8 = F.bool_and(F.is_valid_utf8(F.col("file_bytes").cast("string"))).alias("is_utf8")
     encodings = read(ranges).groupBy("file_path").agg(is_utf8)
@@ -103,20 +99,15 @@ def _whole_record_spans(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _read_lines(spans: DataFrame) -> DataFrame:
-    """Move each ``start`` and ``end`` forward to the start of a line, and add ``file_bytes``."""
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_systems = FileSystems()
-        for batch in batches:
-            for place, span in enumerate(batch.itertuples()):
-                with file_systems.open(span.file_path) as file:
-                    start, end = _line_start(file, span.start), _line_start(file, span.end)
-                    content = file.read_at(end - start, start)
-                yield batch.iloc[[place]].assign(start=start, end=end, file_bytes=[content])
-
-    schema = spans.withColumn("file_bytes", F.lit(None).cast("binary")).schema
-    return spans.mapInPandas(read, schema)
+def _read_lines(file_systems: FileSystems, span: dict) -> dict:
+    """Move the span's ``start`` and ``end`` forward to where a line starts, and read it."""
+    with file_systems.open(span["file_path"]) as file:
+        # Behind a byte order mark, the body starts a line without a line break before it.
+        start, end = (
+            offset if offset == span.get("body_start") else _line_start(file, offset)
+            for offset in (span["start"], span["end"])
+        )
+        return {"start": start, "end": end, "file_bytes": file.read_at(end - start, start)}
 
 
 def _line_start(file: pa.NativeFile, offset: int) -> int:

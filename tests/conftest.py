@@ -64,3 +64,14 @@ def empty_data(tmp_path_factory):
 @pytest.fixture(scope="session", params=["small_data", "odd_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def like_a_cluster(settings):
+    """Keep Spark from broadcasting small tables or merging small partitions into one."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import csv
 import importlib
 import inspect
 from collections import Counter
@@ -111,6 +112,15 @@ def write_files(folder, contents):
         path.write_bytes(data)
 
 
+def csv_lines(folder, as_dicts=True):
+    """The lines of a written report, part by part, as any CSV reader sees them."""
+    lines = []
+    for part in sorted(Path(folder).rglob("part-*.csv")):
+        with part.open(encoding="utf-8", newline="") as file:
+            lines += csv.DictReader(file) if as_dicts else csv.reader(file)
+    return lines
+
+
 def read_table(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
@@ -161,4 +171,6 @@ def _plain(value):
 
 
 def _comparable(value):
+    if isinstance(value, list):
+        return tuple(value)
     return float(f"{value:.12g}") if isinstance(value, float) else value
