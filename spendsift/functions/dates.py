@@ -6,23 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import ColumnOrName, as_column
+from spendsift.functions.text import trim
 
 # Years from 1678 to 2261. Others, such as 0001 and 9999, are placeholders.
 _YEAR = "(2[01][0-9]{2}|22[0-5][0-9]|226[01]|1[7-9][0-9]{2}|16[89][0-9]|167[89])"
 _NUMBER = "([0-9]{1,2})"
-_MONTH_NUMBER = "(0?[1-9]|1[0-2])"
-_MONTH_NAME = "([A-Za-z]{3})"
 _TIME = "(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_MONTH_DAY = rf"(0?[1-9]|1[0-2])(?<afterMonth>[/-]){_NUMBER}\k<afterMonth>"
+_DAY_MONTH = rf"{_NUMBER}(?<afterDay>[/-]){_NUMBER}\k<afterDay>"
+_YEAR_FIRST = f"{_YEAR}-([0-9]{{2}})-([0-9]{{2}}){_TIME}"
 
 
 def _whole_cell(form: str) -> str:
-    return rf"(?U)\A\s*+{form}\s*+\z"
+    return rf"(?U)\A\s*+(?:{form})\s*+\z"
 
 
-_YEAR_FIRST = _whole_cell(f"{_YEAR}(-[0-9]{{2}}-[0-9]{{2}}){_TIME}")
-_MONTH_FIRST = _whole_cell(rf"{_MONTH_NUMBER}([/-]){_NUMBER}\2{_YEAR}")
-_TWO_NUMBERS = _whole_cell(rf"{_NUMBER}([/-]){_NUMBER}\2{_YEAR}")
-_NAMED_MONTH = _whole_cell(f"(?:{_MONTH_NAME} {_NUMBER},|{_NUMBER} {_MONTH_NAME}) {_YEAR}")
+_NUMERIC = _whole_cell(f"(?:{_MONTH_DAY}|{_DAY_MONTH}){_YEAR}|{_YEAR_FIRST}")
+# The groups of the forms that did not match are empty.
+_YEAR_MONTH_DAY = "$7$8-$1$6$9-$3$4$10"
+_TWO_NUMBERS = _whole_cell(_DAY_MONTH + _YEAR)
+_NAMED_MONTH = _whole_cell(f"(?:[A-Za-z]{{3}} {_NUMBER},|{_NUMBER} [A-Za-z]{{3}}) {_YEAR}")
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -35,15 +38,9 @@ def parse_date(cell: ColumnOrName) -> Column:
     by a pattern before it is converted, because a failed conversion costs far more.
     """
     cell = as_column(cell)
-    year_month_day = (
-        F.when(cell.rlike(_MONTH_FIRST), F.regexp_replace(cell, _MONTH_FIRST, "$4-$1-$3"))
-        .when(cell.rlike(_YEAR_FIRST), F.regexp_replace(cell, _YEAR_FIRST, "$1$2"))
-        .when(cell.rlike(_TWO_NUMBERS), F.regexp_replace(cell, _TWO_NUMBERS, "$4-$3-$1"))
-    )
-    day_name_year = F.when(
-        cell.rlike(_NAMED_MONTH), F.regexp_replace(cell, _NAMED_MONTH, "$2$3 $1$4 $5")
-    )
-    return F.coalesce(year_month_day.try_cast("date"), F.try_to_date(day_name_year, "d MMM yyyy"))
+    numeric = F.regexp_replace(cell, _NUMERIC, _YEAR_MONTH_DAY).try_cast("date")
+    named = F.try_to_date(trim(cell), "[MMM d, ][d MMM ]yyyy")
+    return F.when(cell.rlike(_NUMERIC), numeric).when(cell.rlike(_NAMED_MONTH), named)
 
 
 def leading_numbers(cell: ColumnOrName) -> tuple[Column, Column]:

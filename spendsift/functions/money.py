@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from spendsift.functions.columns import ColumnOrName, as_column
+from spendsift.functions.text import WHITE_SPACE
 
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(38,4)"
@@ -15,7 +16,11 @@ MONEY_TOTAL = "decimal(38,4)"
 _IGNORED = "[$,]*+"
 _DIGITS = "[0-9][0-9$,]*+"
 _MANTISSA = rf"{_IGNORED}(?:{_DIGITS}(?:\.[0-9$,]*+)?|\.{_IGNORED}{_DIGITS})"
-_EXPONENT = rf"[eE]{_IGNORED}[+-]?{_IGNORED}{_DIGITS}"
+_ZEROS = "[0$,]*+"
+
+
+def _exponent(sign: str, digits: str) -> str:
+    return rf"[eE]{_IGNORED}{sign}(?={_IGNORED}[0-9]){_ZEROS}(?:[0-9]{_IGNORED}){digits}+"
 
 
 def _cell_pattern(number: str) -> str:
@@ -25,8 +30,12 @@ def _cell_pattern(number: str) -> str:
 
 
 _BARE = r"\A[+-]?[0-9]++\.?[0-9]*+\z"
-_DECORATED = _cell_pattern(_MANTISSA)
-_SCIENTIFIC = _cell_pattern(_MANTISSA + _EXPONENT)
+# An extreme exponent would make the decimal cast spell out billions of digits. Such a number is
+# either too large or as good as zero, and its pattern tells which.
+_VALID = _cell_pattern(f"{_MANTISSA}(?:{_exponent('[+-]?', '{0,5}')})?")
+_VANISHING = _cell_pattern(
+    f"(?:(?=[0$,.]*+[eE]){_MANTISSA}{_exponent('[+-]?', '*')}|{_MANTISSA}{_exponent('-', '{6,}')})"
+)
 
 
 def parse_money(cell: ColumnOrName) -> Column:
@@ -36,14 +45,10 @@ def parse_money(cell: ColumnOrName) -> Column:
     null, never an error. A comma is never a decimal mark, so ``12,50`` is 1250.
     """
     cell = as_column(cell)
-    number = F.regexp_replace(F.replace(cell, F.lit("("), F.lit("-")), "[^0-9eE.+-]+", "")
-    size = F.abs(number.try_cast("double"))
-    # An extreme exponent would make the decimal cast spell out billions of digits.
-    in_range = F.when(size < 1e-5, F.lit("0")).when(size < 1e15, number)
     valid = (
         F.when(cell.rlike(_BARE), cell)
-        .when(cell.rlike(_DECORATED), number)
-        .when(cell.rlike(_SCIENTIFIC), in_range)
+        .when((cell.contains("e") | cell.contains("E")) & cell.rlike(_VANISHING), "0")
+        .when(cell.rlike(_VALID), F.translate(cell, f"()$,{WHITE_SPACE}", "-"))
     )
     return valid.try_cast(MONEY)
 

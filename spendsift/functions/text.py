@@ -17,6 +17,12 @@ from spendsift.functions.columns import ColumnOrName, as_column
 # What banks and spreadsheets write in a cell that has no value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Shorter words hit too many descriptions to be useful as keywords.
 MIN_KEYWORD_LETTERS = 4
 
@@ -39,7 +45,7 @@ def present(cell: ColumnOrName) -> Column:
 
 def trim(text: ColumnOrName) -> Column:
     """Remove outer white space."""
-    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def collapse_spaces(text: ColumnOrName) -> Column:
