@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
@@ -23,7 +24,12 @@ def quoted(name: str) -> Column:
 
 def long_array(values: Iterable[int]) -> Column:
     """A constant array of longs, built in one call however long it is."""
-    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of strings, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def heaviest(value: ColumnOrName, weight: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import ColumnOrName, as_column
+from spendsift.functions.columns import ColumnOrName, as_column, text_array
 
 # What banks and spreadsheets write in a cell that has no value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
@@ -29,7 +29,7 @@ MIN_KEYWORD_LETTERS = 4
 
 def is_missing(cell: ColumnOrName) -> Column:
     """Whether the cell is null or a missing token. A cell of white space is not missing."""
-    return F.coalesce(cell, F.lit("")).isin(*MISSING_TOKENS)
+    return F.coalesce(F.array_contains(text_array(MISSING_TOKENS), as_column(cell)), F.lit(True))
 
 
 def all_missing(cells: Iterable[ColumnOrName]) -> Column:
@@ -39,8 +39,7 @@ def all_missing(cells: Iterable[ColumnOrName]) -> Column:
 
 def present(cell: ColumnOrName) -> Column:
     """The cell as it is, or null if it is missing."""
-    cell = as_column(cell)
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.when(~is_missing(cell), as_column(cell))
 
 
 def trim(text: ColumnOrName) -> Column:
