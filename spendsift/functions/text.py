@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import ColumnOrName, as_column, text_array
+from spendsift.functions.columns import ColumnOrName, as_column
 
 # What banks and spreadsheets write in a cell that has no value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
@@ -29,7 +29,8 @@ MIN_KEYWORD_LETTERS = 4
 
 def is_missing(cell: ColumnOrName) -> Column:
     """Whether the cell is null or a missing token. A cell of white space is not missing."""
-    return F.coalesce(F.array_contains(text_array(MISSING_TOKENS), as_column(cell)), F.lit(True))
+    # One call in generated code, where ``isin`` would spell out a comparison per token.
+    return ~F.find_in_set(cell, F.lit(",".join(MISSING_TOKENS))).eqNullSafe(0)
 
 
 def all_missing(cells: Iterable[ColumnOrName]) -> Column:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import heaviest, stack
-from spendsift.operators.graphs import connected_components
-from spendsift.operators.skew import KeyedRows, salted_join, use_all_cores
+from spendsift.operators.graphs import connected_components, nearest_origins
+from spendsift.operators.ordering import number_rows
+from spendsift.operators.skew import salted_join, use_all_cores
 from spendsift.workspace import materialize
 
 MIN_LENGTH_FOR_TYPO = 8
@@ -20,13 +21,12 @@ MIN_LENGTH_FOR_CUT_OFF = 12
 
 _FORM = ["form_high", "form_low"]
 _CIRCLE = ["anchor", "tag"]
-_HOPS_PER_TABLE = 16
 
 
 def linked_circles(merchants: DataFrame) -> DataFrame:
     """The links among merchants that have an ``id``, as circles of mutually linked names.
 
-    Each row is a ``member`` of the circle named by ``anchor``, one of its members, and ``tag``.
+    Each row is a ``node`` of the circle named by ``anchor``, one of its members, and ``tag``.
     Names that differ in the same single place form one circle, so their pairs are never listed.
     """
     name, length, place = F.col("merchant"), F.length("merchant"), F.col("place")
@@ -50,7 +50,7 @@ def linked_circles(merchants: DataFrame) -> DataFrame:
     replaced = meetings.select(
         F.min("id").over(same_place).alias("anchor"),
         (-place).cast("bigint").alias("tag"),
-        F.col("id").alias("member"),
+        F.col("id").alias("node"),
         F.count("*").over(same_place).alias("size"),
     )
 
@@ -65,7 +65,7 @@ def linked_circles(merchants: DataFrame) -> DataFrame:
     return stack(
         [
             replaced.where(F.col("size") > 1).drop("size"),
-            pairs.withColumn("member", F.explode(F.array(*_CIRCLE))),
+            pairs.withColumn("node", F.explode(F.array(*_CIRCLE))),
         ]
     )
 
@@ -73,7 +73,7 @@ def linked_circles(merchants: DataFrame) -> DataFrame:
 def merchant_families(totals: DataFrame) -> DataFrame:
     """Join linked merchants into families, each named after the member with the most expenses."""
     merchants = _with_ids(totals)
-    components = connected_components(linked_circles(merchants).select("anchor", "member"))
+    components = connected_components(linked_circles(merchants).select("anchor", "node"))
     members = materialize(
         merchants.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
             "component", F.coalesce("component", "id")
@@ -90,45 +90,23 @@ def merchant_families(totals: DataFrame) -> DataFrame:
 
 
 def spread_categories(categories: DataFrame) -> DataFrame:
-    """Give each unknown merchant the category of the known one that the fewest links lead to.
-
-    This is a breadth-first search from all known merchants at once, without a limit on its depth.
-    """
+    """Give each unknown merchant the category of the known one that the fewest links lead to."""
     merchants = _with_ids(categories)
-    circles = materialize(linked_circles(merchants))
-    by_member, by_circle = KeyedRows(circles, ["member"]), KeyedRows(circles, _CIRCLE)
-    nearest = F.min("origin").alias("origin")
-    frontier = merchants.where(F.col("category").isNotNull()).select(
-        F.col("id").alias("member"), F.struct("merchant", "category").alias("origin")
+    known = merchants.where(F.col("category").isNotNull()).select(
+        F.col("id").alias("origin"), F.col("merchant").alias("from_merchant"), "category"
     )
-    behind = frontier.where(F.lit(False))
-    reached = behind.withColumn("hops", F.lit(0))
-    hops = 0
-    while not frontier.isEmpty():
-        hops += 1
-        entered = by_member.join(frontier, _CIRCLE).groupBy(_CIRCLE).agg(nearest)
-        # A link leads at most one step back, so only the last two frontiers can be met again.
-        visited = frontier.union(behind).select("member")
-        neighbours = by_circle.join(entered, ["member"]).groupBy("member").agg(nearest)
-        behind, frontier = frontier, materialize(neighbours.join(visited, "member", "left_anti"))
-        reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
-        if hops % _HOPS_PER_TABLE == 0:
-            reached = materialize(reached)
-
-    unknown = merchants.where(F.col("category").isNull())
-    return unknown.join(reached.withColumnRenamed("member", "id"), "id", "left").select(
-        "merchant",
-        F.col("origin.category").alias("category"),
-        F.col("origin.merchant").alias("from_merchant"),
-        "hops",
-        "expenses",
-        "spend",
+    circles = materialize(linked_circles(merchants))
+    routes = nearest_origins(circles, known.select(F.col("origin").alias("node")))
+    reached = salted_join(materialize(routes), known, ["origin"], ["node"])
+    unknown = merchants.where(F.col("category").isNull()).drop("category")
+    return unknown.join(reached.withColumnRenamed("node", "id"), "id", "left").select(
+        "merchant", "category", "from_merchant", "hops", "expenses", "spend"
     )
 
 
 def _with_ids(merchants: DataFrame) -> DataFrame:
-    # The ids are written down at once, because they would differ if computed again.
-    return materialize(merchants.withColumn("id", F.monotonically_increasing_id()))
+    """Number the merchants in the order of their names."""
+    return materialize(number_rows(merchants, ["merchant"], name="id"))
 
 
 def _fingerprint(text: Column) -> list[Column]:

@@ -19,16 +19,19 @@ PREFIX_SHARE = 0.5
 PREFIX_INITIALS = 5
 # A town closes the descriptions of this many payees, and is rarely the end of a name itself.
 TOWN_PAYEES = 2
-# An account cuts descriptions off if this share of them, and this many, have its greatest length.
-CUT_SHARE = 0.3
-CUT_DESCRIPTIONS = 4
+# An account cuts descriptions off at a length if this share of its rows, with this many different
+# names, stop exactly there, and hardly any go on.
+CUT_SHARE = 0.2
+CUT_NAMES = 3
 # Shorter stumps are too vague to complete; no bank cuts later than the upper bound.
 CUT_LENGTHS = (8, 64)
+STUMP_HANDICAP = 5
 
 # A store number, a long number, or the run of spaces with which banks pad a column.
 _REFERENCE = r"(?:#\S*+|\S*?[0-9]{3}\S*+)"
 _NAME_END = rf"(?:\s++{_REFERENCE}|(?<!\s) {{3}}(?!\s))"
 _NAME_AND_REST = rf"(?sU)\A(.*?)((?<=\S){_NAME_END}.*)?\z"
+_TRAILING_SYMBOLS = r"(?<=[\p{L}\p{M}\p{N}.)])[^\p{L}\p{M}\p{N}.)]++\z"
 # Payment processors put their own short name and a star before the shop's.
 _PROCESSOR = r"\A\p{L}{2,6} ?\* ?(?=\p{L})"
 
@@ -47,8 +50,8 @@ def readable_payees(rows: DataFrame) -> DataFrame:
         lambda: materialize(learn_widths(descriptions)),
     )
     line = ["source_dir", "description_clean"]
-    for lookup, key in ((prefixes, "first_word"), (towns, "last_word"), (widths, "source_dir")):
-        descriptions = materialize(salted_join(descriptions, lookup, [key], line, "left"))
+    for lookup, key in ((prefixes, "first_word"), (towns, "last_word"), (widths, "length")):
+        descriptions = salted_join(descriptions, lookup, [key], line, "left")
 
     stripped = materialize(_strip(descriptions))
     named = salted_join(stripped, _completions(stripped), ["stump"], line, "left")
@@ -92,15 +95,21 @@ def learn_towns(descriptions: DataFrame) -> DataFrame:
 
 
 def learn_widths(descriptions: DataFrame) -> DataFrame:
-    """The ``width`` at which an account cuts its descriptions, for the accounts that do."""
+    """Each ``length`` at which a fair share of the accounts that cut descriptions off do so."""
     account = Window.partitionBy("source_dir")
-    count, everything = F.col("count"), F.sum("count").over(account)
-    longer = F.sum("count").over(account.orderBy(F.desc("length"))) - count
-    piles_up = (count >= F.greatest(CUT_SHARE * everything, F.lit(CUT_DESCRIPTIONS))) & (
-        longer * 4 <= count
+    rows = F.col("rows")
+    longer = F.sum(rows).over(account.orderBy(F.desc("length"))) - rows
+    piles_up = (rows >= CUT_SHARE * F.sum(rows).over(account)) & (rows >= 5 * longer)
+    widths = materialize(
+        descriptions.groupBy("source_dir", "length")
+        .agg(F.sum("transactions").alias("rows"), F.countDistinct("name").alias("names"))
+        .withColumn("piles_up", piles_up)
+        .where(F.col("piles_up") & (F.col("names") >= CUT_NAMES))
+        .groupBy("length")
+        .count()
     )
-    lengths = descriptions.groupBy("source_dir", "length").count().withColumn("piles_up", piles_up)
-    return lengths.where("piles_up").groupBy("source_dir").agg(F.max("length").alias("width"))
+    is_common = F.col("count") >= CUT_SHARE * widths.agg(F.max("count")).scalar()
+    return widths.where(is_common).select("length", F.lit(True).alias("is_width"))
 
 
 def _split_descriptions(rows: DataFrame) -> DataFrame:
@@ -116,7 +125,7 @@ def _split_descriptions(rows: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "length": F.length(cell),
-                "name": F.regexp_replace(name, r"(?<=[\p{L}\p{M}\p{N}.)])[^\p{L}\p{M}\p{N}.)]++\z", ""),
+                "name": F.regexp_replace(name, _TRAILING_SYMBOLS, ""),
                 "rest": F.regexp_extract(text, _NAME_AND_REST, 2),
             }
         )
@@ -138,7 +147,7 @@ def _strip(descriptions: DataFrame) -> DataFrame:
     has_prefix = F.col("is_prefix") & name.contains(" ")
     unprefixed = F.when(has_prefix, F.substr(name, F.length("first_word") + 2)).otherwise(name)
     town_in_name = F.col("is_town") & (F.col("rest") == "")
-    is_cut = (F.col("length") == F.col("width")) & (F.col("rest") == "")
+    is_cut = F.col("is_width") & (F.col("rest") == "")
     opening = F.trim(F.left(name, F.length(name) - F.length(body)))
     return descriptions.withColumn("body", F.regexp_replace(unprefixed, _PROCESSOR, "")).select(
         "source_dir",
@@ -154,16 +163,24 @@ def _strip(descriptions: DataFrame) -> DataFrame:
 
 
 def _completions(stripped: DataFrame) -> DataFrame:
-    """For each start of an uncut name and town, the payee that most often starts that way."""
+    """For each stump, the payee whose uncut name and town most often start that way.
+
+    A whole name can have a cutting length by chance. So a stump competes as a name of its own,
+    though with a handicap, and a stray misspelling that goes on for longer does not displace it.
+    """
     shortest, longest = CUT_LENGTHS
-    lengths = F.sequence(F.lit(shortest), F.least(F.length("body"), F.lit(longest)))
+    length, is_stump = F.length("body"), F.col("is_stump")
+    cuts = F.sequence(F.lit(shortest), F.least(length, F.lit(longest)))
+    weight = F.sum("transactions") / F.when(is_stump, STUMP_HANDICAP).otherwise(1)
     return (
-        stripped.where(F.col("stump").isNull() & (F.length("body") >= shortest))
-        .groupBy("body", "payee")
-        .agg(F.sum("transactions").alias("transactions"))
-        .withColumn("cut_at", F.explode(lengths))
+        stripped.where(length >= shortest)
+        .withColumn("is_stump", F.col("stump").isNotNull())
+        .groupBy("body", "payee", "is_stump")
+        .agg(weight.alias("weight"))
+        .withColumn("cut_at", F.explode(F.when(is_stump, F.array(length)).otherwise(cuts)))
         .groupBy(F.left("body", "cut_at").alias("stump"))
-        .agg(heaviest("payee", "transactions").alias("full_name"))
+        .agg(heaviest("payee", "weight").alias("full_name"), F.bool_or(is_stump).alias("is_met"))
+        .where("is_met")
     )
 
 

@@ -16,7 +16,8 @@ from spendsift.functions.text import substrings
 from spendsift.operators.skew import KeyedRows, salted_join, use_all_cores
 from spendsift.workspace import materialize
 
-BANDS = 24
+# With these, two names of usual length and similarity 0.7 meet about 99 times in 100.
+BANDS = 20
 FIRST_DEPTH = 4
 # A bucket with more known names than this is split further.
 BUCKET_SIZE = 32

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import heaviest
+from spendsift.functions.columns import heaviest, text_array
 from spendsift.functions.text import merchant_name
 from spendsift.operators.cleaning import clean_text
 from spendsift.sinks.csv_reports import Report
@@ -20,7 +20,7 @@ from spendsift.workspace import materialize
 
 # The model keeps the most frequent tokens, which bounds its size whatever the data.
 VOCABULARY_SIZE = 2**18
-_SMOOTHING = 0.1
+_SMOOTHING = 0.2
 
 
 class CategoryModel:
@@ -42,8 +42,7 @@ class CategoryModel:
             CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE),
             NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=_SMOOTHING),
         ]
-        tokenized = materialize(examples.select("label", _tokens().alias("_tokens")))
-        return cls(Pipeline(stages=stages).fit(tokenized))
+        return cls(Pipeline(stages=stages).fit(examples.withColumn("_tokens", _tokens())))
 
     @classmethod
     def load(cls, path: str) -> CategoryModel:
@@ -63,7 +62,7 @@ class CategoryModel:
             indexer, vectorizer, classifier = self._pipeline.stages
             tokenized = rows.withColumn("_tokens", _tokens())
             scored = classifier.transform(vectorizer.transform(tokenized))
-            category = F.lit(list(indexer.labels))[F.col("prediction").cast("int")]
+            category = text_array(indexer.labels)[F.col("prediction").cast("int")]
             confidence = F.array_max(vector_to_array(F.col("probability")))
         return scored.select(
             *rows.columns,
@@ -114,19 +113,6 @@ def accuracy_report(tested: DataFrame) -> Report:
 
 
 def _tokens() -> Column:
-    """Each word, its two ends (which survive typos and cut-offs), and the bank's label."""
-    words = F.coalesce(merchant_name("description_clean"), F.lit(""))
-
-    def marked(mark: str, pattern: str) -> Column:
-        parts = F.regexp_extract_all(words, F.lit(pattern), 0)
-        return F.transform(parts, lambda part: F.concat(F.lit(mark), part))
-
-    bank_label = F.concat_ws("", F.lit("bank:"), F.upper("existing_category"))
-    return F.array_distinct(
-        F.concat(
-            marked("word:", "[^ ]+"),
-            marked("start:", "(?<![^ ])[^ ]{4}"),
-            marked("end:", "[^ ]{4}(?![^ ])"),
-            F.array(bank_label),
-        )
-    )
+    """The merchant's words, and one token for the bank's label or its absence."""
+    words = F.split(F.coalesce(merchant_name("description_clean"), F.lit("")), " ")
+    return F.concat(words, F.array(F.concat_ws("", F.lit("bank:"), F.upper("existing_category"))))

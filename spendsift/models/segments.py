@@ -17,7 +17,7 @@ from spendsift.workspace import materialize, run_together
 OTHER_GROUPS = "__OTHER__"
 
 # K-means can settle in a poor split, so it is started several times and the best run is kept.
-_STARTS = 3
+_STARTS = 6
 _MAX_STARTS = 30
 
 

@@ -43,21 +43,26 @@ def clean_text(rows: DataFrame, label_cells: Sequence[str] = LABEL_CELLS) -> Dat
 
 
 def with_money_values(rows: DataFrame) -> DataFrame:
-    """Add ``<cell>_value`` for each money cell, and ``bad_money_cells``."""
-    parsed = rows.withColumns({f"{cell}_value": parse_money(cell) for cell in MONEY_CELLS})
-    bad = sum(_is_unreadable(cell, f"{cell}_value") for cell in MONEY_CELLS)
-    return parsed.withColumn("bad_money_cells", bad)
+    """Add ``<cell>_value`` for each money cell."""
+    return rows.withColumns({f"{cell}_value": parse_money(cell) for cell in MONEY_CELLS})
 
 
 def with_dates(rows: DataFrame) -> DataFrame:
-    """Turn the date cells into dates, keep each as ``<cell>_text``, and add ``bad_date_cells``."""
+    """Turn the date cells into dates, and keep what each said as ``<cell>_text``."""
     cells = [cell for cell in DATE_CELLS if cell in rows.columns]
     texts = {f"{cell}_text": F.col(cell) for cell in cells}
-    dates = {cell: parse_date(cell) for cell in cells}
-    bad = sum((_is_unreadable(f"{cell}_text", cell) for cell in cells), F.lit(0))
-    return rows.withColumns(texts).withColumns(dates).withColumn("bad_date_cells", bad)
+    return rows.withColumns(texts | {cell: parse_date(cell) for cell in cells})
+
+
+def bad_money_cells() -> Column:
+    """After ``with_money_values``: how many money cells are neither valid nor missing."""
+    return sum(_is_unreadable(cell, f"{cell}_value") for cell in MONEY_CELLS)
+
+
+def bad_date_cells() -> Column:
+    """After ``with_dates``: how many date cells are neither valid nor missing."""
+    return sum(_is_unreadable(f"{cell}_text", cell) for cell in DATE_CELLS)
 
 
 def _is_unreadable(cell: str, value: str) -> Column:
-    """1 if the cell holds something that could not be read, else 0."""
     return (F.col(value).isNull() & ~is_missing(cell)).cast("int")

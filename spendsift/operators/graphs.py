@@ -1,4 +1,8 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components and shortest distances in graphs that are given as tables.
+
+Both let each task work through the part of the graph in its own partition, so that a pass over
+the cluster settles much more than one link.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.operators.skew import salted_join
+from spendsift.operators.skew import KeyedRows, salted_join
 from spendsift.workspace import materialize
 
+# A route is one number: its hops in the high bits and its origin in the low ones. The smallest
+# route is thus the shortest, and among the shortest the one from the smallest origin.
+_ORIGIN_BITS = 40
+_ONE_HOP = 2**_ORIGIN_BITS
+_NO_ROUTE = 2**62
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest node, for every node linked to another.
@@ -37,6 +47,67 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def nearest_origins(circles: DataFrame, origins: DataFrame) -> DataFrame:
+    """``node``, ``hops`` and nearest ``origin`` for every node of a circle that an origin reaches.
+
+    ``circles`` lists groups of mutually linked nodes: each ``node`` with the group's ``anchor``,
+    which is one of them, and a ``tag``. Nodes are numbers below 2**40, and ``origins`` lists some.
+    Ties go to the smallest origin.
+
+    An ordinary component is put into one partition and settled in a single pass. A crowded one is
+    dealt out by circle and takes passes until all partitions agree.
+    """
+    components = connected_components(circles.select("anchor", "node"))
+    starts = origins.select("node", F.col("node").alias("route"))
+    nodes = components.join(starts, "node", "left").fillna({"route": _NO_ROUTE})
+    members = materialize(salted_join(circles, nodes, ["node"], ["anchor", "tag"]))
+    ordinary, crowded = KeyedRows(members, ["component"]).split()
+    routes = _best_routes(_shorten_routes(ordinary.repartition("component")))
+    while crowded is not None:
+        crowded = materialize(_shorten_routes(crowded.repartition("anchor", "tag")))
+        best = materialize(_best_routes(crowded))
+        if best.where(~F.col("agreed")).isEmpty():
+            routes = routes.union(best)
+            break
+        crowded = salted_join(crowded.drop("route"), best, ["node"], ["anchor", "tag"])
+    return routes.where(F.col("route") < _NO_ROUTE).select(
+        "node",
+        F.shiftright("route", _ORIGIN_BITS).cast("int").alias("hops"),
+        (F.col("route") % _ONE_HOP).alias("origin"),
+    )
+
+
+def _best_routes(members: DataFrame) -> DataFrame:
+    return members.groupBy("node").agg(
+        F.min("route").alias("route"), (F.min("route") == F.max("route")).alias("agreed")
+    )
+
+
+def _shorten_routes(members: DataFrame) -> DataFrame:
+    """Pass routes around the circles of each partition until none gets any shorter."""
+
+    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (frames := list(batches)):
+            return
+        part = pd.concat(frames)
+        circle = part.groupby(["anchor", "tag"]).ngroup().to_numpy()
+        node = pd.factorize(part["node"])[0]
+        route, earlier = part["route"].to_numpy(), None
+        while not np.array_equal(route, earlier):
+            via_circle = _least_in_group(route, circle) + _ONE_HOP
+            route, earlier = _least_in_group(np.minimum(route, via_circle), node), route
+        yield part.assign(route=route)
+
+    members = members.select("anchor", "tag", "node", "route")
+    return members.mapInPandas(shorten, members.schema)
+
+
+def _least_in_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    least = np.full(len(groups), _NO_ROUTE)
+    np.minimum.at(least, groups, values)
+    return least[groups]
+
+
 def _is_stars(pointers: DataFrame) -> bool:
     """Whether no node has two pointers, or has one and is pointed to."""
     uses = pointers.select("node").union(pointers.select("component").distinct())

@@ -22,7 +22,7 @@ def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's money cells as numbers, and how many of them could not be read."""
     rows = cleaning.with_money_values(Dataset(spark, data_dir).rows)
-    bad_cells = F.col("bad_money_cells").alias("bad_cells")
+    bad_cells = cleaning.bad_money_cells().alias("bad_cells")
     return money_as_double(
         rows.select("row_id", "debit_value", "credit_value", "amount_value", bad_cells)
     )
@@ -31,7 +31,7 @@ def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's date cells as dates, and how many of them could not be read."""
     rows = cleaning.with_dates(Dataset(spark, data_dir).rows)
-    return rows.select("row_id", *DATE_CELLS, F.col("bad_date_cells").alias("bad_cells"))
+    return rows.select("row_id", *DATE_CELLS, cleaning.bad_date_cells().alias("bad_cells"))
 
 
 def sign_profile(spark: SparkSession, data_dir: str) -> DataFrame:

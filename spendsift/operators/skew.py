@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from spendsift.functions.columns import long_array
 
 BUCKETS_PER_PARTITION = 16
+MAX_BUCKETS = 2**16
+# A bucket is crowded if it holds more than this many times the average.
+CROWDING = 4
 # Fewer rows than this are never worth splitting.
 MIN_ROWS_PER_SALT = 5_000
 
@@ -19,8 +22,7 @@ class KeyedRows:
     """Rows, and which of their keys would overload a task.
 
     Keys are hashed into a fixed number of buckets and the rows of each bucket are counted, so
-    the counts stay small whatever the data. A bucket is crowded if it holds more than a quarter
-    of an average shuffle partition.
+    the counts stay small whatever the data. Crowded buckets are then handled apart.
 
     ``rows`` is scanned for the count, so it should be a stored or materialized table.
     """
@@ -30,10 +32,10 @@ class KeyedRows:
         self._keys = list(keys)
 
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = partitions * BUCKETS_PER_PARTITION
+        buckets = min(partitions * BUCKETS_PER_PARTITION, MAX_BUCKETS)
         bucket = F.pmod(F.xxhash64(*keys), buckets).cast("int")
         sizes = dict(rows.groupBy(bucket).count().collect())
-        rows_per_salt = max(MIN_ROWS_PER_SALT, sum(sizes.values()) / partitions / 4)
+        rows_per_salt = max(MIN_ROWS_PER_SALT, CROWDING * sum(sizes.values()) / buckets)
         salts = [math.ceil(sizes.get(number, 1) / rows_per_salt) for number in range(buckets)]
         self._salts = long_array(salts)[bucket] if max(salts) > 1 else None
 
@@ -74,6 +76,6 @@ def salted_join(
 
 
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; leave a wider one unshuffled."""
+    """Spread a scan whose splits would leave half the cores idle; a wider one is not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores, key) if table.rdd.getNumPartitions() <= cores / 2 else table

@@ -42,7 +42,7 @@ AUDIT_REPORTS = ("source_totals", "rule_matches", "rule_misses", "rule_summary")
 REPORT_FOLDERS = (SUMMARY, *GROUP_REPORTS, MATRIX, *AUDIT_REPORTS, LOAD_REPORT)
 STATUS_FILE = "run_status.json"
 
-ENRICHED_DETAILS = ("posted_date", "_description_clean", "_signed_amount", "Category", "source_file")
+ENRICHED_DETAILS = ("posted_date", "_description_clean", "_signed_amount", "Category")
 
 _AUDIT_COLUMNS = ("row_index", "existing_category", "matched_category", "matched_keyword")
 
@@ -119,7 +119,8 @@ def report_enriched(
     any file has a group column; without groups, only a flat summary by category is written.
     """
     spark = archive.spark
-    known = {*ENRICHED_HEADERS, *ENRICHED_HEADERS.values(), "source_file", "file_path", "source_row"}
+    order = ["file_path", "source_row"]
+    known = {*ENRICHED_HEADERS, *ENRICHED_HEADERS.values(), *order, "source_file"}
     extras = list(dict.fromkeys(name for name in detail_columns if name not in known))
     with _recorded_run(spark, output_dir), temporary_tables(spark) as keep:
         rows = keep(scan_enriched(archive, extras))
@@ -131,7 +132,6 @@ def report_enriched(
             {name: F.col("extra")[place] for place, name in enumerate(extras) if name in found}
         )
         shown = [ENRICHED_HEADERS.get(name, name) for name in detail_columns]
-        order = ["file_path", "source_row"]
 
         if use_groups or (use_groups is None and "CategoryGroup" in found):
             has_original = F.array_contains("headers_found", "CategoryOriginal")
@@ -146,7 +146,7 @@ def report_enriched(
 
 
 def control_totals(written: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``report``: its ``records``, and the ``total_amount`` of those that are no total lines."""
+    """Per ``report``: its ``records``, and their ``total_amount`` without the total lines."""
 
     def totals_of(name: str, lines: DataFrame) -> DataFrame:
         amount = F.lit(None)
@@ -228,10 +228,14 @@ def _recorded_run(spark: SparkSession, output_dir: str) -> Iterator[None]:
         entry = {"status": status, "at": datetime.now(UTC).isoformat(), **details}
         write_text(spark, f"{output_dir}/{STATUS_FILE}", json.dumps(entry, indent=2))
 
+    if not exists(spark, f"{output_dir}/{STATUS_FILE}"):
+        if taken := [name for name in REPORT_FOLDERS if exists(spark, f"{output_dir}/{name}")]:
+            raise FileExistsError(f"{output_dir} holds {taken}, which no earlier run wrote.")
     record("running")
     try:
         yield
     except Exception as error:
-        record("failed", error=type(error).__name__, message=str(error), trace=traceback.format_exc())
+        trace = traceback.format_exc()
+        record("failed", error=type(error).__name__, message=str(error), trace=trace)
         raise
     record("succeeded")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendsift.functions.dates import leading_numbers, month_key_of_number, month_number
 from spendsift.functions.text import all_missing
 from spendsift.operators import signs
-from spendsift.operators.cleaning import with_dates
+from spendsift.operators.cleaning import bad_money_cells, with_dates
 from spendsift.operators.expenses import dated
 from spendsift.operators.skew import salted_join
 from spendsift.schema import CELLS, MONEY_CELLS, SOURCE
@@ -17,7 +17,7 @@ from spendsift.workspace import materialize
 
 def reconcile(rows: DataFrame) -> DataFrame:
     """For each source, where its rows went, and the spend that monthly reports leave out."""
-    has_bad_money = F.col("bad_money_cells") > 0
+    has_bad_money = bad_money_cells() > 0
     figures = [
         F.count("*").alias("rows_read"),
         F.count_if(all_missing(MONEY_CELLS)).alias("without_money"),

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.columns import evaluate_once
 from spendsift.functions.text import all_missing, is_missing, trim
-from spendsift.operators.cleaning import with_dates, with_money_values
+from spendsift.operators import cleaning
 from spendsift.schema import CELLS, DATE_CELLS, MONEY_CELLS
 
 
 def with_reasons(rows: DataFrame) -> DataFrame:
     """Add ``reasons`` to raw rows: what is wrong with each, joined by commas, or empty text."""
-    raw_dates = {cell: F.col(f"{cell}_text") for cell in DATE_CELLS}
-    counted = with_dates(with_money_values(rows)).withColumns(raw_dates)
+    date_texts = {cell: F.col(f"{cell}_text") for cell in DATE_CELLS}
+    parsed = cleaning.with_money_values(rows.withColumn("is_blank", all_missing(CELLS)))
     faults = {
-        "bad_money": F.col("bad_money_cells") > 0,
+        "bad_money": cleaning.bad_money_cells() > 0,
         "no_money": all_missing(MONEY_CELLS),
-        "bad_date": F.col("bad_date_cells") > 0,
-        "no_date": all_missing(DATE_CELLS),
+        "bad_date": cleaning.bad_date_cells() > 0,
+        "no_date": all_missing(date_texts.values()),
         "empty_description": is_missing("description") | (trim("description") == ""),
     }
     listed = F.concat_ws(",", *(F.when(holds, reason) for reason, holds in faults.items()))
-    reasons = F.when(all_missing(CELLS), "blank_row").otherwise(listed)
-    return evaluate_once(counted, reasons=reasons).select(*rows.columns, "reasons")
+    reasons = F.when(F.col("is_blank"), "blank_row").otherwise(listed)
+    judged = evaluate_once(cleaning.with_dates(parsed), reasons=reasons)
+    return judged.withColumns(date_texts).select(*rows.columns, "reasons")
 
 
 def quarantine(rows: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendsift.functions.columns import text_array
 from spendsift.functions.dates import month_key
 from spendsift.functions.money import total
 from spendsift.operators.expenses import dated
@@ -65,7 +66,7 @@ def spend_matrix(totals: DataFrame) -> DataFrame:
     if len(groups) > widest:
         raise ValueError(f"More than {widest} groups do not fit into one wide table.")
     # Pivoting on positions keeps groups apart whose names differ only in letter case.
-    place = F.array_position(F.lit(groups).cast("array<string>"), F.col("category_group"))
+    place = F.array_position(text_array(groups), F.col("category_group"))
     wide = (
         totals.withColumn("place", place)
         .groupBy("month")

@@ -55,8 +55,8 @@ def dialect_pattern(build: Callable[[str, str], str] = record_pattern) -> Column
 def decode_single_byte(content: Column, encoding: str) -> Column:
     """Decode bytes in any one-byte encoding that Python knows; Spark knows only Latin-1."""
     upper_half = bytes(range(128, 256))
-    latin_1 = F.decode(content, "ISO-8859-1")
-    return F.translate(latin_1, upper_half.decode("latin-1"), upper_half.decode(encoding, "replace"))
+    as_read, as_meant = (upper_half.decode(name, "replace") for name in ("latin-1", encoding))
+    return F.translate(F.decode(content, "ISO-8859-1"), as_read, as_meant)
 
 
 def decode_as(content: Column, is_utf8: Column, fallback_encoding: str) -> Column:
@@ -97,10 +97,10 @@ def detect_dialect(files: DataFrame) -> DataFrame:
         files.withColumn("preamble", F.regexp_extract(text, _PREAMBLE, 0))
         .withColumn("body", F.substr(text, F.length("preamble") + 1))
         .withColumn("lead_line", F.regexp_extract("body", r"\A[^\r\n]*+", 0))
-        .withColumn("delimiter", most_frequent_delimiter(F.col("lead_line")))
+        .withColumn("delimiter", _most_frequent_delimiter(F.col("lead_line")))
         .withColumns(
             {
-                "quote_char": detect_quote(text, F.col("delimiter")),
+                "quote_char": _quote_char(F.when(F.col("body") != "", text), F.col("delimiter")),
                 "line_ending": F.try_element_at(names, F.regexp_extract(text, LINE_BREAK, 0)),
                 "lines_skipped": F.regexp_count("preamble", F.lit(LINE_BREAK)).cast("bigint"),
             }
@@ -119,7 +119,7 @@ def plain_dialect(files: DataFrame) -> DataFrame:
     return files.withColumns(dialect).drop("file_text")
 
 
-def most_frequent_delimiter(line: Column) -> Column:
+def _most_frequent_delimiter(line: Column) -> Column:
     """The candidate delimiter that the line holds most often."""
     scores = (
         F.struct(
@@ -132,7 +132,7 @@ def most_frequent_delimiter(line: Column) -> Column:
     return F.greatest(*scores)["delimiter"]
 
 
-def detect_quote(text: Column, delimiter: Column) -> Column:
+def _quote_char(text: Column, delimiter: Column) -> Column:
     """The quote character that more often starts a line or follows the delimiter."""
     double, single = QUOTES
     sample = F.substring(text, 1, QUOTE_SAMPLE)

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendsift.functions.columns import text_array
 from spendsift.functions.text import present
 
 # The normalized header names that banks use for each role, in order of preference.
@@ -31,7 +32,7 @@ KEY_ROLES = ("description", "debit", "credit", "amount")
 
 def first_listed(header_names: Column, candidates: Sequence[str]) -> Column:
     """The first of ``candidates`` that a file's header has, else null."""
-    return F.get(F.array_intersect(F.lit(list(candidates)), header_names), 0)
+    return F.get(F.array_intersect(text_array(candidates), header_names), 0)
 
 
 def place_of(header_names: Column, name: Column | str) -> Column:

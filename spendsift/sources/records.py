@@ -24,7 +24,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 # Files above this size are cut into pieces.
 LARGE_FILE_BYTES = 8 * 2**20
-# Roughly the length of a statement line; it turns a piece size into a number of records.
+# A generous length for a statement line; it turns a piece size into a number of records.
 _BYTES_PER_RECORD = 400
 
 
@@ -109,10 +109,10 @@ def tokenize(pieces: DataFrame) -> DataFrame:
 
 def split_records(text: Column) -> Column:
     """The text's records, each an array of unquoted cells, in the row's own dialect."""
-    return _read_csv(text, F.col("delimiter"), F.col("quote_char"))
+    read_csv = F.arrow_udf(_read_csv, ArrayType(ArrayType(StringType())))
+    return read_csv(text, F.col("delimiter"), F.col("quote_char"))
 
 
-@F.arrow_udf(ArrayType(ArrayType(StringType())))
 def _read_csv(texts: pa.Array, delimiters: pa.Array, quotes: pa.Array) -> pa.Array:
     # ``from_csv`` cannot do this: it needs a constant dialect and width, and reads one record.
     csv.field_size_limit(2**31 - 1)

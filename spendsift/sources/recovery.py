@@ -72,7 +72,7 @@ def recover_transactions(files: DataFrame) -> DataFrame:
     - ``quoting``: a quote that is never closed, or stands unescaped inside a cell
     - ``split_cell``: an unquoted delimiter inside the description or an amount
     """
-    sections = materialize(_lay_out(_split_sections(_decode_by_line(files))))
+    sections = materialize(_suspects(_lay_out(_split_sections(_decode_by_line(files)))))
     has_header = F.col("places").isNotNull()
     records = stack(
         [
@@ -126,6 +126,7 @@ def _split_sections(files: DataFrame) -> DataFrame:
     parts = top.select(
         "file_path",
         "sections",
+        (F.size(sections) > 2).alias("has_siblings"),
         _noted("repairs", {"preamble": has_preamble}).alias("repairs"),
         F.regexp_extract(F.get(sections, 1), r"\A[^\r\n]*+", 0).alias("first_header"),
     ).select("*", F.posexplode_outer(sections).alias("section", "file_text"))
@@ -140,9 +141,8 @@ def _lay_out(sections: DataFrame) -> DataFrame:
     )
     bare = F.transform("names", lambda name: F.regexp_replace(name, r"_*\(.*\)\z", ""))
     has_header = F.col("section") > 0
-    placed = evaluate_once(
-        named.withColumn("bare", bare), places=F.when(has_header, role_places(F.col("bare"), _NAMES))
-    )
+    places = F.when(has_header, role_places(F.col("bare"), _NAMES))
+    placed = evaluate_once(named.withColumn("bare", bare), places=places)
     repairs = {
         "new_header": F.col("lead_line") != F.col("first_header"),
         "header_names": F.col("places") != role_places(F.col("names")),
@@ -151,6 +151,7 @@ def _lay_out(sections: DataFrame) -> DataFrame:
     return placed.select(
         "file_path",
         "section",
+        "has_siblings",
         "delimiter",
         "quote_char",
         "places",
@@ -160,6 +161,22 @@ def _lay_out(sections: DataFrame) -> DataFrame:
     )
 
 
+def _suspects(sections: DataFrame) -> DataFrame:
+    """Leave out the files that one cheap pattern proves sound, which is most of them."""
+
+    def regular_body(delimiter: str, quote: str) -> str:
+        delimiter = re.escape(delimiter)
+        inner = rf"(?:[^{quote}\r\n]++|{quote}{quote})*+"
+        cell = rf"(?:{quote}{inner}{LINE_BREAK}?+{inner}{quote}|(?!{quote})[^{delimiter}\r\n]*+)"
+        record = f"{cell}(?:{delimiter}{cell}){{%d,%d}}+"
+        return rf"\A(?:(?:{record})?+(?:{LINE_BREAK}|\z))*+\z"
+
+    fewest, most = F.floor(F.col("width") / 2), F.col("width") - 1
+    is_regular = F.regexp_like("body", F.printf(dialect_pattern(regular_body), fewest, most))
+    is_suspect = F.col("has_siblings") | (F.size("repairs") > 0) | ~is_regular
+    return evaluate_once(sections, is_suspect=is_suspect).where("is_suspect")
+
+
 def _split_records(sections: DataFrame) -> DataFrame:
     """Cut sections into records, and spread those of a long one over the cluster."""
 
@@ -254,7 +271,7 @@ def _transactions(records: DataFrame) -> DataFrame:
         repairs=F.array_join(_noted("repairs", repairs), ","),
     )
     cells = cells_by_role(F.col("cells"), F.col("places"))
-    rows = read.withColumns(cells).select("file_path", "section", "line", "repairs", *cells)
+    rows = evaluate_once(read, **cells).select("file_path", "section", "line", "repairs", *cells)
     return rows.where(F.coalesce(*map(parse_money, MONEY_CELLS)).isNotNull())
 
 
@@ -286,5 +303,5 @@ def _has_money(raw_cells: str) -> Column:
 
 def _noted(repairs: Column | str, done: Mapping[str, Column]) -> Column:
     """The list of ``repairs`` with the names of those that were ``done`` added."""
-    names = (F.when(holds, F.array(F.lit(name))).otherwise(F.array()) for name, holds in done.items())
+    names = (F.when(holds, F.lit([name])).otherwise(F.array()) for name, holds in done.items())
     return F.concat(repairs, *names)

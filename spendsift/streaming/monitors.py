@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.dates import utc_date
 from spendsift.functions.money import share
-from spendsift.operators import signs
-from spendsift.operators.cleaning import clean_text, with_dates, with_money_values
+from spendsift.operators import cleaning, signs
 from spendsift.operators.expenses import with_merchant
 from spendsift.operators.exports import EXPORT
 from spendsift.operators.keywords import KeywordMatcher
@@ -32,11 +31,12 @@ class LoadQualityStream(StreamJob):
 
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
         flags = {
-            "bad_money_rows": F.col("bad_money_cells") > 0,
-            "bad_date_rows": F.col("bad_date_cells") > 0,
+            "bad_money_rows": cleaning.bad_money_cells() > 0,
+            "bad_date_rows": cleaning.bad_date_cells() > 0,
             "matched_rows": F.col("winner").isNotNull(),
         }
-        checked = self._keywords.with_winner(clean_text(with_dates(with_money_values(batch))))
+        parsed = cleaning.with_dates(cleaning.with_money_values(batch))
+        checked = self._keywords.with_winner(cleaning.clean_text(parsed))
         counts = checked.groupBy(utc_date("loaded_at").alias("load_date"), *SOURCE).agg(
             F.count("*").alias("rows_read"),
             *(F.count_if(flag).alias(name) for name, flag in flags.items()),
@@ -64,10 +64,10 @@ class NewMerchantStream(StreamJob):
         self._keywords = keywords
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        unknown = self._keywords.with_winner(clean_text(feed)).where(F.col("winner").isNull())
+        matched = self._keywords.with_winner(cleaning.clean_text(feed))
         first = F.min(F.struct("loaded_at", "row_id", "description_clean"))
         return (
-            with_merchant(unknown)
+            with_merchant(matched.where(F.col("winner").isNull()))
             .where(F.col("merchant").isNotNull())
             .groupBy("merchant")
             .agg(
@@ -95,9 +95,9 @@ class ReexportStream(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         line = [*EXPORT, "source_row"]
-        once = feed.select(*line, *MONEY_CELLS).dropDuplicates(line)
+        once = cleaning.with_money_values(feed.select(*line, *MONEY_CELLS).dropDuplicates(line))
         figures = [F.count("*").alias("rows_read"), *signs.spending_under_each_mode()]
-        exports = with_money_values(once).groupBy(*EXPORT).agg(*signs.tallies(), *figures)
+        exports = once.groupBy(*EXPORT).agg(*signs.tallies(), *figures)
         return exports.withColumn("sign_mode", signs.sign_mode()).select(
             *EXPORT,
             "rows_read",

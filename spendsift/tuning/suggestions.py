@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import heaviest
+from spendsift.functions.columns import heaviest, text_array
 from spendsift.functions.money import MONEY_TOTAL, share, total
 from spendsift.functions.text import keyword_candidates
 from spendsift.operators.categorize import misses
@@ -98,12 +98,12 @@ def cover_misses(labelled: DataFrame, keywords: int = 20) -> DataFrame:
     (all_misses,) = merchants.agg(total("misses")).first()
     chosen: list[tuple[str, int, Decimal]] = []
     while len(chosen) < keywords:
-        taken = F.lit([word for word, _, _ in chosen]).cast("array<string>")
+        taken = text_array(word for word, _, _ in chosen)
         uncovered = merchants.where(~F.arrays_overlap("words", taken))
         leaders = _word_counts(uncovered).orderBy(F.desc("misses"), "word").take(_CONTENDERS + 1)
         if not leaders:
             break
-        held = F.array_intersect(F.lit([row.word for row in leaders[:_CONTENDERS]]), "words")
+        held = F.array_intersect(text_array(row.word for row in leaders[:_CONTENDERS]), "words")
         combinations = uncovered.groupBy(held.alias("words")).agg(
             F.sum("misses").alias("misses"), F.sum("spend").alias("spend")
         )

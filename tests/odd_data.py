@@ -96,7 +96,8 @@ def odd_files(pick, count=120):
         f"{pick.choice(folders)}/{pick.choice(['', '_', '.'])}f{number}{pick.choice(endings)}": data
         for number, data in enumerate(contents)
     }
-    return {**files, "top.CSV": contents[1], "in/b/gone.csv": None, "in/b/zero.csv": b""}
+    without_records = {"in/b/gone.csv": None, "in/b/zero.csv": b"", "in/b/quotes.csv": b"'',''"}
+    return {**files, "top.CSV": contents[1], **without_records}
 
 
 def _date(pick):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendsift.functions import dates, paths, text
 from spendsift.functions.money import parse_money
-from spendsift.operators.cleaning import clean_text, drop_blank_rows, with_dates
+from spendsift.operators.cleaning import bad_date_cells, clean_text, drop_blank_rows, with_dates
 from tests import by_hand
 from tests.helpers import statement_rows, tuples
 
@@ -137,4 +137,5 @@ def test_only_rows_of_missing_cells_are_blank(spark):
 
 def test_raw_date_text_stays_beside_the_date(spark):
     rows = with_dates(statement_rows(spark, [{"posted_date": "pending", "entry_date": "NA"}]))
-    assert tuples(rows, "posted_date", "posted_date_text", "bad_date_cells") == [(None, "pending", 1)]
+    kept = rows.select("posted_date", "posted_date_text", bad_date_cells())
+    assert tuples(kept) == [(None, "pending", 1)]

@@ -117,5 +117,5 @@ def test_components_of_long_chains_large_stars_and_random_links(spark):
 @pytest.mark.parametrize("name", SALTED_QUERIES)
 def test_query_is_exact_when_its_keys_are_split(spark, odd_data, monkeypatch, name):
     monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1)
-    monkeypatch.setattr(skew, "BUCKETS_PER_PARTITION", 4)
+    monkeypatch.setattr(skew, "CROWDING", 1)
     assert_same_rows(all_queries()[name](spark, odd_data), run_sql(odd_data, sql_spec(name)))

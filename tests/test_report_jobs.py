@@ -139,6 +139,14 @@ def test_a_rerun_replaces_its_reports_and_never_reads_them(spark, tmp_path, sett
     assert (tmp_path / "notes.txt").read_bytes() == b"mine"
 
 
+def test_a_folder_that_is_only_named_like_a_report_is_not_replaced(spark, tmp_path):
+    write_files(tmp_path / "source_totals", STATEMENTS)
+    before = snapshot(tmp_path)
+    with pytest.raises(FileExistsError, match="source_totals"):
+        reporting.report_statements(spark, [tmp_path], str(tmp_path))
+    assert snapshot(tmp_path) == before
+
+
 @pytest.mark.parametrize(
     ("files", "error"), [({"a.txt": b"x"}, FileNotFoundError), ({"a.csv": b"Sum\n1"}, ValueError)]
 )
