@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendsift.functions.dates import month_key
+from spendsift.functions.money import total
 from spendsift.functions.paths import folder_of
 from spendsift.operators.expenses import with_merchant
 from spendsift.operators.skew import salted_join
@@ -87,6 +89,33 @@ def match_transfers(movements: DataFrame, max_days: int = 3) -> DataFrame:
     )
 
 
+def net_monthly_spend(movements: DataFrame) -> DataFrame:
+    """Each account's monthly spend, less the expenses that were refunded or only moved money.
+
+    An expense is taken off once, in its own month; if it is both, it counts as refunded.
+    """
+    columns = ["row_id", "source_dir", "description", "posted_date", "spend", "inflow"]
+    movements = materialize(movements.select(columns))
+    undone = (
+        match_refunds(movements)
+        .select("expense_row_id", F.lit(True).alias("is_refund"))
+        .union(match_transfers(movements).select("expense_row_id", F.lit(False)))
+        .groupBy(F.col("expense_row_id").alias("row_id"))
+        .agg(F.bool_or("is_refund").alias("is_refund"))
+    )
+    spend, is_refund = F.col("spend"), F.col("is_refund")
+    parts = {"refunded": is_refund, "transferred": ~is_refund, "net_spend": is_refund.isNull()}
+    return (
+        movements.where(spend.isNotNull())
+        .join(undone, "row_id", "left")
+        .groupBy("source_dir", month_key("posted_date").alias("month"))
+        .agg(
+            F.sum(spend).alias("gross_spend"),
+            *(total(F.when(holds, spend)).alias(name) for name, holds in parts.items()),
+        )
+    )
+
+
 def _expenses_and_receipts(movements: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Both sides from one pass over the statements, each with its money as ``amount``."""
     columns = ["row_id", "source_dir", key, "posted_date"]

@@ -61,6 +61,12 @@ def match_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(matching.match_transfers(find_movements(Dataset(spark, data_dir).rows)))
 
 
+def net_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account really spent per month, once refunds and transfers are taken off."""
+    movements = find_movements(Dataset(spark, data_dir).rows)
+    return money_as_double(matching.net_monthly_spend(movements))
+
+
 def approx_merchant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of merchants and accounts in each group, per month and overall."""
     return estimates.distinct_counts(Dataset(spark, data_dir).dated_labelled)

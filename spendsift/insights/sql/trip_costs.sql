@@ -7,7 +7,9 @@ WITH gaps AS (
     WHERE category_group = 'Trips' AND posted_date IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(if(gap > 3, 1, NULL)) OVER (PARTITION BY source_dir ORDER BY posted_date) AS trip
+    SELECT
+        *,
+        count(if(gap > 3, 1, NULL)) OVER (PARTITION BY source_dir ORDER BY posted_date) AS trip
     FROM gaps
 ),
 weighed AS (

@@ -15,7 +15,8 @@ WITH lines AS (
 SELECT
     source_dir,
     row_number() OVER (
-        PARTITION BY source_dir ORDER BY is_total, category_group, category, amount DESC, description
+        PARTITION BY source_dir
+        ORDER BY is_total, category_group, category, amount DESC, description
     ) AS line_no,
     category_group, category, description, is_total, count, amount::DOUBLE AS total_amount
 FROM lines

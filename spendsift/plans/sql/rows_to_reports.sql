@@ -6,7 +6,10 @@ WITH sums AS (
         coalesce(sum(signed_amount) FILTER (month IS NOT NULL), 0)::DOUBLE AS dated
     FROM labelled
 )
-SELECT 'merchant_summary' AS report, count(*) AS records, (SELECT everything FROM sums) AS total_amount
+SELECT
+    'merchant_summary' AS report,
+    count(*) AS records,
+    (SELECT everything FROM sums) AS total_amount
 FROM merchant_summary
 UNION ALL
 SELECT 'group_detail_tables', count(*), (SELECT everything FROM sums) FROM group_detail_tables

@@ -36,6 +36,14 @@ def day_first_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.date_orders(Dataset(spark, data_dir).rows)
 
 
+def day_first_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expenses that land in the wrong month because their file writes the day first."""
+    expenses = statements.day_first_corrections(Dataset(spark, data_dir).rows)
+    return money_as_double(
+        expenses.select("row_id", *SOURCE, "posted_date", "corrected_date", "signed_amount")
+    )
+
+
 def statement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months without any transaction in an account, which point to missing statements."""
     return statements.find_gaps(Dataset(spark, data_dir).rows)

@@ -90,7 +90,9 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     )
     digests = materialize(digests.where(F.col("size_bytes") > 0))
     earliest = F.min(F.struct("modified_at", "file_path"))["file_path"]
-    sets = digests.groupBy(content).agg(earliest.alias("original_path"), F.count("*").alias("copies"))
+    sets = digests.groupBy(content).agg(
+        earliest.alias("original_path"), F.count("*").alias("copies")
+    )
     return salted_join(digests, sets.where(F.col("copies") > 1), content, ["file_path"]).select(
         "file_path",
         "original_path",

@@ -1,7 +1,8 @@
 -- uses: spending
 WITH RECURSIVE twins AS (
     SELECT source_dir, a.source_file, b.source_file AS other, a.row_id
-    FROM spending a JOIN spending b USING (source_dir, posted_date, description_clean, signed_amount)
+    FROM spending a
+    JOIN spending b USING (source_dir, posted_date, description_clean, signed_amount)
     WHERE a.source_file <> b.source_file AND description_clean <> ''
 ),
 links AS (SELECT DISTINCT source_dir, source_file, other FROM twins),

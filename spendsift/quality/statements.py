@@ -1,4 +1,4 @@
-"""Checks on each statement file and account, every one a single pass over the raw rows."""
+"""Checks on whole statement files and accounts. Rows are counted up before any shuffle."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from spendsift.functions.dates import leading_numbers, month_key_of_number, mont
 from spendsift.functions.text import all_missing
 from spendsift.operators import signs
 from spendsift.operators.cleaning import bad_money_cells, with_dates
-from spendsift.operators.expenses import dated
+from spendsift.operators.expenses import dated, find_expenses
 from spendsift.operators.skew import salted_join
 from spendsift.schema import CELLS, MONEY_CELLS, SOURCE
 from spendsift.workspace import materialize
@@ -96,6 +96,17 @@ def date_orders(rows: DataFrame) -> DataFrame:
     return numeric.withColumn("date_order", order)
 
 
+def day_first_corrections(rows: DataFrame) -> DataFrame:
+    """The expenses of day-first sources that were read month first, with ``corrected_date``."""
+    day_first = date_orders(rows).where(F.col("date_order") == "day_first").select(*SOURCE)
+    theirs = materialize(salted_join(rows, day_first, SOURCE, ["source_row"], "left_semi"))
+    day, month = leading_numbers("posted_date_text")
+    was_swapped = (day == F.month("posted_date")) & (day != month)
+    corrected = F.when(was_swapped, F.make_date(F.year("posted_date"), month, day))
+    expenses = dated(find_expenses(theirs)).withColumn("corrected_date", corrected)
+    return dated(expenses, "corrected_date")
+
+
 def find_gaps(rows: DataFrame) -> DataFrame:
     """Each run of months in which an account has no dated row, between two in which it has."""
     covered = dated(with_dates(rows)).select("source_dir", month_number("posted_date").alias("at"))

@@ -1,6 +1,8 @@
 -- uses: labelled, group_slugs
 WITH lines AS (
-    SELECT category_group, category, false AS is_total, count(*) AS count, sum(signed_amount) AS amount
+    SELECT
+        category_group, category, false AS is_total,
+        count(*) AS count, sum(signed_amount) AS amount
     FROM labelled
     GROUP BY category_group, category
     UNION ALL

@@ -55,7 +55,8 @@ def stream_reexport_upsert(
 ) -> DataFrame:
     """Each statement's newest export, from a feed that repeats rows and mixes up versions."""
     job = ReexportStream(spark, output_dir or new_folder(spark, "stream"))
-    return money_as_double(replay(job, Dataset(spark, data_dir).table("reexport_rows"), "loaded_at"))
+    reexports = Dataset(spark, data_dir).table("reexport_rows")
+    return money_as_double(replay(job, reexports, "loaded_at"))
 
 
 def stream_load_quality(

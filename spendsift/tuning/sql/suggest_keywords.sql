@@ -5,7 +5,9 @@ WITH newest AS (
     WHERE category IS NOT NULL
     GROUP BY row_id
 ),
-counts AS (SELECT word, label, count(*) AS n FROM missed_words JOIN newest USING (row_id) GROUP BY ALL)
+counts AS (
+    SELECT word, label, count(*) AS n FROM missed_words JOIN newest USING (row_id) GROUP BY ALL
+)
 SELECT
     word AS keyword,
     first(label ORDER BY n DESC, label) AS category,

@@ -43,8 +43,9 @@ def day(cell):
             readings.append((m[1], m[2], m[3]))
     if m := re.fullmatch(r"(\d\d?)([/-])(\d\d?)\2(\d{4})", text, re.ASCII):
         readings += [(m[4], m[1], m[3]), (m[4], m[3], m[1])]
-    for form in (r"(?P<m>\w{3}) (?P<d>\d\d?), (?P<y>\d{4})", r"(?P<d>\d\d?) (?P<m>\w{3}) (?P<y>\d{4})"):
-        if (m := re.fullmatch(form, text, re.ASCII)) and m["m"].lower() in MONTHS:
+    for form in (r"(?P<m>\w{3}) (?P<d>\d\d?),", r"(?P<d>\d\d?) (?P<m>\w{3})"):
+        m = re.fullmatch(form + r" (?P<y>\d{4})", text, re.ASCII)
+        if m and m["m"].lower() in MONTHS:
             readings.append((m["y"], MONTHS.index(m["m"].lower()) + 1, m["d"]))
     for reading in readings:
         try:
@@ -120,7 +121,11 @@ class Statement:
         }
         self.status = "loaded" if self.roles["description"] else "no_description"
         width = len(self.header)
-        self.kept = [r for r in self.records if r[:width] != self.header and set(r[:width]) - MISSING]
+        self.kept = [
+            record
+            for record in self.records
+            if record[:width] != self.header and set(record[:width]) - MISSING
+        ]
 
     def rows(self):
         """Position, three dates, description, bank label, debit, credit and amount."""

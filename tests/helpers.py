@@ -98,7 +98,11 @@ def rulebook(spark, keyword_rules=KEYWORD_RULES, group_rules=GROUP_RULES):
 
 def write_dataset(folder, **tables):
     """Write a dataset folder; tables that are not given are empty, but for the rules."""
-    rules = {"keyword_rules": KEYWORD_RULES, "draft_rules": KEYWORD_RULES, "group_rules": GROUP_RULES}
+    rules = {
+        "keyword_rules": KEYWORD_RULES,
+        "draft_rules": KEYWORD_RULES,
+        "group_rules": GROUP_RULES,
+    }
     for name in TABLE_SCHEMAS:
         rows = {**rules, **tables}.get(name, [])
         pq.write_table(arrow_table(name, rows), Path(folder) / f"{name}.parquet")

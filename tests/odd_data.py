@@ -17,10 +17,11 @@ DESCRIPTIONS = [
     "🛒 MART", "ｚ WIDE", "__TOTAL__", "NA ", "N/A", "  ", "", None, "CORNER FLORIST SHOP",
 ]
 LABELS = [
-    None, None, None, "", " ", "Pharmacy", " GROCERY ", "grocery", "A/B", "A B", "a/b", "???", "007",
-    "month", "Gifts, Donations", "Épicerie", "Lodging", "__ALL__", "__GROUP_SUBTOTAL__", "x.y`z",
-    "Long " + "é" * 300,
+    None, None, None, "", " ", "Pharmacy", " GROCERY ", "grocery", "A/B", "A B", "a/b", "???",
+    "007", "month", "Gifts, Donations", "Épicerie", "Lodging", "__ALL__", "__GROUP_SUBTOTAL__",
+    "x.y`z", "Long " + "é" * 300,
 ]
+MONEY_COLUMNS = [["debit", "credit"], ["debit", "amount"], *[["amount"]] * 5, ["credit"], []]
 AMOUNTS = ["5", "5.00", "$5", "12,50", "1e1", ".00005", "99.99", "$1,200.10", " 7.5\t"]
 JUNK_MONEY = ["0", "-0.00", "N/A", "", " ", "12-", "(-5)", "€5", "1e14", "0.00004", None]
 JUNK_DATES = ["pending", "02/30/2024", "0001-01-01", "", " ", "NULL", None]
@@ -116,10 +117,7 @@ def _money(pick, share_negative):
 
 def _rows(pick, sources, count):
     habits = {
-        source: (
-            pick.choice([["debit", "credit"], ["debit", "amount"], *[["amount"]] * 5, ["credit"], []]),
-            pick.choice([0.05, 0.16, 0.16, 0.9]),
-        )
+        source: (pick.choice(MONEY_COLUMNS), pick.choice([0.05, 0.16, 0.16, 0.9]))
         for source in sources
     }
     rows = []
@@ -156,16 +154,14 @@ def _line(pick, cells, delimiter, quote, always):
 
 
 def _statement_file(pick):
-    def amount():
-        return _money(pick, 0.3)
-
-    columns = {
-        pick.choice(["Posted Date", " POSTED  DATE ", "Date", "transaction_date"]): lambda: _date(pick),
-        pick.choice(["Description", "PAYEE", "Memo", "Narrative"]): lambda: pick.choice(DESCRIPTIONS),
-        pick.choice(["Amount", "Amt", "Debit", "Amount ($)"]): amount,
-        pick.choice(["aMOUNT", "Credit", "Ref"]): amount,
-        pick.choice(["Category", "Type", "Details"]): lambda: pick.choice(LABELS),
-    }
+    kinds = [
+        (["Posted Date", " POSTED  DATE ", "Date", "transaction_date"], lambda: _date(pick)),
+        (["Description", "PAYEE", "Memo", "Narrative"], lambda: pick.choice(DESCRIPTIONS)),
+        (["Amount", "Amt", "Debit", "Amount ($)"], lambda: _money(pick, 0.3)),
+        (["aMOUNT", "Credit", "Ref"], lambda: _money(pick, 0.3)),
+        (["Category", "Type", "Details"], lambda: pick.choice(LABELS)),
+    ]
+    columns = {pick.choice(names): make_cell for names, make_cell in kinds}
     header = pick.sample(list(columns), len(columns))
     records = [[columns[name]() for name in header] for _ in range(pick.randrange(25))]
     if pick.random() < 0.85:

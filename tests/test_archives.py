@@ -26,7 +26,8 @@ READERS = [
 def on_disk(spark, tmp_path_factory):
     """A folder of awkward files, and a table of the same files."""
     folder = tmp_path_factory.mktemp("exports")
-    contents = {path: data for path, data in odd_files(random.Random(2)).items() if data is not None}
+    contents = odd_files(random.Random(2))
+    contents = {path: data for path, data in contents.items() if data is not None}
     write_files(folder, contents)
     files = file_table(spark, {f"{folder}/{path}": data for path, data in contents.items()})
     return folder, csv_files(files)
@@ -74,7 +75,8 @@ def test_every_named_file_is_accounted_for_once(spark, tmp_path):
     names = ["a.csv", "_b.CSV", ".c.csv", "deep/x.csv/[d] +%20*.csv"]
     write_files(tmp_path, {**dict.fromkeys(names, SIMPLE), "zero.csv": b"", "notes.txt": SIMPLE})
     (tmp_path / "deep" / "loop").symlink_to(tmp_path)
-    given = [f"{tmp_path}/", f"file://{tmp_path}/a.csv", tmp_path / "no.csv", tmp_path / "notes.txt"]
+    given = [f"{tmp_path}/", f"file://{tmp_path}/a.csv"]
+    given += [tmp_path / "no.csv", tmp_path / "notes.txt"]
     expected = [(f"{tmp_path}/{name}", "loaded", 1) for name in names]
     expected += [(f"{tmp_path}/zero.csv", "empty", 0), (f"{tmp_path}/no.csv", "missing", 0)]
     assert_same_rows(statements.load_report(FolderArchive(spark, given)), expected)
@@ -128,8 +130,12 @@ def test_a_caller_can_name_the_columns_of_a_headerless_file(spark):
 
 
 def test_tables_with_a_banks_column_names_become_statement_rows(spark):
-    one = spark.createDataFrame([("n", "TEA", -1.5, "N/A", "Sale")], ["Memo", "PAYEE", "Amt", "Cat", "Type"])
-    other = spark.createDataFrame([("1/5/2024", "BUS", "2")], [" Posted  Date", "Details", "Outflow"])
+    one = spark.createDataFrame(
+        [("n", "TEA", -1.5, "N/A", "Sale")], ["Memo", "PAYEE", "Amt", "Cat", "Type"]
+    )
+    other = spark.createDataFrame(
+        [("1/5/2024", "BUS", "2")], [" Posted  Date", "Details", "Outflow"]
+    )
     assert normalize_headers(other).columns == ["posted_date", "details", "outflow"]
     rows = stack(map(bind_roles, [one, other]))
     assert tuples(rows, "posted_date", "description", "debit", "amount", "bank_label") == [

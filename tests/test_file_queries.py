@@ -11,7 +11,15 @@ from spendsift.sources import queries
 from spendsift.sql_specs import sql_spec
 from spendsift.streaming.queries import stream_statement_files
 from tests import by_hand
-from tests.helpers import NOON, assert_same_rows, read_table, run_sql, spec_rows, tuples, write_dataset
+from tests.helpers import (
+    NOON,
+    assert_same_rows,
+    read_table,
+    run_sql,
+    spec_rows,
+    tuples,
+    write_dataset,
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +66,10 @@ def as_statement_table(folder, data_dir, rows):
     """A dataset whose statement rows are these scanned rows, so that the SQL applies to them."""
     names = "source_dir source_file source_row transaction_date posted_date entry_date"
     names = f"{names} description category debit credit amount".split()
-    dicts = [{"row_id": n, "loaded_at": NOON, **dict(zip(names, row))} for n, row in enumerate(rows)]
+    dicts = [
+        {"row_id": number, "loaded_at": NOON, **dict(zip(names, row))}
+        for number, row in enumerate(rows)
+    ]
     rules = {name: read_table(data_dir, name) for name in ("keyword_rules", "group_rules")}
     return write_dataset(folder, statement_rows=dicts, **rules)
 
@@ -208,9 +219,10 @@ def test_scan_enriched(spark, data_dir, enriched):
 
 
 def test_enriched_files_to_reports(spark, data_dir, enriched):
-    lines = summary_of(
-        enriched, lambda row: (row.get("CategoryGroup"), row.get("CategoryOriginal", row["Category"]))
-    )
+    def labels(row):
+        return row.get("CategoryGroup"), row.get("CategoryOriginal", row["Category"])
+
+    lines = summary_of(enriched, labels)
     expected = [*lines, ("__ALL__", "__ALL__", *total_of(lines))]
     assert_same_rows(jobs.enriched_files_to_reports(spark, data_dir), expected)
 

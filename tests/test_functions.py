@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 
 import hypothesis
 import pytest
@@ -85,7 +86,7 @@ def test_dates_agree_with_the_rule_in_words(spark):
     numbers = ["0", "1", "02", "12", "13", "29", "31", "32", "feb", "Dec"]
     years = ["1677", "1678", "1999", "2023", "2024", "2261", "2262", "24"]
     forms = ["{y}-{a}-{b}", "{a}/{b}/{y}", "{a}-{b}-{y}\n", "{a} {b}, {y}", " {a} {b} {y}"]
-    cells = [f.format(a=a, b=b, y=y) for f in forms for a in numbers for b in numbers for y in years]
+    cells = [f.format(a=a, b=b, y=y) for f, a, b, y in product(forms, numbers, numbers, years)]
     check(spark, dates.parse_date, {cell: by_hand.day(cell) for cell in cells})
 
 

@@ -9,7 +9,14 @@ from spendsift.merchants import queries
 from spendsift.merchants.payees import readable_payees
 from spendsift.operators import skew
 from tests import by_hand
-from tests.helpers import assert_same_rows, numbered, spec_rows, statement_rows, tuples, write_dataset
+from tests.helpers import (
+    assert_same_rows,
+    numbered,
+    spec_rows,
+    statement_rows,
+    tuples,
+    write_dataset,
+)
 
 
 def invented_word(pick, syllables=3):

@@ -26,7 +26,9 @@ LATER = queries.BACKTEST_CUTOFF
 
 def reviewed_dataset(folder, examples):
     """A dataset of (description, arrival, label) examples."""
-    rows = numbered({"description": text, "loaded_at": at, "debit": "1"} for text, at, _ in examples)
+    rows = numbered(
+        {"description": text, "loaded_at": arrival, "debit": "1"} for text, arrival, _ in examples
+    )
     labels = [(row["row_id"], NOON, label) for row, (_, _, label) in zip(rows, examples)]
     return write_dataset(folder, statement_rows=rows, reviewed_labels=labels)
 
@@ -41,11 +43,13 @@ def test_the_newest_given_label_counts(spark):
 def test_backtest_beats_the_baseline_on_later_rows(spark, small_data, tmp_path):
     tested = queries.category_model_backtest(spark, small_data, tmp_path).collect()
     reviewed = {r["row_id"] for r in read_table(small_data, "reviewed_labels") if r["category"]}
-    later = {r["row_id"] for r in read_table(small_data, "statement_rows") if r["loaded_at"] >= LATER}
+    rows = read_table(small_data, "statement_rows")
+    later = {row["row_id"] for row in rows if row["loaded_at"] >= LATER}
     assert sorted(row.row_id for row in tested) == sorted(reviewed & later)
 
     *by_label, overall = csv_lines(tmp_path / "model_accuracy")
-    assert {line["label"]: int(line["tested"]) for line in by_label} == Counter(r.label for r in tested)
+    sizes = Counter(row.label for row in tested)
+    assert {line["label"]: int(line["tested"]) for line in by_label} == sizes
     accuracy = np.mean([row.label == row.predicted_category for row in tested])
     assert float(overall["accuracy"]) == pytest.approx(accuracy)
     assert accuracy > float(overall["baseline_accuracy"]) + 0.6
@@ -107,7 +111,8 @@ def test_segments_are_a_settled_k_means_split(spark, data_dir, tmp_path):
     spends = defaultdict(lambda: np.zeros(len(groups) + 1))
     for row in spec_rows(data_dir, "labelled"):
         group = row["category_group"]
-        spends[row["source_dir"]][groups.index(group) if group in groups else -1] += float(row["spend"])
+        place = groups.index(group) if group in groups else -1
+        spends[row["source_dir"]][place] += float(row["spend"])
 
     accounts = queries.spending_segments(spark, data_dir, tmp_path).collect()
     assert sorted(row.source_dir for row in accounts) == sorted(spends)
@@ -123,7 +128,8 @@ def test_segments_are_a_settled_k_means_split(spark, data_dir, tmp_path):
 
     written = csv_lines(tmp_path / "segment_profiles")
     assert {int(line["segment"]): int(line["accounts"]) for line in written} == Counter(segments)
-    assert sorted(float(line["mean_share"]) for line in written) == pytest.approx(sorted(means.flat))
+    shares = [float(line["mean_share"]) for line in written]
+    assert sorted(shares) == pytest.approx(sorted(means.flat))
 
 
 def test_few_profiles_give_as_many_segments(spark, tmp_path, empty_data):

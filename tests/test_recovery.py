@@ -15,6 +15,7 @@ TRANSACTIONS = [
 HEADER = "Posted Date,Description,Amount\n"
 LINES = [f'{day},"{description}",{amount}\n' for day, description, amount in TRANSACTIONS]
 BODY = "".join(LINES)
+PREAMBLE = "Statement of account\nCredit limit;5000\nBalance,2024-01-01,10.00\n\n"
 
 DAMAGED = {
     "latin": ((HEADER + BODY).encode("latin-1"), {"encoding"}),
@@ -22,17 +23,14 @@ DAMAGED = {
         (HEADER + LINES[0] + LINES[1]).encode("utf-8-sig") + LINES[2].encode("mac_roman"),
         {"encoding"},
     ),
-    "preamble": (
-        "Statement of account\nCredit limit;5000\nBalance,2024-01-01,10.00\n\n" * 40 + HEADER + BODY,
-        {"preamble"},
-    ),
+    "preamble": (PREAMBLE * 40 + HEADER + BODY, {"preamble"}),
     "loose_names": ("Posting Date,Narrative,Amount ($)\n" + BODY, {"header_names"}),
     "no_header": (BODY, {"no_header"}),
     "two_layouts": (
         HEADER + LINES[0] + LINES[1] + "Amt|Payee|Posted Date\n-9.25|Señor Taco|2024-01-07",
         {"", "new_header"},
     ),
-    "mixed_delimiters": (HEADER + LINES[0].replace(",", ";") + LINES[1] + LINES[2], {"", "delimiter"}),
+    "mixed_delimiters": (HEADER + BODY.replace(",", ";", 2), {"", "delimiter"}),
     "open_quote": (HEADER + BODY.replace('MÜLLER"', "MÜLLER"), {"", "quoting"}),
     "bare_comma": (HEADER + BODY.replace('"', ""), {"", "split_cell"}),
     "bare_thousands": (HEADER + BODY.replace("1200", "1,200"), {"", "split_cell"}),
@@ -70,10 +68,13 @@ def test_sound_and_hopeless_files_are_left_alone(recovered):
 
 
 def test_nothing_is_invented(spark, data_dir):
-    contents = {file["file_path"]: file["file_bytes"] for file in read_table(data_dir, "statement_files")}
+    contents = {
+        file["file_path"].rpartition("/")[::2]: file["file_bytes"]
+        for file in read_table(data_dir, "statement_files")
+    }
     rows = recover_damaged_files(spark, data_dir).collect()
     assert rows
     for row in rows:
-        content = contents[f"{row.source_dir}/{row.source_file}".removeprefix("/")].replace(b",", b"")
+        content = contents[row.source_dir, row.source_file].replace(b",", b"")
         cell = next(c for c in (row.debit, row.credit, row.amount) if by_hand.money(c) is not None)
         assert cell.strip(by_hand.SPACE).replace(",", "").encode() in content

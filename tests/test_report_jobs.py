@@ -186,7 +186,8 @@ def test_group_files_hold_the_returned_lines_in_order(spark, odd_data, tmp_path,
     written = columns(tmp_path / name, "category_group", amount)
     expected = tuples(lines.orderBy("category_group", "line_no"), "category_group", amount)
     assert sorted(written, key=lambda line: line[0]) == expected
-    assert set(columns(tmp_path / name / "group_slug=A_B", "category_group")) == {("A B",), ("A/B",)}
+    shared_folder = columns(tmp_path / name / "group_slug=A_B", "category_group")
+    assert set(shared_folder) == {("A B",), ("A/B",)}
 
 
 def test_the_wide_table_keeps_groups_apart_that_differ_in_case(spark, odd_data, tmp_path):
@@ -194,7 +195,11 @@ def test_the_wide_table_keeps_groups_apart_that_differ_in_case(spark, odd_data,
     header, *lines = csv_lines(tmp_path / "monthly_group_matrix", as_dicts=False)
     assert {"A/B", "a/b", "month"} <= set(header[1:])
     assert [line[0] for line in lines] == sorted({month for month, _, _ in cells})
-    written = [(l[0], group, float(spend)) for l in lines for group, spend in zip(header[1:], l[1:])]
+    written = [
+        (month, group, float(spend))
+        for month, *spends in lines
+        for group, spend in zip(header[1:], spends)
+    ]
     assert_same_rows(written, cells)
 
 
@@ -204,9 +209,10 @@ def test_one_folders_report_can_be_read_alone(spark, odd_data, tmp_path):
     write_folder_reports(data.rows, data.rulebook, tmp_path, buckets=3)
     assert read_folder_reports(spark, tmp_path, "old").count() == 0
     report = read_folder_reports(spark, tmp_path, "a/h2/card")
-    expected = [l for l in spec_rows(odd_data, "per_folder_reports") if l["source_dir"] == "a/h2/card"]
     assert tuples(report, "line_no", "description") == sorted(
-        (line["line_no"], line["description"]) for line in expected
+        (line["line_no"], line["description"])
+        for line in spec_rows(odd_data, "per_folder_reports")
+        if line["source_dir"] == "a/h2/card"
     )
 
 

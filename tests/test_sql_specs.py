@@ -10,7 +10,10 @@ QUERIES = {name: query for name, query in all_queries().items() if has_sql_spec(
 
 
 def column_types(table):
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type)
+        for field in table.schema
+    ]
 
 
 def check(spark, data_dir, name):

@@ -87,7 +87,8 @@ def test_ledger_and_totals_follow_every_flip_of_the_vote(spark, tmp_path):
 def test_files_landing_in_a_folder_are_loaded_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     job = StatementFileStream(spark, tmp_path / "job", rulebook(spark))
-    write_files(inbox, {"a/jan 1.csv": b"Payee;Debit\nHOTEL;9\n", "a/bad.csv": b"x,y\n", "n.txt": b"x"})
+    write_files(inbox, {"a/jan 1.csv": b"Payee;Debit\nHOTEL;9\n"})
+    write_files(inbox, {"a/bad.csv": b"x,y\n", "notes.txt": b"x"})
     run_and_stop(job, folder_feed(spark, str(inbox)), after_commit=False)
     job.start(folder_feed(spark, str(inbox))).awaitTermination()
     write_files(inbox, {"b/feb.csv": b"Memo,Amt\rBUS,-2"})
