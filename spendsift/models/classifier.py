@@ -18,8 +18,9 @@ from spendsift.sinks.csv_reports import Report
 from spendsift.tuning.reviews import latest_labels
 from spendsift.workspace import materialize
 
-# The model keeps the most frequent tokens, which bounds its size whatever the data.
-VOCABULARY_SIZE = 2**18
+# The model has a weight per label and token. It knows as many of the most frequent tokens as
+# this allows, which bounds the size of what is sent to the executors.
+MAX_WEIGHTS = 2**23
 _SMOOTHING = 0.2
 
 
@@ -35,11 +36,13 @@ class CategoryModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> CategoryModel:
         """Train on cleaned rows with a ``label``. Without any, the model predicts null."""
-        if examples.isEmpty():
+        labels = examples.select("label").distinct().count()
+        if not labels:
             return cls(None)
+        tokens = max(1, MAX_WEIGHTS // labels)
         stages = [
             StringIndexer(inputCol="label", outputCol="_class"),
-            CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE),
+            CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=tokens),
             NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=_SMOOTHING),
         ]
         return cls(Pipeline(stages=stages).fit(examples.withColumn("_tokens", _tokens())))

@@ -1,4 +1,4 @@
-"""Queries that show each step from raw cells to labelled expenses."""
+"""Queries that show each step from raw cells to expenses."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spendsift.dataset import Dataset
 from spendsift.functions.money import money_as_double
 from spendsift.operators import cleaning, signs
-from spendsift.operators.categorize import LABELS
 from spendsift.operators.expenses import find_numbered_expenses
 from spendsift.schema import DATE_CELLS, SOURCE
 
@@ -46,13 +45,3 @@ def expense_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             "row_id", "row_index", *SOURCE, "posted_date", "description_clean", "signed_amount"
         )
     )
-
-
-def categorize_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expense with the rule that hit it, its category and its group.
-
-    ``spendsift.reports.audit.categorize_with_audit`` gives the same labels together with the
-    rule matches, rule misses and rule summary.
-    """
-    labelled = Dataset(spark, data_dir).labelled
-    return money_as_double(labelled.select("row_id", "description_clean", "signed_amount", *LABELS))

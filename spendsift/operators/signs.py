@@ -106,9 +106,9 @@ def sliced(rows: DataFrame) -> DataFrame:
     Slices widen along the file: their number and their size both grow with the square root of
     its length. The first holds 1,023 rows, so an ordinary statement is a single slice.
     """
-    return rows.withColumn(
-        "source_slice", F.floor(F.signum("source_row") * F.sqrt(F.abs("source_row")) / 32)
-    )
+    position = F.col("source_row").cast("double")
+    root = F.signum(position) * F.sqrt(F.abs(position))
+    return rows.withColumn("source_slice", F.floor(root / 32))
 
 
 def vote_by_slice(

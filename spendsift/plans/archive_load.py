@@ -27,7 +27,9 @@ EXPENSE_COLUMNS = (
     "existing_category",
     *LABELS,
 )
-FILES_PER_BATCH = 10_000_000
+FILES_PER_BATCH = 1_000_000
+# Each batch scans a table of files anew, so beyond this many the batches grow instead.
+MAX_BATCHES = 16
 
 
 class ExpenseArchive:
@@ -55,7 +57,8 @@ class ExpenseArchive:
         """
         pending = materialize(number_rows(unfinished_files(archive, self.store), ["file_path"]))
         files = pending.count()
-        size = max(1, min(FILES_PER_BATCH, math.ceil(files / min_batches)))
+        batches = max(min_batches, min(files // FILES_PER_BATCH, MAX_BATCHES))
+        size = max(1, math.ceil(files / batches))
         starts = range(0, files if "files" in self.store else max(files, 1), size)
         line = F.col("line_no")
         return [pending.where(line.between(start + 1, start + size)) for start in starts]

@@ -167,25 +167,22 @@ def _expense_reports(rows: DataFrame, rulebook: Rulebook, keep: Step) -> dict[st
     lines = summaries.detail_lines(rulebook.categorize(find_numbered_expenses(rows)))
     used = ["category_group", "description_clean", *summaries.DETAIL_COLUMNS, *_AUDIT_COLUMNS]
     lines = keep(lines.select(*(name for name in used if name in lines.columns)))
-    audits = (
-        summaries.source_totals(lines),
-        audit.rule_matches(lines),
-        audit.rule_misses(lines),
-        audit.rule_summary(lines, rulebook),
-    )
-    spending = _spending_reports(lines, summaries.DETAIL_COLUMNS, ["row_index"])
-    return spending | dict(zip(AUDIT_REPORTS, audits))
+    return {
+        **_spending_reports(lines, summaries.DETAIL_COLUMNS, ["row_index"]),
+        "source_totals": summaries.source_totals(lines),
+        **audit.audit_reports(lines, rulebook),
+    }
 
 
 def _spending_reports(
     lines: DataFrame, detail_columns: Sequence[str], input_order: Sequence[str]
 ) -> dict[str, Report]:
-    by_group = (
-        summaries.group_details(lines, detail_columns, input_order),
-        summaries.category_summaries(lines),
-        monthly.monthly_totals(lines),
-    )
-    return {SUMMARY: summaries.merchant_summary(lines), **dict(zip(GROUP_REPORTS, by_group))}
+    return {
+        SUMMARY: summaries.merchant_summary(lines),
+        "group_detail_tables": summaries.group_details(lines, detail_columns, input_order),
+        "group_category_summaries": summaries.category_summaries(lines),
+        MONTHLY: monthly.monthly_totals(lines),
+    }
 
 
 def _write(

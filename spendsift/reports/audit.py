@@ -3,33 +3,47 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.money import total
 from spendsift.operators.categorize import Rulebook, matches, misses
-from spendsift.operators.expenses import find_numbered_expenses
+from spendsift.operators.expenses import find_expenses, find_numbered_expenses
 from spendsift.schema import SOURCE
 from spendsift.sinks.csv_reports import Report
 from spendsift.workspace import materialize
 
 
-class AuditedExpenses(NamedTuple):
-    """Labelled expenses and the three audit tables of those same labels."""
+class Categorization:
+    """The labelled expenses among raw statement rows, and the audit tables of those labels."""
 
-    expenses: DataFrame
-    rule_matches: DataFrame
-    rule_misses: DataFrame
-    rule_summary: DataFrame
+    def __init__(self, rows: DataFrame, rulebook: Rulebook):
+        self._rows = rows
+        self._rulebook = rulebook
 
+    @property
+    def expenses(self) -> DataFrame:
+        """Every expense with its winning rule, its category and its group."""
+        return self._rulebook.categorize(find_expenses(self._rows))
 
-def categorize_with_audit(rows: DataFrame, rulebook: Rulebook) -> AuditedExpenses:
-    """Label the expenses among raw statement rows once, and derive the audit tables."""
-    labelled = materialize(rulebook.categorize(find_numbered_expenses(rows)))
-    reports = (rule_matches(labelled), rule_misses(labelled), rule_summary(labelled, rulebook))
-    return AuditedExpenses(labelled, *(report.ordered() for report in reports))
+    @property
+    def numbered_expenses(self) -> DataFrame:
+        """The same with the ``row_index`` by which the audit tables refer to them."""
+        return self._rulebook.categorize(find_numbered_expenses(self._rows))
+
+    def audit(self) -> dict[str, Report]:
+        """All three audit tables, from one pass over the rows."""
+        return audit_reports(materialize(self.numbered_expenses), self._rulebook)
+
+
+def audit_reports(labelled: DataFrame, rulebook: Rulebook) -> dict[str, Report]:
+    """The audit tables of a materialized table of numbered, labelled expenses."""
+    return {
+        "rule_matches": rule_matches(labelled),
+        "rule_misses": rule_misses(labelled),
+        "rule_summary": rule_summary(labelled, rulebook),
+    }
 
 
 def rule_matches(labelled: DataFrame) -> Report:

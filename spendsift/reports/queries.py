@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from spendsift.dataset import Dataset
 from spendsift.functions.money import money_as_double
 from spendsift.operators import signs
-from spendsift.operators.categorize import in_group
-from spendsift.operators.expenses import find_numbered_expenses
+from spendsift.operators.categorize import LABELS, in_group
 from spendsift.reports import audit, monthly, summaries
 from spendsift.schema import SOURCE
-from spendsift.sinks.csv_reports import write_wide_table
+from spendsift.sinks.csv_reports import write_reports, write_wide_table
 from spendsift.workspace import materialize, new_folder
 
 _GROUP_LINE = ("category_group", "group_slug", "line_no")
@@ -104,14 +103,28 @@ def yearly_spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(summaries.yearly_subtotals(Dataset(spark, data_dir).dated_labelled))
 
 
+def categorize_expenses(
+    spark: SparkSession, data_dir: str, audit_dir: str | None = None
+) -> DataFrame:
+    """Every expense with the rule that hit it, its category and its group.
+
+    The rule matches, rule misses and rule summary of these labels go to ``audit_dir`` if given.
+    """
+    categorization = _categorization(spark, data_dir)
+    if audit_dir is not None:
+        write_reports(categorization.audit(), audit_dir)
+    columns = ["row_id", "description_clean", "signed_amount", *LABELS]
+    return money_as_double(categorization.expenses.select(columns))
+
+
 def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that a keyword rule labelled, with the keyword that did it."""
-    return audit.rule_matches(_numbered_and_labelled(Dataset(spark, data_dir))).lines
+    return audit.rule_matches(_categorization(spark, data_dir).numbered_expenses).lines
 
 
 def rule_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that no keyword rule hit, with the reason."""
-    return audit.rule_misses(_numbered_and_labelled(Dataset(spark, data_dir))).lines
+    return audit.rule_misses(_categorization(spark, data_dir).numbered_expenses).lines
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +133,6 @@ def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rule_summary(data.labelled, data.rulebook).ordered()
 
 
-def _numbered_and_labelled(data: Dataset) -> DataFrame:
-    return data.rulebook.categorize(find_numbered_expenses(data.rows))
+def _categorization(spark: SparkSession, data_dir: str) -> audit.Categorization:
+    data = Dataset(spark, data_dir)
+    return audit.Categorization(data.rows, data.rulebook)

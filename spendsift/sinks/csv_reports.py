@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.columns import ColumnOrName, quoted
 from spendsift.operators.ordering import SortedRows, number_rows
+from spendsift.storage import allows_any_letter
 from spendsift.workspace import run_together
 
 SPLIT_COLUMN = "group_slug"
@@ -54,12 +55,13 @@ class Report:
 
     def write(self, path: str) -> None:
         """Write the report, replacing an earlier one at ``path``."""
-        self._save(self._with_folders(self.lines).orderBy(*self.sections, *self.order_by), path)
+        lines = self._with_folders(self.lines, path)
+        self._save(lines.orderBy(*self.sections, *self.order_by), path)
 
     def write_and_number(self, path: str) -> DataFrame:
         """``write`` and ``numbered`` for the price of one sort."""
         in_order = SortedRows(self.lines, self.order_by, self.sections)
-        lines = self._with_folders(in_order.rows)
+        lines = self._with_folders(in_order.rows, path)
         self._save(lines.sortWithinPartitions(*self.sections, *self.order_by), path)
         return in_order.numbered()
 
@@ -73,8 +75,11 @@ class Report:
     def _split_by(self) -> list[str]:
         return [name for name in self.sections[:1] if name == SPLIT_COLUMN]
 
-    def _with_folders(self, lines: DataFrame) -> DataFrame:
-        return lines.withColumns({name: _folder_name(F.col(name)) for name in self._split_by})
+    def _with_folders(self, lines: DataFrame, path: str) -> DataFrame:
+        if not self._split_by:
+            return lines
+        any_letter = allows_any_letter(lines.sparkSession, path)
+        return lines.withColumn(SPLIT_COLUMN, _folder_name(F.col(SPLIT_COLUMN), any_letter))
 
     def _save(self, lines: DataFrame, path: str) -> None:
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -102,7 +107,9 @@ def write_wide_table(table: DataFrame, path: str) -> None:
     writer.options(**{**_DIALECT, "header": False}).csv(path)
 
 
-def _folder_name(slug: Column) -> Column:
-    """The slug, or its start and a digest of the whole if it is too long to name a folder."""
-    shortened = F.concat(F.substring(slug, 1, 40), F.lit("-"), F.md5(slug))
-    return F.when(F.octet_length(slug) > _MAX_FOLDER_BYTES, shortened).otherwise(slug)
+def _folder_name(slug: Column, any_letter: bool) -> Column:
+    """The slug, or if it cannot name a folder, its start in ASCII and a digest of the whole."""
+    in_ascii = F.regexp_replace(F.substring(slug, 1, 40), r"\P{ASCII}", "_")
+    size = F.octet_length(slug)
+    fits = (size <= _MAX_FOLDER_BYTES) & (F.lit(any_letter) | (size == F.length(slug)))
+    return F.when(fits, slug).otherwise(F.concat(in_ascii, F.lit("-"), F.md5(slug)))

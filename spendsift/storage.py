@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def allows_any_letter(spark: SparkSession, location: str) -> bool:
+    """Whether names there may go beyond ASCII. On a mounted disk, the JVM's locale decides."""
+    is_mounted = hadoop_path(spark, location)[0].getScheme() == "file"
+    return not is_mounted or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = hadoop_path(spark, location)

@@ -7,9 +7,10 @@ from spendsift.operators import signs
 from spendsift.operators.cleaning import clean_text
 from spendsift.operators.expenses import find_expenses, find_numbered_expenses
 from spendsift.operators.keywords import KeywordMatcher
-from spendsift.reports.audit import categorize_with_audit, percentage
+from spendsift.reports.audit import percentage
+from spendsift.reports.queries import categorize_expenses
 from spendsift.sources.starter_rules import starter_rulebook
-from tests.helpers import rulebook, statement_rows, table, tuples
+from tests.helpers import csv_lines, rulebook, statement_rows, table, tuples
 
 
 def amounts(negatives, positives):
@@ -117,13 +118,16 @@ def test_repeated_keywords_hit_once(spark):
     assert [hit.keyword for hit in row.hits] == ["B", "AB"]
 
 
-def test_audit_tables_account_for_every_expense(spark, tiny_data):
-    data = Dataset(spark, tiny_data)
-    audited = categorize_with_audit(data.rows, data.rulebook)
-    matched, missed = (tuples(lines, "row_index") for lines in audited[1:3])
+def test_audit_tables_account_for_every_expense(spark, tiny_data, tmp_path):
+    expenses = categorize_expenses(spark, tiny_data, audit_dir=str(tmp_path))
+    matched, missed = (
+        [int(line["row_index"]) for line in csv_lines(tmp_path / name)]
+        for name in ("rule_matches", "rule_misses")
+    )
     assert matched == sorted(matched) and missed == sorted(missed)
-    assert sorted(matched + missed) == [(index,) for index in range(audited.expenses.count())]
-    assert sum(hits for (hits,) in tuples(audited.rule_summary, "rule_hits")) == len(matched)
+    assert sorted(matched + missed) == list(range(expenses.count()))
+    hits = sum(int(line["rule_hits"]) for line in csv_lines(tmp_path / "rule_summary"))
+    assert hits == len(matched) == expenses.dropna(subset="matched_category").count()
 
 
 def test_coverage_rounds_exact_halves_to_even():

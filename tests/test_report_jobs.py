@@ -190,6 +190,13 @@ def test_group_files_hold_the_returned_lines_in_order(spark, odd_data, tmp_path,
     assert set(shared_folder) == {("A B",), ("A/B",)}
 
 
+def test_group_folders_fall_back_to_ascii_where_they_must(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendsift.sinks.csv_reports.allows_any_letter", lambda *_: False)
+    lines = queries.group_category_summaries(spark, odd_data, str(tmp_path))
+    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
+    assert_same_rows(columns(tmp_path, "category_group"), lines.select("category_group"))
+
+
 def test_the_wide_table_keeps_groups_apart_that_differ_in_case(spark, odd_data, tmp_path):
     cells = tuples(queries.monthly_group_matrix(spark, odd_data, str(tmp_path)))
     header, *lines = csv_lines(tmp_path / "monthly_group_matrix", as_dicts=False)
