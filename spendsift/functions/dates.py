@@ -39,7 +39,8 @@ def parse_date(cell: ColumnOrName) -> Column:
     """
     cell = as_column(cell)
     numeric = F.regexp_replace(cell, _NUMERIC, _YEAR_MONTH_DAY).try_cast("date")
-    named = F.try_to_date(trim(cell), "[MMM d, ][d MMM ]yyyy")
+    month_first, day_first = (F.try_to_date(trim(cell), f) for f in ("MMM d, yyyy", "d MMM yyyy"))
+    named = F.when(cell.contains(","), month_first).otherwise(day_first)
     return F.when(cell.rlike(_NUMERIC), numeric).when(cell.rlike(_NAMED_MONTH), named)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from spendsift.operators.categorize import Rulebook
 from spendsift.operators.expenses import find_numbered_expenses
 from spendsift.reports import audit, monthly, summaries
 from spendsift.schema import DATE_CELLS, MONEY_CELLS, POSITION
-from spendsift.sinks.csv_reports import Report, write_reports, write_wide_table
+from spendsift.sinks.csv_reports import Report, write_wide_table
 from spendsift.sources.archives import Archive
 from spendsift.sources.enriched import ENRICHED_HEADERS, scan_enriched
 from spendsift.sources.folders import FolderArchive, qualify
@@ -31,7 +32,7 @@ from spendsift.sources.records import Step
 from spendsift.sources.starter_rules import starter_rulebook
 from spendsift.sources.statements import LOADED, load_statements
 from spendsift.storage import exists, write_text
-from spendsift.workspace import run_together, temporary_tables
+from spendsift.workspace import materialize, run_together, temporary_tables
 
 SUMMARY = "merchant_summary"
 MONTHLY = "monthly_group_totals"
@@ -76,7 +77,7 @@ def report_archive(archive: Archive, output_dir: str, rulebook: Rulebook) -> dic
         written = _write(output_dir, {LOAD_REPORT: files})
         if files.lines.where(F.col("status") == LOADED).isEmpty():
             raise ValueError(f"No file could be loaded; see {output_dir}/{LOAD_REPORT}.")
-        return written | _write(output_dir, _expense_reports(load.rows, rulebook, keep), keep)
+        return written | _write(output_dir, _expense_reports(load.rows, rulebook, keep))
 
 
 def report_rows(rows: DataFrame, output_dir: str, rulebook: Rulebook) -> dict[str, DataFrame]:
@@ -92,7 +93,7 @@ def report_rows(rows: DataFrame, output_dir: str, rulebook: Rulebook) -> dict[st
             name: (F.col(name) if name in rows.columns else F.lit(None)).cast("string")
             for name in (*DATE_CELLS, *MONEY_CELLS)
         }
-        return _write(output_dir, _expense_reports(rows.withColumns(cells), rulebook, keep), keep)
+        return _write(output_dir, _expense_reports(rows.withColumns(cells), rulebook, keep))
 
 
 def report_enriched_files(
@@ -104,7 +105,10 @@ def report_enriched_files(
     """Write summary, group and monthly reports from CSV files that are categorized already."""
     if not files:
         raise ValueError("The list of files is empty.")
-    return report_enriched(FolderArchive(spark, files, any_name=True), output_dir, detail_columns)
+    archive = FolderArchive(spark, files, any_name=True)
+    if missing := archive.requested().where(~F.col("found")).first():
+        raise FileNotFoundError(missing.file_path)
+    return report_enriched(archive, output_dir, detail_columns)
 
 
 def report_enriched(
@@ -137,11 +141,11 @@ def report_enriched(
             has_original = F.array_contains("headers_found", "CategoryOriginal")
             category = F.when(has_original, F.col("category_original")).otherwise(F.col("category"))
             reports = _spending_reports(rows.withColumn("category", category), shown, order)
-            return _write(output_dir, reports, keep)
+            return _write(output_dir, reports)
 
         if any(exists(spark, f"{output_dir}/{name}") for name in GROUP_REPORTS):
             # An earlier run's group reports must not stay beside the new summary.
-            _write(output_dir, _spending_reports(rows.where(F.lit(False)), shown, order), keep)
+            _write(output_dir, _spending_reports(rows.where(F.lit(False)), shown, order))
         return _write(output_dir, {SUMMARY: summaries.merchant_summary(rows, ["category"])})
 
 
@@ -185,25 +189,22 @@ def _spending_reports(
     }
 
 
-def _write(
-    output_dir: str, reports: dict[str, Report], keep: Step | None = None
-) -> dict[str, DataFrame]:
-    """Write the reports, and the monthly one in wide form too. Return them as read back."""
-    if MONTHLY not in reports:
-        write_reports(reports, output_dir)
-    else:
-        others = {name: report for name, report in reports.items() if name != MONTHLY}
-        run_together(
-            reports[MONTHLY].lines.sparkSession,
-            lambda: write_reports(others, output_dir),
-            lambda: _write_monthly(reports[MONTHLY], output_dir, keep),
-        )
-    return {name: report.read_back(f"{output_dir}/{name}") for name, report in reports.items()}
+def _write(output_dir: str, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
+    """Write the reports side by side, and return them as read back."""
+
+    def write(name: str, report: Report) -> DataFrame:
+        if name == MONTHLY:
+            report = replace(report, lines=materialize(report.lines))
+            _write_matrix(report.lines, output_dir)
+        report.write(f"{output_dir}/{name}")
+        return report.read_back(f"{output_dir}/{name}")
+
+    spark = next(iter(reports.values())).lines.sparkSession
+    writes = (partial(write, name, report) for name, report in reports.items())
+    return dict(zip(reports, run_together(spark, *writes)))
 
 
-def _write_monthly(report: Report, output_dir: str, keep: Step) -> None:
-    totals = keep(report.lines)
-    replace(report, lines=totals).write(f"{output_dir}/{MONTHLY}")
+def _write_matrix(totals: DataFrame, output_dir: str) -> None:
     try:
         matrix = monthly.spend_matrix(totals)
     except ValueError as too_wide:

@@ -110,11 +110,15 @@ def detect_dialect(files: DataFrame) -> DataFrame:
 
 
 def plain_dialect(files: DataFrame) -> DataFrame:
-    """Like ``detect_dialect`` for files known to use commas and double quotes."""
+    """Like ``detect_dialect`` for files known to use commas and double quotes.
+
+    No load report accounts for such files, so one that cannot be read is an error.
+    """
+    unreadable = F.raise_error(F.concat(F.lit("Cannot read "), "file_path"))
     dialect = {
         "delimiter": F.lit(","),
         "quote_char": F.lit('"'),
-        "body": F.ltrim("file_text", F.lit("\r\n")),
+        "body": F.ltrim(F.coalesce("file_text", unreadable), F.lit("\r\n")),
     }
     return files.withColumns(dialect).drop("file_text")
 

@@ -26,6 +26,8 @@ Step = Callable[[DataFrame], DataFrame]
 LARGE_FILE_BYTES = 8 * 2**20
 # A generous length for a statement line; it turns a piece size into a number of records.
 _BYTES_PER_RECORD = 400
+# Cells take ten times the room as Python objects, so they move into Arrow at this interval.
+_TEXT_PER_CONVERSION = 2**17
 
 
 class OpenFiles(NamedTuple):
@@ -116,12 +118,17 @@ def split_records(text: Column) -> Column:
 def _read_csv(texts: pa.Array, delimiters: pa.Array, quotes: pa.Array) -> pa.Array:
     # ``from_csv`` cannot do this: it needs a constant dialect and width, and reads one record.
     csv.field_size_limit(2**31 - 1)
-    dialects = zip(texts.to_pylist(), delimiters.to_pylist(), quotes.to_pylist())
-    files = (
-        list(csv.reader(io.StringIO(text or "", newline=""), delimiter=delimiter, quotechar=quote))
-        for text, delimiter, quote in dialects
-    )
-    return pa.array(files, pa.list_(pa.list_(pa.string())))
+    of_records = pa.list_(pa.list_(pa.string()))
+    done, files, size = [], [], 0
+    rows = zip(texts.fill_null("").to_pylist(), delimiters.to_pylist(), quotes.to_pylist())
+    for text, delimiter, quote in rows:
+        lines = io.StringIO(text, newline="")
+        files.append(list(csv.reader(lines, delimiter=delimiter, quotechar=quote)))
+        size += len(text)
+        if size > _TEXT_PER_CONVERSION:
+            done.append(pa.array(files, of_records))
+            files, size = [], 0
+    return pa.concat_arrays([*done, pa.array(files, of_records)])
 
 
 def _explode(pieces: DataFrame, choose: Step) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendsift.operators.categorize import Rulebook
 from spendsift.plans.archive_load import unfinished_files, write_expenses
@@ -28,6 +29,12 @@ class StatementFileStream(StreamJob):
         return csv_files(feed)
 
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
-        archive = TableArchive(batch)
         with temporary_tables(self.spark) as keep:
-            write_expenses(update, archive, keep(unfinished_files(archive, store)), self._rulebook)
+            arrivals = keep(
+                unfinished_files(TableArchive(batch), store).groupBy("file_path").count()
+            )
+            # The content is shuffled only in the rare batch that holds a path twice.
+            if not arrivals.where(F.col("count") > 1).isEmpty():
+                first = F.min_by("file_bytes", "modified_at").alias("file_bytes")
+                batch = keep(batch.groupBy("file_path").agg(first))
+            write_expenses(update, TableArchive(batch), arrivals, self._rulebook)

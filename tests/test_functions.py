@@ -73,7 +73,9 @@ def test_money_agrees_with_the_rule_in_words(spark, cells):
     check(spark, parse_money, {cell: by_hand.money(cell) for cell in cells})
 
 
-def test_date_forms(spark):
+@pytest.mark.parametrize("policy", ["CORRECTED", "LEGACY", "EXCEPTION"])
+def test_date_forms(spark, settings, policy):
+    settings({"spark.sql.legacy.timeParserPolicy": policy})
     fifth = ["2024-01-05", " 2024-01-05T23:59:59\t", "1/5/2024", "01-05-2024", "jAN 5, 2024"]
     invalid = ["2024-1-5", "2024-01-05 24:00:00", "1/5-2024", "1/5/24", "2/30/2024", "pending"]
     invalid += ["1677-12-31", "2262-01-01", "Feb 29, 1900", "Foo 5, 2024", "5 January 2024", None]

@@ -12,10 +12,12 @@ from spendsift.quality import queries as quality
 from spendsift.quality.validation import quarantine
 from spendsift.reports import queries
 from spendsift.sinks.csv_reports import Report
+from spendsift.sources.archives import TableArchive
 from tests.helpers import (
     KEYWORD_RULES,
     assert_same_rows,
     csv_lines,
+    file_table,
     rulebook,
     spec_rows,
     statement_rows,
@@ -272,6 +274,16 @@ def test_categorized_files_must_hold_rows(spark, tmp_path):
             reporting.report_enriched_files(spark, files, str(tmp_path / "out"))
 
 
+def test_a_categorized_file_that_is_absent_or_unreadable_is_an_error(spark, tmp_path):
+    write_files(tmp_path, {"book.csv": CATEGORIZED})
+    files = [tmp_path / "book.csv", tmp_path / "gone.csv"]
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        reporting.report_enriched_files(spark, files, str(tmp_path / "out"))
+    archive = TableArchive(file_table(spark, {"book.csv": CATEGORIZED, "locked.csv": None}))
+    with pytest.raises(Exception, match="Cannot read locked.csv"):
+        reporting.report_enriched(archive, str(tmp_path / "out"))
+
+
 def test_command_line(spark, tmp_path, capsys):
     rules = "priority,category,keyword\n" + "".join(f'{p},{c},"{k}"\n' for p, c, k in KEYWORD_RULES)
     write_files(tmp_path / "inbox", STATEMENTS)

@@ -1,6 +1,7 @@
 """Stored tables under repeated, reordered and interrupted updates."""
 
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_after_use(spark):
         spark.read.parquet(file)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize("finished_batches", [0, 2])
 def test_a_stopped_load_resumes_to_the_same_tables(spark, odd_data, tmp_path, finished_batches):
     data = Dataset(spark, odd_data)

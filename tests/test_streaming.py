@@ -12,7 +12,15 @@ from spendsift.streaming.feeds import folder_feed, parquet_feed, replay
 from spendsift.streaming.files import StatementFileStream
 from spendsift.streaming.ledgers import ExpenseLedgerStream, MonthlyTotalsStream
 from spendsift.streaming.monitors import LoadQualityStream, NewMerchantStream, ReexportStream
-from tests.helpers import assert_same_rows, rulebook, run_sql, statement_rows, tuples, write_files
+from tests.helpers import (
+    assert_same_rows,
+    file_table,
+    rulebook,
+    run_sql,
+    statement_rows,
+    tuples,
+    write_files,
+)
 
 JOBS = {
     "stream_expense_ledger": lambda spark, path, book: ExpenseLedgerStream(spark, path, book),
@@ -103,6 +111,15 @@ def test_files_landing_in_a_folder_are_loaded_once(spark, tmp_path):
     assert_same_rows(job.store().read("files").select("status"), statuses)
 
 
+def test_a_file_delivered_again_is_not_loaded_again(spark, tmp_path):
+    files = file_table(spark, {"a.csv": b"Payee,Debit\nHOTEL,9\n"})
+    job = StatementFileStream(spark, tmp_path / "job", rulebook(spark))
+    for delivery in (files.union(files), files):
+        delivery.write.mode("append").parquet(f"{tmp_path}/feed")
+        job.start(parquet_feed(spark, f"{tmp_path}/feed", files.schema)).awaitTermination()
+    assert tuples(job.result(), "file_path", "signed_amount") == [("a.csv", -9)]
+
+
 def test_a_job_is_backfilled_only_once(spark, tmp_path):
     rows = statement_rows(spark, [{"description": "OAK VET"}])
     job = NewMerchantStream(spark, tmp_path, rulebook(spark).keywords)
