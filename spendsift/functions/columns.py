@@ -17,9 +17,9 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if it holds points or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in backticks, so that it may hold points or backticks itself."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def long_array(values: Iterable[int]) -> Column:
