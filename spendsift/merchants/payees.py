@@ -67,7 +67,7 @@ def readable_payees(rows: DataFrame) -> DataFrame:
 
 
 def learn_prefixes(descriptions: DataFrame) -> DataFrame:
-    """Each ``first_word`` that some account puts before most of its payees, like ``POS``."""
+    """Each ``first_word`` that occurs mostly in accounts that open most descriptions with it."""
     openings = descriptions.groupBy("source_dir", "first_word").agg(
         F.count("*").alias("opened"), F.countDistinct("next_initial").alias("initials")
     )
@@ -78,7 +78,12 @@ def learn_prefixes(descriptions: DataFrame) -> DataFrame:
     is_habit = (F.col("top.opened") >= PREFIX_SHARE * F.col("descriptions")) & (
         F.col("top.initials") >= PREFIX_INITIALS
     )
-    return usual.where(is_habit).select("top.first_word", F.lit(True).alias("is_prefix")).distinct()
+    habits = usual.where(is_habit).groupBy("top.first_word").agg(F.sum("top.opened").alias("uses"))
+    return (
+        habits.join(descriptions.groupBy("first_word").count(), "first_word")
+        .where(F.col("uses") >= PREFIX_SHARE * F.col("count"))
+        .select("first_word", F.lit(True).alias("is_prefix"))
+    )
 
 
 def learn_towns(descriptions: DataFrame) -> DataFrame:

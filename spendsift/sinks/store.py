@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from copy import deepcopy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ class Update:
     def __init__(self, store: TableStore):
         self._store = store
         self._version = store.version + 1
-        self._state = json.loads(json.dumps(store._state))
+        self._state = deepcopy(store._state)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be."""

@@ -5,13 +5,19 @@ from __future__ import annotations
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.paths import folder_of, folders_above, is_csv_name, name_of
 from spendsift.operators.skew import salted_join, use_all_cores
 from spendsift.sources.formats import FALLBACK_ENCODING, decode
-from spendsift.sources.records import LARGE_FILE_BYTES, OpenFiles, Step, cut_size, open_files
+from spendsift.sources.records import (
+    LARGE_FILE_BYTES,
+    OpenFiles,
+    Step,
+    cut_into_pieces,
+    with_header_text,
+)
 
 
 class Archive(Protocol):
@@ -49,9 +55,9 @@ class TableArchive:
 
     def requested(self) -> DataFrame:
         """Each ``file_path`` that was asked for, once, and whether it was ``found``."""
-        if self._input_paths is None:
-            return self._files.select("file_path", F.lit(True).alias("found"))
         found = self._files.select("file_path", F.lit(True).alias("found"))
+        if self._input_paths is None:
+            return found
         named = expand_paths(self._input_paths, self._files)
         return named.join(found, "file_path", "left").fillna({"found": False})
 
@@ -62,16 +68,24 @@ class TableArchive:
         files = use_all_cores(self._files.select("file_path", self._content), "file_path")
         if wanted is not None:
             files = files.join(wanted.select("file_path"), "file_path", "left_semi")
-        return open_files(
-            files, lambda part: describe(self._decoded(part)), self._content, self._cut_size
-        )
 
-    def _decoded(self, files: DataFrame) -> DataFrame:
-        return decode(files, self._fallback_encoding) if self._content == "file_bytes" else files
+        def opened(part: DataFrame) -> DataFrame:
+            if self._content == "file_bytes":
+                part = decode(part, self._fallback_encoding)
+            return with_header_text(describe(part))
+
+        if not self._has_large_files:
+            return OpenFiles(opened(files))
+        pieces = cut_into_pieces(opened(files.where(self._is_large)), self._large_file_bytes)
+        return OpenFiles(opened(files.where(~self._is_large)), pieces)
+
+    @property
+    def _is_large(self) -> Column:
+        return F.coalesce(F.octet_length(self._content) > self._large_file_bytes, F.lit(False))
 
     @cached_property
-    def _cut_size(self) -> int | None:
-        return cut_size(self._files, self._content, self._large_file_bytes)
+    def _has_large_files(self) -> bool:
+        return self._files.where(self._is_large).count() > 0
 
 
 def csv_files(files: DataFrame) -> DataFrame:

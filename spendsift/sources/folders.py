@@ -65,14 +65,17 @@ class FolderArchive:
         """Open the ``wanted`` rows of ``requested``, by default all of them."""
         found = (self._requested if wanted is None else wanted).where("found")
         is_large = F.coalesce(F.col("size_bytes") > self._large_file_bytes, F.lit(False))
-        ordinary = decode(read_files(found.where(~is_large)), self._fallback_encoding)
-        whole = with_header_text(describe(ordinary))
-        large = found.where(is_large)
-        if large.isEmpty():
-            return OpenFiles(whole)
-        return OpenFiles(
-            whole, read_in_pieces(large, describe, self._fallback_encoding, self._large_file_bytes)
-        )
+        ordinary, pieces = read_files(found.where(~is_large)), None
+        if not found.where(is_large).isEmpty():
+            large = found.where(is_large).select("file_path", "size_bytes")
+            tried = materialize(with_file_bytes(large, _try_to_open, tasks_for(self.spark, 0)))
+            is_closed = F.col("file_bytes").isNull()
+            ordinary = ordinary.unionByName(tried.where(is_closed).drop("size_bytes"))
+            pieces = read_in_pieces(
+                tried.where(~is_closed), describe, self._fallback_encoding, self._large_file_bytes
+            )
+        whole = with_header_text(describe(decode(ordinary, self._fallback_encoding)))
+        return OpenFiles(whole, pieces)
 
     @cached_property
     def _requested(self) -> DataFrame:
@@ -130,7 +133,7 @@ def read_files(listing: DataFrame) -> DataFrame:
     (cost,) = listing.agg(total(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
     requests = listing.select("file_path", "size_bytes")
     tasks = tasks_for(listing.sparkSession, cost)
-    return with_file_bytes(requests, _read_whole, tasks).drop("size_bytes")
+    return with_file_bytes(requests, _read, tasks).drop("size_bytes")
 
 
 def _walk(file_systems: FileSystems, paths: Sequence[str], budget: int) -> Iterator[tuple]:
@@ -157,10 +160,14 @@ def _walk(file_systems: FileSystems, paths: Sequence[str], budget: int) -> Itera
             queue.extend((f"{folder}/{child.base_name}", child, False) for child in children)
 
 
-def _read_whole(file_systems: FileSystems, listed: dict) -> dict:
+def _read(file_systems: FileSystems, listed: dict, length: int | None = None) -> dict:
     # Other errors may be passing ones; they fail the task, so that Spark tries it again.
     if listed["size_bytes"] is not None:
         with suppress(FileNotFoundError, PermissionError):
             with file_systems.open(listed["file_path"]) as file:
-                return {"file_bytes": file.read()}
+                return {"file_bytes": file.read(length)}
     return {"file_bytes": None}
+
+
+def _try_to_open(file_systems: FileSystems, listed: dict) -> dict:
+    return _read(file_systems, listed, length=0)

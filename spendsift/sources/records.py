@@ -57,35 +57,17 @@ class OpenFiles(NamedTuple):
         return rows.drop("piece")
 
 
-def open_files(
-    files: DataFrame, describe: Step, content: str, large_file_bytes: int | None
-) -> OpenFiles:
-    """Open a table of whole files. ``describe`` turns their ``content`` into dialect and body.
-
-    ``large_file_bytes`` is None if no file needs cutting; see ``cut_size``.
-    """
-    if large_file_bytes is None:
-        return OpenFiles(with_header_text(describe(files)))
-    is_large = F.coalesce(F.octet_length(content) > large_file_bytes, F.lit(False))
-    per_piece = max(1, large_file_bytes // _BYTES_PER_RECORD)
+def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Cut each ``body`` into pieces of whole records, and spread them over the cluster."""
+    per_piece = max(1, piece_bytes // _BYTES_PER_RECORD)
     run_of_records = F.concat(
         F.lit(r"(?:(?!\z)"), dialect_pattern(), F.lit(rf"(?:{LINE_BREAK}|\z)){{1,{per_piece}}}+")
     )
-    large = with_header_text(describe(files.where(is_large)))
-    pieces = large.select(
-        *(name for name in large.columns if name != "body"),
+    pieces = files.select(
+        *(name for name in files.columns if name != "body"),
         F.posexplode_outer(F.regexp_extract_all("body", run_of_records, 0)).alias("piece", "body"),
     )
-    return OpenFiles(
-        with_header_text(describe(files.where(~is_large))),
-        pieces.fillna({"piece": 0, "body": ""}).repartition("file_path", "piece"),
-    )
-
-
-def cut_size(files: DataFrame, content: str, large_file_bytes: int) -> int | None:
-    """``large_file_bytes`` if some file exceeds it, else None."""
-    none_large = files.where(F.octet_length(content) > large_file_bytes).count() == 0
-    return None if none_large else large_file_bytes
+    return pieces.fillna({"piece": 0, "body": ""}).repartition("file_path", "piece")
 
 
 def with_header_text(described: DataFrame) -> DataFrame:

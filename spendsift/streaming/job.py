@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +32,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._commit_batch)
+            .foreachBatch(partial(self._commit_batch, self.store()))
             .start()
         )
 
@@ -51,8 +52,7 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
         """Write what ``batch`` changes to ``update``; ``store`` shows the tables before it."""
 
-    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store()
+    def _commit_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(batch_id):
             # Spark's state still has to advance through the batch.
             batch.write.format("noop").mode("overwrite").save()

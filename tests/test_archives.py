@@ -82,6 +82,18 @@ def test_every_named_file_is_accounted_for_once(spark, tmp_path):
     assert_same_rows(statements.load_report(FolderArchive(spark, given)), expected)
 
 
+@pytest.mark.parametrize("large_file_bytes", [10, 1000])
+def test_a_file_that_vanishes_after_listing_does_not_stop_the_load(
+    spark, tmp_path, large_file_bytes
+):
+    write_files(tmp_path, {"kept.csv": SIMPLE, "lost.csv": SIMPLE})
+    archive = FolderArchive(spark, [tmp_path], large_file_bytes=large_file_bytes)
+    assert archive.requested().count() == 2
+    (tmp_path / "lost.csv").unlink()
+    report = statements.load_report(archive).drop("file_path")
+    assert_same_rows(report, [("loaded", 1), ("unreadable", 0)])
+
+
 def test_a_listing_that_outgrows_one_task_is_still_complete(spark, tmp_path):
     names = [f"{a}/{b}/{c}.csv" for a in "xyz" for b in "uv" for c in "12"]
     write_files(tmp_path, dict.fromkeys(names, SIMPLE))
