@@ -45,12 +45,12 @@ def present(cell: ColumnOrName) -> Column:
 
 def trim(text: ColumnOrName) -> Column:
     """Remove outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def collapse_spaces(text: ColumnOrName) -> Column:
     """Make each run of white space one space."""
-    return F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " ")
+    return _one_space_for(r"\s", text)
 
 
 def header_name(cell: ColumnOrName) -> Column:
@@ -63,7 +63,7 @@ def merchant_name(description: ColumnOrName) -> Column:
 
     This drops what varies between one shop's charges: store numbers, references, punctuation.
     """
-    return F.nullif(F.trim(F.regexp_replace(F.upper(description), r"\P{L}+", " ")), F.lit(""))
+    return F.nullif(F.trim(_one_space_for(r"\P{L}", F.upper(description))), F.lit(""))
 
 
 def keyword_candidates(merchant: ColumnOrName) -> Column:
@@ -92,3 +92,8 @@ def slug(name: ColumnOrName) -> Column:
     """A file-safe form of a group name: ``Goods & Services`` gives ``Goods___Services``."""
     safe = F.btrim(F.regexp_replace(name, r"[^\p{L}\p{N}._-]", "_"), F.lit("_"))
     return F.regexp_replace(safe, r"\A\z", "uncategorized")
+
+
+def _one_space_for(character: str, text: ColumnOrName) -> Column:
+    """Make each run of this character class one space. A lone space is skipped, to save work."""
+    return F.regexp_replace(text, f"(?U){character}(?:{character}+|(?<! ))", " ")

@@ -66,7 +66,7 @@ def with_file_bytes(
             yield pa.RecordBatch.from_pylist(bundle, schema)
 
     schema = requests.withColumn("file_bytes", F.lit(None).cast("binary")).schema
-    return requests.repartition(tasks, *requests.columns).mapInArrow(read_all, schema)
+    return requests.repartition(tasks).mapInArrow(read_all, schema)
 
 
 def tasks_for(spark: SparkSession, size_bytes: int) -> int:
