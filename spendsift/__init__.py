@@ -4,5 +4,11 @@ import sys
 
 from pyspark import cloudpickle
 
+from spendsift.operators.categorize import Rulebook
+from spendsift.operators.expenses import find_expenses
+from spendsift.plans.reporting import report_enriched_files, report_rows, report_statements
+
+__all__ = ["Rulebook", "find_expenses", "report_enriched_files", "report_rows", "report_statements"]
+
 # The few Python helpers that run in tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,14 @@
-"""Command line for the report jobs: ``python -m spendsift`` or ``spark-submit``."""
+"""Command line for the jobs and queries: ``python -m spendsift`` or ``spark-submit``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendsift.catalog import all_queries
 from spendsift.operators.categorize import Rulebook
 from spendsift.plans import reporting
 from spendsift.plans.archive_load import ExpenseArchive
@@ -55,6 +57,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stored.files().groupBy("status").count()
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    writes_files = "output_dir" in inspect.signature(options.query).parameters
+    folder = {"output_dir": options.output} if writes_files else {}
+    path = f"{options.output}/result"
+    options.query(spark, options.data_dir, **folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _rulebook(spark: SparkSession, options: argparse.Namespace) -> Rulebook:
     keywords, groups = options.keyword_rules, options.group_rules
     return Rulebook(
@@ -90,4 +100,11 @@ def _parser() -> argparse.ArgumentParser:
     from_enriched = add_job("enriched", _enriched, "reports from categorized CSV files")
     from_enriched.add_argument("files", nargs="+")
     from_enriched.add_argument("--details", nargs="+", default=reporting.ENRICHED_DETAILS)
+
+    queries = jobs.add_parser("query", help="run a ready-made query on a dataset folder")
+    by_name = queries.add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        command = by_name.add_parser(name, help=query.__doc__.splitlines()[0], parents=[output])
+        command.add_argument("data_dir", help="folder with a Parquet table for each input")
+        command.set_defaults(job=_query, query=query)
     return parser

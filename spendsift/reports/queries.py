@@ -104,15 +104,15 @@ def yearly_spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorize_expenses(
-    spark: SparkSession, data_dir: str, audit_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every expense with the rule that hit it, its category and its group.
 
-    The rule matches, rule misses and rule summary of these labels go to ``audit_dir`` if given.
+    The rule matches, rule misses and rule summary of these labels go to ``output_dir`` if given.
     """
     categorization = _categorization(spark, data_dir)
-    if audit_dir is not None:
-        write_reports(categorization.audit(), audit_dir)
+    if output_dir is not None:
+        write_reports(categorization.audit(), output_dir)
     columns = ["row_id", "description_clean", "signed_amount", *LABELS]
     return money_as_double(categorization.expenses.select(columns))
 

@@ -39,7 +39,8 @@ def top_missed_merchants(labelled: DataFrame, places: int = 100) -> DataFrame:
         .withColumn("cumulative_share", share(F.sum("spend").over(ranking), all_spend))
     )
     leaders = materialize(leaders)
-    theirs = missed.join(leaders, "merchant", "left_semi")
+    # There are at most ``places`` leaders.
+    theirs = missed.join(F.broadcast(leaders), "merchant", "left_semi")
     accounts = theirs.groupBy("merchant").agg(F.countDistinct("source_dir").alias("accounts"))
     labels = (
         theirs.groupBy("merchant", "existing_category")

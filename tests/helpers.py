@@ -1,8 +1,6 @@
 """Building small tables, and comparing results."""
 
 import csv
-import importlib
-import inspect
 from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -12,7 +10,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-import spendsift
 from spendsift.operators.categorize import Rulebook
 from spendsift.schema import TABLE_SCHEMAS
 from spendsift.sql_specs import sql_spec
@@ -49,17 +46,6 @@ GROUP_RULES = [
 ]
 
 
-def all_queries():
-    """Every ready-made query by name."""
-    found = {}
-    for path in sorted(Path(spendsift.__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"spendsift.{path.parent.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
 def arrow_table(name, rows):
     """One of the standard tables from tuples, or from dicts that may leave columns out."""
     fields = [field.split() for field in TABLE_SCHEMAS[name].split(", ")]

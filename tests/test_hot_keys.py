@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spendsift.catalog import all_queries
 from spendsift.operators import skew
 from spendsift.operators.expenses import find_expenses
 from spendsift.operators.graphs import connected_components
 from spendsift.operators.ordering import SortedRows, number_rows, with_previous
 from spendsift.sql_specs import sql_spec
 from tests import by_hand
-from tests.helpers import all_queries, assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, run_sql, tuples
 
 SALTED_QUERIES = [
     "discover_files",

@@ -119,7 +119,7 @@ def test_repeated_keywords_hit_once(spark):
 
 
 def test_audit_tables_account_for_every_expense(spark, tiny_data, tmp_path):
-    expenses = categorize_expenses(spark, tiny_data, audit_dir=str(tmp_path))
+    expenses = categorize_expenses(spark, tiny_data, output_dir=str(tmp_path))
     matched, missed = (
         [int(line["row_index"]) for line in csv_lines(tmp_path / name)]
         for name in ("rule_matches", "rule_misses")

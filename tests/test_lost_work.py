@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.helpers import all_queries, assert_same_rows
+from spendsift.catalog import all_queries
+from tests.helpers import assert_same_rows
 
 # These hand out numbers or ids, which must not change when a stage is computed again.
 QUERIES = ["expense_rows", "group_detail_tables", "merchant_families", "similar_merchant_lookup"]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.helpers import all_queries
+from spendsift.catalog import all_queries
 
 
 @pytest.fixture

@@ -294,3 +294,9 @@ def test_command_line(spark, tmp_path, capsys):
     assert len(csv_lines(tmp_path / "reports" / "group_detail_tables" / "group_slug=Travel")) == 3
     cli.main(["load", *options, f"{tmp_path}/stored"])
     assert "|loaded|3" in capsys.readouterr().out
+
+
+def test_any_query_runs_from_the_command_line(spark, odd_data, tmp_path):
+    cli.main(["query", "group_category_summaries", odd_data, "--output", str(tmp_path)])
+    lines = spark.read.parquet(f"{tmp_path}/result").count()
+    assert lines == len(csv_lines(tmp_path / "group_category_summaries")) > 0

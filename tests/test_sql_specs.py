@@ -1,14 +1,31 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
+from spendsift.catalog import all_queries
 from spendsift.sql_specs import has_sql_spec, sql_spec
-from tests.helpers import all_queries, assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_sql_spec(name)}
 
 
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+def outcomes(request, spark):
+    """Both results of each selected query. Small jobs mostly wait, so several run at a time."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = {item.callspec.params["name"] for item in tests}
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, sql_spec(name))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in QUERIES if name in selected}
+
+
 def column_types(table):
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type)
@@ -16,18 +33,8 @@ def column_types(table):
     ]
 
 
-def check(spark, data_dir, name):
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, sql_spec(name))
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(outcomes, name):
+    actual, expected = outcomes[name].result()
     assert column_types(actual) == column_types(expected)
     assert_same_rows(actual, expected)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    check(spark, data_dir, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_data, name):
-    check(spark, empty_data, name)

@@ -111,6 +111,19 @@ def test_files_landing_in_a_folder_are_loaded_once(spark, tmp_path):
     assert_same_rows(job.store().read("files").select("status"), statuses)
 
 
+def test_one_run_takes_many_batches_and_goes_on_after_compaction(spark, tmp_path):
+    job = NewMerchantStream(spark, tmp_path / "job", rulebook(spark).keywords)
+    rows = statement_rows(spark, [{"description": "OAK VET"}])
+    for _ in range(2):
+        for _ in range(2):
+            rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed = parquet_feed(spark, f"{tmp_path}/feed", rows.schema, max_bytes_per_batch=1)
+        job.start(feed).awaitTermination()
+        job.store().compact("queue")
+    assert job.store().has_batch(3)
+    assert tuples(job.result(), "merchant", "rows_seen") == [("OAK VET", 4)]
+
+
 def test_a_file_delivered_again_is_not_loaded_again(spark, tmp_path):
     files = file_table(spark, {"a.csv": b"Payee,Debit\nHOTEL,9\n"})
     job = StatementFileStream(spark, tmp_path / "job", rulebook(spark))
