@@ -27,6 +27,8 @@ CUT_NAMES = 3
 CUT_LENGTHS = (8, 64)
 STUMP_HANDICAP = 5
 
+_LINE = ["source_dir", "description_clean"]
+
 # A store number, a long number, or the run of spaces with which banks pad a column.
 _REFERENCE = r"(?:#\S*+|\S*?[0-9]{3}\S*+)"
 _NAME_END = rf"(?:\s++{_REFERENCE}|(?<!\s) {{3}}(?!\s))"
@@ -39,8 +41,8 @@ _PROCESSOR = r"\A\p{L}{2,6} ?\* ?(?=\p{L})"
 def readable_payees(rows: DataFrame) -> DataFrame:
     """One row per account and distinct description, with its ``payee`` and what was removed.
 
-    ``prefix``, ``town`` and ``reference`` are the removed parts. ``completed`` tells that the
-    bank had cut the name off and it was restored from uncut descriptions.
+    ``prefix``, ``town`` and ``reference`` are the removed parts. ``was_cut`` tells that the bank
+    had cut the description off and the payee was restored from uncut ones.
     """
     descriptions = materialize(_split_descriptions(rows))
     prefixes, towns, widths = run_together(
@@ -49,20 +51,18 @@ def readable_payees(rows: DataFrame) -> DataFrame:
         lambda: materialize(learn_towns(descriptions)),
         lambda: materialize(learn_widths(descriptions)),
     )
-    line = ["source_dir", "description_clean"]
     for lookup, key in ((prefixes, "first_word"), (towns, "last_word"), (widths, "length")):
-        descriptions = salted_join(descriptions, lookup, [key], line, "left")
+        descriptions = salted_join(descriptions, lookup, [key], _LINE, "left")
 
-    stripped = materialize(_strip(descriptions))
-    named = salted_join(stripped, _completions(stripped), ["stump"], line, "left")
+    named = _restore_cut_names(materialize(_strip(descriptions)))
     return named.select(
-        *line,
+        *_LINE,
         "transactions",
-        F.initcap(F.coalesce("full_name", "payee")).alias("payee"),
+        F.initcap(F.coalesce("restored", "payee")).alias("payee"),
         "prefix",
         "town",
         "reference",
-        F.coalesce(F.col("full_name") != F.col("payee"), F.lit(False)).alias("completed"),
+        F.col("restored").isNotNull().alias("was_cut"),
     )
 
 
@@ -153,39 +153,52 @@ def _strip(descriptions: DataFrame) -> DataFrame:
     unprefixed = F.when(has_prefix, F.substr(name, F.length("first_word") + 2)).otherwise(name)
     town_in_name = F.col("is_town") & (F.col("rest") == "")
     is_cut = F.col("is_width") & (F.col("rest") == "")
+    stem = F.regexp_replace(body, r" \S++\z", "")
     opening = F.trim(F.left(name, F.length(name) - F.length(body)))
     return descriptions.withColumn("body", F.regexp_replace(unprefixed, _PROCESSOR, "")).select(
-        "source_dir",
-        "description_clean",
+        *_LINE,
         "transactions",
         "reference",
         "body",
-        F.when(town_in_name, F.regexp_replace(body, r" \S++\z", "")).otherwise(body).alias("payee"),
+        F.when(town_in_name, stem).otherwise(body).alias("payee"),
         F.nullif(opening, F.lit("")).alias("prefix"),
         F.when(F.col("is_town"), F.initcap("last_word")).alias("town"),
         F.when(is_cut, body).alias("stump"),
+        F.when(is_cut, stem).alias("stem"),
     )
 
 
+def _restore_cut_names(stripped: DataFrame) -> DataFrame:
+    """Add ``restored``: the stump completed, or else without a last word that began a town."""
+    completions = materialize(_completions(stripped))
+    for start in ("stump", "stem"):
+        lookup = completions.toDF(start, f"after_{start}")
+        stripped = salted_join(stripped, lookup, [start], _LINE, "left")
+    whole_stem = F.when(F.col("after_stem") == F.col("stem"), F.col("stem"))
+    restored = F.coalesce(F.nullif("after_stump", "payee"), F.nullif(whole_stem, "payee"))
+    return stripped.withColumn("restored", restored)
+
+
 def _completions(stripped: DataFrame) -> DataFrame:
-    """For each stump, the payee whose uncut name and town most often start that way.
+    """For each stump and stem, the payee whose uncut name and town most often start that way.
 
     A whole name can have a cutting length by chance. So a stump competes as a name of its own,
     though with a handicap, and a stray misspelling that goes on for longer does not displace it.
     """
     shortest, longest = CUT_LENGTHS
-    length, is_stump = F.length("body"), F.col("is_stump")
-    cuts = F.sequence(F.lit(shortest), F.least(length, F.lit(longest)))
+    length, is_stump = F.length("body"), F.col("stem").isNotNull()
+    any_cut = F.sequence(F.lit(shortest), F.least(length, F.lit(longest)))
+    cuts = F.when(is_stump, F.array(length, F.length("stem"))).otherwise(any_cut)
     weight = F.sum("transactions") / F.when(is_stump, STUMP_HANDICAP).otherwise(1)
     return (
         stripped.where(length >= shortest)
-        .withColumn("is_stump", F.col("stump").isNotNull())
-        .groupBy("body", "payee", "is_stump")
+        .groupBy("body", "payee", "stem")
         .agg(weight.alias("weight"))
-        .withColumn("cut_at", F.explode(F.when(is_stump, F.array(length)).otherwise(cuts)))
-        .groupBy(F.left("body", "cut_at").alias("stump"))
-        .agg(heaviest("payee", "weight").alias("full_name"), F.bool_or(is_stump).alias("is_met"))
-        .where("is_met")
+        .withColumn("cut_at", F.explode(cuts))
+        .groupBy(F.left("body", "cut_at").alias("start"))
+        .agg(heaviest("payee", "weight").alias("payee"), F.bool_or(is_stump).alias("is_asked_for"))
+        .where("is_asked_for")
+        .drop("is_asked_for")
     )
 
 

@@ -73,11 +73,12 @@ def report_archive(archive: Archive, output_dir: str, rulebook: Rulebook) -> dic
         if requested.isEmpty():
             raise FileNotFoundError("The given paths hold no CSV file.")
         load = load_statements(archive, requested, keep)
-        files = Report(keep(load.report), ["file_path"])
-        written = _write(output_dir, {LOAD_REPORT: files})
-        if files.lines.where(F.col("status") == LOADED).isEmpty():
+        statuses = keep(load.report)
+        reports = {LOAD_REPORT: Report(statuses, ["file_path"])}
+        if statuses.where(F.col("status") == LOADED).isEmpty():
+            _write(output_dir, reports)
             raise ValueError(f"No file could be loaded; see {output_dir}/{LOAD_REPORT}.")
-        return written | _write(output_dir, _expense_reports(load.rows, rulebook, keep))
+        return _write(output_dir, reports | _expense_reports(load.rows, rulebook, keep))
 
 
 def report_rows(rows: DataFrame, output_dir: str, rulebook: Rulebook) -> dict[str, DataFrame]:

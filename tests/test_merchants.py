@@ -122,6 +122,7 @@ def test_payees_are_recovered_from_each_banks_habits(spark):
     truth = {(account, habit(shop)): shop for account, habit in habits.items() for shop in shops}
     truth["new account", f"POS {shops[0]} {towns[shops[0]]}"] = shops[0]
     truth["plain", "POS"] = "Pos"
+    truth["plain", "ELM GARAGE"] = truth["narrow", "POS ELM GARAGE EAS"] = "Elm Garage"
     rows = [{"source_dir": account, "description": text} for account, text in truth]
     rows += [{"description": text} for text in (None, "N/A", " ")]
 
