@@ -34,7 +34,9 @@ def drop_overlap_repeats(expenses: DataFrame) -> Deduplicated:
     """
     expenses = materialize(expenses)
     repeated = (
-        _count_by_file(expenses)
+        dated(expenses)
+        .groupBy(*TRANSACTION, "source_file")
+        .count()
         .groupBy(*TRANSACTION)
         .agg(heaviest("source_file", "count").alias("kept_file"), F.count("*").alias("files_seen"))
         .where(F.col("files_seen") > 1)
@@ -51,17 +53,18 @@ def overlap_groups(expenses: DataFrame) -> DataFrame:
     Each file that shows a transaction is linked to the first such file only. That connects the
     same files as linking every pair would.
     """
-    shown = materialize(_count_by_file(expenses.where(F.col("description") != "")))
+    described = dated(expenses).where(F.col("description") != "")
+    shown = materialize(described.select(*TRANSACTION, "source_file", "source_row"))
     shared = (
         shown.groupBy(*TRANSACTION)
-        .agg(F.min("source_file").alias("first_file"), F.count("*").alias("files"))
-        .where(F.col("files") > 1)
+        .agg(F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"))
+        .where(F.col("first_file") != F.col("last_file"))
     )
     node = F.to_json(F.array(*SOURCE)).alias("node")
     links = materialize(
-        salted_join(shown, shared, TRANSACTION, ["source_file"])
+        salted_join(shown, materialize(shared), TRANSACTION, ["source_file", "source_row"])
         .groupBy(*SOURCE, "first_file")
-        .agg(F.sum("count").alias("count"))
+        .count()
     )
     components = connected_components(
         links.select(node, F.to_json(F.array("source_dir", "first_file")).alias("first"))
@@ -100,7 +103,3 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         "copies",
         "size_bytes",
     )
-
-
-def _count_by_file(expenses: DataFrame) -> DataFrame:
-    return dated(expenses).groupBy(*TRANSACTION, "source_file").count()
