@@ -16,8 +16,8 @@ from spendsift.functions.text import substrings
 from spendsift.operators.skew import KeyedRows, salted_join, use_all_cores
 from spendsift.workspace import materialize
 
-# With these, two names of usual length and similarity 0.7 meet about 99 times in 100.
-BANDS = 20
+# With these, two names of similarity 0.7 meet at least 97 times in 100, and closer ones more often.
+BANDS = 24
 FIRST_DEPTH = 4
 # A bucket with more known names than this is split further.
 BUCKET_SIZE = 32
@@ -58,11 +58,15 @@ def similar_merchants(
 def _candidates(names: DataFrame, bands: int) -> DataFrame:
     """Distinct pairs of an unknown name's ``id`` and a known ``partner`` from the same bucket."""
     band, is_known = F.col("band"), F.col("is_known")
+    # A name with fewer substrings than the depth could only ever meet its equals. So the shortest
+    # names get a second set of bands, which look one substring less deep.
+    own_bands = F.when(F.size("grams") <= FIRST_DEPTH, 2 * bands).otherwise(bands)
+    shallower = (band > bands).cast("int")
     entries = use_all_cores(names, "id").select(
         "id",
         F.col("category").isNotNull().alias("is_known"),
         "grams",
-        F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"),
+        F.explode(F.sequence(F.lit(1), own_bands)).alias("band"),
     )
     order = F.sort_array(F.transform("grams", lambda gram: F.xxhash64(band, gram)))
     found = []
@@ -73,8 +77,8 @@ def _candidates(names: DataFrame, bands: int) -> DataFrame:
                 "id",
                 "is_known",
                 "band",
-                F.xxhash64(F.slice(order, 1, depth)).alias("bucket"),
-                (F.size("grams") >= depth).alias("can_split"),
+                F.xxhash64(F.slice(order, 1, depth - shallower)).alias("bucket"),
+                (F.size("grams") >= depth - shallower).alias("can_split"),
             )
         )
         in_buckets = KeyedRows(placed, ["bucket"])

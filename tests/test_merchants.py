@@ -7,6 +7,7 @@ import pytest
 
 from spendsift.merchants import queries
 from spendsift.merchants.payees import readable_payees
+from spendsift.merchants.similarity import similar_merchants
 from spendsift.operators import skew
 from tests import by_hand
 from tests.helpers import (
@@ -106,6 +107,16 @@ def test_similar_merchants(spark, data):
     assert len(near_best) >= int(0.95 * len(findable))
 
 
+@pytest.mark.parametrize(("known_length", "kept_length"), [(6, 5), (9, 7), (12, 9), (42, 30)])
+def test_partners_at_the_threshold_are_found_at_any_length(spark, known_length, kept_length):
+    pick = random.Random(6)
+    letters = [chr(code) for code in range(0x4E00, 0x4F00)]
+    known = ["".join(pick.sample(letters, known_length)) for _ in range(500)]
+    names = [(name, "Known") for name in known] + [(name[:kept_length], None) for name in known]
+    found = similar_merchants(spark.createDataFrame(names, "merchant string, category string"))
+    assert found.count() >= 0.95 * len(known)
+
+
 def test_payees_are_recovered_from_each_banks_habits(spark):
     pick = random.Random(4)
     trades = ["Bakeshop", "Hardware", "Tea House", "Garage"]
