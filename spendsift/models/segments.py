@@ -19,6 +19,8 @@ OTHER_GROUPS = "__OTHER__"
 # K-means can settle in a poor split, so it is started several times and the best run is kept.
 _STARTS = 6
 _MAX_STARTS = 30
+# A run has settled once no centre moves further than this share of the profiles' spread.
+_TOLERANCE = 0.003
 
 
 class Segmentation(NamedTuple):
@@ -70,13 +72,15 @@ def _assign(profiles: DataFrame, count: int) -> DataFrame:
         own = F.array_position(F.lit(some).cast("array<array<double>>"), F.col("profile")) - 1
         return profiles.withColumn("segment", own.cast("int"))
     features = array_to_vector(F.col("profile"))
-    model = _best_k_means(distinct.withColumn("features", features), count)
+    variance = sum(F.var_pop(F.col("profile")[place]) for place in range(len(some[0])))
+    (spread,) = profiles.agg(F.sqrt(variance)).first()
+    model = _best_k_means(distinct.withColumn("features", features), count, _TOLERANCE * spread)
     return model.transform(profiles.withColumn("features", features)).drop("features")
 
 
-def _best_k_means(points: DataFrame, count: int) -> KMeansModel:
+def _best_k_means(points: DataFrame, count: int, tolerance: float) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3, weightCol="accounts")
+        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=tolerance, weightCol="accounts")
         return k_means.setPredictionCol("segment").fit(points)
 
     for first_seed in range(0, _MAX_STARTS, _STARTS):

@@ -1,6 +1,7 @@
 """Samples, sketches and the greedy cover, against exact answers worked out in Python."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -9,10 +10,27 @@ import pytest
 from spendsift.dataset import Dataset
 from spendsift.insights.queries import approx_merchant_counts, approx_spend_quantiles
 from spendsift.tuning import queries, reviews
-from tests.helpers import assert_same_rows, spec_rows, tuples
+from tests.helpers import assert_same_rows, numbered, spec_rows, tuples, write_dataset
 
 
-@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="module")
+def wordy_data(tmp_path_factory):
+    """Many made-up merchants in one category, whose words overlap heavily and often tie."""
+    pick = random.Random(8)
+    words = [f"WORD{first}{second}" for first in "ABCDEFG" for second in "ABCDEFG"]
+    rows = numbered(
+        {
+            "description": " ".join(pick.sample(words, 8)),
+            "debit": f"{pick.expovariate(0.02):.2f}",
+            "posted_date": f"2024-0{pick.randint(1, 2)}-05",
+            "source_dir": f"account {pick.randrange(9000)}",
+        }
+        for _ in range(20_000)
+    )
+    return write_dataset(tmp_path_factory.mktemp("wordy"), statement_rows=rows)
+
+
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "wordy_data", "empty_data"])
 def data(request):
     return request.getfixturevalue(request.param)
 
