@@ -125,11 +125,16 @@ def _point_to_smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         return
     codes, nodes = pd.factorize(np.concatenate(ends), sort=True)
     own = np.arange(len(nodes))
-    root = own.copy()
-    left, right = codes[0::2], codes[1::2]
+    root = unite(own.copy(), codes[0::2], codes[1::2])
+    yield pd.DataFrame({"node": nodes, "component": nodes[root]})[root != own]
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the sets that links join. ``root`` gives each node's smallest mate and is used up."""
+    left, right = root[left], root[right]
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root[root] != root).any():
             root = root[root]
         left, right = root[left], root[right]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})[root != own]
+    return root

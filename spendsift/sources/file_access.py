@@ -36,6 +36,11 @@ class FileSystems:
         file_system, path = self._resolve(location)
         return file_system.open_input_file(path)
 
+    def create(self, location: str) -> pa.NativeFile:
+        """Open a new file for writing."""
+        file_system, path = self._resolve(location)
+        return file_system.open_output_stream(path, compression=None)
+
     def _resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         root, path = re.fullmatch(r"(?s)(\w+://[^/]*|)(.*)", location).groups()
         if root not in self._by_root:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,19 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def literal(location: str) -> str:
+    """``location`` as Spark's readers must be given it, since they take paths for patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def task_location(spark: SparkSession, location: str) -> str:
+    """``location`` in full, as tasks open it: an absolute path or ``scheme://host/path``."""
+    file_system, path = hadoop_path(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    root = "" if uri.getScheme() == "file" else f"{uri.getScheme()}://{uri.getAuthority() or ''}"
+    return root + uri.getPath()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = hadoop_path(spark, location)
