@@ -17,6 +17,7 @@ from spendsift.session import get_session
 from spendsift.sources.folders import FolderArchive
 from spendsift.sources.formats import FALLBACK_ENCODING
 from spendsift.sources.starter_rules import starter_group_rules, starter_keyword_rules
+from spendsift.storage import literal
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,9 +30,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def read_rules(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A rule table from Parquet, or from a ``.csv`` file with a header."""
     if not path.lower().endswith(".csv"):
-        return spark.read.parquet(path)
+        return spark.read.parquet(literal(path))
     reader = spark.read.schema(TABLE_SCHEMAS[table])
-    return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    return reader.csv(literal(path), header=True, escape='"', enforceSchema=False, mode="FAILFAST")
 
 
 def _statements(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -62,7 +63,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folder = {"output_dir": options.output} if writes_files else {}
     path = f"{options.output}/result"
     options.query(spark, options.data_dir, **folder).write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(literal(path))
 
 
 def _rulebook(spark: SparkSession, options: argparse.Namespace) -> Rulebook:

@@ -10,6 +10,7 @@ from spendsift.operators.categorize import Rulebook
 from spendsift.operators.expenses import dated, find_expenses
 from spendsift.schema import TABLE_SCHEMAS
 from spendsift.sources.archives import TableArchive, csv_files
+from spendsift.storage import exists, literal
 
 
 class Dataset:
@@ -25,7 +26,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal(self.path(name)))
 
     @property
     def rows(self) -> DataFrame:
@@ -62,6 +63,13 @@ class Dataset:
         """Every raw export with a CSV name."""
         return TableArchive(csv_files(self.table("statement_files")))
 
+    @property
+    def raw_and_returned_files(self) -> DataFrame:
+        """The raw exports, and those returned as hard to read if the folder has that table."""
+        files = self.table("statement_files")
+        has_returns = exists(self.spark, self.path("damaged_files"))
+        return files.union(self.table("damaged_files")) if has_returns else files
+
     @property
     def requested_statements(self) -> TableArchive:
         """The raw exports that the input paths name."""

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendsift.operators.keywords import KeywordMatcher
+from spendsift.operators.skew import salted_join
+from spendsift.workspace import materialize
 
 UNCATEGORIZED = "Uncategorized"
 LABELS = ("matched_category", "matched_keyword", "category", "category_group")
 
-# Group patterns are compiled into one expression, which has to stay a manageable size.
-MAX_GROUP_RULES = 10_000
+# This many group patterns are compiled into one expression.
+GROUP_RULES_PER_PASS = 1_000
 
 
 class Rulebook:
@@ -45,34 +48,37 @@ class Rulebook:
                 ),
             }
         )
-        return labelled.drop("winner").withColumn("category_group", self.group_of("category"))
+        return self.with_group(labelled.drop("winner"), "category", "category_group")
 
-    def group_of(self, label: str) -> Column:
-        """The group of the first pattern that matches the whole trimmed label, in any case.
+    def with_group(self, rows: DataFrame, label: str, name: str) -> DataFrame:
+        """Add, as ``name``, the group of the first pattern that matches the whole trimmed label.
 
-        A label that no pattern matches is its own group.
+        Case is ignored, and a label that no pattern matches is its own group. Rules that fit one
+        expression need no shuffle. More are applied to the distinct labels, a block at a time.
         """
-        text = F.col(label)
-        choices = []
-        for group, rules in groupby(self._ordered_group_rules, lambda rule: rule.category_group):
-            patterns = "|".join(f"(?:{rule.label_pattern})" for rule in rules)
-            whole_label = rf"(?iU)\A\s*+(?:(?:{patterns})(?<!\s)\s*+|\z(?:{patterns}))\z"
-            choices.append(F.when(text.rlike(whole_label), group))
-        return F.coalesce(*choices, text)
+        if len(self._first_group_rules) <= GROUP_RULES_PER_PASS:
+            return rows.withColumn(name, F.coalesce(*_groups(self._first_group_rules, label), label))
+        rows = materialize(rows.drop(name))
+        labels = rows.select(label).distinct().withColumn(name, F.lit(None).cast("string"))
+        rules = self.group_rules.orderBy("rule_position").toLocalIterator()
+        while block := list(islice(rules, GROUP_RULES_PER_PASS)):
+            labels = materialize(labels.withColumn(name, F.coalesce(name, *_groups(block, label))))
+        grouped = salted_join(rows, labels, [label], rows.columns, "left")
+        return grouped.select(*rows.columns, F.coalesce(name, label).alias(name))
 
     @property
     def group_names(self) -> list[str]:
         """The distinct groups that the group rules name, sorted."""
-        return sorted({rule.category_group for rule in self._ordered_group_rules})
+        if self.group_rules is None:
+            return []
+        names = self.group_rules.select("category_group").distinct()
+        return sorted(name for (name,) in names.collect())
 
     @cached_property
-    def _ordered_group_rules(self) -> list[Row]:
+    def _first_group_rules(self) -> list[Row]:
         if self.group_rules is None:
             return []
-        rules = self.group_rules.orderBy("rule_position").take(MAX_GROUP_RULES + 1)
-        if len(rules) > MAX_GROUP_RULES:
-            raise ValueError(f"At most {MAX_GROUP_RULES} group rules are supported.")
-        return rules
+        return self.group_rules.orderBy("rule_position").take(GROUP_RULES_PER_PASS + 1)
 
 
 def matches(labelled: DataFrame) -> DataFrame:
@@ -88,3 +94,13 @@ def misses(labelled: DataFrame) -> DataFrame:
 def in_group(labelled: DataFrame, group: str) -> DataFrame:
     """The expenses of exactly this group."""
     return labelled.where(F.col("category_group") == group)
+
+
+def _groups(ordered_rules: Sequence[Row], label: str) -> list[Column]:
+    """For each run of rules with one group: that group if one of them matches, else null."""
+    choices = []
+    for group, rules in groupby(ordered_rules, lambda rule: rule.category_group):
+        patterns = "|".join(f"(?:{rule.label_pattern})" for rule in rules)
+        whole_label = rf"(?iU)\A\s*+(?:(?:{patterns})(?<!\s)\s*+|\z(?:{patterns}))\z"
+        choices.append(F.when(F.col(label).rlike(whole_label), group))
+    return choices

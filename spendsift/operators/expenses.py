@@ -12,17 +12,19 @@ from spendsift.operators.cleaning import clean_text, with_dates, with_money_valu
 from spendsift.operators.ordering import SortedRows
 
 
-def find_expenses(rows: DataFrame, ratio: int = signs.POSITIVES_PER_NEGATIVE) -> DataFrame:
+def find_expenses(
+    rows: DataFrame, ratio: int = signs.POSITIVES_PER_NEGATIVE, sources: DataFrame | None = None
+) -> DataFrame:
     """The rows that are spending under their source's sign mode, cleaned and typed.
 
     Adds ``signed_amount`` (negative) and ``spend`` (its size). Refunds are dropped, not netted,
-    and equal transactions all stay.
+    and equal transactions all stay. A table of ``sources`` limits the result to those.
     """
-    return keep_expenses(signs.with_sign_mode(rows, ratio))
+    return keep_expenses(signs.with_sign_mode(rows, ratio, sources))
 
 
 def find_numbered_expenses(
-    rows: DataFrame, ratio: int = signs.POSITIVES_PER_NEGATIVE
+    rows: DataFrame, ratio: int = signs.POSITIVES_PER_NEGATIVE, sources: DataFrame | None = None
 ) -> DataFrame:
     """``find_expenses`` with ``row_index``: 0, 1, ... by folder, file and position.
 
@@ -32,6 +34,7 @@ def find_numbered_expenses(
     counted = signs.vote_by_slice(rows, *signs.spending_under_each_mode(), ratio=ratio).select(
         *signs.SLICE, "sign_mode", signs.figure_for_mode("expenses").alias("_expenses")
     )
+    counted = signs.of_sources(counted, sources)
     slices = SortedRows(counted, signs.SLICE).with_total_before("_expenses", "_before")
     in_slice = Window.partitionBy(*signs.SLICE).orderBy("source_row")
     numbered = _spending(signs.join_slices(rows, slices)).withColumn(

@@ -121,18 +121,25 @@ def vote_by_slice(
     return summed.withColumn("sign_mode", sign_mode(ratio)).drop(*TALLIES)
 
 
+def of_sources(slices: DataFrame, sources: DataFrame | None) -> DataFrame:
+    """The slices of these ``sources``, by default all. The join to the rows then selects those."""
+    return slices if sources is None else slices.join(sources, list(SOURCE), "left_semi")
+
+
 def join_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
     """Give each row the columns of its slice.
 
-    The slices grow with the data, so they are hashed within partitions and never broadcast;
-    the rows are shuffled once and not sorted.
+    The slices grow with the data, so they are neither broadcast nor hashed in memory: a sort-merge
+    join can spill, whatever the number of partitions.
     """
-    return sliced(rows).join(slices.hint("shuffle_hash"), list(SLICE))
+    return sliced(rows).join(slices.hint("merge"), list(SLICE))
 
 
-def with_sign_mode(rows: DataFrame, ratio: int = POSITIVES_PER_NEGATIVE) -> DataFrame:
+def with_sign_mode(
+    rows: DataFrame, ratio: int = POSITIVES_PER_NEGATIVE, sources: DataFrame | None = None
+) -> DataFrame:
     """Add the ``sign_mode`` of each row's source. Filter afterwards, or the vote changes."""
-    return join_slices(rows, vote_by_slice(rows, ratio=ratio))
+    return join_slices(rows, of_sources(vote_by_slice(rows, ratio=ratio), sources))
 
 
 def with_signed_amount(rows: DataFrame) -> DataFrame:

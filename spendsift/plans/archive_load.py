@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendsift.functions.columns import long_array
 from spendsift.functions.money import total
 from spendsift.operators.categorize import LABELS, Rulebook
 from spendsift.operators.expenses import find_expenses
-from spendsift.operators.ordering import number_rows
 from spendsift.schema import POSITION
 from spendsift.sinks.store import TableStore, Update
 from spendsift.sources.archives import Archive
@@ -28,15 +29,25 @@ EXPENSE_COLUMNS = (
     *LABELS,
 )
 FILES_PER_BATCH = 1_000_000
-# Each batch scans a table of files anew, so beyond this many the batches grow instead.
-MAX_BATCHES = 16
+# Paths are hashed into this many slots, and a batch is a set of slots.
+_SLOTS = 2**14
+# A file with one of these statuses may load on a later attempt.
+RETRIED_STATUSES = ("missing", "unreadable")
+
+
+class Batch(NamedTuple):
+    """Some ``unfinished_files``, and the archive to read them from."""
+
+    files: DataFrame
+    archive: Archive
 
 
 class ExpenseArchive:
     """Stored labelled ``expenses``, and the record of the ``files`` that they came from.
 
     A batch's expenses and its entries in the record are committed together. A file is therefore
-    either finished, with all its expenses, or not visible at all.
+    either finished, with all its expenses, or not visible at all. One that was missing or
+    unreadable is tried again by the next load, and its entry replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, rulebook: Rulebook):
@@ -47,26 +58,28 @@ class ExpenseArchive:
         """Load the requested files that are not finished yet; return the number of batches."""
         batches = self.pending_batches(archive, min_batches)
         for batch in batches:
-            self.write_batch(archive, batch).commit()
+            self.write_batch(batch).commit()
         return len(batches)
 
-    def pending_batches(self, archive: Archive, min_batches: int = 1) -> list[DataFrame]:
-        """The unfinished files, cut into runs of neighbouring paths.
+    def pending_batches(self, archive: Archive, min_batches: int = 1) -> list[Batch]:
+        """The unfinished files, dealt out by the hash of their paths.
 
         A new store gets one batch even without files, so that its tables come to exist.
         """
-        pending = materialize(number_rows(unfinished_files(archive, self.store), ["file_path"]))
-        files = pending.count()
-        batches = max(min_batches, min(files // FILES_PER_BATCH, MAX_BATCHES))
-        size = max(1, math.ceil(files / batches))
-        starts = range(0, files if "files" in self.store else max(files, 1), size)
-        line = F.col("line_no")
-        return [pending.where(line.between(start + 1, start + size)) for start in starts]
-
-    def write_batch(self, archive: Archive, batch: DataFrame) -> Update:
-        """Write the expenses and record entries of these files. They count once it is committed."""
+        pending = materialize(unfinished_files(archive, self.store))
+        slot = F.pmod(F.xxhash64("file_path"), _SLOTS).cast("int")
+        sizes = dict(pending.groupBy(slot).count().collect())
+        wanted = max(min_batches, math.ceil(sum(sizes.values()) / FILES_PER_BATCH))
+        count = max(min(wanted, len(sizes)), 0 if "files" in self.store else 1)
+        batch_of = {number: place % count for place, number in enumerate(sorted(sizes))}
+        batch = F.nullif(long_array(batch_of.get(n, -1) for n in range(_SLOTS))[slot], F.lit(-1))
+        parts = enumerate(archive.in_batches(batch, count))
+        return [Batch(pending.where(batch == number), part) for number, part in parts]
+
+    def write_batch(self, batch: Batch) -> Update:
+        """Write the expenses and record entries of a batch. They count once it is committed."""
         update = self.store.begin()
-        write_expenses(update, archive, batch, self._rulebook)
+        write_expenses(update, batch, self._rulebook)
         return update
 
     def expenses(self) -> DataFrame:
@@ -84,18 +97,28 @@ class ExpenseArchive:
 
 
 def unfinished_files(archive: Archive, store: TableStore) -> DataFrame:
-    """The archive's requested files that the store has no record of."""
+    """The requested files that are new to the store, or worth another try and so ``recorded``."""
     requested = archive.requested()
-    return requested.join(store.read("files", like=requested), "file_path", "left_anti")
-
-
-def write_expenses(update: Update, archive: Archive, files: DataFrame, rulebook: Rulebook) -> None:
-    """Add the labelled expenses of these files, and each file's load status, to an update."""
-    with temporary_tables(archive.spark) as keep:
-        load = load_statements(archive, files, keep)
-        labelled = rulebook.categorize(find_expenses(load.rows))
+    record = store.read("files", like=requested.withColumn("status", F.lit("")))
+    status = F.col("status")
+    is_still_missing = (status == "missing") & ~F.col("found")
+    return (
+        requested.join(record.select("file_path", "status"), "file_path", "left")
+        .where(status.isNull() | (status.isin(*RETRIED_STATUSES) & ~is_still_missing))
+        .select(*requested.columns, status.isNotNull().alias("recorded"))
+    )
+
+
+def write_expenses(update: Update, batch: Batch, rulebook: Rulebook) -> None:
+    """Add the labelled expenses of a batch, and each of its files' load status, to an update."""
+    retried = batch.files.where("recorded").select("file_path")
+    if not retried.isEmpty():
+        update.delete("files", retried)
+    with temporary_tables(batch.archive.spark) as keep:
+        load = load_statements(batch.archive, batch.files, keep)
+        labelled = rulebook.categorize(find_expenses(load.rows, sources=load.sources))
         run_together(
-            archive.spark,
+            batch.archive.spark,
             lambda: update.append("expenses", labelled.select(*EXPENSE_COLUMNS)),
             lambda: update.append("files", load.report),
         )

@@ -9,6 +9,7 @@ from spendsift.functions.columns import evaluate_once
 from spendsift.functions.text import all_missing, is_missing, trim
 from spendsift.operators import cleaning
 from spendsift.schema import CELLS, DATE_CELLS, MONEY_CELLS
+from spendsift.storage import literal
 
 
 def with_reasons(rows: DataFrame) -> DataFrame:
@@ -39,6 +40,6 @@ def quarantine(rows: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     path = f"{output_dir}/checked_rows"
     writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("verdict").parquet(path)
-    stored = rows.sparkSession.read.schema(checked.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(checked.schema).parquet(literal(path))
     accepted = stored.where(F.col("verdict") == "accepted").drop("verdict", "reasons")
     return accepted, stored.where(F.col("verdict") == "quarantined").drop("verdict")

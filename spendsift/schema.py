@@ -11,13 +11,15 @@ CELLS = (*DATE_CELLS, *TEXT_CELLS, *MONEY_CELLS)
 
 _SOURCE_FIELDS = "source_dir string, source_file string"
 _ROW_FIELDS = "source_row bigint, loaded_at timestamp, " + ", ".join(f"{c} string" for c in CELLS)
+_FILE_FIELDS = "file_path string, modified_at timestamp, file_bytes binary"
 _KEYWORD_RULE_FIELDS = "priority int, category string, keyword string"
 
 TABLE_SCHEMAS = {
     "statement_rows": f"row_id bigint, {_SOURCE_FIELDS}, {_ROW_FIELDS}",
     "reexport_rows": f"{_SOURCE_FIELDS}, exported_at timestamp, {_ROW_FIELDS}",
     "reviewed_labels": "row_id bigint, reviewed_at timestamp, category string",
-    "statement_files": "file_path string, modified_at timestamp, file_bytes binary",
+    "statement_files": _FILE_FIELDS,
+    "damaged_files": _FILE_FIELDS,
     "input_paths": "input_path string",
     "enriched_files": "file_path string, file_text string",
     "keyword_rules": _KEYWORD_RULE_FIELDS,

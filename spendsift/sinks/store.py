@@ -3,6 +3,8 @@
 An update writes only new folders: the added rows, and the keys whose earlier rows no longer
 count. A small commit file then publishes all of them at once. So an update costs as much as it
 changes, and folders left by a stopped run are simply never read. One job writes at a time.
+
+A table with a ``PARTITION`` column is split into sub-folders by it, which filters then skip.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendsift.operators.skew import salted_join
-from spendsift.storage import hadoop_path, publish_text, read_text
+from spendsift.storage import hadoop_path, literal, publish_text, read_text
+
+PARTITION = "part"
 
 
 class TableStore:
@@ -51,26 +55,33 @@ class TableStore:
         """Start an update. Readers see none of it before its ``commit``."""
         return Update(self)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder, which makes reading it cheaper after many updates."""
+    def compact(self, *names: str) -> None:
+        """Rewrite these tables, by default all, as one folder each, to make reading cheaper."""
         update = self.begin()
-        update.overwrite(name, self.read(name))
+        for name in names or self._state["tables"]:
+            update.overwrite(name, self.read(name))
         update.commit()
 
     def _current_rows(self, table: dict) -> DataFrame:
         rows = self._scan(StructType.fromJson(table["schema"]), table["rows"])
         if table["deletes"]:
             key = table["key"]
-            deletes = self._scan(rows.select(*key, "_version").schema, table["deletes"])
+            deletes = self._scan(rows.schema, table["deletes"])
             last_delete = deletes.groupBy(*key).agg(F.max("_version").alias("_deleted"))
-            joined = salted_join(rows, last_delete, key, table["row_key"], "left")
+            if table["row_key"] == key:
+                joined = rows.join(last_delete, key, "left")
+            else:
+                joined = salted_join(rows, last_delete, key, table["row_key"], "left")
             alive = F.col("_version") >= F.coalesce("_deleted", F.lit(0))
             rows = joined.where(alive).select(rows.columns)
         return rows.drop("_version")
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        if PARTITION in schema.names:
+            reader = reader.option("basePath", paths[0].rpartition("/")[0])
+        return reader.parquet(*map(literal, paths)).select(schema.names)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}"
@@ -127,9 +138,12 @@ class Update:
         store.version, store._state = self._version, self._state
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = f"{name}/{self._version:010d}-{uuid.uuid4().hex}"
+        folder = f"{name}/update={self._version:010d}-{uuid.uuid4().hex}"
         versioned = rows.withColumn("_version", F.lit(self._version))
-        versioned.write.parquet(f"{self._store.path}/{folder}")
+        writer = versioned.write
+        if PARTITION in rows.columns:
+            writer = versioned.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+        writer.parquet(f"{self._store.path}/{folder}")
         return folder, self._store._scan(versioned.schema, [folder])
 
     def _mark_deleted(

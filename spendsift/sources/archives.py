@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from copy import copy
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.paths import folder_of, folders_above, is_csv_name, name_of
-from spendsift.operators.skew import salted_join, use_all_cores
+from spendsift.operators.skew import salted_join
 from spendsift.sources.formats import FALLBACK_ENCODING, decode
 from spendsift.sources.records import (
     LARGE_FILE_BYTES,
@@ -18,6 +18,8 @@ from spendsift.sources.records import (
     cut_into_pieces,
     with_header_text,
 )
+from spendsift.storage import literal
+from spendsift.workspace import new_folder
 
 
 class Archive(Protocol):
@@ -29,7 +31,10 @@ class Archive(Protocol):
         """Each ``file_path`` that was asked for, once, and whether it was ``found``."""
 
     def open(self, describe: Step, wanted: DataFrame | None = None) -> OpenFiles:
-        """Open the ``wanted`` rows of ``requested``, by default all of them."""
+        """Open at least the ``wanted`` rows of ``requested``, by default all of them."""
+
+    def in_batches(self, batch: Column, count: int) -> list[Archive]:
+        """The archive to open for each of ``count`` batches; ``batch`` is a file's, or null."""
 
 
 class TableArchive:
@@ -37,6 +42,9 @@ class TableArchive:
 
     Millions of small exports are far cheaper to keep and scan this way than as single files.
     With ``input_paths`` only the CSV files that they name are requested, otherwise every row.
+
+    The contents are scanned once and never shuffled. So they are not joined to the requested paths
+    either: every CSV file is parsed where it lies, and callers select among the results.
     """
 
     def __init__(
@@ -62,30 +70,26 @@ class TableArchive:
         return named.join(found, "file_path", "left").fillna({"found": False})
 
     def open(self, describe: Step, wanted: DataFrame | None = None) -> OpenFiles:
-        """Open the ``wanted`` rows of ``requested``, by default all of them."""
-        if wanted is None and self._input_paths is not None:
-            wanted = self.requested()
-        files = use_all_cores(self._files.select("file_path", self._content), "file_path")
-        if wanted is not None:
-            files = files.join(wanted.select("file_path"), "file_path", "left_semi")
-
-        def opened(part: DataFrame) -> DataFrame:
-            if self._content == "file_bytes":
-                part = decode(part, self._fallback_encoding)
-            return with_header_text(describe(part))
-
-        if not self._has_large_files:
-            return OpenFiles(opened(files))
-        pieces = cut_into_pieces(opened(files.where(self._is_large)), self._large_file_bytes)
-        return OpenFiles(opened(files.where(~self._is_large)), pieces)
-
-    @property
-    def _is_large(self) -> Column:
-        return F.coalesce(F.octet_length(self._content) > self._large_file_bytes, F.lit(False))
-
-    @cached_property
-    def _has_large_files(self) -> bool:
-        return self._files.where(self._is_large).count() > 0
+        """Open every file that may have been requested, whichever are ``wanted``."""
+        files = self._files if self._input_paths is None else csv_files(self._files)
+        error = F.when(F.col(self._content).isNull(), "The archive holds no content for this file.")
+        files = files.select("file_path", self._content, error.alias("error"))
+        if self._content == "file_bytes":
+            files = decode(files, self._fallback_encoding)
+        pieces = cut_into_pieces(with_header_text(describe(files)), self._large_file_bytes)
+        return OpenFiles(pieces, is_exact=wanted is None and self._input_paths is None)
+
+    def in_batches(self, batch: Column, count: int) -> list[Archive]:
+        """Lay the files out by ``batch`` in one scan, so that each batch reads only its own."""
+        files = self._files.select("file_path", self._content, batch.alias("batch"))
+        if count > 1:
+            path = f"{new_folder(self.spark, 'batches')}/files"
+            files.dropna(subset="batch").write.partitionBy("batch").parquet(path)
+            files = self.spark.read.schema(files.schema).parquet(literal(path))
+        parts = [copy(self) for _ in range(count)]
+        for number, part in enumerate(parts):
+            part._files = files.where(F.col("batch") == number)
+        return parts
 
 
 def csv_files(files: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from spendsift.functions.text import present
 from spendsift.sources.archives import Archive
 from spendsift.sources.formats import plain_dialect
 from spendsift.sources.layouts import place_of
+from spendsift.sources.statements import only_requested
 
 # The exact header names in such files, and the columns that they become.
 ENRICHED_HEADERS = {
@@ -32,6 +33,11 @@ def scan_enriched(archive: Archive, extra_headers: Sequence[str] = ()) -> DataFr
     Text stays untrimmed, and missing cells and absent columns are null. ``extra`` holds the
     cells under ``extra_headers``, and ``headers_found`` the wanted names that the row's file has.
     """
+    return enriched_records(archive, extra_headers).where(F.col("source_row").isNotNull())
+
+
+def enriched_records(archive: Archive, extra_headers: Sequence[str] = ()) -> DataFrame:
+    """``scan_enriched``, and a row with a null ``source_row`` for each file without records."""
     headers = [*ENRICHED_HEADERS, *extra_headers]
 
     def keep_data(pieces: DataFrame) -> DataFrame:
@@ -46,10 +52,11 @@ def scan_enriched(archive: Archive, extra_headers: Sequence[str] = ()) -> DataFr
             F.filter(below_header, lambda record: F.size(record) > 0).alias("records"),
         )
 
-    records = archive.open(plain_dialect).explode(keep_data)
+    files = archive.open(plain_dialect)
+    records = only_requested(files.explode(keep_data), files, archive)
     cells = [present(F.get("cells", F.col("places")[place])) for place in range(len(headers))]
     extra = F.array(*cells[len(ENRICHED_HEADERS) :]).cast("array<string>")
-    rows = records.where(F.col("source_row").isNotNull()).select(
+    rows = records.select(
         "file_path",
         "source_row",
         name_of("file_path").alias("source_file"),

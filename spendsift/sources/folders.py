@@ -12,12 +12,11 @@ import os
 import re
 from collections import deque
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from functools import cached_property
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import stack
@@ -34,6 +33,7 @@ from spendsift.workspace import materialize
 ENTRIES_PER_TASK = 20_000
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 16 * 2**10
+_ENTRY = "file_path string, kind string, size_bytes bigint, error string"
 
 
 class FolderArchive:
@@ -58,7 +58,7 @@ class FolderArchive:
         self._any_name = any_name
 
     def requested(self) -> DataFrame:
-        """Each ``file_path`` that was asked for, once, with ``found`` and ``size_bytes``."""
+        """Each ``file_path`` asked for, once, with ``found``, ``size_bytes`` and ``error``."""
         return self._requested
 
     def open(self, describe: Step, wanted: DataFrame | None = None) -> OpenFiles:
@@ -67,15 +67,19 @@ class FolderArchive:
         is_large = F.coalesce(F.col("size_bytes") > self._large_file_bytes, F.lit(False))
         ordinary, pieces = read_files(found.where(~is_large)), None
         if not found.where(is_large).isEmpty():
-            large = found.where(is_large).select("file_path", "size_bytes")
+            large = found.where(is_large).select("file_path", "size_bytes", "error")
             tried = materialize(with_file_bytes(large, _try_to_open, tasks_for(self.spark, 0)))
             is_closed = F.col("file_bytes").isNull()
             ordinary = ordinary.unionByName(tried.where(is_closed).drop("size_bytes"))
             pieces = read_in_pieces(
                 tried.where(~is_closed), describe, self._fallback_encoding, self._large_file_bytes
-            )
+            ).withColumn("error", F.lit(None).cast("string"))
         whole = with_header_text(describe(decode(ordinary, self._fallback_encoding)))
-        return OpenFiles(whole, pieces)
+        return OpenFiles(whole.withColumn("piece", F.lit(0)), pieces)
+
+    def in_batches(self, batch: Column, count: int) -> list[FolderArchive]:
+        """This archive for every batch, as it opens no more than the wanted files."""
+        return [self] * count
 
     @cached_property
     def _requested(self) -> DataFrame:
@@ -84,13 +88,13 @@ class FolderArchive:
         if self._any_name:
             asked_for |= F.col("file_path").isin(self._paths)
         found = (F.col("kind") != "missing").alias("found")
-        files = entries.where(asked_for).select("file_path", found, "size_bytes")
+        files = entries.where(asked_for).select("file_path", found, "size_bytes", "error")
         return materialize(files.dropDuplicates(["file_path"]))
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """One spelling for a path: absolute, without a trailing slash, and with a scheme if remote."""
-    path = os.fspath(path)
+    path = _printable(os.fspath(path).encode(errors="surrogateescape"))
     if path.startswith("file:"):
         return os.path.abspath(re.sub("^file:/*", "/", path))
     if "://" in path:
@@ -104,24 +108,23 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
 def list_files(
     spark: SparkSession, paths: Sequence[str], entries_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
-    """Walk the paths in parallel, giving ``file_path``, ``kind`` and ``size_bytes``.
+    """Walk the paths in parallel, giving ``file_path``, ``kind``, ``size_bytes`` and ``error``.
 
-    The kind is ``file``, ``missing``, or ``closed`` for a folder that may not be listed.
+    The kind is ``file``, ``missing``, or ``closed`` for what cannot be opened: a path that access
+    is denied to, or a folder or CSV file whose name is not UTF-8.
     """
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_systems = FileSystems()
         for batch in batches:
             entries = _walk(file_systems, batch["file_path"], entries_per_task)
-            yield pd.DataFrame(entries, columns=["file_path", "kind", "size_bytes"], dtype=object)
+            yield pd.DataFrame(entries, columns=range(4), dtype=object)
 
     pending = spark.createDataFrame([(path,) for path in paths], "file_path string")
     found = []
     while True:
         shared_out = pending.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = materialize(
-            shared_out.mapInPandas(walk, "file_path string, kind string, size_bytes bigint")
-        )
+        entries = materialize(shared_out.mapInPandas(walk, _ENTRY))
         found.append(entries.where(F.col("kind") != "folder"))
         pending = entries.where(F.col("kind") == "folder").select("file_path").distinct()
         if pending.isEmpty():
@@ -129,44 +132,64 @@ def list_files(
 
 
 def read_files(listing: DataFrame) -> DataFrame:
-    """The ``file_bytes`` of listed files; null for one that has gone or may not be read."""
+    """The ``file_bytes`` of listed files, or the ``error`` of one that has gone or is closed."""
     (cost,) = listing.agg(total(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
-    requests = listing.select("file_path", "size_bytes")
+    requests = listing.select("file_path", "size_bytes", "error")
     tasks = tasks_for(listing.sparkSession, cost)
     return with_file_bytes(requests, _read, tasks).drop("size_bytes")
 
 
 def _walk(file_systems: FileSystems, paths: Sequence[str], budget: int) -> Iterator[tuple]:
     """Visit ``paths`` and go on below them breadth first until the budget is used up."""
-    queue = deque((path, file_systems.info(path), True) for path in paths)
+    queue = deque((path, None) for path in paths)
     while queue:
-        path, info, is_start = queue.popleft()
-        if info.type == fs.FileType.File:
-            yield path, "file", info.size
-        elif info.type != fs.FileType.Directory:
-            yield path, "missing", None
-        elif not is_start and os.path.islink(path):
-            continue
-        elif not is_start and budget <= 0:
-            yield path, "folder", None
-        else:
-            try:
-                children = file_systems.children(path)
-            except PermissionError:
-                yield path, "closed", None
+        path, listed = queue.popleft()
+        try:
+            info = file_systems.info(path) if listed is None else listed
+            if info.type == fs.FileType.File:
+                yield path, "file", info.size, None
+            elif info.type != fs.FileType.Directory:
+                yield path, "missing", None, None
+            elif listed is not None and os.path.islink(path):
                 continue
-            budget -= len(children)
-            folder = path.rstrip("/")
-            queue.extend((f"{folder}/{child.base_name}", child, False) for child in children)
+            elif listed is not None and budget <= 0:
+                yield path, "folder", None, None
+            else:
+                children = file_systems.children(path)
+                budget -= len(children)
+                yield from _enqueue(queue, path.rstrip("/"), children)
+        except PermissionError as error:
+            yield path, "closed", None, _cause(error)
+
+
+def _enqueue(queue: deque, folder: str, children: Sequence[fs.FileInfo]) -> Iterator[tuple]:
+    """Queue a folder's entries, and report those that matter but cannot be named."""
+    for child in children:
+        try:
+            queue.append((f"{folder}/{child.base_name}", child))
+        except UnicodeDecodeError as error:
+            name = _printable(error.object)
+            if child.type == fs.FileType.Directory or name.strip().lower().endswith(".csv"):
+                yield f"{folder}/{name}", "closed", None, "The name is not valid UTF-8."
 
 
 def _read(file_systems: FileSystems, listed: dict, length: int | None = None) -> dict:
+    if listed["size_bytes"] is None:
+        return {"file_bytes": None}
+    try:
+        with file_systems.open(listed["file_path"]) as file:
+            return {"file_bytes": file.read(length)}
     # Other errors may be passing ones; they fail the task, so that Spark tries it again.
-    if listed["size_bytes"] is not None:
-        with suppress(FileNotFoundError, PermissionError):
-            with file_systems.open(listed["file_path"]) as file:
-                return {"file_bytes": file.read(length)}
-    return {"file_bytes": None}
+    except (FileNotFoundError, PermissionError) as error:
+        return {"file_bytes": None, "error": _cause(error)}
+
+
+def _cause(error: OSError) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _printable(name: bytes) -> str:
+    return name.decode(errors="backslashreplace")
 
 
 def _try_to_open(file_systems: FileSystems, listed: dict) -> dict:

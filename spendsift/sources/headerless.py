@@ -13,7 +13,13 @@ from spendsift.functions.text import letter_count, present
 from spendsift.operators.skew import salted_join
 from spendsift.sources.archives import Archive, with_lineage
 from spendsift.sources.formats import detect_dialect
-from spendsift.sources.statements import NO_HEADER, STATEMENT_COLUMNS, has_a_value, judge_header
+from spendsift.sources.statements import (
+    NO_HEADER,
+    STATEMENT_COLUMNS,
+    has_a_value,
+    judge_header,
+    only_requested,
+)
 from spendsift.workspace import materialize
 
 COLUMN_PREFIX = "col_"
@@ -27,8 +33,9 @@ def headerless_records(archive: Archive) -> DataFrame:
         kept = F.filter("records", has_a_value).alias("records")
         return headerless.select("file_path", "piece", kept)
 
-    records = archive.open(detect_dialect).explode(keep_filled)
-    return records.where(F.col("source_row").isNotNull())
+    files = archive.open(detect_dialect)
+    records = files.explode(keep_filled).where(F.col("source_row").isNotNull())
+    return only_requested(records, files, archive)
 
 
 def cells_by_position(records: DataFrame) -> DataFrame:

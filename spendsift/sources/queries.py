@@ -57,7 +57,7 @@ def guess_headerless_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested file: loaded with its row count, or skipped with the reason."""
-    return statements.load_report(Dataset(spark, data_dir).requested_statements)
+    return statements.load_report(Dataset(spark, data_dir).requested_statements).drop("error")
 
 
 def record_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def record_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of the files that plain reading gets wrong, with the repairs made."""
-    return recovery.recover_transactions(Dataset(spark, data_dir).table("statement_files"))
+    return recovery.recover_transactions(Dataset(spark, data_dir).raw_and_returned_files)
 
 
 def scan_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

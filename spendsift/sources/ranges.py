@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendsift.functions.columns import stack
 from spendsift.sources.file_access import FileSystems, tasks_for, with_file_bytes
 from spendsift.sources.formats import LINE_BREAK, UTF_8, decode, decode_as, dialect_pattern
 from spendsift.sources.records import Step, with_header_text
 from spendsift.workspace import materialize
 
-# The dialect of a large file is detected on its first lines, up to about this size.
-_HEAD_BYTES = 4 * 2**20
+# This much of a large file is read to detect its dialect, and more until its header is complete.
+_HEAD_BYTES = 2**20
 _LOOK_AHEAD_BYTES = 64 * 2**10
 
 
@@ -39,12 +40,23 @@ def read_in_pieces(
         return with_file_bytes(spans, _read_lines, tasks)
 
     is_utf8 = F.bool_and(F.is_valid_utf8(F.col("file_bytes").cast("string"))).alias("is_utf8")
-    encodings = read(ranges).groupBy("file_path").agg(is_utf8)
-    heads = read(encodings.select("*", _offset(0, "start"), _offset(_HEAD_BYTES, "end")))
-    heads = with_header_text(describe(decode(heads, fallback_encoding)))
+    pending = read(ranges).groupBy("file_path").agg(is_utf8, F.max("end").alias("size_bytes"))
     in_utf8 = F.col("encoding") == UTF_8
     body_start = F.col("end") - F.when(in_utf8, F.octet_length("body")).otherwise(F.length("body"))
-    dialects = materialize(heads.withColumn("body_start", body_start).drop("start", "end", "body"))
+    header_ends = F.length("header_text") < F.length("body")
+    file_ends = F.col("asked_for") >= F.col("size_bytes")
+    judged = {"body_start": body_start, "complete": header_ends | file_ends}
+    found, head_bytes = [], _HEAD_BYTES
+    while not found or not pending.isEmpty():
+        heads = read(pending.select("*", _offset(0, "start"), _offset(head_bytes, "end")))
+        heads = heads.select("*", _offset(head_bytes, "asked_for"))
+        heads = with_header_text(describe(decode(heads, fallback_encoding)))
+        heads = materialize(heads.withColumns(judged).drop("start", "end", "asked_for", "body"))
+        found.append(heads.where("complete").drop("complete", "size_bytes"))
+        cut_short = heads.where(~F.col("complete"))
+        pending = cut_short.select("file_path", in_utf8.alias("is_utf8"), "size_bytes")
+        head_bytes *= 4
+    dialects = stack(found)
 
     in_body = {edge: F.greatest(edge, "body_start") for edge in ("start", "end")}
     lines = read(ranges.join(dialects, "file_path").withColumns(in_body))

@@ -1,16 +1,18 @@
 """Splitting the text of files into numbered records of cells.
 
-An ordinary file is handled where it is read, without a shuffle. A large one is cut into pieces
-of whole records, which are spread over the cluster and numbered afterwards.
+A large file is cut into pieces of whole records, so that a task never holds all its cells. The
+pieces of a file on disk are spread over the cluster. Those of a table cell, which is 2 GB at most
+and has been read by one task anyway, stay in that task.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,17 +35,18 @@ _TEXT_PER_CONVERSION = 2**17
 class OpenFiles(NamedTuple):
     """Files whose dialect is known: ``delimiter``, ``quote_char``, ``header_text`` and ``body``.
 
-    ``whole`` has a row per ordinary file. ``pieces`` has a row per ``piece`` of a large file,
-    counted from 0, and is None if there is no such file.
+    Both tables have a row per ``piece`` of a file, counted from 0, with the ``error`` of a file
+    that could not be read. In ``local`` a file's pieces follow each other in one partition; in
+    ``spread`` they lie anywhere. Unless ``is_exact``, there may be files that were not asked for.
     """
 
-    whole: DataFrame
-    pieces: DataFrame | None = None
+    local: DataFrame
+    spread: DataFrame | None = None
+    is_exact: bool = True
 
     def all_pieces(self) -> DataFrame:
-        """Both kinds in one table; an ordinary file is its own piece 0."""
-        whole = self.whole.withColumn("piece", F.lit(0))
-        return whole if self.pieces is None else whole.unionByName(self.pieces)
+        """Both kinds in one table."""
+        return self.local if self.spread is None else self.local.unionByName(self.spread)
 
     def explode(self, choose: Step) -> DataFrame:
         """A row per record, as ``cells`` with a ``source_row`` counted from 1 in its file.
@@ -51,23 +54,25 @@ class OpenFiles(NamedTuple):
         ``choose`` gets the ``tokenize``d pieces and leaves the wanted records in ``records``.
         A file without any keeps one row, whose ``source_row`` is null.
         """
-        rows = _explode(self.whole.withColumn("piece", F.lit(0)), choose)
-        if self.pieces is not None:
-            rows = rows.unionByName(_number_across_pieces(_explode(self.pieces, choose)))
+        chosen = choose(tokenize(self.local))
+        before = _records_before(F.col("piece"), F.greatest(F.size("records"), F.lit(0)))
+        rows = _explode(chosen.withColumn("_before", before))
+        if self.spread is not None:
+            unnumbered = _explode(choose(tokenize(self.spread)).withColumn("_before", F.lit(0)))
+            rows = rows.unionByName(_number_across_pieces(unnumbered))
         return rows.drop("piece")
 
 
 def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Cut each ``body`` into pieces of whole records, and spread them over the cluster."""
+    """Cut each ``body`` over ``piece_bytes`` into pieces of whole records, without a shuffle."""
     per_piece = max(1, piece_bytes // _BYTES_PER_RECORD)
     run_of_records = F.concat(
         F.lit(r"(?:(?!\z)"), dialect_pattern(), F.lit(rf"(?:{LINE_BREAK}|\z)){{1,{per_piece}}}+")
     )
-    pieces = files.select(
-        *(name for name in files.columns if name != "body"),
-        F.posexplode_outer(F.regexp_extract_all("body", run_of_records, 0)).alias("piece", "body"),
-    )
-    return pieces.fillna({"piece": 0, "body": ""}).repartition("file_path", "piece")
+    cut = F.regexp_extract_all("body", run_of_records, 0)
+    pieces = F.when(F.octet_length("body") > piece_bytes, cut).otherwise(F.array("body"))
+    others = (name for name in files.columns if name != "body")
+    return files.select(*others, F.posexplode_outer(pieces).alias("piece", "body"))
 
 
 def with_header_text(described: DataFrame) -> DataFrame:
@@ -113,14 +118,31 @@ def _read_csv(texts: pa.Array, delimiters: pa.Array, quotes: pa.Array) -> pa.Arr
     return pa.concat_arrays([*done, pa.array(files, of_records)])
 
 
-def _explode(pieces: DataFrame, choose: Step) -> DataFrame:
-    chosen = choose(tokenize(pieces))
-    rows = chosen.select("*", F.posexplode_outer("records").alias("_index", "cells"))
-    return rows.withColumn("source_row", F.col("_index").cast("bigint") + 1).drop(
-        "records", "header", "lead_cells", "_index"
+def _explode(pieces: DataFrame) -> DataFrame:
+    rows = pieces.select("*", F.posexplode_outer("records").alias("_index", "cells"))
+    source_row = F.col("_before") + F.col("_index").cast("bigint") + 1
+    return rows.withColumn("source_row", source_row).drop(
+        "records", "header", "lead_cells", "_index", "_before"
     )
 
 
+def _records_before(piece: Column, records: Column) -> Column:
+    """The records in a file's earlier pieces, which are the rows just before in the partition."""
+
+    # A window would shuffle the cells only to bring together what is together already.
+    @F.arrow_udf("bigint")
+    def running_total(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        seen = at_file_start = 0
+        for numbers, sizes in batches:
+            ends = seen + np.cumsum(sizes.to_numpy(), dtype=np.int64)
+            starts = ends - sizes.to_numpy()
+            bases = np.maximum.accumulate(np.where(numbers.to_numpy() == 0, starts, at_file_start))
+            seen, at_file_start = ends[-1], bases[-1]
+            yield pa.array(starts - bases)
+
+    return running_total.asNondeterministic()(piece, records)
+
+
 def _number_across_pieces(rows: DataFrame) -> DataFrame:
     rows = materialize(rows)
     piece = ["file_path", "piece"]

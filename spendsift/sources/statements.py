@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from spendsift.functions.columns import evaluate_once
 from spendsift.functions.dates import parse_date
 from spendsift.functions.money import parse_money
-from spendsift.functions.text import header_name, is_missing
-from spendsift.operators.skew import use_all_cores
+from spendsift.functions.text import header_name, is_missing, present
+from spendsift.schema import SOURCE
 from spendsift.sources.archives import Archive, csv_files, with_lineage
 from spendsift.sources.formats import FALLBACK_ENCODING, decode, detect_dialect
 from spendsift.sources.layouts import (
@@ -19,9 +19,10 @@ from spendsift.sources.layouts import (
     ROLE_NAMES,
     cells_by_role,
     first_listed,
+    place_of,
     role_places,
 )
-from spendsift.sources.records import Step, tokenize, with_header_text
+from spendsift.sources.records import OpenFiles, Step, tokenize, with_header_text
 from spendsift.workspace import materialize
 
 LOADED = "loaded"
@@ -41,17 +42,28 @@ STATEMENT_COLUMNS = (
     "amount",
 )
 
+# Text columns that detail tables show beside the description, under their own names.
+SIDE_COLUMNS = ("details", "payee")
+# Roles that detail tables show only where the column bears the role's own name.
+SHOWN_ROLES = ("description", "debit", "amount")
+
 
 class Load(NamedTuple):
-    """The rows of the files that loaded, and ``file_path``, ``status``, ``rows_read`` for all."""
+    """The ``rows`` that were read, of which only those of the requested ``sources`` count.
+
+    Beside the statement columns, a row has ``memo``, the ``SIDE_COLUMNS`` and ``under_own_name``,
+    which tells for each of the ``SHOWN_ROLES`` whether it has a cell from a column of that name.
+    ``report`` has ``file_path``, ``status``, ``rows_read`` and ``error`` of each requested file.
+    """
 
     rows: DataFrame
+    sources: DataFrame
     report: DataFrame
 
 
 def profile_files(files: DataFrame, fallback_encoding: str = FALLBACK_ENCODING) -> DataFrame:
     """The encoding, dialect, header and ``status`` of each readable CSV file in a table."""
-    readable = use_all_cores(csv_files(files).where(F.col("file_bytes").isNotNull()), "file_path")
+    readable = csv_files(files).where(F.col("file_bytes").isNotNull())
     dialects = with_header_text(detect_dialect(decode(readable, fallback_encoding)))
     return judge_header(tokenize(dialects.drop("body")))
 
@@ -95,7 +107,9 @@ def scan_statements(archive: Archive) -> DataFrame:
     Each file is read in its own format. Titles, blank records and repeated headers are dropped,
     short records padded and long ones cut. Missing cells are null; the others stay untrimmed.
     """
-    return _rows(_scan(archive))
+    files = archive.open(detect_dialect)
+    rows = only_requested(_rows(_scan(files)), files, archive)
+    return rows.select(*STATEMENT_COLUMNS, "memo", *SIDE_COLUMNS, "file_path")
 
 
 def load_statements(
@@ -107,19 +121,21 @@ def load_statements(
     report each read again.
     """
     requested = keep(archive.requested()) if requested is None else requested
-    scanned = keep(_scan(archive, requested))
-    return Load(_rows(scanned), _report(requested, scanned))
+    scanned = keep(_scan(archive.open(detect_dialect, requested)))
+    sources = with_lineage(requested).select(*SOURCE)
+    return Load(_rows(scanned), sources, _report(requested, scanned))
 
 
 def load_report(archive: Archive) -> DataFrame:
     """The report of ``load_statements`` alone, without storing any rows."""
     requested = materialize(archive.requested())
-    return _report(requested, _scan(archive, requested))
+    return _report(requested, _scan(archive.open(detect_dialect, requested)))
 
 
 def audit_repairs(archive: Archive) -> DataFrame:
     """For each file that loads, count what reading it had to repair or drop."""
-    pieces = judge_header(tokenize(archive.open(detect_dialect).all_pieces()))
+    files = archive.open(detect_dialect)
+    pieces = judge_header(tokenize(files.all_pieces()))
     kept = F.col("kept")
     width = F.size("header")
     own_header = (F.col("piece") == 0).cast("int")
@@ -137,12 +153,18 @@ def audit_repairs(archive: Archive) -> DataFrame:
         "truncated": F.size(F.filter(kept, lambda record: F.size(record) > width)),
         "lossy": F.size(F.filter(kept, loses_a_value)),
     }
-    return (
+    audit = (
         pieces.where(F.col("status") == LOADED)
         .withColumn("kept", F.filter("records", _is_transaction))
         .groupBy("file_path", "lines_skipped")
         .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
     )
+    return only_requested(audit, files, archive)
+
+
+def only_requested(table: DataFrame, files: OpenFiles, archive: Archive) -> DataFrame:
+    """The rows of a ``table`` made from ``files`` that belong to a requested file."""
+    return table if files.is_exact else table.join(archive.requested(), "file_path", "left_semi")
 
 
 def has_a_value(record: Column) -> Column:
@@ -150,30 +172,41 @@ def has_a_value(record: Column) -> Column:
     return F.exists(record, lambda cell: ~is_missing(cell))
 
 
-def _scan(archive: Archive, wanted: DataFrame | None = None) -> DataFrame:
+def _scan(files: OpenFiles) -> DataFrame:
     """A row per kept record, and one with a null ``source_row`` for a file that has none."""
 
     def keep_transactions(pieces: DataFrame) -> DataFrame:
         kept = F.when(F.col("status") == LOADED, F.filter("records", _is_transaction))
-        places = role_places(F.col("header_names"))
+        names = F.col("header_names")
+        by_name = (place_of(names, name).alias(name) for name in (*SIDE_COLUMNS, *SHOWN_ROLES))
         return judge_header(pieces).select(
-            "file_path", "piece", "status", places.alias("places"), kept.alias("records")
+            "file_path",
+            "piece",
+            "status",
+            "error",
+            role_places(names).alias("places"),
+            F.struct(*by_name).alias("named"),
+            kept.alias("records"),
         )
 
-    records = archive.open(detect_dialect, wanted).explode(keep_transactions)
-    return records.withColumns(cells_by_role(F.col("cells"), F.col("places"))).drop(
-        "cells", "places"
-    )
+    def cell_named(name: str) -> Column:
+        return present(F.get("cells", F.col("named")[name]))
+
+    own_names = F.struct(*(cell_named(role).isNotNull().alias(role) for role in SHOWN_ROLES))
+    cells = cells_by_role(F.col("cells"), F.col("places"))
+    cells |= {name: cell_named(name) for name in SIDE_COLUMNS} | {"under_own_name": own_names}
+    return files.explode(keep_transactions).withColumns(cells).drop("cells", "places", "named")
 
 
 def _rows(scanned: DataFrame) -> DataFrame:
-    rows = with_lineage(scanned.where(F.col("source_row").isNotNull()))
-    return rows.select(*STATEMENT_COLUMNS, "memo", "file_path")
+    return with_lineage(scanned.where(F.col("source_row").isNotNull())).drop("status", "error")
 
 
 def _report(requested: DataFrame, scanned: DataFrame) -> DataFrame:
-    read = scanned.groupBy("file_path", "status").agg(F.count("source_row").alias("rows_read"))
+    rows_read = F.count("source_row").alias("rows_read")
+    read = scanned.groupBy("file_path", "status", "error").agg(rows_read)
     every_file = requested.select("file_path").join(read, "file_path", "left")
+    every_file = every_file.select("file_path", "status", "rows_read", "error")
     return every_file.fillna({"status": "missing", "rows_read": 0})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendsift.storage import literal
 from spendsift.streaming.job import StreamJob
 from spendsift.workspace import new_folder
 
@@ -15,25 +16,19 @@ def parquet_feed(
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder; see ``schema.TABLE_SCHEMAS``."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _never_too_old(reader).parquet(folder)
+    # By default Spark skips a file whose modification time is a week older than the newest one's.
+    return reader.option("maxFileAge", "36500d").parquet(literal(str(folder)))
 
 
 def folder_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw exports that land anywhere below a folder, as a stream of whole files.
+    """A feed that has ``StatementFileStream`` look through ``folder`` once in every batch.
 
-    This is Spark's file source: it ignores empty files and names that start with ``_`` or ``.``.
+    Spark's file source would skip empty files and names that start with ``_`` or ``.``. So a batch
+    only names the folder, and the job compares its complete listing with the record of files. To
+    watch continuously, give the job a ``processingTime`` trigger.
     """
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
-    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return (
-        _never_too_old(reader)
-        .load(folder)
-        .select(
-            F.regexp_replace("path", "^file:", "").alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return ticks.select(F.lit(str(folder)).alias("folder"))
 
 
 def replay(job: StreamJob, table: DataFrame, arrived_at: str, batches: int = 3) -> DataFrame:
@@ -56,8 +51,3 @@ def replay(job: StreamJob, table: DataFrame, arrived_at: str, batches: int = 3)
         delivery.write.mode("append").parquet(landing)
         job.start(feed).awaitTermination()
     return job.result()
-
-
-def _never_too_old(reader):
-    # By default Spark skips a file whose modification time is a week older than the newest one's.
-    return reader.option("maxFileAge", "36500d")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.operators.categorize import Rulebook
-from spendsift.plans.archive_load import unfinished_files, write_expenses
+from spendsift.plans.archive_load import Batch, unfinished_files, write_expenses
 from spendsift.sinks.store import TableStore, Update
 from spendsift.sources.archives import TableArchive, csv_files
+from spendsift.sources.folders import FolderArchive
 from spendsift.streaming.job import StreamJob
 from spendsift.workspace import temporary_tables
 
@@ -16,7 +17,8 @@ from spendsift.workspace import temporary_tables
 class StatementFileStream(StreamJob):
     """Appends the ``expenses`` of each arriving file, and records every CSV file in ``files``.
 
-    A file arrives whole, so its sign vote is final. A path that is recorded is not loaded again.
+    The feed is a ``folder_feed`` or a stream of whole files. A file arrives whole, so its sign
+    vote is final. A recorded path is tried again only if it was missing or unreadable.
     """
 
     result_table = "expenses"
@@ -26,15 +28,20 @@ class StatementFileStream(StreamJob):
         self._rulebook = rulebook
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return csv_files(feed)
+        return feed if "folder" in feed.columns else csv_files(feed)
 
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
         with temporary_tables(self.spark) as keep:
-            arrivals = keep(
-                unfinished_files(TableArchive(batch), store).groupBy("file_path").count()
-            )
+            if "folder" in batch.columns:
+                archive = FolderArchive(self.spark, [row.folder for row in batch.collect()])
+            else:
+                archive = TableArchive(batch)
+            arrivals = keep(unfinished_files(archive, store))
             # The content is shuffled only in the rare batch that holds a path twice.
-            if not arrivals.where(F.col("count") > 1).isEmpty():
-                first = F.min_by("file_bytes", "modified_at").alias("file_bytes")
-                batch = keep(batch.groupBy("file_path").agg(first))
-            write_expenses(update, TableArchive(batch), arrivals, self._rulebook)
+            if not arrivals.groupBy("file_path").count().where(F.col("count") > 1).isEmpty():
+                earliest_readable = F.struct(F.col("file_bytes").isNull(), "modified_at")
+                first = F.min_by("file_bytes", earliest_readable).alias("file_bytes")
+                archive = TableArchive(keep(batch.groupBy("file_path").agg(first)))
+                arrivals = arrivals.distinct()
+            if "files" not in store or not arrivals.isEmpty():
+                write_expenses(update, Batch(arrivals, archive), self._rulebook)

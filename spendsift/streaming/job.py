@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendsift.sinks.store import TableStore, Update
+from spendsift.sinks.store import PARTITION, TableStore, Update
+from spendsift.storage import exists, publish_text, read_text
+
+BUCKETS = 16
+FIRST_COMPACTION = 8
 
 
 class StreamJob(ABC):
@@ -16,14 +21,20 @@ class StreamJob(ABC):
 
     All changes of a batch are committed at once, along with its number. If the job stops after
     that but before Spark has noted it, the batch comes again and is recognised.
+
+    What later batches look up is stored by month or in ``buckets`` by key, and a batch reads only
+    the partitions that it touches. Choose many more buckets than one batch has keys; the number
+    is fixed when the job first runs. All tables are compacted whenever the number of batches has
+    doubled, so rewriting costs no more than writing did.
     """
 
     output_mode = "append"
     result_table: str
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._first_buckets = buckets
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without ``trigger`` options it handles what has arrived and ends."""
@@ -42,7 +53,7 @@ class StreamJob(ABC):
 
     def result(self) -> DataFrame:
         """The table that the job keeps current."""
-        return self.store().read(self.result_table)
+        return self.store().read(self.result_table).drop(PARTITION)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan, in Spark's own state store."""
@@ -52,6 +63,17 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
         """Write what ``batch`` changes to ``update``; ``store`` shows the tables before it."""
 
+    def in_buckets(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the partition in which rows with this ``key`` are stored."""
+        return rows.withColumn(PARTITION, F.pmod(F.xxhash64(key), self._buckets))
+
+    @cached_property
+    def _buckets(self) -> int:
+        location = f"{self.path}/buckets"
+        if not exists(self.spark, location):
+            publish_text(self.spark, location, str(self._first_buckets))
+        return int(read_text(self.spark, location))
+
     def _commit_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(batch_id):
             # Spark's state still has to advance through the batch.
@@ -60,3 +82,11 @@ class StreamJob(ABC):
         update = store.begin()
         self.apply(batch, store, update)
         update.commit(batch_id)
+        if batch_id + 1 >= FIRST_COMPACTION and (batch_id + 1).bit_count() == 1:
+            store.compact()
+
+
+def touched_by(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The partitions of ``history`` that ``rows`` fall in; buckets or months bound their number."""
+    touched = [part for (part,) in rows.select(PARTITION).distinct().collect()]
+    return history.where(F.col(PARTITION).isin(touched))

@@ -18,8 +18,8 @@ from spendsift.operators.categorize import LABELS, Rulebook
 from spendsift.operators.expenses import dated, expenses_under_each_mode, keep_expenses
 from spendsift.operators.skew import salted_join
 from spendsift.schema import POSITION, SOURCE, TEXT_CELLS
-from spendsift.sinks.store import TableStore, Update
-from spendsift.streaming.job import StreamJob
+from spendsift.sinks.store import PARTITION, TableStore, Update
+from spendsift.streaming.job import BUCKETS, StreamJob, touched_by
 from spendsift.workspace import run_together
 
 _CELL = ["month", "category_group"]
@@ -30,12 +30,14 @@ class ExpenseLedgerStream(StreamJob):
 
     result_table = "ledger"
 
-    def __init__(self, spark: SparkSession, path: str, rulebook: Rulebook):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, rulebook: Rulebook, buckets: int = BUCKETS):
+        super().__init__(spark, path, buckets)
         self._rulebook = rulebook
 
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
-        rows = batch.select("row_id", *POSITION, "posted_date", *TEXT_CELLS, "debit", "amount")
+        batch = self.in_buckets(batch, "source_dir")
+        cells = ["posted_date", *TEXT_CELLS, "debit", "amount"]
+        rows = batch.select("row_id", *POSITION, *cells, PARTITION)
         # Only a row with an amount can become an expense when its source's vote changes.
         votes, _ = run_together(
             self.spark,
@@ -45,7 +47,7 @@ class ExpenseLedgerStream(StreamJob):
         flipped = votes.where("flipped").select(*SOURCE)
         if not flipped.isEmpty():
             update.delete("ledger", flipped, row_key=["source_row"])
-            history = store.read("amount_rows")
+            history = touched_by(votes.where("flipped"), store.read("amount_rows"))
             rows = stack([rows, salted_join(history, flipped, SOURCE, ["source_row"], "left_semi")])
         voted = salted_join(rows, votes.select(*SOURCE, "sign_mode"), SOURCE, ["source_row"])
         entries = self._rulebook.categorize(keep_expenses(voted)).select(
@@ -69,11 +71,12 @@ class MonthlyTotalsStream(StreamJob):
 
     result_table = "report"
 
-    def __init__(self, spark: SparkSession, path: str, rulebook: Rulebook):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, rulebook: Rulebook, buckets: int = BUCKETS):
+        super().__init__(spark, path, buckets)
         self._rulebook = rulebook
 
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
+        batch = self.in_buckets(batch, "source_dir")
         votes, shares = run_together(
             self.spark,
             lambda: count_votes(batch, store, update),
@@ -82,7 +85,7 @@ class MonthlyTotalsStream(StreamJob):
         changes = [_weighted(shares, votes, "sign_mode", 1)]
         flipped = votes.where("flipped")
         if not flipped.isEmpty():
-            history = store.read("shares")
+            history = touched_by(flipped, store.read("shares"))
             changes.append(_weighted(history, flipped, "old_mode", -1))
             changes.append(_weighted(history, flipped, "sign_mode", 1))
         report = (
@@ -99,21 +102,21 @@ class MonthlyTotalsStream(StreamJob):
         labelled = self._rulebook.categorize(dated(expenses_under_each_mode(batch)))
         return (
             labelled.withColumn("month", month_key("posted_date"))
-            .groupBy(*SOURCE, "sign_mode", *_CELL)
+            .groupBy(PARTITION, *SOURCE, "sign_mode", *_CELL)
             .agg(F.count("*").alias("expenses"), F.sum("signed_amount").alias("total_amount"))
         )
 
 
 def count_votes(batch: DataFrame, store: TableStore, update: Update) -> DataFrame:
-    """Add the batch to the stored tallies, and return its sources with their ``sign_mode``.
+    """Add a bucketed batch to the stored tallies, and return its sources with their ``sign_mode``.
 
     A source has ``flipped`` if its earlier rows were judged under another spending mode, its
     ``old_mode``. Tallies only grow, so the greatest stored ones are the current ones.
     """
-    added = signs.vote(batch)
-    history = store.read("votes", like=added).join(added.select(*SOURCE), list(SOURCE), "left_semi")
+    added = signs.vote(batch, F.max(PARTITION).alias(PARTITION))
     earlier = (
-        history.groupBy(*SOURCE)
+        touched_by(batch, store.read("votes", like=added))
+        .groupBy(*SOURCE)
         .agg(*(F.max(name).alias(name) for name in signs.TALLIES))
         .select(*SOURCE, F.struct(*signs.TALLIES).alias("old"), signs.sign_mode().alias("old_mode"))
     )

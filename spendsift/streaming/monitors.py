@@ -12,8 +12,9 @@ from spendsift.operators.expenses import with_merchant
 from spendsift.operators.exports import EXPORT
 from spendsift.operators.keywords import KeywordMatcher
 from spendsift.schema import MONEY_CELLS, SOURCE
-from spendsift.sinks.store import TableStore, Update
-from spendsift.streaming.job import StreamJob
+from spendsift.sinks.store import PARTITION, TableStore, Update
+from spendsift.streaming.job import BUCKETS, StreamJob, touched_by
+from spendsift.workspace import temporary_tables
 
 
 class LoadQualityStream(StreamJob):
@@ -41,10 +42,12 @@ class LoadQualityStream(StreamJob):
             F.count("*").alias("rows_read"),
             *(F.count_if(flag).alias(name) for name, flag in flags.items()),
         )
-        touched_days = update.append("by_source", counts).select("load_date").distinct()
+        by_month = counts.withColumn(PARTITION, F.trunc("load_date", "month"))
+        added = update.append("by_source", by_month)
+        history = touched_by(added, update.read("by_source"))
         # The calendar bounds the number of days.
-        history = update.read("by_source").join(F.broadcast(touched_days), "load_date", "left_semi")
-        daily = history.groupBy("load_date").agg(
+        days = [day for (day,) in added.select("load_date").distinct().collect()]
+        daily = history.where(F.col("load_date").isin(days)).groupBy("load_date").agg(
             F.sum("rows_read").alias("rows_read"),
             F.countDistinct(*SOURCE).alias("sources"),
             *(F.sum(name).alias(name) for name in flags),
@@ -54,33 +57,46 @@ class LoadQualityStream(StreamJob):
 
 
 class NewMerchantStream(StreamJob):
-    """Keeps a ``queue`` of the merchants that no keyword rule knows, with their first sighting."""
+    """Keeps a ``queue`` of the merchants that no keyword rule knows, with their first sighting.
+
+    Keywords are matched batch by batch, where a rulebook of any size can be joined.
+    """
 
-    output_mode = "update"
     result_table = "queue"
 
-    def __init__(self, spark: SparkSession, path: str, keywords: KeywordMatcher):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keywords: KeywordMatcher, buckets: int = BUCKETS
+    ):
+        super().__init__(spark, path, buckets)
         self._keywords = keywords
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        matched = self._keywords.with_winner(cleaning.clean_text(feed))
-        first = F.min(F.struct("loaded_at", "row_id", "description_clean"))
-        return (
-            with_merchant(matched.where(F.col("winner").isNull()))
-            .where(F.col("merchant").isNotNull())
-            .groupBy("merchant")
-            .agg(
-                first["loaded_at"].alias("first_seen"),
-                F.max("loaded_at").alias("last_seen"),
-                first["row_id"].alias("first_row_id"),
-                first["description_clean"].alias("first_description"),
-                F.count("*").alias("rows_seen"),
-            )
-        )
-
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
-        update.upsert("queue", batch, ["merchant"])
+        matched = self._keywords.with_winner(cleaning.clean_text(batch))
+        unknown = with_merchant(matched.where(F.col("winner").isNull())).dropna(subset="merchant")
+        sightings = unknown.select(
+            "merchant",
+            F.col("loaded_at").alias("first_seen"),
+            F.col("loaded_at").alias("last_seen"),
+            F.col("row_id").alias("first_row_id"),
+            F.col("description_clean").alias("first_description"),
+            F.lit(1).alias("rows_seen"),
+        )
+        with temporary_tables(self.spark) as keep:
+            added = keep(self._merged(sightings))
+            stored = touched_by(added, store.read("queue", like=added))
+            entries = added.unionByName(stored.join(added.select("merchant"), "merchant", "semi"))
+            update.upsert("queue", self._merged(entries), [PARTITION, "merchant"])
+
+    def _merged(self, entries: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_seen", "first_row_id", "first_description"))
+        merged = entries.groupBy("merchant").agg(
+            first["first_seen"].alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            first["first_row_id"].alias("first_row_id"),
+            first["first_description"].alias("first_description"),
+            F.sum("rows_seen").alias("rows_seen"),
+        )
+        return self.in_buckets(merged, "merchant")
 
 
 class ReexportStream(StreamJob):
@@ -107,13 +123,13 @@ class ReexportStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, store: TableStore, update: Update) -> None:
-        touched = update.append("exports", batch).select(*SOURCE)
+        added = update.append("exports", self.in_buckets(batch, "source_dir"))
         # An export's figures are appended whenever it grows, so those with most rows are current.
         figures = ["rows_read", "sign_mode", "expenses", "total_amount"]
         newest = F.max(F.struct("exported_at", *figures))
         sources = (
-            update.read("exports")
-            .join(touched, list(SOURCE), "left_semi")
+            touched_by(added, update.read("exports"))
+            .join(added.select(*SOURCE), list(SOURCE), "left_semi")
             .groupBy(*SOURCE)
             .agg(
                 newest["exported_at"].alias("exported_at"),

@@ -84,22 +84,17 @@ def label_agreement(labelled: DataFrame, rulebook: Rulebook) -> DataFrame:
         .agg(*_count_and_spend())
     ).where(F.col("existing_category").isNotNull())
     sizes = pairs.groupBy("matched_category").agg(F.sum("expenses").alias("in_category"))
-    groups = {
-        "rule_group": rulebook.group_of("matched_category"),
-        "label_group": rulebook.group_of("existing_category"),
-    }
-    return (
-        salted_join(pairs, sizes, ["matched_category"], ["existing_category"])
-        .withColumns(groups)
-        .select(
-            "matched_category",
-            "existing_category",
-            *groups,
-            (F.col("rule_group") == F.col("label_group")).alias("same_group"),
-            "expenses",
-            "spend",
-            share("expenses", "in_category").alias("share"),
-        )
+    sized = salted_join(pairs, sizes, ["matched_category"], ["existing_category"])
+    by_rule = rulebook.with_group(sized, "matched_category", "rule_group")
+    return rulebook.with_group(by_rule, "existing_category", "label_group").select(
+        "matched_category",
+        "existing_category",
+        "rule_group",
+        "label_group",
+        (F.col("rule_group") == F.col("label_group")).alias("same_group"),
+        "expenses",
+        "spend",
+        share("expenses", "in_category").alias("share"),
     )
 
 

@@ -17,7 +17,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from spendsift.storage import hadoop_path
+from spendsift.storage import hadoop_path, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -69,6 +69,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # A block that found the value set by another thread leaves restoring it to that one.
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def pin(table: DataFrame) -> DataFrame:
     """Checkpoint ``table``, fixing which rows each partition holds and in what order."""
     shared_folder(table.sparkSession)
@@ -85,4 +98,4 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def _write_and_scan(table: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(literal(path))

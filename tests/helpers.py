@@ -1,7 +1,10 @@
 """Building small tables, and comparing results."""
 
 import csv
+import io
+import threading
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -128,6 +131,13 @@ def spec_rows(data_dir, name):
     return run_sql(data_dir, sql_spec(name)).to_pylist()
 
 
+def plan(result):
+    """The physical plan of a DataFrame, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(result, *columns):
     """A DataFrame's or Arrow table's rows in their order, with plain Python values."""
     if not isinstance(result, pa.Table):
@@ -152,6 +162,28 @@ def assert_same_rows(actual, expected):
     )
 
 
+@contextmanager
+def losing_shuffle_output(spark, first_pause=0.2):
+    """Make Spark forget all shuffle output again and again, at growing intervals."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.sparkContext.getConf().get("spark.executor.id")
+    finished = threading.Event()
+
+    def lose():
+        pause = first_pause
+        while not finished.wait(pause):
+            tracker.removeOutputsOnExecutor(executor)
+            pause *= 1.1
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 def _plain(value):
     if isinstance(value, Decimal):
         return float(value)

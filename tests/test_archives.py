@@ -1,5 +1,6 @@
 """Reading from folders, and reading large files in pieces."""
 
+import os
 import random
 
 import pytest
@@ -10,10 +11,11 @@ from spendsift.sources.archives import TableArchive, csv_files
 from spendsift.sources.enriched import scan_enriched
 from spendsift.sources.folders import FolderArchive, list_files
 from spendsift.sources.layouts import bind_roles, normalize_headers
-from tests.helpers import assert_same_rows, file_table, read_table, tuples, write_files
+from tests.helpers import assert_same_rows, file_table, read_table, table, tuples, write_files
 from tests.odd_data import odd_files
 
 SIMPLE = b"Description,Amount\nTEA,-1\n"
+TWO_FILES = {"headed": SIMPLE, "bare": b"TEA,-1\n"}
 READERS = [
     statements.scan_statements,
     statements.load_report,
@@ -40,7 +42,8 @@ def test_a_folder_reads_like_a_table_of_its_files(spark, on_disk, read):
 
 
 @pytest.mark.parametrize("read", READERS)
-def test_cutting_stored_files_into_pieces_changes_nothing(on_disk, read):
+def test_cutting_stored_files_into_pieces_changes_nothing(on_disk, read, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     _, files = on_disk
     assert_same_rows(read(TableArchive(files, large_file_bytes=9)), read(TableArchive(files)))
 
@@ -79,7 +82,7 @@ def test_every_named_file_is_accounted_for_once(spark, tmp_path):
     given += [tmp_path / "no.csv", tmp_path / "notes.txt"]
     expected = [(f"{tmp_path}/{name}", "loaded", 1) for name in names]
     expected += [(f"{tmp_path}/zero.csv", "empty", 0), (f"{tmp_path}/no.csv", "missing", 0)]
-    assert_same_rows(statements.load_report(FolderArchive(spark, given)), expected)
+    assert_same_rows(statements.load_report(FolderArchive(spark, given)).drop("error"), expected)
 
 
 @pytest.mark.parametrize("large_file_bytes", [10, 1000])
@@ -90,14 +93,41 @@ def test_a_file_that_vanishes_after_listing_does_not_stop_the_load(
     archive = FolderArchive(spark, [tmp_path], large_file_bytes=large_file_bytes)
     assert archive.requested().count() == 2
     (tmp_path / "lost.csv").unlink()
-    report = statements.load_report(archive).drop("file_path")
-    assert_same_rows(report, [("loaded", 1), ("unreadable", 0)])
+    kept, lost = tuples(statements.load_report(archive).orderBy("file_path").drop("file_path"))
+    assert kept == ("loaded", 1, None)
+    assert lost[:2] == ("unreadable", 0) and lost[2].startswith("FileNotFoundError")
+
+
+def test_names_that_are_not_utf8_are_reported_if_they_matter(spark, tmp_path):
+    names = [b"good.csv", b"caf\xe9.txt", b"caf\xe9.csv", b"d\xfc/inner.csv"]
+    write_files(tmp_path, dict.fromkeys(map(os.fsdecode, names), SIMPLE))
+    closed = ("unreadable", 0, "The name is not valid UTF-8.")
+    expected = [("good.csv", "loaded", 1, None), (r"caf\xe9.csv", *closed), (r"d\xfc", *closed)]
+    report = statements.load_report(FolderArchive(spark, [tmp_path]))
+    assert_same_rows(report, [(f"{tmp_path}/{name}", *rest) for name, *rest in expected])
+
+
+def test_a_large_file_is_read_on_until_its_header_is_complete(spark, tmp_path):
+    blank = b"," * 999 + b"\n"
+    files = {f"{lines}.csv": blank * lines + SIMPLE for lines in (500, 4600)}
+    files["tall.csv"] = b'"' + b"note\n" * 300_000 + b'",Description,Amount\nx,TEA,-1\n'
+    write_files(tmp_path, {**files, "blank.csv": blank * 1100})
+    report = statements.load_report(FolderArchive(spark, [tmp_path], large_file_bytes=400_000))
+    assert_same_rows(report.select("status", "rows_read"), [("loaded", 1)] * 3 + [("empty", 0)])
+
+
+@pytest.mark.parametrize("read", READERS)
+def test_only_requested_files_of_a_table_count(spark, read):
+    contents = {f"{folder}/{name}.csv": data for folder in "ab" for name, data in TWO_FILES.items()}
+    files = file_table(spark, contents)
+    requested = TableArchive(files, table(spark, "input_paths", [("a",)]))
+    assert_same_rows(read(requested), read(TableArchive(files.where("file_path < 'b'"))))
 
 
 def test_a_listing_that_outgrows_one_task_is_still_complete(spark, tmp_path):
     names = [f"{a}/{b}/{c}.csv" for a in "xyz" for b in "uv" for c in "12"]
     write_files(tmp_path, dict.fromkeys(names, SIMPLE))
-    listed = list_files(spark, [str(tmp_path)], entries_per_task=1)
+    listed = list_files(spark, [str(tmp_path)], entries_per_task=1).drop("error")
     assert_same_rows(listed, [(f"{tmp_path}/{name}", "file", len(SIMPLE)) for name in names])
 
 

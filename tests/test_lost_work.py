@@ -1,39 +1,14 @@
 """Results stay exact when shuffle output is lost midway, as it is when an executor dies."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from spendsift.catalog import all_queries
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, losing_shuffle_output
 
 # These hand out numbers or ids, which must not change when a stage is computed again.
 QUERIES = ["expense_rows", "group_detail_tables", "merchant_families", "similar_merchant_lookup"]
 
 
-@contextmanager
-def losing_shuffle_output(spark, first_pause=0.2):
-    """Make Spark forget all shuffle output again and again, at growing intervals."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark.sparkContext.getConf().get("spark.executor.id")
-    finished = threading.Event()
-
-    def lose():
-        pause = first_pause
-        while not finished.wait(pause):
-            tracker.removeOutputsOnExecutor(executor)
-            pause *= 1.1
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
-
-
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_survives_lost_shuffle_output(spark, tiny_data, name):

@@ -37,13 +37,24 @@ def test_only_the_needed_cells_are_read(plan_of):
     assert not re.search("description|memo|category|entry_date|loaded_at", read)
 
 
-@pytest.mark.parametrize("name", ["categorize_expenses", "group_slice", "rule_conflicts"])
+@pytest.mark.parametrize("name", ["monthly_totals_any_date", "group_slice", "rule_conflicts"])
 def test_keywords_are_matched_once_and_the_votes_never_broadcast(plan_of, name):
     steps = operators(plan_of(name))
-    assert steps.count("ArrowEvalPython") == steps.count("ShuffledHashJoin") == 1
+    assert steps.count("ArrowEvalPython") == steps.count("SortMergeJoin") == 1
     assert "BroadcastExchange" not in steps
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(
+    "name", ["scan_statements", "load_report", "record_repair_audit", "scan_enriched"]
+)
+def test_file_contents_are_scanned_once_and_never_shuffled(plan_of, name):
+    plan = plan_of(name)
+    assert len(re.findall(r"ReadSchema: .*file_(?:bytes|text)", plan)) == 1
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+    assert not re.search("file_bytes|file_text|body|records#", shuffled)
+
+
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert operators(plan_of("top_merchants")).count("WindowGroupLimit") == 2
 

@@ -12,7 +12,20 @@ from spendsift.plans.archive_load import ExpenseArchive
 from spendsift.plans.reexports import MonthlyTotals, StatementTable
 from spendsift.plans.relabelling import ExpenseHistory
 from spendsift.sinks.store import TableStore, Update
-from tests.helpers import NOON, assert_same_rows, numbered, rulebook, statement_rows, table, tuples
+from spendsift.sources.archives import TableArchive
+from tests.helpers import (
+    NOON,
+    assert_same_rows,
+    file_table,
+    numbered,
+    rulebook,
+    statement_rows,
+    table,
+    tuples,
+    write_dataset,
+)
+
+HOTEL = b"Payee,Debit\nHOTEL,9\n"
 
 
 class Stopped(Exception):
@@ -80,17 +93,44 @@ def test_a_stopped_load_resumes_to_the_same_tables(spark, odd_data, tmp_path, fi
     stopped = ExpenseArchive(spark, tmp_path / "stopped", data.rulebook)
     batches = stopped.pending_batches(archive, min_batches=3)
     for batch in batches[:finished_batches]:
-        stopped.write_batch(archive, batch).commit()
-    stopped.write_batch(archive, batches[finished_batches])
+        stopped.write_batch(batch).commit()
+    stopped.write_batch(batches[finished_batches])
 
     resumed = ExpenseArchive(spark, tmp_path / "stopped", data.rulebook)
     (left,) = resumed.pending_batches(archive)
-    assert left.count() == sum(batch.count() for batch in batches[finished_batches:])
-    assert [resumed.load(archive), resumed.load(archive)] == [1, 0]
+    new_files = left.files.where(~F.col("recorded")).count()
+    assert new_files == sum(batch.files.count() for batch in batches[finished_batches:])
+    resumed.load(archive)
+    (retried,) = resumed.pending_batches(archive)
+    unreadable = unbroken.files().where(F.col("status") == "unreadable")
+    assert_same_rows(retried.files.select("file_path"), unreadable.select("file_path"))
+    resumed.write_batch(retried).commit()
     assert_same_rows(resumed.expenses(), unbroken.expenses())
     assert_same_rows(resumed.files(), unbroken.files())
 
 
+def test_a_file_that_appears_or_becomes_readable_later_is_loaded_then(spark, tmp_path):
+    paths = table(spark, "input_paths", [("early.csv",), ("late.csv",), ("locked.csv",)])
+    stored = ExpenseArchive(spark, tmp_path / "store [1]", rulebook(spark))
+    stored.load(TableArchive(file_table(spark, {"early.csv": HOTEL, "locked.csv": None}), paths))
+    assert_same_rows(stored.files().select("status"), [("loaded",), ("missing",), ("unreadable",)])
+
+    complete = file_table(spark, dict.fromkeys(["early.csv", "late.csv", "locked.csv"], HOTEL))
+    assert [stored.load(TableArchive(complete, paths)) for _ in range(2)] == [1, 0]
+    assert tuples(stored.files(), "status", "expenses", "error") == [("loaded", 1, None)] * 3
+
+
+def test_batches_never_go_back_to_the_archive(spark, tmp_path):
+    files = [(f"{number}.csv", NOON, HOTEL) for number in range(64)]
+    archive = Dataset(spark, write_dataset(tmp_path, statement_files=files)).all_statements
+    stored = ExpenseArchive(spark, tmp_path / "store", rulebook(spark))
+    batches = stored.pending_batches(archive, min_batches=16)
+    (tmp_path / "statement_files.parquet").unlink()
+    stored.write_batch(batches[-1]).commit()
+    assert len(batches) == 16
+    assert stored.expenses().count() == batches[-1].archive.requested().count() == 4
+
+
 def test_exports_merge_alike_in_any_order_and_after_a_stop(spark, odd_data, tmp_path, monkeypatch):
     data = Dataset(spark, odd_data)
     exports = data.table("reexport_rows")

@@ -1,20 +1,31 @@
 """Streams under flipped votes, shuffled arrivals and stops on either side of a commit."""
 
+import re
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spendsift.dataset import Dataset
+from spendsift.operators import categorize, keywords
 from spendsift.schema import TABLE_SCHEMAS
 from spendsift.sinks.store import Update
 from spendsift.sql_specs import sql_spec
+from spendsift.streaming import ledgers, monitors
 from spendsift.streaming.feeds import folder_feed, parquet_feed, replay
 from spendsift.streaming.files import StatementFileStream
+from spendsift.streaming.job import touched_by
 from spendsift.streaming.ledgers import ExpenseLedgerStream, MonthlyTotalsStream
 from spendsift.streaming.monitors import LoadQualityStream, NewMerchantStream, ReexportStream
 from tests.helpers import (
+    NOON,
+    arrow_table,
     assert_same_rows,
     file_table,
+    numbered,
+    plan,
     rulebook,
     run_sql,
     statement_rows,
@@ -99,15 +110,17 @@ def test_files_landing_in_a_folder_are_loaded_once(spark, tmp_path):
     write_files(inbox, {"a/bad.csv": b"x,y\n", "notes.txt": b"x"})
     run_and_stop(job, folder_feed(spark, str(inbox)), after_commit=False)
     job.start(folder_feed(spark, str(inbox))).awaitTermination()
-    write_files(inbox, {"b/feb.csv": b"Memo,Amt\rBUS,-2"})
+    later = {name: b"Memo,Amt\rBUS,-2" for name in ("feb.csv", "_mar.csv", ".apr.csv")}
+    write_files(inbox / "b", {**later, "zero.csv": b""})
     run_and_stop(job, folder_feed(spark, str(inbox)), after_commit=True)
     job.start(folder_feed(spark, str(inbox))).awaitTermination()
 
     assert_same_rows(
         job.result().select("source_dir", "source_file", "category", "signed_amount"),
-        [(f"{inbox}/a", "jan 1.csv", "Lodging", -9), (f"{inbox}/b", "feb.csv", "Airfare", -2)],
+        [(f"{inbox}/a", "jan 1.csv", "Lodging", -9)]
+        + [(f"{inbox}/b", name, "Airfare", -2) for name in later],
     )
-    statuses = [("loaded",), ("loaded",), ("no_description",)]
+    statuses = [("loaded",)] * 4 + [("no_description",), ("empty",)]
     assert_same_rows(job.store().read("files").select("status"), statuses)
 
 
@@ -139,3 +152,53 @@ def test_a_job_is_backfilled_only_once(spark, tmp_path):
     assert tuples(replay(job, rows, "loaded_at"), "merchant", "rows_seen") == [("OAK VET", 1)]
     with pytest.raises(ValueError, match="run before"):
         replay(job, rows, "loaded_at")
+
+
+@pytest.mark.parametrize("name", [*list(JOBS)[:4], "stream_statement_files"])
+def test_rulebooks_too_large_to_broadcast_give_the_same_result(spark, tmp_path, monkeypatch, name):
+    shops = ("HOTEL", "OAK VET")
+    rows = [{"description": shop, "debit": "9", "posted_date": "2024-01-05"} for shop in shops]
+    feed = statement_rows(spark, rows), "loaded_at"
+    if name not in JOBS:
+        feed = file_table(spark, {"a.csv": b"Payee,Debit\nHOTEL,9\n"}), "modified_at"
+
+    def run(folder):
+        job = JOBS.get(name, StatementFileStream)(spark, tmp_path / folder, rulebook(spark))
+        return tuples(replay(job, *feed))
+
+    broadcast = run("broadcast")
+    monkeypatch.setattr(keywords, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(categorize, "GROUP_RULES_PER_PASS", 2)
+    assert broadcast
+    assert_same_rows(run("joined"), broadcast)
+
+
+@pytest.mark.parametrize(
+    ("name", "batches"), [(name, 30 if name == "stream_load_quality" else 3) for name in JOBS]
+)
+def test_a_batch_reads_only_the_stored_partitions_it_touches(
+    spark, tmp_path, monkeypatch, name, batches
+):
+    looked_up = []
+
+    def recording(rows, history):
+        touched = touched_by(rows, history)
+        scans = re.findall(r"PartitionFilters: \[(.*?)\]", plan(touched))
+        looked_up.append((scans, len(history.inputFiles())))
+        return touched
+
+    for module in (ledgers, monitors):
+        monkeypatch.setattr(module, "touched_by", recording)
+    kind = "reexport_rows" if "reexport" in name else "statement_rows"
+    (tmp_path / "feed").mkdir()
+    for number in range(batches):
+        row = {"source_dir": f"account {number}", "description": "X" * (number + 1), "debit": "1"}
+        row |= dict.fromkeys(["loaded_at", "exported_at"], NOON + timedelta(days=number))
+        rows = numbered([{**row, "posted_date": f"{2000 + number}-01-05"}])
+        pq.write_table(arrow_table(kind, rows), tmp_path / "feed" / f"{number}.parquet")
+    job = JOBS[name](spark, tmp_path / "job", rulebook(spark))
+    job.start(parquet_feed(spark, f"{tmp_path}/feed", TABLE_SCHEMAS[kind], 1)).awaitTermination()
+
+    assert job.result().count() == batches
+    assert all(scans and all("part" in scan for scan in scans) for scans, _ in looked_up[1:])
+    assert max(files for _, files in looked_up) <= 17
