@@ -9,16 +9,19 @@ The sorted rows are checkpointed because range boundaries are sampled anew on ea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import ColumnOrName, long_array
+from spendsift.functions.columns import ColumnOrName, long_array, quoted
 from spendsift.operators.skew import KeyedRows
 from spendsift.workspace import materialize, pin
 
+# Closing rows are broadcast while they take no more room than this.
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 
 class SortedRows:
     """A table sorted by ``within`` and then ``order_by``, with its partitions fixed."""
@@ -59,6 +62,26 @@ class SortedRows:
         previous = F.coalesce(F.lag(values).over(self._run()), "_carry")
         return carried.select(*self._columns, previous.alias(name))
 
+    def with_closing_rows(self, closing: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+        """End each group in a row of the aggregates ``closing``, null in its other columns.
+
+        Returns all rows twice: in order, ready to be written, and ``numbered``.
+        """
+        cells = {name: F.col(name) for name in self._within} | dict(closing)
+        row = F.struct(
+            *(cells.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in self.rows.dtypes)
+        )
+        groups = self._pinned.groupBy(*self._within).agg(F.max("_place"), F.count("*"), row)
+        ends = materialize(groups.drop(*self._within).toDF("_place", "_rows", "_closing"))
+        (size,) = ends.agg(F.sum(F.octet_length(F.to_json("_closing")))).first()
+        if (size or 0) <= MAX_BROADCAST_BYTES:
+            in_order = self._pinned.join(F.broadcast(ends), "_place", "left")
+        else:
+            in_order = self._pinned.join(ends, "_place", "left").orderBy("_place")
+        both = F.array(F.struct(*map(quoted, self._columns)), "_closing")
+        rows = in_order.select(F.inline(F.slice(both, 1, F.nvl2("_closing", F.lit(2), F.lit(1)))))
+        return rows, self.numbered().union(ends.select(F.col("_rows") + 1, "_closing.*"))
+
     def _run(self):
         """The window over one group's rows in one partition."""
         return Window.partitionBy("_part", *self._within).orderBy("_place")

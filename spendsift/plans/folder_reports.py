@@ -15,23 +15,27 @@ from pyspark.sql.types import StructType
 
 from spendsift.operators.categorize import Rulebook
 from spendsift.operators.expenses import find_expenses
+from spendsift.operators.ordering import number_rows
 from spendsift.reports.summaries import folder_summaries
-from spendsift.storage import read_text, write_text
+from spendsift.storage import literal, read_text, write_text
 
+BUCKETS = 16
 _LAYOUT_FILE = "_layout.json"
 
 
 def write_folder_reports(
-    rows: DataFrame, rulebook: Rulebook, output_dir: str, buckets: int = 16
+    rows: DataFrame, rulebook: Rulebook, output_dir: str, buckets: int = BUCKETS
 ) -> DataFrame:
     """Write every folder's numbered summary, replacing earlier ones, and return them as stored.
 
     Choose ``buckets`` so that each holds a few gigabytes at most.
     """
     spark, path = rows.sparkSession, _table_path(output_dir)
-    lines = folder_summaries(rulebook.categorize(find_expenses(rows)), rows).numbered()
-    lines = lines.withColumn("bucket", _bucket(F.col("source_dir"), buckets))
-    writer = lines.orderBy("bucket", "source_dir", "line_no").write.partitionBy("bucket")
+    report = folder_summaries(rulebook.categorize(find_expenses(rows)), rows)
+    bucketed = report.lines.withColumn("bucket", _bucket(F.col("source_dir"), buckets))
+    lines = number_rows(bucketed, report.order_by, ["bucket", "source_dir"])
+    in_order = lines.sortWithinPartitions("bucket", "source_dir", "line_no")
+    writer = in_order.write.partitionBy("bucket")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     layout = {"buckets": buckets, "schema": lines.schema.jsonValue()}
     write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
@@ -44,7 +48,7 @@ def read_folder_reports(
     """One folder's stored summary in line order, or by default those of all folders."""
     path = _table_path(output_dir)
     layout = json.loads(read_text(spark, f"{path}/{_LAYOUT_FILE}"))
-    lines = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(path)
+    lines = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(literal(path))
     if source_dir is not None:
         in_bucket = F.col("bucket") == _bucket(F.lit(source_dir), layout["buckets"])
         lines = lines.where(in_bucket & (F.col("source_dir") == source_dir)).orderBy("line_no")

@@ -5,20 +5,34 @@ They write to ``output_dir``, or to a scratch folder if none is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendsift.dataset import Dataset
 from spendsift.functions.money import money_as_double
 from spendsift.operators.ordering import number_rows
 from spendsift.plans import reporting
 from spendsift.plans.archive_load import ExpenseArchive
-from spendsift.plans.folder_reports import write_folder_reports
+from spendsift.plans.folder_reports import BUCKETS, write_folder_reports
 from spendsift.plans.reexports import MonthlyTotals, StatementTable
 from spendsift.plans.relabelling import ExpenseHistory
-from spendsift.reports.summaries import SUMMARY_COLUMNS, summary_order
+from spendsift.reports.summaries import DETAIL_COLUMNS, SUMMARY_COLUMNS, summary_order
 from spendsift.schema import MONEY_CELLS, POSITION
+from spendsift.storage import literal
 from spendsift.workspace import new_folder
 
+# The columns that ``enriched_detail_tables`` asks for, and what it calls them in its result.
+_ENRICHED_DETAILS = {
+    "posted_date": "posted_date",
+    "description": "description",
+    "memo": "memo",
+    "_signed_amount": "signed_amount",
+    "Category": "category",
+    reporting.SOURCE_FILE: "source_file",
+}
+
 
 def statements_to_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,10 +43,19 @@ def statements_to_reports(
     return money_as_double(written[reporting.SUMMARY].select(*SUMMARY_COLUMNS))
 
 
+def statement_detail_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the requested raw exports into all reports; returns each group's lines as written."""
+    data, folder = Dataset(spark, data_dir), output_dir or new_folder(spark, "reports")
+    written = reporting.report_archive(data.requested_statements, folder, data.rulebook)
+    return _numbered_details(written[reporting.DETAILS], ["row_index"], DETAIL_COLUMNS)
+
+
 def rows_to_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the statement rows into all reports; returns control totals of the written files."""
     data, folder = Dataset(spark, data_dir), output_dir or new_folder(spark, "reports")
-    rows = spark.read.parquet(data.path("statement_rows"))
+    rows = spark.read.parquet(literal(data.path("statement_rows")))
     written = reporting.report_rows(rows, folder, data.rulebook)
     return money_as_double(reporting.control_totals(written))
 
@@ -47,6 +70,19 @@ def enriched_files_to_reports(
     return money_as_double(written[reporting.SUMMARY].select(*SUMMARY_COLUMNS))
 
 
+def enriched_detail_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Report on categorized files with chosen detail columns; returns each group's lines."""
+    archive = Dataset(spark, data_dir).enriched_files
+    folder = output_dir or new_folder(spark, "reports")
+    written = reporting.report_enriched(archive, folder, list(_ENRICHED_DETAILS), use_groups=True)
+    lines = written[reporting.DETAILS].withColumnsRenamed(_ENRICHED_DETAILS)
+    shown = list(_ENRICHED_DETAILS.values())
+    absent = {name: F.lit(None).cast("string") for name in shown if name not in lines.columns}
+    return _numbered_details(lines.withColumns(absent), reporting.ENRICHED_ORDER, shown)
+
+
 def enriched_flat_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -59,11 +95,11 @@ def enriched_flat_report(
 
 
 def per_folder_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Give every statement folder its own spending summary, in one run."""
     data, folder = Dataset(spark, data_dir), output_dir or new_folder(spark, "reports")
-    lines = write_folder_reports(data.rows, data.rulebook, folder)
+    lines = write_folder_reports(data.rows, data.rulebook, folder, buckets)
     return money_as_double(lines.select("source_dir", "line_no", *SUMMARY_COLUMNS))
 
 
@@ -78,14 +114,14 @@ def resume_statement_load(
     archive = data.requested_statements
     first_run = ExpenseArchive(spark, folder, data.rulebook)
     for number, batch in enumerate(first_run.pending_batches(archive, min_batches=2)):
-        update = first_run.write_batch(archive, batch)
+        update = first_run.write_batch(batch)
         if number > 0:
             break
         update.commit()
 
     second_run = ExpenseArchive(spark, folder, data.rulebook)
     second_run.load(archive)
-    return money_as_double(second_run.files())
+    return money_as_double(second_run.files().drop("error"))
 
 
 def upsert_reexports(
@@ -119,3 +155,9 @@ def recategorize_stored_expenses(
     history = ExpenseHistory(spark, output_dir or new_folder(spark, "history"))
     history.create(data.rows, data.rulebook)
     return money_as_double(history.relabel(data.draft_rulebook))
+
+
+def _numbered_details(lines: DataFrame, order_by: Sequence[str], shown: Sequence[str]) -> DataFrame:
+    group = ["category_group", "group_slug"]
+    numbered = number_rows(lines, ["is_total", *order_by], group)
+    return money_as_double(numbered.select(*group, "line_no", "is_total", *shown))

@@ -7,9 +7,8 @@ touches nothing else. ``run_status.json`` says whether the last run finished, or
 from __future__ import annotations
 
 import json
-import logging
 import traceback
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -26,28 +25,28 @@ from spendsift.reports import audit, monthly, summaries
 from spendsift.schema import DATE_CELLS, MONEY_CELLS, POSITION
 from spendsift.sinks.csv_reports import Report, write_wide_table
 from spendsift.sources.archives import Archive
-from spendsift.sources.enriched import ENRICHED_HEADERS, scan_enriched
+from spendsift.sources.enriched import ENRICHED_HEADERS, enriched_records
 from spendsift.sources.folders import FolderArchive, qualify
 from spendsift.sources.records import Step
 from spendsift.sources.starter_rules import starter_rulebook
 from spendsift.sources.statements import LOADED, load_statements
 from spendsift.storage import exists, write_text
-from spendsift.workspace import materialize, run_together, temporary_tables
+from spendsift.workspace import run_together, temporary_tables
 
 SUMMARY = "merchant_summary"
+DETAILS = "group_detail_tables"
 MONTHLY = "monthly_group_totals"
 MATRIX = "monthly_group_matrix"
 LOAD_REPORT = "load_report"
-GROUP_REPORTS = ("group_detail_tables", "group_category_summaries", MONTHLY)
+GROUP_REPORTS = (DETAILS, "group_category_summaries", MONTHLY)
 AUDIT_REPORTS = ("source_totals", "rule_matches", "rule_misses", "rule_summary")
 REPORT_FOLDERS = (SUMMARY, *GROUP_REPORTS, MATRIX, *AUDIT_REPORTS, LOAD_REPORT)
 STATUS_FILE = "run_status.json"
 
+ENRICHED_ORDER = ("file_path", "source_row")
 ENRICHED_DETAILS = ("posted_date", "_description_clean", "_signed_amount", "Category")
-
-_AUDIT_COLUMNS = ("row_index", "existing_category", "matched_category", "matched_keyword")
-
-logger = logging.getLogger(__name__)
+# Asked for as a detail column, this gives the name of the file that a line came from.
+SOURCE_FILE = "__source_file"
 
 
 def report_statements(
@@ -78,7 +77,8 @@ def report_archive(archive: Archive, output_dir: str, rulebook: Rulebook) -> dic
         if statuses.where(F.col("status") == LOADED).isEmpty():
             _write(output_dir, reports)
             raise ValueError(f"No file could be loaded; see {output_dir}/{LOAD_REPORT}.")
-        return _write(output_dir, reports | _expense_reports(load.rows, rulebook, keep))
+        reports |= _expense_reports(load.rows, rulebook, keep, load.sources)
+        return _write(output_dir, reports)
 
 
 def report_rows(rows: DataFrame, output_dir: str, rulebook: Rulebook) -> dict[str, DataFrame]:
@@ -120,33 +120,25 @@ def report_enriched(
 ) -> dict[str, DataFrame]:
     """``report_enriched_files`` for any archive. The rows are reported just as they are.
 
-    ``detail_columns`` are header names, or ``source_file``. ``use_groups`` defaults to whether
-    any file has a group column; without groups, only a flat summary by category is written.
+    ``detail_columns`` are exact header names, or ``SOURCE_FILE``. The detail tables start with
+    those that exist, in that order, and the choice never changes a summary. ``use_groups`` defaults
+    to whether any file has a group column; without groups, only a flat summary is written.
     """
     spark = archive.spark
-    order = ["file_path", "source_row"]
-    known = {*ENRICHED_HEADERS, *ENRICHED_HEADERS.values(), *order, "source_file"}
-    extras = list(dict.fromkeys(name for name in detail_columns if name not in known))
+    asked = list(dict.fromkeys(detail_columns))
     with _recorded_run(spark, output_dir), temporary_tables(spark) as keep:
-        rows = keep(scan_enriched(archive, extras))
-        layouts = rows.select("headers_found").distinct().select(F.explode_outer("headers_found"))
-        found = {name for (name,) in layouts.distinct().collect()}
-        if not found:
+        records = keep(enriched_records(archive, asked))
+        rows = records.where(F.col("source_row").isNotNull())
+        if rows.isEmpty():
             raise ValueError("The given files hold no rows.")
-        rows = rows.withColumns(
-            {name: F.col("extra")[place] for place, name in enumerate(extras) if name in found}
-        )
-        shown = [ENRICHED_HEADERS.get(name, name) for name in detail_columns]
+        headers = records.select(F.explode("headers_found")).distinct()
+        found = {name for (name,) in headers.collect()}
 
         if use_groups or (use_groups is None and "CategoryGroup" in found):
-            has_original = F.array_contains("headers_found", "CategoryOriginal")
-            category = F.when(has_original, F.col("category_original")).otherwise(F.col("category"))
-            reports = _spending_reports(rows.withColumn("category", category), shown, order)
-            return _write(output_dir, reports)
-
+            return _write(output_dir, _enriched_reports(rows, asked, found, keep))
         if any(exists(spark, f"{output_dir}/{name}") for name in GROUP_REPORTS):
             # An earlier run's group reports must not stay beside the new summary.
-            _write(output_dir, _spending_reports(rows.where(F.lit(False)), shown, order))
+            _write(output_dir, _enriched_reports(rows.where(F.lit(False)), asked, found, keep))
         return _write(output_dir, {SUMMARY: summaries.merchant_summary(rows, ["category"])})
 
 
@@ -167,26 +159,55 @@ def control_totals(written: Mapping[str, DataFrame]) -> DataFrame:
     return stack(totals_of(name, lines) for name, lines in written.items())
 
 
-def _expense_reports(rows: DataFrame, rulebook: Rulebook, keep: Step) -> dict[str, Report]:
-    """All reports on raw rows, sharing one table of labelled expenses."""
-    lines = summaries.detail_lines(rulebook.categorize(find_numbered_expenses(rows)))
-    used = ["category_group", "description_clean", *summaries.DETAIL_COLUMNS, *_AUDIT_COLUMNS]
-    lines = keep(lines.select(*(name for name in used if name in lines.columns)))
+def _expense_reports(
+    rows: DataFrame, rulebook: Rulebook, keep: Step, sources: DataFrame | None = None
+) -> dict[str, Report]:
+    """All reports on raw rows, sharing one table of labelled expenses and one tally of it."""
+    labelled = rulebook.categorize(find_numbered_expenses(rows, sources=sources))
+    used = {"description_clean", "under_own_name", *summaries.DETAIL_COLUMNS, *audit.AUDITED}
+    labelled = keep(labelled.select(*(name for name in labelled.columns if name in used)))
+    tallied = keep(summaries.tally(labelled))
+    details = summaries.group_details(
+        summaries.detail_lines(labelled), tallied, order_by=["row_index"]
+    )
     return {
-        **_spending_reports(lines, summaries.DETAIL_COLUMNS, ["row_index"]),
-        "source_totals": summaries.source_totals(lines),
-        **audit.audit_reports(lines, rulebook),
+        **_spending_reports(labelled, tallied, details),
+        "source_totals": summaries.source_totals(labelled),
+        **audit.audit_reports(labelled, rulebook, tallied),
     }
 
 
-def _spending_reports(
-    lines: DataFrame, detail_columns: Sequence[str], input_order: Sequence[str]
+def _enriched_reports(
+    rows: DataFrame, asked: Sequence[str], found: Collection[str], keep: Step
 ) -> dict[str, Report]:
+    """The reports on categorized rows. Asked columns bear private names until they are written."""
+    derived = {header: name for header, name in ENRICHED_HEADERS.items() if header != "posted_date"}
+    own = {name: name for name in (*derived.values(), "source_file")} | {SOURCE_FILE: "source_file"}
+    cells, headers = {}, {}
+    for place, header in enumerate(asked):
+        if header == SOURCE_FILE or (header in own and header not in found):
+            headers.setdefault(own[header], header)
+        elif header in found and header in derived:
+            headers[derived[header]] = header
+        elif header in found:
+            cells[f"asked_{place}"], headers[f"asked_{place}"] = F.col("extra")[place], header
+
+    has_original = F.array_contains("headers_found", "CategoryOriginal")
+    category = F.when(has_original, F.col("category_original")).otherwise(F.col("category"))
+    rows = rows.withColumns(cells | {"category": category})
+    tallied = keep(summaries.tally(rows))
+    columns = {header: name for name, header in headers.items()}
+    label = columns.get("description") or columns.get("_description_clean")
+    details = summaries.group_details(rows, tallied, list(headers), ENRICHED_ORDER, label)
+    return _spending_reports(rows, tallied, replace(details, headers=headers))
+
+
+def _spending_reports(lines: DataFrame, tallied: DataFrame, details: Report) -> dict[str, Report]:
     return {
         SUMMARY: summaries.merchant_summary(lines),
-        "group_detail_tables": summaries.group_details(lines, detail_columns, input_order),
-        "group_category_summaries": summaries.category_summaries(lines),
-        MONTHLY: monthly.monthly_totals(lines),
+        DETAILS: details,
+        "group_category_summaries": summaries.category_summaries(tallied),
+        MONTHLY: monthly.monthly_totals(tallied),
     }
 
 
@@ -194,24 +215,16 @@ def _write(output_dir: str, reports: Mapping[str, Report]) -> dict[str, DataFram
     """Write the reports side by side, and return them as read back."""
 
     def write(name: str, report: Report) -> DataFrame:
-        if name == MONTHLY:
-            report = replace(report, lines=materialize(report.lines))
-            _write_matrix(report.lines, output_dir)
         report.write(f"{output_dir}/{name}")
         return report.read_back(f"{output_dir}/{name}")
 
+    def write_matrix() -> None:
+        if MONTHLY in reports:
+            write_wide_table(monthly.spend_matrix(reports[MONTHLY].lines), f"{output_dir}/{MATRIX}")
+
     spark = next(iter(reports.values())).lines.sparkSession
     writes = (partial(write, name, report) for name, report in reports.items())
-    return dict(zip(reports, run_together(spark, *writes)))
-
-
-def _write_matrix(totals: DataFrame, output_dir: str) -> None:
-    try:
-        matrix = monthly.spend_matrix(totals)
-    except ValueError as too_wide:
-        logger.warning("%s The figures are in %s.", too_wide, MONTHLY)
-        matrix = totals.select("month").where(F.lit(False))
-    write_wide_table(matrix, f"{output_dir}/{MATRIX}")
+    return dict(zip(reports, run_together(spark, *writes, write_matrix)))
 
 
 def _without_reports(requested: DataFrame, output_dir: str) -> DataFrame:

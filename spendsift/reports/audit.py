@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendsift.functions.columns import stack
 from spendsift.functions.money import total
-from spendsift.operators.categorize import Rulebook, matches, misses
-from spendsift.operators.expenses import find_expenses, find_numbered_expenses
+from spendsift.operators.categorize import LABELS, Rulebook, matches, misses
+from spendsift.operators.expenses import find_numbered_expenses
+from spendsift.reports.summaries import expense_count
 from spendsift.schema import SOURCE
 from spendsift.sinks.csv_reports import Report
 from spendsift.workspace import materialize
 
+# The columns of labelled expenses that the audit tables read.
+AUDITED = (*SOURCE, "row_index", "description", "existing_category", *LABELS)
 
-class Categorization:
-    """The labelled expenses among raw statement rows, and the audit tables of those labels."""
 
-    def __init__(self, rows: DataFrame, rulebook: Rulebook):
-        self._rows = rows
-        self._rulebook = rulebook
+class Categorization(NamedTuple):
+    """The numbered, labelled ``expenses``, and the three ``audit`` tables of those labels."""
 
-    @property
-    def expenses(self) -> DataFrame:
-        """Every expense with its winning rule, its category and its group."""
-        return self._rulebook.categorize(find_expenses(self._rows))
+    expenses: DataFrame
+    audit: dict[str, Report]
 
-    @property
-    def numbered_expenses(self) -> DataFrame:
-        """The same with the ``row_index`` by which the audit tables refer to them."""
-        return self._rulebook.categorize(find_numbered_expenses(self._rows))
 
-    def audit(self) -> dict[str, Report]:
-        """All three audit tables, from one pass over the rows."""
-        return audit_reports(materialize(self.numbered_expenses), self._rulebook)
+def categorize_with_audit(
+    rows: DataFrame, rulebook: Rulebook, columns: Sequence[str] | None = None
+) -> Categorization:
+    """Label the expenses among raw rows once. ``columns`` limits what else is stored of them."""
+    labelled = rulebook.categorize(find_numbered_expenses(rows))
+    stored = dict.fromkeys([*(columns or labelled.columns), *AUDITED])
+    labelled = materialize(labelled.select(*stored))
+    return Categorization(labelled, audit_reports(labelled, rulebook))
 
 
-def audit_reports(labelled: DataFrame, rulebook: Rulebook) -> dict[str, Report]:
-    """The audit tables of a materialized table of numbered, labelled expenses."""
+def audit_reports(
+    labelled: DataFrame, rulebook: Rulebook, tallied: DataFrame | None = None
+) -> dict[str, Report]:
+    """The audit tables of a stored table of numbered, labelled expenses, and maybe its tally."""
+    hits = _count_hits(labelled if tallied is None else tallied)
     return {
-        "rule_matches": rule_matches(labelled),
-        "rule_misses": rule_misses(labelled),
-        "rule_summary": rule_summary(labelled, rulebook),
+        "rule_matches": replace(rule_matches(labelled), places=hits.expenses),
+        "rule_misses": replace(rule_misses(labelled), places=hits.expenses),
+        "rule_summary": _summary_of(hits, rulebook),
     }
 
 
@@ -75,20 +81,39 @@ def rule_misses(labelled: DataFrame) -> Report:
 
 def rule_summary(labelled: DataFrame, rulebook: Rulebook) -> Report:
     """Hits per rule category, unused ones included, and the share of all expenses matched."""
-    hits = materialize(labelled.groupBy(F.col("matched_category").alias("category")).count())
-    was_hit = F.when(F.col("category").isNotNull(), F.col("count"))
-    expenses, matched = hits.agg(total("count"), total(was_hit)).first()
-    categories = rulebook.keyword_rules.groupBy("category").agg(F.min("priority").alias("priority"))
-    lines = categories.join(hits, "category", "left").select(
-        "category",
-        "priority",
-        F.coalesce("count", F.lit(0)).alias("rule_hits"),
-        F.lit(expenses).cast("bigint").alias("total_rows"),
-        F.lit(percentage(matched, expenses)).alias("rule_coverage_pct"),
-    )
-    return Report(lines, ["priority", "category"])
+    return _summary_of(_count_hits(labelled), rulebook)
 
 
 def percentage(part: int, whole: int) -> float:
     """A percentage to two decimals, exact halves going to the even digit; 0 of nothing is 0."""
     return float(round(Fraction(100 * part, whole), 2)) if whole else 0.0
+
+
+class _Hits(NamedTuple):
+    by_category: DataFrame
+    expenses: int
+    matched: int
+
+
+def _count_hits(labelled: DataFrame) -> _Hits:
+    count = expense_count(labelled).alias("count")
+    hits = labelled.groupBy(F.col("matched_category").alias("category")).agg(count)
+    if "tallied" not in labelled.columns:
+        hits = materialize(hits)
+    was_hit = F.when(F.col("category").isNotNull(), F.col("count"))
+    return _Hits(hits, *hits.agg(total("count"), total(was_hit)).first())
+
+
+def _summary_of(hits: _Hits, rulebook: Rulebook) -> Report:
+    rules = rulebook.keyword_rules.select("category", "priority")
+    lines = (
+        stack([rules, hits.by_category.dropna()])
+        .groupBy("category")
+        .agg(
+            F.min("priority").alias("priority"),
+            total("count").alias("rule_hits"),
+            F.lit(hits.expenses).cast("bigint").alias("total_rows"),
+            F.lit(percentage(hits.matched, hits.expenses)).alias("rule_coverage_pct"),
+        )
+    )
+    return Report(lines, ["priority", "category"])

@@ -56,15 +56,9 @@ def spend_grid(totals: DataFrame) -> DataFrame:
 
 
 def spend_matrix(totals: DataFrame) -> DataFrame:
-    """The monthly totals ready for a chart: a row per month and a column per group.
-
-    Raises ``ValueError`` beyond ``spark.sql.pivotMaxValues`` groups; ``spend_grid`` has no limit.
-    """
-    widest = int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    names = totals.select("category_group").dropna().distinct().orderBy("category_group")
-    groups = [row.category_group for row in names.take(widest + 1)]
-    if len(groups) > widest:
-        raise ValueError(f"More than {widest} groups do not fit into one wide table.")
+    """The monthly totals ready for a chart: a row per month and a column for every group."""
+    names = totals.select("category_group").dropna().distinct()
+    groups = sorted(name for (name,) in names.collect())
     # Pivoting on positions keeps groups apart whose names differ only in letter case.
     place = F.array_position(text_array(groups), F.col("category_group"))
     wide = (

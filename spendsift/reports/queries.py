@@ -12,6 +12,7 @@ from spendsift.dataset import Dataset
 from spendsift.functions.money import money_as_double
 from spendsift.operators import signs
 from spendsift.operators.categorize import LABELS, in_group
+from spendsift.operators.expenses import find_numbered_expenses
 from spendsift.reports import audit, monthly, summaries
 from spendsift.schema import SOURCE
 from spendsift.sinks.csv_reports import write_reports, write_wide_table
@@ -43,10 +44,10 @@ def group_detail_tables(
 ) -> DataFrame:
     """Write each group's expenses to the group's own folder, and return the lines."""
     details = summaries.detail_lines(Dataset(spark, data_dir).labelled)
-    details = materialize(details.select("category_group", *summaries.DETAIL_COLUMNS, "source_row"))
     folder = output_dir or new_folder(spark, "reports")
-    lines = summaries.group_details(details).write_and_number(f"{folder}/group_detail_tables")
-    return money_as_double(lines.select(*_GROUP_LINE, "is_total", *summaries.DETAIL_COLUMNS))
+    lines = summaries.write_group_details(details, f"{folder}/group_detail_tables")
+    shown = (name for name in summaries.DETAIL_COLUMNS if name in lines.columns)
+    return money_as_double(lines.select(*_GROUP_LINE, "is_total", *shown))
 
 
 def group_slice(spark: SparkSession, data_dir: str, group: str = "Trips") -> DataFrame:
@@ -108,23 +109,23 @@ def categorize_expenses(
 ) -> DataFrame:
     """Every expense with the rule that hit it, its category and its group.
 
-    The rule matches, rule misses and rule summary of these labels go to ``output_dir`` if given.
+    The rule matches, rule misses and rule summary of these labels are written as reports.
     """
-    categorization = _categorization(spark, data_dir)
-    if output_dir is not None:
-        write_reports(categorization.audit(), output_dir)
+    data = Dataset(spark, data_dir)
     columns = ["row_id", "description_clean", "signed_amount", *LABELS]
+    categorization = audit.categorize_with_audit(data.rows, data.rulebook, columns)
+    write_reports(categorization.audit, output_dir or new_folder(spark, "reports"))
     return money_as_double(categorization.expenses.select(columns))
 
 
 def rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that a keyword rule labelled, with the keyword that did it."""
-    return audit.rule_matches(_categorization(spark, data_dir).numbered_expenses).lines
+    return audit.rule_matches(_numbered_expenses(spark, data_dir)).lines
 
 
 def rule_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that no keyword rule hit, with the reason."""
-    return audit.rule_misses(_categorization(spark, data_dir).numbered_expenses).lines
+    return audit.rule_misses(_numbered_expenses(spark, data_dir)).lines
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +134,6 @@ def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rule_summary(data.labelled, data.rulebook).ordered()
 
 
-def _categorization(spark: SparkSession, data_dir: str) -> audit.Categorization:
+def _numbered_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return audit.Categorization(data.rows, data.rulebook)
+    return data.rulebook.categorize(find_numbered_expenses(data.rows))

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import ColumnOrName, quoted
-from spendsift.functions.money import share, total
+from spendsift.functions.money import MONEY_TOTAL, share, total
 from spendsift.functions.text import present, slug, trim
+from spendsift.operators.ordering import SortedRows
 from spendsift.schema import POSITION, SOURCE
 from spendsift.sinks.csv_reports import Report
 
@@ -30,6 +31,8 @@ DETAIL_COLUMNS = (
     "transaction_date",
     "entry_date",
     "description",
+    "details",
+    "payee",
     "memo",
     "debit",
     "amount",
@@ -64,11 +67,28 @@ def folder_summaries(labelled: DataFrame, rows: DataFrame) -> Report:
     return Report(lines, summary_order(levels), sections=["source_dir"])
 
 
+def tally(labelled: DataFrame) -> DataFrame:
+    """The expenses merged by their labels and month, each row standing for ``tallied`` of them.
+
+    It is small, and gives the same category, monthly and rule figures as the expenses do.
+    """
+    labels = ("category_group", "category", "matched_category")
+    return labelled.groupBy(
+        *(name for name in labels if name in labelled.columns),
+        F.trunc("posted_date", "month").alias("posted_date"),
+    ).agg(F.count("*").alias("tallied"), F.sum("signed_amount").alias("signed_amount"))
+
+
+def expense_count(labelled: DataFrame) -> Column:
+    """Aggregate: the number of expenses, in a table of them or in its ``tally``."""
+    return total("tallied") if "tallied" in labelled.columns else F.count("*")
+
+
 def category_summaries(labelled: DataFrame) -> Report:
     """For each group, its count and total by category, then a subtotal."""
     body = (
         labelled.groupBy("category_group", "category")
-        .agg(F.count("*").alias("count"), total("signed_amount").alias("total_amount"))
+        .agg(expense_count(labelled).alias("count"), total("signed_amount").alias("total_amount"))
         .where(F.col("category_group").isNotNull())
     )
     lines = append_totals(body, _add_up(body, "category_group"), {"category": GROUP_SUBTOTAL})
@@ -77,27 +97,48 @@ def category_summaries(labelled: DataFrame) -> Report:
 
 
 def detail_lines(labelled: DataFrame) -> DataFrame:
-    """Labelled expenses with their money cells tidied for a detail table."""
-    cells = [name for name in ("debit", "amount") if name in labelled.columns]
-    return labelled.withColumns({name: trim(present(name)) for name in cells})
+    """Labelled expenses with their cells tidied for a detail table.
+
+    Rows from raw exports show each cell under its column's own name only, so a file with just a
+    ``Payee`` column has no ``description`` there.
+    """
+    cells = {name: trim(present(name)) for name in ("debit", "amount") if name in labelled.columns}
+    if "under_own_name" in labelled.columns:
+        cells["description"] = F.col("description")
+        cells = {name: F.when(F.col("under_own_name")[name], cell) for name, cell in cells.items()}
+    return labelled.withColumns(cells)
 
 
 def group_details(
-    lines: DataFrame, columns: Sequence[str] = DETAIL_COLUMNS, order_by: Sequence[str] = POSITION
+    lines: DataFrame,
+    tallied: DataFrame,
+    columns: Sequence[str] = DETAIL_COLUMNS,
+    order_by: Sequence[str] = POSITION,
+    label_column: str | None = "description",
 ) -> Report:
-    """For each group, its expenses in input order, then their total.
-
-    ``lines`` is read for the details and for the totals, so it should be a materialized table.
-    """
-    shown = [name for name in columns if name in lines.columns]
-    shown = list(dict.fromkeys(["category_group", *shown, "signed_amount", *order_by]))
-    body = lines.where(F.col("category_group").isNotNull()).select(*map(quoted, shown))
-    totals = body.groupBy("category_group").agg(total("signed_amount").alias("signed_amount"))
-    label_column = [name for name in ("description", "description_clean") if name in shown][:1]
-    with_totals = append_totals(body, totals, dict.fromkeys(label_column, GROUP_TOTAL))
+    """For each group, its expenses in input order, then their total from the ``tally``."""
+    amount = total("signed_amount").cast(MONEY_TOTAL).alias("signed_amount")
+    totals = tallied.dropna(subset="category_group").groupBy("category_group").agg(amount)
+    labels = {label_column: GROUP_TOTAL} if label_column else {}
+    with_totals = append_totals(_detail_body(lines, columns, order_by), totals, labels)
     return Report(_with_slug(with_totals), ["is_total", *order_by], _GROUP_SECTIONS)
 
 
+def write_group_details(lines: DataFrame, path: str) -> DataFrame:
+    """Write the ``group_details`` and return them numbered, all from one sorted copy of the lines."""
+    body = _with_slug(_detail_body(lines, DETAIL_COLUMNS, POSITION)).withColumns(
+        {"signed_amount": F.col("signed_amount").cast(MONEY_TOTAL), "is_total": F.lit(False)}
+    )
+    closing = {
+        "description": F.lit(GROUP_TOTAL),
+        "signed_amount": total("signed_amount"),
+        "is_total": F.lit(True),
+    }
+    in_order, numbered = SortedRows(body, POSITION, _GROUP_SECTIONS).with_closing_rows(closing)
+    Report(in_order, ["is_total", *POSITION], _GROUP_SECTIONS).write_sorted(path)
+    return numbered
+
+
 def group_catalog(labelled: DataFrame) -> Report:
     """The groups in use with their slugs; groups with the same slug share an output folder."""
     groups = labelled.groupBy("category_group").agg(
@@ -163,6 +204,12 @@ def append_totals(body: DataFrame, totals: DataFrame, labels: Mapping[str, str])
     )
 
 
+def _detail_body(lines: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    shown = [name for name in columns if name in lines.columns]
+    shown = dict.fromkeys([*shown, "signed_amount", "category_group", *order_by])
+    return lines.where(F.col("category_group").isNotNull()).select(*map(quoted, shown))
+
+
 def _by_description(labelled: DataFrame, levels: Sequence[str]) -> DataFrame:
     return labelled.groupBy(*levels, F.col("description_clean").alias("description")).agg(
         F.count("description_clean").alias("count"), total("signed_amount").alias("total_amount")

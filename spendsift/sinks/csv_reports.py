@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.columns import ColumnOrName, quoted
 from spendsift.operators.ordering import SortedRows, number_rows
-from spendsift.storage import allows_any_letter
-from spendsift.workspace import run_together
+from spendsift.storage import allows_any_letter, literal
+from spendsift.workspace import run_together, session_setting
 
 SPLIT_COLUMN = "group_slug"
+# A slug cannot always name its folder, so the files hold it too, in this column.
+_WHOLE_SLUG = "whole_group_slug"
+_LINES_PER_FILE = 500_000
 
 # Standard quoting, and no trimming: the spaces around a keyword are part of it.
 _DIALECT = {
@@ -38,12 +41,16 @@ class Report:
     """The lines of a report and their order.
 
     ``sections`` names the columns that divide it into separately numbered tables. If the first
-    is ``group_slug``, each slug is written to a folder of its own.
+    is ``group_slug``, each slug is written to a folder of its own. ``headers`` gives columns other
+    names in the files. ``places`` says that the order is by one number from 0 up to that, which
+    lets the lines be dealt out without sampling them first.
     """
 
     lines: DataFrame
     order_by: Sequence[ColumnOrName]
     sections: Sequence[str] = ()
+    headers: Mapping[str, str] = field(default_factory=dict)
+    places: int | None = None
 
     def ordered(self) -> DataFrame:
         """The lines in report order."""
@@ -55,21 +62,32 @@ class Report:
 
     def write(self, path: str) -> None:
         """Write the report, replacing an earlier one at ``path``."""
+        lines, order = self._with_folders(self.lines, path), [*self.sections, *self.order_by]
+        if self.places is None:
+            return self._save(lines.orderBy(*order), path)
+        files = self.places // _LINES_PER_FILE + 1
+        file = F.floor(F.col(order[0]) / _LINES_PER_FILE).cast("int")
+        return self._save(lines.repartitionById(files, file).sortWithinPartitions(*order), path)
+
+    def write_sorted(self, path: str) -> None:
+        """``write`` for lines that are in report order already."""
         lines = self._with_folders(self.lines, path)
-        self._save(lines.orderBy(*self.sections, *self.order_by), path)
+        self._save(lines.sortWithinPartitions(*self.sections, *self.order_by), path)
 
     def write_and_number(self, path: str) -> DataFrame:
         """``write`` and ``numbered`` for the price of one sort."""
         in_order = SortedRows(self.lines, self.order_by, self.sections)
-        lines = self._with_folders(in_order.rows, path)
-        self._save(lines.sortWithinPartitions(*self.sections, *self.order_by), path)
+        replace(self, lines=in_order.rows).write_sorted(path)
         return in_order.numbered()
 
     def read_back(self, path: str) -> DataFrame:
-        """The lines as they stand in the files at ``path``."""
-        reader = self.lines.sparkSession.read.schema(self.lines.schema).options(**_DIALECT)
-        lines = reader.csv(path, multiLine=True, nullValue=_NULL_MARKER)
-        return lines.select(*map(quoted, self.lines.columns))
+        """The lines as they stand in the files at ``path``, under their ``headers``."""
+        schema = self._with_folders(self.lines, path).schema
+        reader = self.lines.sparkSession.read.schema(schema).options(**_DIALECT)
+        lines = reader.csv(literal(path), multiLine=True, nullValue=_NULL_MARKER)
+        if self._split_by:
+            lines = lines.withColumn(SPLIT_COLUMN, F.col(_WHOLE_SLUG))
+        return self._headed(lines.select(*map(quoted, self.lines.columns)))
 
     @property
     def _split_by(self) -> list[str]:
@@ -78,12 +96,24 @@ class Report:
     def _with_folders(self, lines: DataFrame, path: str) -> DataFrame:
         if not self._split_by:
             return lines
-        any_letter = allows_any_letter(lines.sparkSession, path)
-        return lines.withColumn(SPLIT_COLUMN, _folder_name(F.col(SPLIT_COLUMN), any_letter))
+        slug, any_letter = F.col(SPLIT_COLUMN), allows_any_letter(lines.sparkSession, path)
+        return lines.withColumns({_WHOLE_SLUG: slug, SPLIT_COLUMN: _folder_name(slug, any_letter)})
+
+    def _headed(self, lines: DataFrame) -> DataFrame:
+        """Apply ``headers``. One that a column of the report has as its name gets a ``_`` more."""
+        taken = {*self.lines.columns, _WHOLE_SLUG} - set(self.headers)
+        names = {own: header + "_" * (header in taken) for own, header in self.headers.items()}
+        return lines.toDF(*(names.get(name, name) for name in lines.columns))
 
     def _save(self, lines: DataFrame, path: str) -> None:
+        lines = self._headed(lines)
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self._split_by).options(**_DIALECT).csv(path)
+        writer = writer.partitionBy(self._split_by).options(**_DIALECT)
+        if len({name.lower() for name in lines.columns}) == len(lines.columns):
+            return writer.csv(path)
+        # By default the writer rejects headers that differ only in letter case.
+        with session_setting(lines.sparkSession, "spark.sql.caseSensitive", "true"):
+            return writer.csv(path)
 
 
 def write_reports(reports: Mapping[str, Report], output_dir: str) -> None:

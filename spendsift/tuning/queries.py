@@ -38,6 +38,14 @@ def rule_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(usage.label_agreement(data.labelled, data.rulebook))
 
 
+def rulebook_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the current and the draft keyword rules on hand-labelled expenses."""
+    data = Dataset(spark, data_dir)
+    labels = reviews.latest_labels(data.table("reviewed_labels"))
+    rulebooks = {"keyword_rules": data.rulebook, "draft_rules": data.draft_rulebook}
+    return money_as_double(reviews.rulebook_accuracy(data.expenses, labels, rulebooks))
+
+
 def top_missed_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred merchants with the most spend that no rule hits."""
     return money_as_double(suggestions.top_missed_merchants(Dataset(spark, data_dir).labelled))

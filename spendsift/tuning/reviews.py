@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import heaviest
+from spendsift.functions.columns import heaviest, stack
+from spendsift.functions.money import share, total
+from spendsift.operators.categorize import Rulebook
 from spendsift.workspace import materialize
 
 
@@ -30,3 +34,42 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
     return given.groupBy("row_id").agg(
         heaviest("category", F.unix_micros("reviewed_at")).alias("label")
     )
+
+
+def rulebook_accuracy(
+    expenses: DataFrame, labels: DataFrame, rulebooks: Mapping[str, Rulebook]
+) -> DataFrame:
+    """How well each named rulebook's keywords give the hand labels, by category.
+
+    Every rulebook gets a line for each category of any rulebook or label, so they compare line by
+    line. The expenses are joined to their labels once, and all rulebooks match in the same pass.
+    """
+    reviewed = expenses.join(labels, "row_id").select("description", "spend", "label")
+    for number, rulebook in enumerate(rulebooks.values()):
+        reviewed = rulebook.keywords.with_winner(reviewed).withColumnRenamed("winner", f"by{number}")
+    outcomes = (
+        F.struct(F.lit(name).alias("rulebook"), F.col(f"by{number}.category").alias("given"))
+        for number, name in enumerate(rulebooks)
+    )
+    # An expense counts on side 0 under its label, and on side 1 under the rules' category.
+    counted = reviewed.select("label", "spend", F.inline(F.array(*outcomes))).select(
+        "*", F.posexplode(F.array("label", "given")).alias("side", "category")
+    )
+    categories = stack(book.keyword_rules.select("category") for book in rulebooks.values())
+    listed = categories.withColumn("rulebook", F.explode(F.lit(list(rulebooks))))
+
+    is_match, is_right = F.col("side") == 1, F.col("given") == F.col("label")
+    labelled, matched = F.count_if(F.col("side") == 0), F.count_if(is_match)
+    correct = F.count_if(is_match & is_right)
+    return (
+        stack([counted.dropna(subset="category"), listed])
+        .groupBy("rulebook", "category")
+        .agg(
+            labelled.alias("reviewed"),
+            matched.alias("matched"),
+            correct.alias("correct"),
+            share(correct, matched).alias("rule_precision"),
+            share(correct, labelled).alias("rule_recall"),
+            total(F.when(is_match & ~is_right, F.col("spend"))).alias("wrong_spend"),
+        )
+    )

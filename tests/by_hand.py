@@ -56,6 +56,10 @@ def day(cell):
     return None
 
 
+def slug(name):
+    return re.sub(r"[^\w.-]", "_", name).strip("_") or "uncategorized"
+
+
 def records(text, delimiter, quote):
     """Split text character by character. An empty line is a record without cells."""
     found, cells, cell, at = [], [], None, 0
@@ -127,12 +131,17 @@ class Statement:
             if record[:width] != self.header and set(record[:width]) - MISSING
         ]
 
-    def rows(self):
-        """Position, three dates, description, bank label, debit, credit and amount."""
-        for number, record in enumerate(self.kept if self.status == "loaded" else [], start=1):
+    def named_cells(self):
+        """Each kept record as a dict by normalized header name, the leftmost column winning."""
+        for record in self.kept if self.status == "loaded" else []:
             cells = {}
             for name, cell in zip(self.names, [*record, *[None] * len(self.names)]):
                 cells.setdefault(name, present(cell))
+            yield cells
+
+    def rows(self):
+        """Position, three dates, description, bank label, debit, credit and amount."""
+        for number, cells in enumerate(self.named_cells(), start=1):
             labels = (cells.get(name) for name in ("category", "categories", "cat", "type"))
             description, *money_cells = (cells.get(name) for name in self.roles.values())
             dates = map(cells.get, ("transaction_date", "posted_date", "date"))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 
@@ -87,6 +88,17 @@ def total_of(lines):
     return ("__TOTAL__", True, sum(line[-2] for line in lines), sum(line[-1] for line in lines))
 
 
+def detail_tables(lines, closing):
+    """Number lines of (group, amount, cells) by group, and end each group in its total."""
+    groups = defaultdict(list)
+    for group, *line in lines:
+        groups[group].append(line)
+    for group, own in groups.items():
+        cells = [cells for _, cells in own] + [closing(sum(amount or 0 for amount, _ in own))]
+        for number, line in enumerate(cells, start=1):
+            yield (group, by_hand.slug(group), number, number == len(cells), *line)
+
+
 def test_profile_files(spark, data_dir, statements):
     expected = [
         (path, file.encoding, file.line_ending, file.delimiter, file.quote, file.has_header)
@@ -182,6 +194,26 @@ def test_statements_to_reports(spark, data_dir, statements, report, tmp_path):
     assert_same_rows(jobs.statements_to_reports(spark, data_dir), summary.drop_columns("line_no"))
 
 
+def test_statement_detail_tables(spark, data_dir, statements, report, tmp_path):
+    paths = set(report) & set(statements)
+    table = as_statement_table(tmp_path, data_dir, scanned_rows(statements, paths))
+    records = {path.rpartition("/")[::2]: list(statements[path].named_cells()) for path in paths}
+    position, lines = itemgetter("source_dir", "source_file", "source_row"), []
+    for expense in sorted(spec_rows(table, "labelled"), key=position):
+        cells = records[position(expense)[:2]][expense["source_row"] - 1]
+        dates = (by_hand.day(cells.get(name)) for name in ("posted_date", "transaction_date", "date"))
+        texts = map(cells.get, ("description", "details", "payee", "memo", "debit", "amount"))
+        rest = itemgetter("signed_amount", "category", "source_file", "source_dir")(expense)
+        shown = (*dates, *(text and text.strip(by_hand.SPACE) for text in texts), *rest)
+        lines.append((expense["category_group"], rest[0], shown))
+
+    def closing(total):
+        return (*[None] * 3, "__GROUP_TOTAL__", *[None] * 5, total, *[None] * 3)
+
+    expected = list(detail_tables(lines, closing))
+    assert_same_rows(jobs.statement_detail_tables(spark, data_dir), expected)
+
+
 def test_resume_statement_load(spark, data_dir, statements, report, tmp_path):
     rows = scanned_rows(statements, set(report) & set(statements))
     by_source = defaultdict(list)
@@ -227,6 +259,18 @@ def test_enriched_files_to_reports(spark, data_dir, enriched):
     assert_same_rows(jobs.enriched_files_to_reports(spark, data_dir), expected)
 
 
+def test_enriched_detail_tables(spark, data_dir, enriched):
+    lines = []
+    for row in sorted(enriched, key=itemgetter("path", "number")):
+        if row.get("CategoryGroup") is not None:
+            cells = map(row.get, ("posted_date", "description", "memo", "amount"))
+            category, name = row.get("CategoryOriginal", row["Category"]), row["path"].split("/")[-1]
+            lines.append((row["CategoryGroup"], row["amount"], (*cells, category, name)))
+    label = "__GROUP_TOTAL__" if any("description" in row for row in enriched) else None
+    expected = detail_tables(lines, lambda total: (None, label, None, total, None, None))
+    assert_same_rows(jobs.enriched_detail_tables(spark, data_dir), list(expected))
+
+
 def test_enriched_flat_report(spark, data_dir, enriched):
     def in_report_order(line):
         category, description, _, _, total = line

@@ -6,6 +6,7 @@ import pytest
 
 from spendsift import cli
 from spendsift.dataset import Dataset
+from spendsift.operators import ordering
 from spendsift.plans import reporting
 from spendsift.plans.folder_reports import read_folder_reports, write_folder_reports
 from spendsift.quality import queries as quality
@@ -80,8 +81,9 @@ def snapshot(folder):
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
-def test_main_job_writes_every_report_in_order(spark, tmp_path):
-    inbox, out = tmp_path / "inbox", tmp_path / "out"
+def test_main_job_writes_every_report_in_order(spark, tmp_path, settings):
+    settings({"spark.sql.pivotMaxValues": "2"})
+    inbox, out = tmp_path / "inbox", tmp_path / "out [2024]"
     write_files(inbox, {**STATEMENTS, "empty.csv": b""})
     before = snapshot(inbox)
     reporting.report_statements(spark, [inbox, inbox / "checking.csv"], str(out), rulebook(spark))
@@ -181,8 +183,14 @@ def test_text_survives_the_round_trip(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", ["group_detail_tables", "group_category_summaries"])
-def test_group_files_hold_the_returned_lines_in_order(spark, odd_data, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "broadcast_bytes"),
+    [("group_detail_tables", 2**20), ("group_detail_tables", 0), ("group_category_summaries", 0)],
+)
+def test_group_files_hold_the_returned_lines_in_order(
+    spark, odd_data, tmp_path, monkeypatch, name, broadcast_bytes
+):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_BYTES", broadcast_bytes)
     lines = getattr(queries, name)(spark, odd_data, str(tmp_path))
     amount = "signed_amount" if "signed_amount" in lines.columns else "total_amount"
     written = columns(tmp_path / name, "category_group", amount)
@@ -199,7 +207,21 @@ def test_group_folders_fall_back_to_ascii_where_they_must(spark, odd_data, tmp_p
     assert_same_rows(columns(tmp_path, "category_group"), lines.select("category_group"))
 
 
-def test_the_wide_table_keeps_groups_apart_that_differ_in_case(spark, odd_data, tmp_path):
+def test_a_slug_too_long_for_a_folder_is_still_read_back_whole(spark, tmp_path):
+    lines = spark.createDataFrame([("a" * 200, 1), ("a" * 201, 2), ("007", 3)], ["group_slug", "n"])
+    report = Report(lines, ["n"], ["group_slug"])
+    report.write(str(tmp_path))
+    assert_same_rows(report.read_back(str(tmp_path)), lines)
+
+
+def test_lines_with_known_places_are_written_in_order_across_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendsift.sinks.csv_reports._LINES_PER_FILE", 7)
+    Report(spark.range(0, 100, 3).repartition(4), ["id"], places=100).write(str(tmp_path))
+    assert [int(line["id"]) for line in csv_lines(tmp_path)] == list(range(0, 100, 3))
+
+
+def test_the_wide_table_keeps_groups_apart_that_differ_in_case(spark, odd_data, tmp_path, settings):
+    settings({"spark.sql.pivotMaxValues": "2"})
     cells = tuples(queries.monthly_group_matrix(spark, odd_data, str(tmp_path)))
     header, *lines = csv_lines(tmp_path / "monthly_group_matrix", as_dicts=False)
     assert {"A/B", "a/b", "month"} <= set(header[1:])
@@ -213,7 +235,7 @@ def test_the_wide_table_keeps_groups_apart_that_differ_in_case(spark, odd_data,
 
 
 def test_one_folders_report_can_be_read_alone(spark, odd_data, tmp_path):
-    data = Dataset(spark, odd_data)
+    data, tmp_path = Dataset(spark, odd_data), tmp_path / "out {1}"
     write_folder_reports(statement_rows(spark, [{"source_dir": "old"}]), data.rulebook, tmp_path)
     write_folder_reports(data.rows, data.rulebook, tmp_path, buckets=3)
     assert read_folder_reports(spark, tmp_path, "old").count() == 0
@@ -227,7 +249,7 @@ def test_one_folders_report_can_be_read_alone(spark, odd_data, tmp_path):
 
 def test_every_row_is_accepted_or_quarantined_unchanged(spark, odd_data, tmp_path):
     rows = Dataset(spark, odd_data).rows
-    accepted, quarantined = quarantine(rows, str(tmp_path))
+    accepted, quarantined = quarantine(rows, f"{tmp_path}/out [1]")
     assert_same_rows(accepted.union(quarantined.drop("reasons")), rows)
 
 
@@ -250,7 +272,7 @@ def test_categorized_files_get_group_reports_only_if_they_have_groups(spark, tmp
         ("", -1),
         ("__ALL__", -6),
     ]
-    assert columns(out / "group_detail_tables", "my.note", "signed_amount") == [
+    assert columns(out / "group_detail_tables", "my.note", "_signed_amount") == [
         ("first", -2),
         ("second", -3),
         ("", -5),
@@ -267,6 +289,20 @@ def test_categorized_files_get_group_reports_only_if_they_have_groups(spark, tmp
         assert csv_lines(folder / "monthly_group_totals") == []
 
 
+def test_detail_columns_show_their_own_cells_and_change_no_summary(spark, tmp_path):
+    header = "CategoryGroup,Category,CATEGORY,category,_signed_amount,Signed_Amount,is_total"
+    write_files(tmp_path, {"book.csv": f"{header}\nFood,Cafes,BANK,low,-2,99,yes\n".encode()})
+    asked = ["__source_file", "CATEGORY", "category", "Category", "Signed_Amount", "is_total"]
+    out = tmp_path / "out [2024]"
+    reporting.report_enriched_files(spark, [tmp_path / "book.csv"], str(out), asked)
+    summary = columns(out / "merchant_summary", "category", "total_amount")
+    assert summary == [("Cafes", -2), ("__ALL__", -2)]
+    names, line, total = (row[:7] for row in csv_lines(out / "group_detail_tables", as_dicts=False))
+    assert names == [*asked[:5], "is_total_", "signed_amount"]
+    assert line == ["book.csv", "BANK", "low", "Cafes", "99", "yes", "-2.0000"]
+    assert total == [""] * 6 + ["-2.0000"]
+
+
 def test_categorized_files_must_hold_rows(spark, tmp_path):
     write_files(tmp_path, {"header.csv": b"Category,_signed_amount\n"})
     for files in ([], [tmp_path / "header.csv"]):
