@@ -4,13 +4,14 @@ import pytest
 
 from spendsift.dataset import Dataset
 from spendsift.operators import signs
+from spendsift.operators.categorize import Rulebook
 from spendsift.operators.cleaning import clean_text
 from spendsift.operators.expenses import find_expenses, find_numbered_expenses
 from spendsift.operators.keywords import KeywordMatcher
+from spendsift.reports import queries
 from spendsift.reports.audit import percentage
-from spendsift.reports.queries import categorize_expenses
 from spendsift.sources.starter_rules import starter_rulebook
-from tests.helpers import csv_lines, rulebook, statement_rows, table, tuples
+from tests.helpers import csv_lines, plan, rulebook, statement_rows, table, tuples
 
 
 def amounts(negatives, positives):
@@ -93,10 +94,20 @@ def test_without_rules_the_bank_label_stands(spark):
     assert labels(spark, rulebook(spark, [], []), expected) == expected
 
 
+@pytest.mark.parametrize("count", [1000, 10_001])
+def test_any_number_of_group_rules_applies_in_order(spark, count):
+    rules = [(number, f"label {number}", f"Group {number // 500}") for number in range(count - 1)]
+    book = rulebook(spark, [], [(count, "label 7|last", "Last"), *rules])
+    groups = {"LABEL 7": "Group 0", "label 900": "Group 1", "last": "Last", "own": "own"}
+    expected = {("?", label): (None, label, group) for label, group in groups.items()}
+    assert labels(spark, book, expected) == expected
+
+
 def test_starter_rules(spark):
     expected = {
-        ("Main St Car Wash", None): ("CAR WASH", "Car Care", "Car Care"),
-        ("ESPRESSO BAR", None): ("ESSO", "Gas/Automotive", "Travel"),
+        ("Main St Auto Spa", None): ("AUTO SPA", "Car Care", "Car Care"),
+        ("ESPRESSO BAR", None): ("ESPRESSO", "Coffee", "Household"),
+        ("Route 9 Fuel", None): ("FUEL", "Gas/Automotive", "Travel"),
         ("?", "Food & Dining"): (None, "Food & Dining", "Household"),
     }
     assert labels(spark, starter_rulebook(spark), expected) == expected
@@ -119,7 +130,7 @@ def test_repeated_keywords_hit_once(spark):
 
 
 def test_audit_tables_account_for_every_expense(spark, tiny_data, tmp_path):
-    expenses = categorize_expenses(spark, tiny_data, output_dir=str(tmp_path))
+    expenses = queries.categorize_expenses(spark, tiny_data, output_dir=str(tmp_path))
     matched, missed = (
         [int(line["row_index"]) for line in csv_lines(tmp_path / name)]
         for name in ("rule_matches", "rule_misses")
@@ -130,6 +141,20 @@ def test_audit_tables_account_for_every_expense(spark, tiny_data, tmp_path):
     assert hits == len(matched) == expenses.dropna(subset="matched_category").count()
 
 
+def test_one_labelling_feeds_the_result_and_the_audit_tables(spark, tiny_data, monkeypatch):
+    labellings, written, categorize = [], {}, Rulebook.categorize
+
+    def counting(book, expenses):
+        labellings.append(book)
+        return categorize(book, expenses)
+
+    monkeypatch.setattr(Rulebook, "categorize", counting)
+    monkeypatch.setattr(queries, "write_reports", lambda reports, _: written.update(reports))
+    expenses = queries.categorize_expenses(spark, tiny_data)
+    assert len(labellings) == 1 and set(written) == {"rule_matches", "rule_misses", "rule_summary"}
+    assert "Python" not in plan(expenses) + plan(written["rule_misses"].lines)
+
+
 def test_coverage_rounds_exact_halves_to_even():
     assert [percentage(1, 32), percentage(3, 32), percentage(107, 4000)] == [3.12, 9.38, 2.68]
     assert percentage(0, 0) == 0
