@@ -1,7 +1,10 @@
 """Salvaging transactions from exports that the plain format rules misread.
 
-The plain reader decides once per file and trusts every quote. This one decides per line, and
-believes a reading only if it finds money where the header promises money.
+The plain reader decides once per file and trusts every quote. This one decides per record, and
+believes a quote only if the record then fits its header.
+
+Delimiters, quotes and line breaks are ASCII. So a file is cut into sections and records while it is
+still bytes, seen as Latin-1 text, and only the records are decoded, after they have been spread.
 """
 
 from __future__ import annotations
@@ -13,17 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import evaluate_once, heaviest, stack
+from spendsift.functions.dates import parse_date
 from spendsift.functions.money import parse_money
 from spendsift.functions.text import header_name, occurrences
 from spendsift.operators.ordering import number_rows
-from spendsift.operators.skew import salted_join, use_all_cores
-from spendsift.schema import MONEY_CELLS
+from spendsift.operators.skew import salted_join
+from spendsift.schema import DATE_CELLS, MONEY_CELLS
 from spendsift.sources import formats
 from spendsift.sources.archives import csv_files, with_lineage
 from spendsift.sources.formats import DELIMITERS, FALLBACK_ENCODING, LINE_BREAK, dialect_pattern
 from spendsift.sources.headerless import guess_places
 from spendsift.sources.layouts import LABEL_NAMES, ROLE_NAMES, cells_by_role, role_places
-from spendsift.sources.statements import STATEMENT_COLUMNS
+from spendsift.sources.statements import STATEMENT_COLUMNS, has_a_value
 from spendsift.workspace import materialize
 
 # Further header names that are accepted here, once units such as "($)" have been removed.
@@ -35,18 +39,27 @@ MORE_ROLE_NAMES = {
     "credit": ("deposits", "money_in", "paid_in"),
 }
 WINDOWS_ENCODING = "cp1252"
-# A quote that stays open for more lines than this is taken for a stray one.
-MAX_LINES_PER_CELL = 4
 
 _NAMES = {role: names + MORE_ROLE_NAMES.get(role, ()) for role, names in ROLE_NAMES.items()}
 _SEPARATORS = "".join(map(re.escape, DELIMITERS))
-_MONEY_NAME = "|".join(name.replace("_", "[ _]+") for role in MONEY_CELLS for name in _NAMES[role])
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode().decode("latin-1")
+_UTF8_CHARACTER = r"[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}"
+
+
+def _has_cell_for(*roles: str) -> str:
+    """A look-ahead for a cell in the line that is a header name of one of these roles."""
+    names = "|".join(name.replace("_", "[ _]+") for role in roles for name in _NAMES[role])
+    return (
+        rf"(?=(?:[^\r\n]*?[{_SEPARATORS}])?[ \"']*(?:{names})[ _]*(?:\([^)\r\n]*\))?"
+        rf"[ \"']*(?![^{_SEPARATORS}\r\n]))"
+    )
+
 
-# A header has several cells, one that names a money column, and nothing like a date or an amount.
+# A header names a money column and a description, and holds nothing like a date or an amount.
 _BEFORE_HEADER = (
-    rf"(?i)(?<=[\r\n])(?![^\r\n]*?[0-9][-/.][0-9])(?=[^\r\n]*?[{_SEPARATORS}])"
-    rf"(?=(?:[^\r\n]*?[{_SEPARATORS}])?[ \"']*(?:{_MONEY_NAME})[ _]*(?:\([^)\r\n]*\))?"
-    rf"[ \"']*(?![^{_SEPARATORS}\r\n]))"
+    r"(?i)(?<=[\r\n])(?![^\r\n]*?[0-9][-/.][0-9])"
+    + _has_cell_for(*MONEY_CELLS)
+    + _has_cell_for("description")
 )
 # What a wrong encoding leaves: symbols in or before words, stray letters, and breaks in case.
 _GARBLED = (
@@ -60,10 +73,13 @@ _RECORDS_PER_BLOCK = 1_000
 def recover_transactions(files: DataFrame) -> DataFrame:
     """All transactions of each CSV file that needed a repair, as statement rows.
 
-    They can stand in for the file's plainly read rows, sign vote included. ``repairs`` lists
-    what was done for the row, if anything:
+    They can stand in for the file's plainly read rows, sign vote included: every record that plain
+    reading keeps comes back, with or without valid money, unless a repair merged or split it. Only
+    around a table that plain reading cannot load is free text dropped. ``repairs`` lists what was
+    done for the row, if anything:
 
     - ``encoding``: Windows or Latin-1 text, or UTF-8 lines in a file that has other bytes too
+    - ``byte_order_mark``: a mark that plain reading would take for text
     - ``preamble``: free text above the header
     - ``new_header``: the layout changes within the file
     - ``header_names``: a role found under a looser name, such as ``Amount ($)`` or ``Narrative``
@@ -72,7 +88,7 @@ def recover_transactions(files: DataFrame) -> DataFrame:
     - ``quoting``: a quote that is never closed, or stands unescaped inside a cell
     - ``split_cell``: an unquoted delimiter inside the description or an amount
     """
-    sections = materialize(_suspects(_lay_out(_split_sections(_decode_by_line(files)))))
+    sections = materialize(_suspects(_lay_out(_split_sections(files))))
     has_header = F.col("places").isNotNull()
     records = stack(
         [
@@ -87,89 +103,121 @@ def recover_transactions(files: DataFrame) -> DataFrame:
     return with_lineage(numbered).select(*STATEMENT_COLUMNS, "repairs")
 
 
-def _decode_by_line(files: DataFrame) -> DataFrame:
-    """Read each line as UTF-8 if it is, else in the encoding that garbles the file least."""
-    content, lines = F.col("file_bytes"), F.col("lines")
-
-    def is_utf8(part: Column) -> Column:
-        return F.is_valid_utf8(part.cast("string"))
-
-    def decoded(encoding: str) -> Column:
-        texts = F.transform(lines, lambda line: formats.decode_as(line, is_utf8(line), encoding))
-        return F.array_join(texts, "")
-
-    latin_lines = F.split(F.decode(content, "ISO-8859-1"), r"(?<=[\r\n])")
-    byte_lines = F.transform(latin_lines, lambda line: F.encode(line, "ISO-8859-1"))
-    readable = use_all_cores(csv_files(files).where(content.isNotNull()), "file_path")
-    readings = evaluate_once(
-        readable.withColumn("lines", F.when(~is_utf8(content), byte_lines)),
-        fallback=decoded(FALLBACK_ENCODING),
-        windows=decoded(WINDOWS_ENCODING),
+def _split_sections(files: DataFrame) -> DataFrame:
+    """Cut each file before every header. Section 0 is what stands above the first."""
+    content, sections = F.col("file_bytes"), F.col("sections")
+    is_utf8 = F.is_valid_utf8(content.cast("string"))
+    text = F.concat(F.lit("\n"), F.decode(content, "ISO-8859-1"))
+    line_mark = rf"(?<=[\r\n]){_BYTE_ORDER_MARK}"
+    has_stray_mark = F.substr(text, F.when(is_utf8, 2).otherwise(1)).rlike(line_mark)
+    cut = evaluate_once(
+        csv_files(files).where(content.isNotNull()),
+        is_utf8=is_utf8,
+        repairs=_noted(F.array(), {"byte_order_mark": has_stray_mark}),
+        sections=F.split(F.regexp_replace(text, line_mark, ""), _BEFORE_HEADER),
     )
-    windows, fallback = (F.regexp_count(name, F.lit(_GARBLED)) for name in ("windows", "fallback"))
-    best = F.coalesce(F.when(windows < fallback, F.col("windows")), "fallback")
-    chosen = evaluate_once(readings, best=best)
-    is_repaired = F.col("best") != formats.decode_single_byte(content, FALLBACK_ENCODING)
-    return chosen.select(
-        "file_path",
-        F.replace(F.coalesce("best", content.cast("string")), F.lit("﻿")).alias("file_text"),
-        _noted(F.array(), {"encoding": is_repaired}).alias("repairs"),
+    top = formats.detect_dialect(cut.drop("file_bytes").withColumn("file_text", sections[0]))
+    top = evaluate_once(top, places=role_places(_header_names()))
+    names_money = F.greatest(*(F.col("places")[role] for role in MONEY_CELLS)) >= 0
+    is_alone = F.size(sections) == 1
+    # A header that the pattern missed counts if plain reading takes it for one.
+    top_has_header = F.coalesce(
+        (F.col("places.description") >= 0) & (is_alone | names_money), F.lit(False)
     )
-
-
-def _split_sections(files: DataFrame) -> DataFrame:
-    """Cut each file before every header. Section 0 is kept only for a file without any."""
-    sections = F.col("sections")
-    cut = evaluate_once(files, sections=F.split(F.concat(F.lit("\n"), "file_text"), _BEFORE_HEADER))
-    top = formats.detect_dialect(cut.withColumn("file_text", sections[0]))
-    has_preamble = (F.size(sections) > 1) & (F.col("body") != "")
-    parts = top.select(
+    second_lead = F.regexp_extract(F.get(sections, 1), r"\A[^\r\n]*+", 0)
+    has_preamble = ~is_alone & ~top_has_header & (F.col("body") != "")
+    described = evaluate_once(
+        top,
+        first_table=F.when(is_alone | top_has_header, 0).otherwise(1),
+        first_header=F.when(top_has_header, F.col("lead_line")).otherwise(second_lead),
+        repairs=_noted("repairs", {"preamble": has_preamble}),
+    )
+    parts = described.select(
         "file_path",
-        "sections",
-        (F.size(sections) > 2).alias("has_siblings"),
-        _noted("repairs", {"preamble": has_preamble}).alias("repairs"),
-        F.regexp_extract(F.get(sections, 1), r"\A[^\r\n]*+", 0).alias("first_header"),
-    ).select("*", F.posexplode_outer(sections).alias("section", "file_text"))
-    return parts.where((F.col("section") > 0) | F.col("first_header").isNull()).drop("sections")
+        "is_utf8",
+        "repairs",
+        "first_table",
+        "first_header",
+        (F.size(sections) - F.col("first_table") > 1).alias("has_siblings"),
+        F.posexplode(sections).alias("section", "file_text"),
+    )
+    return parts.where(F.col("section") >= F.col("first_table"))
 
 
 def _lay_out(sections: DataFrame) -> DataFrame:
-    """Find each section's dialect, its ``width`` and the ``places`` of its roles."""
-    header = _unquoted(_raw_cells(F.col("lead_line")))
+    """Find each section's dialect, encoding, ``width`` and the ``places`` of its roles."""
+    is_mixed = ~F.col("is_utf8")
+    foreign = F.encode(F.regexp_replace("body", _UTF8_CHARACTER, ""), "ISO-8859-1")
+    as_windows, as_fallback = (
+        F.regexp_count(formats.decode_single_byte(foreign, encoding), F.lit(_GARBLED))
+        for encoding in (WINDOWS_ENCODING, FALLBACK_ENCODING)
+    )
     named = evaluate_once(
-        formats.detect_dialect(sections), names=F.transform(header, lambda cell: header_name(cell))
+        formats.detect_dialect(sections),
+        names=_header_names(),
+        is_windows=is_mixed & (as_windows < as_fallback),
     )
     bare = F.transform("names", lambda name: F.regexp_replace(name, r"_*\(.*\)\z", ""))
-    has_header = F.col("section") > 0
-    places = F.when(has_header, role_places(F.col("bare"), _NAMES))
-    placed = evaluate_once(named.withColumn("bare", bare), places=places)
+    placed = evaluate_once(
+        named.withColumn("bare", bare),
+        plain=role_places(F.col("names")),
+        loose=role_places(F.col("bare"), _NAMES),
+    )
+    # A looser name never displaces the column that plain reading finds.
+    places = F.struct(
+        *(
+            F.coalesce(F.nullif(F.col("plain")[name], F.lit(-1)), F.col("loose")[name]).alias(name)
+            for name in (*ROLE_NAMES, *LABEL_NAMES)
+        )
+    )
+    has_header = F.col("first_header").isNotNull()
     repairs = {
+        "encoding": F.col("is_windows") | (is_mixed & F.col("body").rlike(_UTF8_CHARACTER)),
         "new_header": F.col("lead_line") != F.col("first_header"),
-        "header_names": F.col("places") != role_places(F.col("names")),
+        "header_names": has_header & (places != F.col("plain")),
         "no_header": ~has_header,
     }
     return placed.select(
         "file_path",
         "section",
         "has_siblings",
+        "is_windows",
         "delimiter",
         "quote_char",
-        "places",
         "body",
+        F.when(has_header, places).alias("places"),
         F.size("names").alias("width"),
         _noted("repairs", repairs).alias("repairs"),
     )
 
 
+def _header_names() -> Column:
+    cells = _unquoted(_raw_cells(_decoded(F.col("lead_line"), F.lit(False))))
+    return F.transform(cells, lambda cell: header_name(cell))
+
+
+def _decoded(latin_text: Column, is_windows: Column) -> Column:
+    """The text as UTF-8 if it is, else in its section's one-byte encoding."""
+    content = F.encode(latin_text, "ISO-8859-1")
+    return F.coalesce(
+        F.try_validate_utf8(content.cast("string")),
+        F.when(is_windows, formats.decode_single_byte(content, WINDOWS_ENCODING)),
+        formats.decode_single_byte(content, FALLBACK_ENCODING),
+    )
+
+
+def _sound_record(delimiter: str, quote: str, delimiters: str) -> str:
+    """A pattern for a record with that many ``delimiters``, whose quotes all close properly."""
+    delimiter = re.escape(delimiter)
+    cell = rf"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|(?!{quote})[^{delimiter}\r\n]*+)"
+    return rf"{cell}(?:{delimiter}{cell}){{{delimiters}}}+(?![^\r\n])"
+
+
 def _suspects(sections: DataFrame) -> DataFrame:
     """Leave out the files that one cheap pattern proves sound, which is most of them."""
 
     def regular_body(delimiter: str, quote: str) -> str:
-        delimiter = re.escape(delimiter)
-        inner = rf"(?:[^{quote}\r\n]++|{quote}{quote})*+"
-        cell = rf"(?:{quote}{inner}{LINE_BREAK}?+{inner}{quote}|(?!{quote})[^{delimiter}\r\n]*+)"
-        record = f"{cell}(?:{delimiter}{cell}){{%d,%d}}+"
-        return rf"\A(?:(?:{record})?+(?:{LINE_BREAK}|\z))*+\z"
+        return rf"\A(?:(?:{_sound_record(delimiter, quote, '%d,%d')})?+(?:{LINE_BREAK}|\z))*+\z"
 
     fewest, most = F.floor(F.col("width") / 2), F.col("width") - 1
     is_regular = F.regexp_like("body", F.printf(dialect_pattern(regular_body), fewest, most))
@@ -178,19 +226,33 @@ def _suspects(sections: DataFrame) -> DataFrame:
 
 
 def _split_records(sections: DataFrame) -> DataFrame:
-    """Cut sections into records, and spread those of a long one over the cluster."""
+    """Cut sections into records, spread those of a long one over the cluster, and decode them.
+
+    A quoted cell may have any number of lines. The first of these readings that applies is taken.
+    """
 
-    def record(_: str, quote: str) -> str:
-        line_of_cell = rf"(?:[^{quote}\r\n]++|{quote}{quote})*+{LINE_BREAK}?+"
+    def record(delimiter: str, quote: str) -> str:
+        delimiters = dict.fromkeys([delimiter, *DELIMITERS])
+        fitting_the_header = [_sound_record(each, quote, "%1$d") for each in delimiters]
+        fitting_the_header.append(_sound_record(delimiter, quote, "0,%1$d"))
+        own = re.escape(delimiter)
+        full_line = rf"(?:[^{own}\r\n]*+{own}){{%1$d}}[^\r\n]*+"
+        line_among_full_lines = rf"{full_line}(?=[\r\n]*+(?:\z|{full_line}))"
         closed_cell = (
-            rf"(?<![^{_SEPARATORS}\r\n]){quote}(?:{line_of_cell}){{1,{MAX_LINES_PER_CELL}}}+"
-            rf"{quote}(?![^{_SEPARATORS}\r\n])"
+            rf"(?<![^{own}\r\n]){quote}(?:[^{quote}]++|{quote}{quote})*+{quote}(?![^{own}\r\n])"
         )
-        return rf"(?:[^{quote}\r\n]++|{closed_cell}|{quote})++"
-
-    records = F.regexp_extract_all("body", dialect_pattern(record), 0)
-    lines = sections.select("*", F.posexplode(records).alias("line", "record")).drop("body")
-    return lines.repartition("file_path", "section", F.floor(F.col("line") / _RECORDS_PER_BLOCK))
+        ragged = rf"(?:[^{quote}\r\n]++|{closed_cell}|{quote})++"
+        return rf"(?=[^\r\n])(?:{'|'.join([*fitting_the_header, line_among_full_lines, ragged])})"
+
+    pattern = F.printf(dialect_pattern(record), F.col("width") - 1)
+    records = F.posexplode(F.regexp_extract_all("body", pattern, 0)).alias("line", "record")
+    lines = sections.select("*", records).drop("body")
+    return evaluate_once(
+        lines.where((F.col("line") > 0) | F.col("places").isNull()).repartition(
+            "file_path", "section", F.floor(F.col("line") / _RECORDS_PER_BLOCK)
+        ),
+        record=_decoded(F.col("record"), F.col("is_windows")),
+    )
 
 
 def _guess_layouts(records: DataFrame) -> DataFrame:
@@ -256,7 +318,7 @@ def _mend_split_cells(records: DataFrame) -> DataFrame:
 
 
 def _transactions(records: DataFrame) -> DataFrame:
-    """Bind the cells to their roles, and drop the records without valid money."""
+    """Bind the cells to their roles, and drop blank records and the free text around a table."""
     quote = F.col("quote_char")
 
     def is_broken(cell: Column) -> Column:
@@ -271,8 +333,14 @@ def _transactions(records: DataFrame) -> DataFrame:
         repairs=F.array_join(_noted("repairs", repairs), ","),
     )
     cells = cells_by_role(F.col("cells"), F.col("places"))
-    rows = evaluate_once(read, **cells).select("file_path", "section", "line", "repairs", *cells)
-    return rows.where(F.coalesce(*map(parse_money, MONEY_CELLS)).isNotNull())
+    holds_data = F.coalesce(*map(parse_money, MONEY_CELLS)).isNotNull()
+    holds_data |= F.coalesce(*map(parse_date, DATE_CELLS)).isNotNull()
+    may_be_free_text = F.col("repairs").contains("no_header") | (
+        F.col("repairs").contains("preamble") & (F.size("cells") < F.col("width"))
+    )
+    is_filled = has_a_value(F.slice("cells", 1, F.col("width")))
+    rows = evaluate_once(read, **cells).where(is_filled & (holds_data | ~may_be_free_text))
+    return rows.select("file_path", "section", "line", "repairs", *cells)
 
 
 def _raw_cells(record: Column) -> Column:
@@ -280,7 +348,9 @@ def _raw_cells(record: Column) -> Column:
 
     def cell(delimiter: str, quote: str) -> str:
         delimiter = re.escape(delimiter)
-        return f"({quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|[^{delimiter}]*+){delimiter}"
+        # An inner pair of quotes is a doubled quote if empty, else two that were not doubled.
+        inner_pair = f"{quote}{quote}|(?<!{delimiter}){quote}[^{quote}{delimiter}]++{quote}"
+        return f"({quote}(?:[^{quote}]++|{inner_pair})*+{quote}|[^{delimiter}]*+){delimiter}"
 
     return F.regexp_extract_all(F.concat(record, "delimiter"), dialect_pattern(cell), 1)
 

@@ -1,11 +1,14 @@
 """Damaged exports give back the transactions they were made from. The damage is made up here."""
 
+from collections import Counter, defaultdict
+
 import pytest
 
+from spendsift.operators.signs import vote
 from spendsift.sources.queries import recover_damaged_files
 from spendsift.sources.recovery import recover_transactions
 from tests import by_hand
-from tests.helpers import file_table, read_table
+from tests.helpers import file_table, read_table, tuples
 
 TRANSACTIONS = [
     ("2024-01-05", "CAFÉ MÜLLER", "-4.50"),
@@ -16,14 +19,23 @@ HEADER = "Posted Date,Description,Amount\n"
 LINES = [f'{day},"{description}",{amount}\n' for day, description, amount in TRANSACTIONS]
 BODY = "".join(LINES)
 PREAMBLE = "Statement of account\nCredit limit;5000\nBalance,2024-01-01,10.00\n\n"
+TALL_CELL = "\n".join(f"item {number}, part, size" for number in range(60))
 
 DAMAGED = {
     "latin": ((HEADER + BODY).encode("latin-1"), {"encoding"}),
     "mixed_encodings": (
         (HEADER + LINES[0] + LINES[1]).encode("utf-8-sig") + LINES[2].encode("mac_roman"),
-        {"encoding"},
+        {"byte_order_mark,encoding"},
     ),
     "preamble": (PREAMBLE * 40 + HEADER + BODY, {"preamble"}),
+    "misleading_preamble": (
+        'Amount|in dollars\n"Gold plan\nDetails|overleaf\n' + HEADER + BODY + "\nEnd of statement",
+        {"preamble"},
+    ),
+    "glued": (
+        (HEADER + LINES[0] + LINES[1]).encode() + (HEADER + LINES[2]).encode("utf-8-sig"),
+        {"byte_order_mark"},
+    ),
     "loose_names": ("Posting Date,Narrative,Amount ($)\n" + BODY, {"header_names"}),
     "no_header": (BODY, {"no_header"}),
     "two_layouts": (
@@ -39,6 +51,7 @@ SOUND = {
     "plain": HEADER + BODY,
     "mac": (HEADER + BODY).encode("mac_roman"),
     "titled": "Table 1,,\n" + HEADER + BODY + HEADER + '2024-01-08,"two\nlines ""quoted""",1.00',
+    "tall_cell": HEADER + BODY + f'2024-01-08,"{TALL_CELL}",-100.00',
     "junk": b"\x89\x01\x02\x93\x8b",
     "zero": b"",
     "unreadable": None,
@@ -67,14 +80,53 @@ def test_sound_and_hopeless_files_are_left_alone(recovered):
     assert set(recovered) == set(DAMAGED)
 
 
-def test_nothing_is_invented(spark, data_dir):
-    contents = {
-        file["file_path"].rpartition("/")[::2]: file["file_bytes"]
-        for file in read_table(data_dir, "statement_files")
+def test_tall_cells_and_records_without_money_survive_beside_broken_quotes(spark):
+    lines = {
+        'x,"LOST QUOTE,-1': ("LOST QUOTE", "-1"),
+        f'x,"{TALL_CELL}",-100': (TALL_CELL, "-100"),
+        f'x,"{TALL_CELL}"': (TALL_CELL, None),
+        'x,"OAK, LTD "EAST" SIDE",pending': ('OAK, LTD "EAST" SIDE', "pending"),
+        'x;"two\nlines";-3': ("two\nlines", "-3"),
     }
-    rows = recover_damaged_files(spark, data_dir).collect()
-    assert rows
-    for row in rows:
-        content = contents[row.source_dir, row.source_file].replace(b",", b"")
-        cell = next(c for c in (row.debit, row.credit, row.amount) if by_hand.money(c) is not None)
-        assert cell.strip(by_hand.SPACE).replace(",", "").encode() in content
+    files = file_table(spark, {"a.csv": (HEADER + "\n".join(lines)).encode()})
+    rows = recover_transactions(files).orderBy("source_row")
+    assert tuples(rows, "description", "amount") == list(lines.values())
+
+
+def test_a_repaired_encoding_keeps_the_cell_that_decides_the_vote(spark):
+    content = "Payee,Debit,Amount\nCAFÉ MÜLLER,pending,\nWAGES,,900\n".encode("latin-1")
+    rows = recover_transactions(file_table(spark, {"a.csv": content}))
+    assert tuples(vote(rows), "sign_mode") == [("debit",)]
+
+
+@pytest.fixture(scope="module")
+def salvaged(spark, data_dir):
+    """The content and the recovered rows of each file that needed a repair."""
+    files = read_table(data_dir, "statement_files") + read_table(data_dir, "damaged_files")
+    contents = {file["file_path"].rpartition("/")[::2]: file["file_bytes"] for file in files}
+    by_file = defaultdict(list)
+    for row in recover_damaged_files(spark, data_dir).collect():
+        by_file[row.source_dir, row.source_file].append(row)
+    assert by_file
+    return [(contents[source], rows) for source, rows in by_file.items()]
+
+
+def test_nothing_is_invented(salvaged):
+    for content, rows in salvaged:
+        cells = {cell for row in rows for cell in (row.debit, row.credit, row.amount)}
+        for cell in (cell for cell in cells if by_hand.money(cell) is not None):
+            assert cell.strip(by_hand.SPACE).replace(",", "").encode() in content.replace(b",", b"")
+
+
+def test_every_plainly_read_record_comes_back_unless_a_repair_reshaped_its_file(salvaged):
+    def in_ascii(cells):
+        return tuple(cell and cell.encode("ascii", "ignore") for cell in cells)
+
+    for content, rows in salvaged:
+        plain = by_hand.Statement(content)
+        repairs = {name for row in rows for name in row.repairs.split(",")}
+        if plain.status == "loaded" and repairs <= {"", "encoding"}:
+            expected = Counter(in_ascii(row[1:]) for row in plain.rows())
+            assert Counter(in_ascii(row[3:-1]) for row in rows) == expected
+        elif plain.status == "loaded" and not repairs & {"new_header", "preamble", "quoting"}:
+            assert len(rows) == len(plain.kept) or repairs & {"byte_order_mark", "delimiter"}
