@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +50,21 @@ def unboxed(table: DataFrame, like: DataFrame, text: Column) -> DataFrame:
     return table.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression`` of a value that is fetched once.
+
+    A lambda that names a binary column copies all its bytes for every element, in quadratic time.
+    """
+    return F.transform(F.array(value), lambda fetched: expression(fetched))[0]
+
+
 def without_spans(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` outside its ascending, disjoint ``spans``. Both are plain columns."""
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.length(data).cast("long"))
-    kept = F.zip_with(
-        starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")
-    )
-    return F.when(F.size(spans) > 0, F.array_join(kept, "").cast("binary")).otherwise(data)
+
+    def gaps(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+
+    kept = F.array_join(using(data, gaps), "").cast("binary")
+    return F.when(F.size(spans) > 0, kept).otherwise(data)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendsift.storage import hadoop_path
-from spendsift.workspace import new_folder
+from spendsift.storage import hadoop_path, literal
+from spendsift.workspace import new_folder, session_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,14 +30,10 @@ class Scratch:
     def store(self, table: DataFrame) -> DataFrame:
         """Compute ``table`` once and return it as a Parquet scan."""
         folder = new_folder(self._spark, "corpus")
-        before = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
-        try:
-            writer = table.write.option("parquet.compression.codec.zstd.level", "1")
+        writer = table.write.option("parquet.compression.codec.zstd.level", "1")
+        with session_setting(self._spark, _RELEASE_SHUFFLES, "true"):
             writer.parquet(f"{folder}/rows", compression="zstd")
-        finally:
-            self._spark.conf.set(_RELEASE_SHUFFLES, before)
-        scan = self._spark.read.schema(table.schema).parquet(f"{folder}/rows")
+        scan = self._spark.read.schema(table.schema).parquet(literal(f"{folder}/rows"))
         self._own_folders[scan] = folder
         return scan
 

@@ -72,7 +72,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write ``doc_id``, ``text`` and ``slot`` in slot order to one new sub-folder per shard."""
     size = F.octet_length(whole_text()).cast("long") + ID_BYTES
     key = F.struct(doc_id(), size.alias("size"), F.crc32(whole_text()).alias("text_crc32"))
-    texts = docs.select(key.alias("key"), "text").dropDuplicates(["key"])
+    texts = docs.select(key.alias("key"), whole_text()).dropDuplicates(["key"])
     slots = assignment.withColumn("key", F.struct("doc_id", "size", "text_crc32"))
     rows = slots.join(texts, "key").select("doc_id", "text", "slot", "shard")
     in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
