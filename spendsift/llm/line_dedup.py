@@ -2,40 +2,33 @@
 
 Equal lines are one node, named by a 64-bit hash. MinHash bands put similar nodes into buckets, and
 the exact Jaccard similarity of their character shingles decides each link. A bucket is not
-expanded into its pairs: its members are first checked against one leader, and only those that this
-leaves in different sets are checked against each other. That loses no link that would join sets.
+expanded into its pairs: its members are first checked against its most central line, and only
+those that this leaves in different sets against each other. Before the exact check, sketches rule
+out the pairs that are far below the threshold.
 """
 
 from __future__ import annotations
 
-import random
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import evaluate_once
 from spendsift.llm.documents import boxed, document_key, unboxed
+from spendsift.llm.line_sketches import (
+    LineSimilarity,
+    bitmaps,
+    bitmaps_agree,
+    signatures,
+    signatures_agree,
+    verified,
+)
 from spendsift.llm.scratch import Scratch, keep
 from spendsift.llm.union_find import find_roots, with_root
 from spendsift.operators.skew import KeyedRows, salted_join
 
-# Lines are shingled in UTF-32, where a character can be addressed without scanning up to it.
-_CHAR_BYTES = 4
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines are near duplicates, and how they are found.
-
-    Lines of similarity s share a bucket with probability ``1 - (1 - s**band_rows) ** bands``: by
-    default 99.5 % at the threshold and 99.998 % at 0.9. A line shorter than a shingle is one.
-    """
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    bands: int = 10
-    band_rows: int = 4
+# Where this many lines of a bucket resemble its leader, as those that share a passage do,
+# signatures cannot tell them apart and bitmaps are worth their cost.
+DENSE_BUCKET = 3
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -48,167 +41,143 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     of their hashes. Every input row gives one row; rows equal in id and text are one document and
     get the same result. An empty table gives an empty one.
     """
-    edited = _edited(docs.select(document_key(), "text"), _removed_lines(docs, similarity))
+    edited = _edited(docs.select(document_key(), "text"), _kept_lines(docs, similarity))
     return edited.select("document.doc_id", "text", "n_lines", "removed_lines")
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """All rows and columns of ``docs``, with the texts that ``dedup_lines`` leaves."""
     rows = docs.select(document_key(), boxed(docs), "text")
-    return unboxed(_edited(rows, _removed_lines(docs, similarity)), docs, F.col("text"))
-
-
-def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct ``line_id`` with its ``buckets``, one per band of its MinHash signature.
+    return unboxed(_edited(rows, _kept_lines(docs, similarity)), docs, F.col("text"))
 
-    Each shingle is hashed once, and the hash picks the signature row it competes for. A row that
-    stays empty borrows from the others in an order of its own (Shrivastava, "Optimal Densification
-    for Fast and Accurate Minwise Hashing", 2017). The shingles exist only inside one generated
-    loop; one signature per line is all that is shuffled.
-    """
-    rows = similarity.bands * similarity.band_rows
-    chars = F.col("chars")
-    shingles = (
-        evaluate_once(lines, line_id=F.col("line_id"), chars=_characters(F.col("line")))
-        .select("line_id", "chars", F.explode(_shingle_starts(chars, similarity)).alias("start"))
-        .select("line_id", _shingle(chars, F.col("start"), similarity).alias("shingle"))
-        .withColumn("row", F.shiftright(F.col("shingle").bitwiseAND(0xFFFF) * rows, 16))
-    )
-    signatures = shingles.groupBy("line_id").agg(
-        *(F.expr(f"min(shingle) FILTER (WHERE row = {row}) AS row{row}") for row in range(rows))
-    )
-
-    def filled(row: int) -> Column:
-        lenders = random.Random(row).sample(range(rows), rows)
-        return F.expr(f"coalesce({', '.join(f'row{number}' for number in [row, *lenders])})")
 
-    buckets = (
-        F.xxhash64(F.lit(band), *map(filled, range(band, rows, similarity.bands)))
-        for band in range(similarity.bands)
-    )
-    return signatures.select("line_id", F.array(*buckets).alias("buckets"))
-
-
-def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``removed_lines`` for each ``document`` that loses any."""
+def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each ``document``, the numbers of its lines that are the ``firsts`` of their sets."""
     texts = evaluate_once(docs.select("doc_id", "text"), document=document_key())
+    # Caching keeps the lines partitioned by their id, so their text is shuffled only once.
     lines = (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("line_id", F.xxhash64("line"))
+        .where(~_is_blank(F.col("line")))
+        .groupBy(F.xxhash64("line").alias("line_id"))
+        .agg(F.first("line").alias("line"), F.min(F.struct("document", "line_no")).alias("at"))
+        .persist()
     )
-    with Scratch(docs.sparkSession) as scratch:
-        roots = _similar_sets(lines.select("line_id", "line"), similarity, scratch)
-        places = scratch.store(lines.select("line_id", F.struct("document", "line_no").alias("at")))
-        firsts = places.groupBy("line_id").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
-        repeated = scratch.store(
-            firsts.join(roots, "line_id", "left")
-            .where((F.col("copies") > 1) | F.col("root").isNotNull())
-            .select("line_id", "at", F.coalesce("root", "line_id").alias("root"))
-        )
-        survivors = repeated.groupBy("root").agg(F.min("at").alias("survivor"))
-        fates = salted_join(repeated.drop("at"), survivors, ["root"], ["line_id"])
-        return keep(
-            salted_join(places, fates, ["line_id"], ["at"])
-            .where(F.col("at") != F.col("survivor"))
-            .groupBy("at.document")
-            .agg(F.sort_array(F.collect_set("at.line_no")).alias("removed_lines"))
-        )
+    try:
+        with Scratch(docs.sparkSession) as scratch:
+            linked = scratch.store(_similar_sets(lines, similarity, scratch))
+            survivors = linked.groupBy("root").agg(F.min("at").alias("at"))
+            unlinked = lines.join(linked, "line_id", "left_anti")
+            firsts = unlinked.select("at.*").union(survivors.select("at.*"))
+            return keep(firsts.groupBy("document").agg(F.collect_list("line_no").alias("firsts")))
+    finally:
+        lines.unpersist()
 
 
 def _similar_sets(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """``line_id`` and the ``root`` of its set, for each line that is linked to a different one."""
-    signed = scratch.store(band_buckets(lines, similarity))
-    followers = scratch.store(_followers(signed))
+    """``line_id``, ``at`` and the ``root`` of its set, for each line linked to a different one."""
+    signed = scratch.store(signatures(lines, similarity))
+    sharing = scratch.store(_shared_buckets(signed))
+    mates = sharing.groupBy("line_id").agg(F.sum("size").alias("mates"))
+    candidates = scratch.store(mates.join(signed, "line_id").join(lines, "line_id"))
     scratch.drop(signed)
-    candidates = followers.select(F.explode(F.array("line_id", "leader")).alias("line_id"))
-    texts = scratch.store(
-        lines.dropDuplicates(["line_id"]).join(candidates.distinct(), "line_id", "left_semi")
-    )
+    texts = candidates.select("line_id", "line")
+    followers = scratch.store(_followers(sharing, candidates, similarity, scratch))
 
-    with_leaders = followers.select("line_id", F.col("leader").alias("other_id")).distinct()
-    links = _verified(with_leaders, texts, similarity).select("line_id", "other_id")
-    first_roots = find_roots(links, scratch)
+    close = followers.where("is_close")
+    with_leaders = close.select("line_id", F.col("leader").alias("other_id")).distinct()
+    first_roots = find_roots(verified(with_leaders, texts, similarity), scratch)
 
-    members = with_root(followers.select("bucket", "line_id"), first_roots, "line_id", "bucket")
-    bridges = _verified(_pairs_across_sets(scratch.store(members)), texts, similarity)
-    merged = find_roots(bridges.select("root", "other_root"), scratch)
+    crowds = followers.where(F.col("size") > 2).select("bucket", "line_id", "is_close")
+    members = scratch.store(with_root(crowds, first_roots, "line_id", "bucket"))
+    pairs = _pairs_across_sets(members, candidates, similarity, scratch)
+    merged = find_roots(verified(pairs, texts, similarity).select("root", "other_root"), scratch)
     moved = with_root(first_roots.toDF("node", "former"), merged, "former", "node")
     pointers = moved.select("node", "root").union(merged)
-    return pointers.select(F.explode(F.array("node", "root")).alias("line_id"), "root").distinct()
+    roots = pointers.select(F.explode(F.array("node", "root")).alias("line_id"), "root").distinct()
+    return roots.join(candidates.select("line_id", "at"), "line_id")
 
 
-def _followers(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``line_id`` and ``leader``, the bucket's smallest line, for all the others."""
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """``bucket``, its ``size`` and each ``line_id`` in it, for the buckets with several lines."""
     members = signed.select("line_id", F.explode("buckets").alias("bucket"))
     ordinary, crowded = KeyedRows(members, ["bucket"]).split()
-    led = ordinary.withColumn("leader", F.min("line_id").over(Window.partitionBy("bucket")))
+    sized = ordinary.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
     if crowded is not None:
-        leaders = crowded.groupBy("bucket").agg(F.min("line_id").alias("leader"))
-        led = led.unionByName(salted_join(crowded, leaders, ["bucket"], ["line_id"]))
-    return led.where(F.col("line_id") != F.col("leader"))
+        sizes = crowded.groupBy("bucket").agg(F.count("*").alias("size"))
+        sized = sized.unionByName(salted_join(crowded, sizes, ["bucket"], ["line_id"]))
+    return sized.where(F.col("size") > 1)
+
+
+def _followers(
+    sharing: DataFrame, candidates: DataFrame, similarity: LineSimilarity, scratch: Scratch
+) -> DataFrame:
+    """Each bucket's lines with its ``leader``: the one with most ``mates``, or else the shortest."""
+    lines = candidates.select("line_id", "signature", "mates", F.octet_length("line").alias("bytes"))
+    members = scratch.store(sharing.join(lines, "line_id"))
+    standing = F.struct("mates", -F.col("bytes"), "line_id", "signature")
+    leaders = members.groupBy("bucket").agg(F.max(standing).alias("best"))
+    is_close = signatures_agree(F.col("signature"), F.col("best.signature"), similarity)
+    return (
+        salted_join(members, leaders, ["bucket"], ["line_id"])
+        .withColumns({"leader": F.col("best.line_id"), "is_close": is_close})
+        .where(F.col("line_id") != F.col("leader"))
+        .select("bucket", "size", "line_id", "leader", "is_close")
+    )
 
 
-def _pairs_across_sets(members: DataFrame) -> DataFrame:
-    """Pair each line outside its bucket's largest set with the bucket's lines of other sets."""
-    sets = members.groupBy("bucket", "root").count()
-    largest = (
-        sets.groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("sets"))
+def _pairs_across_sets(
+    members: DataFrame, candidates: DataFrame, similarity: LineSimilarity, scratch: Scratch
+) -> DataFrame:
+    """Pair each line outside its bucket's largest set with the likely ones of its other sets."""
+    mixed = (
+        members.groupBy("bucket", "root")
+        .agg(F.count("*").alias("lines"), F.count_if("is_close").alias("close"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("lines", "root"))["root"].alias("largest"),
+            (F.sum("close") >= DENSE_BUCKET).alias("is_dense"),
+            F.count("*").alias("sets"),
+        )
         .where(F.col("sets") > 1)
     )
-    strays = (
-        salted_join(members, largest, ["bucket"], ["line_id"])
-        .where(F.col("root") != F.col("largest"))
-        .select("bucket", "largest", "line_id", "root")
-        .toDF("bucket", "largest", "stray_id", "stray_root")
-    )
+    members = scratch.store(salted_join(members, mixed, ["bucket"], ["line_id"]))
+    dense = bitmaps(candidates.join(members.where("is_dense"), "line_id", "left_semi"), similarity)
+    sketches = candidates.select("line_id", "signature", "buckets").join(dense, "line_id", "left")
+    members = scratch.store(members.join(sketches, "line_id"))
+
+    stray = F.struct("line_id", "root", "signature", "buckets", "bitmap").alias("stray")
+    strays = members.where(F.col("root") != F.col("largest")).select("bucket", stray)
+    # Lines that meet in several buckets are paired in the smallest only.
+    common = F.zip_with("buckets", "stray.buckets", lambda own, other: F.when(own == other, own))
     pairs = salted_join(members, strays, ["bucket"], ["line_id"]).where(
-        (F.col("root") == F.col("largest")) | (F.col("root") < F.col("stray_root"))
+        ((F.col("root") == F.col("largest")) | (F.col("root") < F.col("stray.root")))
+        & signatures_agree(F.col("signature"), F.col("stray.signature"), similarity)
+        & (F.col("bucket") == F.array_min(common))
+        & bitmaps_agree(F.col("bitmap"), F.col("stray.bitmap"), similarity)
     )
-    member = F.struct("line_id", "root")
-    stray = F.struct(F.col("stray_id").alias("line_id"), F.col("stray_root").alias("root"))
-    ordered = pairs.select(F.greatest(member, stray).alias("one"), F.least(member, stray).alias("two"))
-    return ordered.select("one.*", "two.*").toDF("line_id", "root", "other_id", "other_root").distinct()
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of ``line_id`` and ``other_id`` whose shingle sets reach the threshold."""
-
-    def shingles(chars: Column) -> Column:
-        starts = _shingle_starts(chars, similarity)
-        return F.transform(starts, lambda start: _shingle(chars, start, similarity))
-
-    both = pairs.join(texts.toDF("other_id", "other_line"), "other_id").join(texts, "line_id")
-    both = evaluate_once(both, one=_characters(F.col("line")), two=_characters(F.col("other_line")))
-    both = evaluate_once(both, one=shingles(F.col("one")), two=shingles(F.col("two")))
-    jaccard = F.size(F.array_intersect("one", "two")) / F.size(F.array_union("one", "two"))
-    return both.where(jaccard >= similarity.threshold).select(*pairs.columns)
-
-
-def _edited(rows: DataFrame, removed: DataFrame) -> DataFrame:
-    """Take the removed lines out of ``text``, and add ``n_lines`` and ``removed_lines``."""
-    joined = evaluate_once(rows.join(removed, "document", "left"), lines=F.split("text", "\n"))
-    lines, numbers = F.col("lines"), F.col("removed_lines")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-    shorter = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-    return joined.withColumns(
+    ends = F.struct("line_id", "root"), F.struct("stray.line_id", "stray.root")
+    ordered = pairs.select(F.greatest(*ends).alias("one"), F.least(*ends).alias("other"))
+    flat = ordered.select("one.*", "other.*").toDF("line_id", "root", "other_id", "other_root")
+    return flat.distinct()
+
+
+def _edited(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Leave only first and blank lines in ``text``, and add ``n_lines`` and ``removed_lines``."""
+    lines, removed = F.col("lines"), F.col("removed_lines")
+    nothing = F.array().cast("array<int>")
+    filled = F.array_compact(F.transform(lines, lambda line, n: F.when(~_is_blank(line), n)))
+    split = evaluate_once(rows.join(kept, "document", "left"), lines=F.split("text", "\n"))
+    repeats = F.array_except(F.coalesce(filled, nothing), F.coalesce("firsts", nothing))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    shorter = F.array_join(F.transform(left, lambda number: lines[number]), "\n")
+    return evaluate_once(split, removed_lines=repeats).withColumns(
         {
-            "text": F.when(numbers.isNull(), F.col("text")).otherwise(shorter),
+            "text": F.when(F.size(removed) > 0, shorter).otherwise(F.col("text")),
             "n_lines": F.greatest(F.size(lines), F.lit(0)).cast("long"),
-            "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
         }
     )
 
 
-def _characters(line: Column) -> Column:
-    return F.encode(line, "UTF-32")
-
-
-def _shingle_starts(chars: Column, similarity: LineSimilarity) -> Column:
-    last = F.length(chars) - _CHAR_BYTES * similarity.shingle_chars + 1
-    return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHAR_BYTES))
-
-
-def _shingle(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * similarity.shingle_chars))
+def _is_blank(line: Column) -> Column:
+    # The first test spares nearly every line the second.
+    return (F.ascii(line) <= ord(" ")) & ~line.rlike(r"\S")
