@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from spendsift.llm.batches import offsets_of, ranges, sliced, split_words, text_udf
 
@@ -24,9 +26,13 @@ _WORD_BOUND_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_CACHE_BYTES = 96 * 2**20
-_CACHE_BYTES_PER_ENTRY = 130
-_STRINGS_PER_CALL = 256
+# Under those patterns and lower-casing, such a word is two units: its letters, and its marks.
+_PLAIN_WORD = r"^([a-z]+)([!#$%&*,.:;?]*)$"
+_CACHE_BYTES = 48 * 2**20
+_SLICE_BYTES = 8 * 2**20
+# New words are encoded this many to a string, each followed by a mark that shows where it ends.
+_WORDS_PER_STRING = 256
+_END_MARK = b" ` "
 
 
 def vocabulary_file(name: str) -> str:
@@ -38,7 +44,7 @@ class TokenEncoder:
     """Gives each document the tokenizer's ids, without special tokens, and then ``end_id``.
 
     The file is read once where the job starts and is broadcast; its size is the vocabulary's.
-    If its tokens provably never span white space, a task encodes each distinct word only once.
+    If its tokens provably never span white space, a worker encodes each distinct word only once.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
@@ -47,47 +53,86 @@ class TokenEncoder:
         self.end_id = end_id
         self.dtype = np.dtype("<u2" if largest_id < 2**16 else "<u4")
         self.is_word_bound = _is_word_bound(json.loads(definition))
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Yield slices of the batches, each with its ids end to end and its documents' offsets."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache: dict[bytes, bytes] = {}
-        cached_bytes = 0
-        for batch in sliced(batches):
+        # A worker keeps a broadcast's value from one task to the next, and so keeps the cache.
+        state = self._shared.value
+        if "cache" not in state:
+            state["cache"] = _WordCache(state["definition"], self.dtype)
+        cache = state["cache"]
+        for batch in sliced(batches, _SLICE_BYTES):
             if self.is_word_bound:
-                if cached_bytes > _CACHE_BYTES:
-                    cache, cached_bytes = {}, 0
                 words = split_words(batch["text"])
-                coded = words.values.dictionary_encode()
-                distinct, uses = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-                new = [word for word in distinct if word not in cache]
-                cache.update(zip(new, self._packed_ids(tokenizer, new)))
-                cached_bytes += 2 * sum(map(len, new)) + _CACHE_BYTES_PER_ENTRY * len(new)
-                ids, offsets = self._end_to_end([cache[word] for word in distinct])
-                sizes = np.diff(offsets)[uses]
-                ids = ids[ranges(offsets[uses], sizes)]
-                offsets = offsets_of(sizes)[words.first_words]
+                ids, word_offsets = cache.encode(words.values)
+                offsets = word_offsets[words.first_words]
             else:
-                texts = batch["text"].to_pylist()
-                ids, offsets = self._end_to_end(list(self._packed_ids(tokenizer, texts)))
+                each = list(map(cache.ids_of, batch["text"].to_pylist()))
+                ids, offsets = np.concatenate(each), offsets_of(list(map(len, each)))
             yield batch, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _packed_ids(self, tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _STRINGS_PER_CALL):
-            some = texts[start : start + _STRINGS_PER_CALL]
-            strings = [text.decode(errors="replace") for text in some]
-            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                yield np.array(encoding.ids, self.dtype).tobytes()
 
-    def _end_to_end(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
-        return np.frombuffer(b"".join(packed), self.dtype), offsets_of(sizes)
+class _WordCache:
+    """The ids of the words that a worker has met. It starts afresh when it is full."""
+
+    def __init__(self, definition: str, dtype: np.dtype):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        model_only = Tokenizer(tokenizer.model)
+        model_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.ids_of = partial(_ids_of, tokenizer, dtype=dtype)
+        self._ids_of_units = partial(_ids_of, model_only, dtype=dtype)
+        self._knows_plain_words = _knows_plain_words(json.loads(definition))
+        self._empty = pa.array([], pa.large_binary()), np.empty(0, dtype), np.empty(0, np.int64)
+        self._words, self._ids, self._sizes = self._empty
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` end to end, and the offsets of the words among them."""
+        if self._words.nbytes + self._ids.nbytes + self._sizes.nbytes > _CACHE_BYTES:
+            self._words, self._ids, self._sizes = self._empty
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        met_again = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+
+        new = np.flatnonzero(entries < 0)
+        if self._knows_plain_words:
+            # Normalizing and splitting are most of the tokenizer's work, and these need neither.
+            lowered = pc.ascii_lower(distinct.take(new).view(pa.large_string()))
+            is_plain = pc.match_substring_regex(lowered, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+            units = pc.replace_substring_regex(lowered.filter(is_plain), _PLAIN_WORD, r"\1 \2")
+            plain, new = new[is_plain], new[~is_plain]
+            entries[plain] = self._add(distinct.take(plain), units, self._ids_of_units)
+        entries[new] = self._add(distinct.take(new), distinct.take(new), self.ids_of)
+
+        uses = coded.indices.to_numpy()
+        starts, sizes = offsets_of(self._sizes)[entries][uses], self._sizes[entries][uses]
+        return self._ids[ranges(starts, sizes)], offsets_of(sizes)
+
+    def _add(
+        self, words: pa.Array, texts: pa.Array, ids_of: Callable[[bytes], np.ndarray]
+    ) -> np.ndarray:
+        """Enter ``words`` with the ids of their ``texts``, and return their entries."""
+        texts, mark = texts.view(pa.large_binary()), ids_of(_END_MARK)
+        found = [(self._ids, self._sizes)]
+        for start in range(0, len(texts), _WORDS_PER_STRING):
+            some = texts.slice(start, _WORDS_PER_STRING).to_pylist()
+            ids = ids_of(_END_MARK.join([*some, b""]))
+            ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            if len(ends) == len(some):
+                found.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
+            else:
+                # The mark is no single id, or a word holds that id too.
+                found.extend((own, [len(own)]) for own in map(ids_of, some))
+        self._ids, self._sizes = map(np.concatenate, zip(*found))
+        self._words = pa.concat_arrays([self._words, words])
+        return np.arange(len(self._words) - len(words), len(self._words))
 
 
 def ids_crc32(packed_ids: Column, dtype: np.dtype) -> Column:
@@ -100,14 +145,14 @@ def ids_crc32(packed_ids: Column, dtype: np.dtype) -> Column:
     return text_udf(checksums, "long")(packed_ids)
 
 
-def _is_word_bound(definition: dict) -> bool:
-    """Whether encoding a text equals encoding its words one by one."""
+def _ids_of(tokenizer: Tokenizer, text: bytes, dtype: np.dtype) -> np.ndarray:
+    (found,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(found.ids, dtype)
 
-    def steps(part: dict | None, inner: str) -> list[dict]:
-        return [] if part is None else part[inner] if part["type"] == "Sequence" else [part]
 
-    normalizers = steps(definition.get("normalizer"), "normalizers")
-    first, *later = steps(definition.get("pre_tokenizer"), "pretokenizers") or [{"type": None}]
+def _is_word_bound(definition: dict) -> bool:
+    """Whether encoding a text equals encoding its words one by one."""
+    first, *later = _steps(definition, "pre_tokenizer") or [{"type": None}]
     drops_white_space = first["type"] in ("Whitespace", "WhitespaceSplit") or first in [
         {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}
         for pattern in _WORD_BOUND_PATTERNS
@@ -116,7 +161,25 @@ def _is_word_bound(definition: dict) -> bool:
     return (
         drops_white_space
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORD_BOUND_NORMALIZERS for step in normalizers)
+        and all(step in _WORD_BOUND_NORMALIZERS for step in _steps(definition, "normalizer"))
         and all(token.split() == [token] for token in added)
         and not definition["model"].get("dropout")
     )
+
+
+def _knows_plain_words(definition: dict) -> bool:
+    """Whether a word-bound tokenizer hands its model the two units of ``_PLAIN_WORD`` unchanged."""
+    first, *later = _steps(definition, "pre_tokenizer") or [{"type": None}]
+    return (
+        first["type"] == "Split"
+        and not any(step.get("add_prefix_space") or step.get("use_regex", True) for step in later)
+        and {"type": "Lowercase"} in _steps(definition, "normalizer")
+        and all(token["content"][:1] in "<[" for token in definition.get("added_tokens", []))
+    )
+
+
+def _steps(definition: dict, stage: str) -> list[dict]:
+    part = definition.get(stage)
+    if part is None:
+        return []
+    return part[f"{stage.replace('_', '')}s"] if part["type"] == "Sequence" else [part]
