@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages with an FM-index per training shard.
 
 Each task cuts its documents into shards, indexes the words of one shard at a time and searches it
-for every window of the benchmark. The corpus is never shuffled. The benchmark travels to the
+for every window of the benchmark. The search needs no shuffle. The benchmark travels to the
 tasks in blocks of bounded size, with one pass over the corpus for each block.
 """
 
@@ -14,14 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import evaluate_once
 from spendsift.llm.batches import Words, list_array, ranges, run_starts, split_words, text_udf
-from spendsift.llm.documents import SPANS, boxed, doc_id, unboxed, without_spans
+from spendsift.llm.documents import SPANS, boxed, doc_id, document_key, unboxed, without_spans
 from spendsift.llm.fm_index import FmIndex
-from spendsift.llm.scratch import Scratch
+from spendsift.llm.scratch import Scratch, keep
 
 # Every ASCII character but letters and digits ends a word.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -50,7 +50,7 @@ def find_contamination(
     listed once. Every input row, repeated or without id, gives one row; no rows give no rows.
     """
     texts = docs.select(doc_id(), "text")
-    found = _search(texts, F.col("text"), benchmark, window_words, shard_bytes, block_bytes)
+    found = _search(texts, benchmark, window_words, shard_bytes, block_bytes)
     item_ids = F.sort_array(F.array_distinct("found.item_ids")).alias("item_ids")
     return found.select("doc_id", "found.n_words", "found.n_hit", item_ids, "found.spans")
 
@@ -68,25 +68,20 @@ def remove_contamination(
     window again. No window therefore occurs in the result.
     """
     settings = benchmark, window_words, shard_bytes, block_bytes
-    texts = docs.select(boxed(docs), F.col("text").cast("binary"))
-    found = _search(texts, F.col("text"), *settings)
-    is_edited = F.col("found.n_hit") > 0
-    cut = found.where(~is_edited | (F.col("found.n_hit") < F.col("found.n_words"))).select(
-        "others",
-        without_spans(F.col("text"), F.col("found.spans")).alias("text"),
-        is_edited.alias("edited"),
-    )
-    checked = _search(cut, F.when(F.col("edited"), F.col("text")), *settings)
-    return unboxed(checked.where(F.col("found.n_hit") == 0), docs, F.col("text").cast("string"))
+    text, n_hit = F.col("text"), F.col("found.n_hit")
+    rows = docs.select(document_key(), boxed(docs), text.cast("binary"))
+    with Scratch(docs.sparkSession) as scratch:
+        hit = _search(rows.drop("others"), *settings).where(n_hit > 0)
+        hit = hit.select("document", "found.spans", "text").dropDuplicates(["document"])
+        cut = scratch.store(hit.withColumn("text", without_spans(text, F.col("spans"))))
+        is_saved = ((n_hit == 0) & (F.col("found.n_words") > 0)).alias("is_saved")
+        edits = keep(_search(cut, *settings).select("document", "spans", is_saved))
+    kept = rows.join(edits, "document", "left").where(F.coalesce("is_saved", F.lit(True)))
+    return unboxed(kept, docs, without_spans(text, F.col("spans")).cast("string"))
 
 
 def _search(
-    table: DataFrame,
-    text: Column,
-    benchmark: DataFrame,
-    window_words: int,
-    shard_bytes: int,
-    block_bytes: int,
+    table: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
     """Add ``found``: what all blocks of the benchmark hit in ``text``."""
     if window_words < 1:
@@ -103,7 +98,7 @@ def _search(
             stored = table
         block = table.sparkSession.sparkContext.broadcast(items)
         search = text_udf(partial(_search_shard, block, window_words), _FOUND, shard_bytes)
-        table = evaluate_once(table, more=search(text, F.col("found.spans")))
+        table = evaluate_once(table, more=search(F.col("text"), F.col("found.spans")))
         item_ids = F.coalesce(F.concat("found.item_ids", "more.item_ids"), "more.item_ids")
         table = table.withColumn("found", F.col("more").withField("item_ids", item_ids)).drop("more")
     return table

@@ -142,7 +142,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_size:
     rows = keep(docs.select(document_key(), own))
     with Scratch(docs.sparkSession) as scratch:
         prints = scratch.store(rows.groupBy("fingerprint").agg(F.min("document").alias("first")))
-        links = spanning_links(prints, max_distance, tile_size, scratch)
+        links = scratch.store(spanning_links(prints, max_distance, tile_size, scratch))
         components = connected_components(links).toDF("fingerprint", "component")
         members = scratch.store(
             prints.join(components, "fingerprint", "left").withColumn(
