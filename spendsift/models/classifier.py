@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,11 @@ from spendsift.sinks.csv_reports import Report
 from spendsift.tuning.reviews import latest_labels
 from spendsift.workspace import materialize
 
-# The model has a weight per label and token. It knows as many of the most frequent tokens as
-# this allows, which bounds the size of what is sent to the executors.
+# The model has a weight per label and feature. Every token is hashed to a feature; there are
+# several for each distinct token, or as many as keep the model within this many weights.
 MAX_WEIGHTS = 2**23
-_SMOOTHING = 0.2
+_FEATURES_PER_TOKEN = 8
+_SMOOTHING = 0.2 / _FEATURES_PER_TOKEN
 
 
 class CategoryModel:
@@ -30,19 +31,20 @@ class CategoryModel:
     Training is a fixed number of aggregations, and scoring needs no shuffle.
     """
 
-    def __init__(self, pipeline: PipelineModel | None):
+    def __init__(self, pipeline: PipelineModel):
         self._pipeline = pipeline
 
     @classmethod
     def fit(cls, examples: DataFrame) -> CategoryModel:
         """Train on cleaned rows with a ``label``. Without any, the model predicts null."""
-        labels = examples.select("label").distinct().count()
+        uses = examples.select("label", F.explode(_tokens()).alias("token"))
+        labels, tokens = uses.agg(*map(F.approx_count_distinct, uses.columns)).first()
         if not labels:
-            return cls(None)
-        tokens = max(1, MAX_WEIGHTS // labels)
+            return cls(PipelineModel([]))
+        features = max(1, min(_FEATURES_PER_TOKEN * max(tokens, 128), MAX_WEIGHTS // labels))
         stages = [
             StringIndexer(inputCol="label", outputCol="_class"),
-            CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=tokens),
+            HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=features),
             NaiveBayes(featuresCol="_features", labelCol="_class", smoothing=_SMOOTHING),
         ]
         return cls(Pipeline(stages=stages).fit(examples.withColumn("_tokens", _tokens())))
@@ -53,13 +55,12 @@ class CategoryModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Write the model, so that later statements can be scored without training."""
-        if self._pipeline is not None:
-            self._pipeline.write().overwrite().save(path)
+        """Write the model, even an empty one, in place of any older one at ``path``."""
+        self._pipeline.write().overwrite().save(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and its probability, ``confidence``, to cleaned rows."""
-        if self._pipeline is None:
+        if not self._pipeline.stages:
             scored, category, confidence = rows, F.lit(None), F.lit(None)
         else:
             indexer, vectorizer, classifier = self._pipeline.stages

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.money import share, total
@@ -18,9 +19,11 @@ OTHER_GROUPS = "__OTHER__"
 
 # K-means can settle in a poor split, so it is started several times and the best run is kept.
 _STARTS = 6
-_MAX_STARTS = 30
 # A run has settled once no centre moves further than this share of the profiles' spread.
 _TOLERANCE = 0.003
+_STEPS_PER_START = 100
+# The best run goes on until this many accounts in a hundred are nearest to their own mean.
+SETTLED_PERCENT = 95
 
 
 class Segmentation(NamedTuple):
@@ -74,19 +77,51 @@ def _assign(profiles: DataFrame, count: int) -> DataFrame:
     features = array_to_vector(F.col("profile"))
     variance = sum(F.var_pop(F.col("profile")[place]) for place in range(len(some[0])))
     (spread,) = profiles.agg(F.sqrt(variance)).first()
-    model = _best_k_means(distinct.withColumn("features", features), count, _TOLERANCE * spread)
-    return model.transform(profiles.withColumn("features", features)).drop("features")
-
-
-def _best_k_means(points: DataFrame, count: int, tolerance: float) -> KMeansModel:
-    def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=count, seed=seed, maxIter=100, tol=tolerance, weightCol="accounts")
-        return k_means.setPredictionCol("segment").fit(points)
-
-    for first_seed in range(0, _MAX_STARTS, _STARTS):
-        runs = (partial(fit, seed) for seed in range(first_seed, first_seed + _STARTS))
-        models = run_together(points.sparkSession, *runs)
-        for model in sorted(models, key=lambda model: model.summary.trainingCost):
-            if sum(size > 0 for size in model.summary.clusterSizes) == count:
-                return model
-    raise RuntimeError(f"No start of k-means left {count} segments non-empty.")
+    centres = _best_k_means(distinct.withColumn("features", features), count, _TOLERANCE * spread)
+    return profiles.withColumn("segment", _nearest(settle(distinct, centres, count))["segment"])
+
+
+def settle(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+    """Take k-means steps until the centres give ``count`` non-empty, settled segments.
+
+    ``points`` has more than ``count`` distinct ``profile`` values, each for some ``accounts``. An
+    empty segment starts again at the profile farthest from all others. Every step lowers the sum of
+    squared distances, so the steps end.
+    """
+    accounts = F.col("accounts")
+    places = range(len(centres[0]))
+    mean = F.array(*(F.sum(F.col("profile")[n] * accounts) / F.sum(accounts) for n in places))
+    while True:
+        assigned = points.withColumn("segment", _nearest(centres)["segment"])
+        means = [found for _, found in sorted(assigned.groupBy("segment").agg(mean).collect())]
+        if len(means) < count:
+            farthest = F.max(F.struct(_nearest(means)["distance"], "profile"))["profile"]
+            centres = [*means, points.agg(farthest).first()[0]]
+            continue
+        at_home = F.when(_nearest(means)["segment"] == F.col("segment"), accounts)
+        settled, everyone = assigned.agg(total(at_home), total(accounts)).first()
+        if settled >= everyone * SETTLED_PERCENT // 100:
+            return centres
+        centres = means
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The squared ``distance`` from ``profile`` to the nearest centre, and that ``segment``."""
+
+    def to_centre(centre: Column, segment: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda one, other: (one - other) ** 2)
+        distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        return F.struct(distance.alias("distance"), segment.alias("segment"))
+
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.array_min(F.transform(listed, to_centre))
+
+
+def _best_k_means(points: DataFrame, count: int, tolerance: float) -> list[list[float]]:
+    def fit(seed: int) -> tuple[float, list[list[float]]]:
+        k_means = KMeans(k=count, seed=seed, maxIter=_STEPS_PER_START, tol=tolerance)
+        model = k_means.setWeightCol("accounts").fit(points)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    starts = (partial(fit, seed) for seed in range(_STARTS))
+    return min(run_together(points.sparkSession, *starts))[1]

@@ -6,8 +6,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from spendsift.models import queries
+from spendsift.models import classifier, queries
 from spendsift.models.classifier import CategoryModel
+from spendsift.models.segments import settle
 from spendsift.tuning.reviews import latest_labels
 from tests.helpers import (
     NOON,
@@ -71,6 +72,28 @@ def test_predictions_with_no_label_or_a_single_one(spark, tmp_path, label):
     assert tuples(predicted, "predicted_category", "confidence") == [(label, label and 1.0)] * 2
 
 
+def examples(spark, rows):
+    schema = "description_clean string, existing_category string, label string"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_rare_words_count_however_small_the_model_must_be(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_WEIGHTS", 200)
+    common = " ".join(a + b for a in "ABCDEFGHIJKL" for b in "MNOPQRSTUVWX")
+    rare = [("Oakvet", None, "Pets"), ("Elmgym", None, "Sport")]
+    model = CategoryModel.fit(examples(spark, rare + [(common, None, row[2]) for row in rare]))
+    predicted = model.predict(examples(spark, rare))
+    assert tuples(predicted, "predicted_category") == [("Pets",), ("Sport",)]
+
+
+def test_an_empty_model_replaces_a_saved_one(spark, tmp_path):
+    rows = examples(spark, [("Oak Vet", None, "Pets")])
+    for given in (rows, rows.limit(0)):
+        CategoryModel.fit(given).save(f"{tmp_path}/model")
+    predicted = CategoryModel.load(f"{tmp_path}/model").predict(rows)
+    assert tuples(predicted, "predicted_category") == [(None,)]
+
+
 def test_backtest_without_training_rows(spark, tmp_path):
     tested = queries.category_model_backtest(spark, reviewed_dataset(tmp_path, [("x", LATER, "A")]))
     assert tuples(tested) == [(1, "A", None, False)]
@@ -132,6 +155,15 @@ def test_segments_are_a_settled_k_means_split(spark, data_dir, tmp_path):
     assert sorted(shares) == pytest.approx(sorted(means.flat))
 
 
+def test_a_poor_start_with_empty_segments_is_carried_on_until_it_settles(spark):
+    values = np.linspace(0, 1, 40)[:, None] ** 3
+    points = spark.createDataFrame([(value, 1) for value in values.tolist()], ["profile", "accounts"])
+    segments = np.abs(values - np.ravel(settle(points, [[0.0], [7.0], [9.0]], 5))).argmin(axis=1)
+    assert set(segments) == set(range(5))
+    means = [values[segments == segment].mean() for segment in range(5)]
+    assert (np.abs(values - means).argmin(axis=1) == segments).sum() >= 38
+
+
 def test_few_profiles_give_as_many_segments(spark, tmp_path, empty_data):
     spending = {"a": ("0.1", "0.2"), "b": ("1", "2"), "c": ("5", "1")}
     rows = numbered(
