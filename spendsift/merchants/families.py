@@ -3,17 +3,20 @@
 Two names are linked if both have at least 8 characters and differ by one inserted, deleted or
 replaced character, or if the shorter has at least 12 and the longer starts with it. Names are
 never compared in pairs: each lists its own shortened forms, and equal forms meet in a shuffle.
+
+A form is never built as a string either. Its 128-bit fingerprint is the exclusive or of a hash for
+each character in its place, so running totals along a name give all its forms in linear time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import heaviest, stack
 from spendsift.operators.graphs import connected_components, nearest_origins
 from spendsift.operators.ordering import number_rows
-from spendsift.operators.skew import salted_join, use_all_cores
+from spendsift.operators.skew import salted_join
 from spendsift.workspace import materialize
 
 MIN_LENGTH_FOR_TYPO = 8
@@ -29,15 +32,14 @@ def linked_circles(merchants: DataFrame) -> DataFrame:
     Each row is a ``node`` of the circle named by ``anchor``, one of its members, and ``tag``.
     Names that differ in the same single place form one circle, so their pairs are never listed.
     """
-    name, length, place = F.col("merchant"), F.length("merchant"), F.col("place")
-    names = use_all_cores(merchants.where(length >= MIN_LENGTH_FOR_TYPO), "id")
+    place, is_whole = F.col("place"), F.col("place") == F.col("length")
+    forms = materialize(_forms(merchants.where(F.length("merchant") >= MIN_LENGTH_FOR_TYPO)))
+    whole_names = forms.where(is_whole).select("id", "start.*")
 
     # Place 0 stands for the whole name, any other for the name without that character.
-    without_one = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
     same_form = Window.partitionBy(_FORM)
     meetings = materialize(
-        names.withColumn("place", F.explode(F.sequence(F.lit(0), length)))
-        .select("id", "place", *_fingerprint(without_one))
+        stack([forms.select("id", "place", "without.*"), whole_names.withColumn("place", F.lit(0))])
         .withColumns(
             {
                 "met": F.min("id").over(same_form) != F.max("id").over(same_form),
@@ -54,13 +56,9 @@ def linked_circles(merchants: DataFrame) -> DataFrame:
         F.count("*").over(same_place).alias("size"),
     )
 
-    starts = (
-        names.where(length > MIN_LENGTH_FOR_CUT_OFF)
-        .withColumn("place", F.explode(F.sequence(F.lit(MIN_LENGTH_FOR_CUT_OFF), length - 1)))
-        .select("id", *_fingerprint(F.left(name, place)))
-    )
-    whole_names = merchants.select(F.col("id").alias("shorter"), *_fingerprint(name))
-    cut_off = salted_join(starts, whole_names, _FORM, ["id"]).select("shorter", "id")
+    starts = forms.where((place >= MIN_LENGTH_FOR_CUT_OFF) & ~is_whole).select("id", "start.*")
+    shorter = whole_names.withColumnRenamed("id", "shorter")
+    cut_off = salted_join(starts, shorter, _FORM, ["id"]).select("shorter", "id")
     pairs = meetings.select("shorter", "id").dropna().union(cut_off).distinct().toDF(*_CIRCLE)
     return stack(
         [
@@ -109,6 +107,27 @@ def _with_ids(merchants: DataFrame) -> DataFrame:
     return materialize(number_rows(merchants, ["merchant"], name="id"))
 
 
-def _fingerprint(text: Column) -> list[Column]:
-    """128 bits that stand for the text, so that a long name's forms stay small in the shuffle."""
-    return [F.xxhash64(F.lit(half), text).alias(name) for half, name in enumerate(_FORM)]
+def _forms(names: DataFrame) -> DataFrame:
+    """For each ``place`` of each name: the fingerprint of its ``start``, and of it ``without``."""
+    letters = names.repartition("id").select(
+        "id",
+        F.posexplode(F.regexp_extract_all("merchant", F.lit("(?s)."), 0)).alias("before", "letter"),
+    )
+    along_name = Window.partitionBy("id").orderBy("before")
+    so_far = along_name.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = along_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start, without = [], []
+    for half, name in enumerate(_FORM):
+        in_place = F.xxhash64(F.lit(half), "letter", F.col("before") + 1)
+        moved_up = F.bit_xor(F.xxhash64(F.lit(half), "letter", "before"))
+        up_to_here = F.bit_xor(in_place).over(so_far)
+        rest = moved_up.over(whole).bitwiseXOR(moved_up.over(so_far))
+        start.append(up_to_here.alias(name))
+        without.append(up_to_here.bitwiseXOR(in_place).bitwiseXOR(rest).alias(name))
+    return letters.select(
+        "id",
+        (F.col("before") + 1).alias("place"),
+        F.count("*").over(whole).alias("length"),
+        F.struct(*start).alias("start"),
+        F.struct(*without).alias("without"),
+    )

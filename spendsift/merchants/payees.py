@@ -23,8 +23,8 @@ TOWN_PAYEES = 2
 # names, stop exactly there, and hardly any go on.
 CUT_SHARE = 0.2
 CUT_NAMES = 3
-# Shorter stumps are too vague to complete; no bank cuts later than the upper bound.
-CUT_LENGTHS = (8, 64)
+# Shorter stumps are too vague to complete.
+SHORTEST_STUMP = 8
 STUMP_HANDICAP = 5
 
 _LINE = ["source_dir", "description_clean"]
@@ -185,15 +185,18 @@ def _completions(stripped: DataFrame) -> DataFrame:
     A whole name can have a cutting length by chance. So a stump competes as a name of its own,
     though with a handicap, and a stray misspelling that goes on for longer does not displace it.
     """
-    shortest, longest = CUT_LENGTHS
     length, is_stump = F.length("body"), F.col("stem").isNotNull()
-    any_cut = F.sequence(F.lit(shortest), F.least(length, F.lit(longest)))
+    # Stumps arise only at the learned widths, which therefore bound the number of their lengths.
+    asked = stripped.select(F.explode(F.array(F.length("stump"), F.length("stem"))).alias("cut"))
+    asked = asked.where(F.col("cut") >= SHORTEST_STUMP).agg(F.collect_set("cut")).scalar()
+    any_cut = F.filter("asked", lambda cut: cut <= length)
     cuts = F.when(is_stump, F.array(length, F.length("stem"))).otherwise(any_cut)
     weight = F.sum("transactions") / F.when(is_stump, STUMP_HANDICAP).otherwise(1)
     return (
-        stripped.where(length >= shortest)
+        stripped.where(length >= SHORTEST_STUMP)
         .groupBy("body", "payee", "stem")
         .agg(weight.alias("weight"))
+        .withColumn("asked", asked)
         .withColumn("cut_at", F.explode(cuts))
         .groupBy(F.left("body", "cut_at").alias("start"))
         .agg(heaviest("payee", "weight").alias("payee"), F.bool_or(is_stump).alias("is_asked_for"))

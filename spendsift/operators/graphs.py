@@ -1,19 +1,19 @@
 """Connected components and shortest distances in graphs that are given as tables.
 
-Both let each task work through the part of the graph in its own partition, so that a pass over
-the cluster settles much more than one link.
+Both let each task work through its part of the graph in chunks of bounded size, so that a pass over
+the cluster settles much more than one link. Nodes are whole numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsift.operators.skew import KeyedRows, salted_join
+from spendsift.operators.skew import salted_join
 from spendsift.workspace import materialize
 
 # A route is one number: its hops in the high bits and its origin in the low ones. The smallest
@@ -22,22 +22,25 @@ _ORIGIN_BITS = 40
 _ONE_HOP = 2**_ORIGIN_BITS
 _NO_ROUTE = 2**62
 
+# A task holds about this many rows of a graph in memory at a time.
+ROWS_PER_CHUNK = 2**20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest node, for every node linked to another.
 
-    ``links`` has two columns of one type. Each node points to smaller ones, and two steps
+    ``links`` has two numeric columns. Each node points to smaller ones, and two steps
     alternate until every component is a star: the nodes that one node points to are merged, and
     each pointer moves on to its target's own. These are the small-star and large-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so a long chain takes
-    a logarithmic number of passes. Merging also takes in whatever else meets in the partition.
+    a logarithmic number of passes. Merging also takes in whatever else meets in the chunk.
     """
     ends = links.columns
     pointers = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
     while True:
-        # Merging before the shuffle leaves each node at most one pointer per input partition.
-        merged = _merge_in_partitions(_merge_in_partitions(pointers).repartition("node"))
-        pointers = materialize(merged)
+        # Merging before the shuffle leaves each node at most one pointer per chunk.
+        by_node = _merge_in_chunks(pointers).repartition("node").sortWithinPartitions("node")
+        pointers = materialize(_merge_in_chunks(by_node, whole=["node"]))
         if _is_stars(pointers):
             centres = pointers.select(F.col("component").alias("node"), "component").distinct()
             return pointers.unionByName(centres)
@@ -54,17 +57,23 @@ def nearest_origins(circles: DataFrame, origins: DataFrame) -> DataFrame:
     which is one of them, and a ``tag``. Nodes are numbers below 2**40, and ``origins`` lists some.
     Ties go to the smallest origin.
 
-    An ordinary component is put into one partition and settled in a single pass. A crowded one is
-    dealt out by circle and takes passes until all partitions agree.
+    A component that fits a chunk is settled in a single pass. A larger one is dealt out by circle
+    and takes passes until all chunks agree.
     """
     components = connected_components(circles.select("anchor", "node"))
     starts = origins.select("node", F.col("node").alias("route"))
     nodes = components.join(starts, "node", "left").fillna({"route": _NO_ROUTE})
     members = materialize(salted_join(circles, nodes, ["node"], ["anchor", "tag"]))
-    ordinary, crowded = KeyedRows(members, ["component"]).split()
-    routes = _best_routes(_shorten_routes(ordinary.repartition("component")))
+    large = materialize(members.groupBy("component").count().where(F.col("count") > ROWS_PER_CHUNK))
+    ordinary, crowded = members, None
+    if not large.isEmpty():
+        ordinary, crowded = (
+            salted_join(members, large, ["component"], ["node"], how)
+            for how in ("left_anti", "left_semi")
+        )
+    routes = _best_routes(_shorten_routes(ordinary, ["component"]))
     while crowded is not None:
-        crowded = materialize(_shorten_routes(crowded.repartition("anchor", "tag")))
+        crowded = materialize(_shorten_routes(crowded, ["anchor", "tag"]))
         best = materialize(_best_routes(crowded))
         if best.where(~F.col("agreed")).isEmpty():
             routes = routes.union(best)
@@ -83,23 +92,40 @@ def _best_routes(members: DataFrame) -> DataFrame:
     )
 
 
-def _shorten_routes(members: DataFrame) -> DataFrame:
-    """Pass routes around the circles of each partition until none gets any shorter."""
+def _shorten_routes(members: DataFrame, whole: Sequence[str]) -> DataFrame:
+    """Pass routes around the circles of each chunk until none gets any shorter."""
 
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (frames := list(batches)):
-            return
-        part = pd.concat(frames)
+    def shorten(part: pd.DataFrame) -> pd.DataFrame:
         circle = part.groupby(["anchor", "tag"]).ngroup().to_numpy()
         node = pd.factorize(part["node"])[0]
         route, earlier = part["route"].to_numpy(), None
         while not np.array_equal(route, earlier):
             via_circle = _least_in_group(route, circle) + _ONE_HOP
             route, earlier = _least_in_group(np.minimum(route, via_circle), node), route
-        yield part.assign(route=route)
+        return part.assign(route=route)
+
+    return _map_chunks(members.repartition(*whole).sortWithinPartitions(*whole), shorten, whole)
+
+
+def _map_chunks(
+    table: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], whole: Sequence[str]
+) -> DataFrame:
+    """Apply ``work`` to chunks of each partition that keep runs of equal ``whole`` together."""
+    rows_per_chunk, keys = ROWS_PER_CHUNK, list(whole)
+
+    def by_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= rows_per_chunk:
+                chunk = pd.concat(held, ignore_index=True)
+                is_open = (chunk[keys] == chunk[keys].iloc[-1]).all(axis=1) & bool(keys)
+                held = [chunk[is_open]]
+                yield work(chunk[~is_open])
+        if held:
+            yield work(pd.concat(held))
 
-    members = members.select("anchor", "tag", "node", "route")
-    return members.mapInPandas(shorten, members.schema)
+    return table.mapInPandas(by_chunk, table.schema)
 
 
 def _least_in_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -114,19 +140,16 @@ def _is_stars(pointers: DataFrame) -> bool:
     return uses.groupBy("node").count().where(F.col("count") > 1).isEmpty()
 
 
-def _merge_in_partitions(pointers: DataFrame) -> DataFrame:
-    return pointers.mapInPandas(_point_to_smallest, pointers.schema)
+def _merge_in_chunks(pointers: DataFrame, whole: Sequence[str] = ()) -> DataFrame:
+    return _map_chunks(pointers, _point_to_smallest, whole)
 
 
-def _point_to_smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Point each node of a partition to the smallest one that it is connected with there."""
-    ends = [batch.to_numpy().ravel() for batch in batches]
-    if not ends:
-        return
-    codes, nodes = pd.factorize(np.concatenate(ends), sort=True)
+def _point_to_smallest(pointers: pd.DataFrame) -> pd.DataFrame:
+    """Point each node of a chunk to the smallest one that it is connected with there."""
+    codes, nodes = pd.factorize(pointers.to_numpy().ravel(), sort=True)
     own = np.arange(len(nodes))
     root = unite(own.copy(), codes[0::2], codes[1::2])
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})[root != own]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})[root != own]
 
 
 def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendsift.functions.columns import heaviest
 from spendsift.operators.expenses import dated
 from spendsift.operators.graphs import connected_components
+from spendsift.operators.ordering import number_rows
 from spendsift.operators.skew import salted_join
 from spendsift.schema import SOURCE
 from spendsift.sources.archives import csv_files
@@ -60,17 +61,17 @@ def overlap_groups(expenses: DataFrame) -> DataFrame:
         .agg(F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"))
         .where(F.col("first_file") != F.col("last_file"))
     )
-    node = F.to_json(F.array(*SOURCE)).alias("node")
     links = materialize(
         salted_join(shown, materialize(shared), TRANSACTION, ["source_file", "source_row"])
         .groupBy(*SOURCE, "first_file")
         .count()
     )
-    components = connected_components(
-        links.select(node, F.to_json(F.array("source_dir", "first_file")).alias("first"))
-    )
     files = links.groupBy(*SOURCE).agg(F.sum("count").alias("shared_expenses"))
-    members = materialize(files.select("*", node).join(components, "node"))
+    files = materialize(number_rows(files, SOURCE, name="node"))
+    firsts = files.select(*SOURCE, "node").toDF("source_dir", "first_file", "first")
+    numbered = salted_join(links, firsts, ["source_dir", "first_file"], ["source_file"])
+    components = connected_components(numbered.join(files, list(SOURCE)).select("node", "first"))
+    members = materialize(files.join(components, "node"))
     groups = members.groupBy("component").agg(
         F.min("source_file").alias("group_file"), F.count("*").alias("group_size")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendsift.catalog import all_queries
-from spendsift.operators import skew
+from spendsift.operators import graphs, skew
 from spendsift.operators.expenses import find_expenses
 from spendsift.operators.graphs import connected_components
 from spendsift.operators.ordering import SortedRows, number_rows, with_previous
@@ -95,7 +95,9 @@ def test_previous_rows_equal_those_of_a_window(lopsided):
     assert_same_rows(found.toDF("id", "before"), lopsided.select("id", lag))
 
 
-def test_components_of_long_chains_large_stars_and_random_links(spark):
+def test_components_of_long_chains_large_stars_and_random_links(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    monkeypatch.setattr(graphs, "ROWS_PER_CHUNK", 500)
     pick = random.Random(5)
     nodes = pick.sample(range(10**6), 9000)
     chain, star, loose = nodes[:3000], nodes[3000:6000], nodes[6000:]

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from spendsift.merchants import queries
+from spendsift.merchants.families import merchant_families
 from spendsift.merchants.payees import readable_payees
 from spendsift.merchants.similarity import similar_merchants
-from spendsift.operators import skew
+from spendsift.operators import graphs, skew
 from tests import by_hand
 from tests.helpers import (
     assert_same_rows,
@@ -48,6 +49,8 @@ def data(request, monkeypatch):
     if request.param == "misspelled_data":
         request.getfixturevalue("like_a_cluster")
         monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1)
+        monkeypatch.setattr(graphs, "ROWS_PER_CHUNK", 60)
+        request.getfixturevalue("settings")({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     return request.getfixturevalue(request.param)
 
 
@@ -88,6 +91,21 @@ def test_spread_categories(spark, data):
     assert_same_rows(queries.spread_categories(spark, data), expected)
 
 
+def test_very_long_names_are_linked_in_linear_time(spark):
+    name = invented_word(random.Random(8), 100_000)
+    names = [name, name[:70_000] + name[70_001:], name[:150_000], name[::-1]]
+    totals = spark.createDataFrame([(text, 1, 1) for text in names], ["merchant", "expenses", "spend"])
+    assert sorted(tuples(merchant_families(totals), "family_size")) == [(1,), (3,), (3,), (3,)]
+
+
+def test_routes_cross_a_component_that_is_larger_than_a_chunk(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "ROWS_PER_CHUNK", 3)
+    rows = [(node, 0, node + step) for node in (1, 2, 3, 4, 8) for step in (0, 1)]
+    circles = spark.createDataFrame(rows, ["anchor", "tag", "node"])
+    routes = graphs.nearest_origins(circles, spark.createDataFrame([(1,), (9,)], ["node"]))
+    assert_same_rows(routes, [(n, n - 1, 1) for n in range(1, 6)] + [(8, 1, 9), (9, 0, 9)])
+
+
 def test_similar_merchants(spark, data):
     expenses, _, known = merchants_of(data)
     grams = {name: by_hand.trigrams(name) for name in expenses}
@@ -142,6 +160,15 @@ def test_payees_are_recovered_from_each_banks_habits(spark):
     assert_same_rows(payees.select("source_dir", "description_clean", "payee"), expected)
 
 
+def test_names_cut_at_any_width_are_completed(spark):
+    pick = random.Random(9)
+    shops = [" ".join(invented_word(pick) for _ in range(words)).title() for words in range(20, 28)]
+    widths = (None, 30, 100)
+    rows = [{"source_dir": str(cut), "description": shop[:cut]} for cut in widths for shop in shops]
+    payees = readable_payees(statement_rows(spark, rows))
+    assert_same_rows(payees.select("payee"), list(zip(shops * len(widths))))
+
+
 def test_every_description_gets_one_payee(spark, data_dir):
     described = Counter(
         (row["source_dir"], row["description_clean"])
