@@ -28,8 +28,8 @@ _WORD_BOUND_NORMALIZERS = (
 )
 # Under those patterns and lower-casing, such a word is two units: its letters, and its marks.
 _PLAIN_WORD = r"^([a-z]+)([!#$%&*,.:;?]*)$"
-_CACHE_BYTES = 48 * 2**20
-_SLICE_BYTES = 8 * 2**20
+_CACHE_BYTES = 28 * 2**20
+_SLICE_BYTES = 2 * 2**20
 # New words are encoded this many to a string, each followed by a mark that shows where it ends.
 _WORDS_PER_STRING = 256
 _END_MARK = b" ` "
@@ -76,7 +76,7 @@ class TokenEncoder:
 
 
 class _WordCache:
-    """The ids of the words that a worker has met. It starts afresh when it is full."""
+    """The ids of the words that a worker has met. When full, it drops the later, rarer half."""
 
     def __init__(self, definition: str, dtype: np.dtype):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -88,13 +88,15 @@ class _WordCache:
         self.ids_of = partial(_ids_of, tokenizer, dtype=dtype)
         self._ids_of_units = partial(_ids_of, model_only, dtype=dtype)
         self._knows_plain_words = _knows_plain_words(json.loads(definition))
-        self._empty = pa.array([], pa.large_binary()), np.empty(0, dtype), np.empty(0, np.int64)
-        self._words, self._ids, self._sizes = self._empty
+        self._words = pa.chunked_array([], pa.large_binary())
+        self._ids, self._offsets = np.empty(0, dtype), np.zeros(1, np.int64)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` end to end, and the offsets of the words among them."""
-        if self._words.nbytes + self._ids.nbytes + self._sizes.nbytes > _CACHE_BYTES:
-            self._words, self._ids, self._sizes = self._empty
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            kept = len(self._words) // 2
+            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
+            self._ids = self._ids[: self._offsets[-1]]
         coded = words.dictionary_encode()
         distinct = coded.dictionary
         met_again = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
@@ -112,15 +114,18 @@ class _WordCache:
         entries[new] = self._add(distinct.take(new), distinct.take(new), self.ids_of)
 
         uses = coded.indices.to_numpy()
-        starts, sizes = offsets_of(self._sizes)[entries][uses], self._sizes[entries][uses]
-        return self._ids[ranges(starts, sizes)], offsets_of(sizes)
+        starts, ends = self._offsets[entries], self._offsets[entries + 1]
+        sizes = (ends - starts)[uses]
+        return self._ids[ranges(starts[uses], sizes)], offsets_of(sizes)
 
     def _add(
         self, words: pa.Array, texts: pa.Array, ids_of: Callable[[bytes], np.ndarray]
     ) -> np.ndarray:
         """Enter ``words`` with the ids of their ``texts``, and return their entries."""
+        if not len(words):
+            return np.empty(0, np.int64)
         texts, mark = texts.view(pa.large_binary()), ids_of(_END_MARK)
-        found = [(self._ids, self._sizes)]
+        found = [(self._ids, [len(self._ids)])]
         for start in range(0, len(texts), _WORDS_PER_STRING):
             some = texts.slice(start, _WORDS_PER_STRING).to_pylist()
             ids = ids_of(_END_MARK.join([*some, b""]))
@@ -130,8 +135,9 @@ class _WordCache:
             else:
                 # The mark is no single id, or a word holds that id too.
                 found.extend((own, [len(own)]) for own in map(ids_of, some))
-        self._ids, self._sizes = map(np.concatenate, zip(*found))
-        self._words = pa.concat_arrays([self._words, words])
+        self._ids, sizes = map(np.concatenate, zip(*found))
+        self._offsets = np.concatenate([self._offsets[:-1], np.cumsum(sizes)])
+        self._words = pa.chunked_array([*self._words.chunks, words])
         return np.arange(len(self._words) - len(words), len(self._words))
 
 
