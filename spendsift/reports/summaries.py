@@ -102,7 +102,8 @@ def detail_lines(labelled: DataFrame) -> DataFrame:
     Rows from raw exports show each cell under its column's own name only, so a file with just a
     ``Payee`` column has no ``description`` there.
     """
-    cells = {name: trim(present(name)) for name in ("debit", "amount") if name in labelled.columns}
+    untrimmed = ("details", "payee", "debit", "amount")
+    cells = {name: trim(present(name)) for name in untrimmed if name in labelled.columns}
     if "under_own_name" in labelled.columns:
         cells["description"] = F.col("description")
         cells = {name: F.when(F.col("under_own_name")[name], cell) for name, cell in cells.items()}
