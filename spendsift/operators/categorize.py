@@ -56,8 +56,8 @@ class Rulebook:
         Case is ignored, and a label that no pattern matches is its own group. Rules that fit one
         expression need no shuffle. More are applied to the distinct labels, a block at a time.
         """
-        if len(self._first_group_rules) <= GROUP_RULES_PER_PASS:
-            return rows.withColumn(name, F.coalesce(*_groups(self._first_group_rules, label), label))
+        if len(first := self._first_group_rules) <= GROUP_RULES_PER_PASS:
+            return rows.withColumn(name, F.coalesce(*_groups(first, label), label))
         rows = materialize(rows.drop(name))
         labels = rows.select(label).distinct().withColumn(name, F.lit(None).cast("string"))
         rules = self.group_rules.orderBy("rule_position").toLocalIterator()

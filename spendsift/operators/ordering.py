@@ -67,10 +67,9 @@ class SortedRows:
 
         Returns all rows twice: in order, ready to be written, and ``numbered``.
         """
-        cells = {name: F.col(name) for name in self._within} | dict(closing)
-        row = F.struct(
-            *(cells.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in self.rows.dtypes)
-        )
+        cells = dict.fromkeys(self._columns, F.lit(None))
+        cells |= {name: F.col(name) for name in self._within} | dict(closing)
+        row = F.struct(*(cells[name].cast(kind).alias(name) for name, kind in self.rows.dtypes))
         groups = self._pinned.groupBy(*self._within).agg(F.max("_place"), F.count("*"), row)
         ends = materialize(groups.drop(*self._within).toDF("_place", "_rows", "_closing"))
         (size,) = ends.agg(F.sum(F.octet_length(F.to_json("_closing")))).first()

@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spendsift.functions.columns import stack
 from spendsift.functions.money import MONEY_TOTAL, total
@@ -145,18 +146,22 @@ def report_enriched(
 def control_totals(written: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``report``: its ``records``, and their ``total_amount`` without the total lines."""
 
-    def totals_of(name: str, lines: DataFrame) -> DataFrame:
-        amount = F.lit(None)
-        for column in {"total_amount", "signed_amount"} & set(lines.columns):
-            counts = ~F.col("is_total") if "is_total" in lines.columns else F.lit(True)
-            amount = total(F.when(counts, F.col(column)))
-        return lines.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("records"),
-            amount.cast(MONEY_TOTAL).alias("total_amount"),
-        )
-
-    return stack(totals_of(name, lines) for name, lines in written.items())
+    def figures_of(name: str, lines: DataFrame) -> DataFrame:
+        # Columns go by position and type here, since detail tables may have any headers.
+        names, types = lines.columns, [field.dataType for field in lines.schema]
+        lines = lines.toDF(*map(str, range(len(names))))
+        counts = ~lines[names.index("is_total")] if "is_total" in names else F.lit(True)
+        amount = zero = F.lit(None)
+        for place in (place for place, kind in enumerate(types) if isinstance(kind, DecimalType)):
+            amount, zero = F.when(counts, lines[place]), F.lit(0)
+        # One more row keeps a report without lines in the result.
+        each = lines.select(F.lit(name), F.lit(1), amount.cast(MONEY_TOTAL))
+        return each.union(lines.sparkSession.range(0, 1, 1, 1).select(F.lit(name), "id", zero))
+
+    figures = stack(figures_of(*report).toDF("report", "n", "amount") for report in written.items())
+    return figures.groupBy("report").agg(
+        F.sum("n").alias("records"), F.sum("amount").cast(MONEY_TOTAL).alias("total_amount")
+    )
 
 
 def _expense_reports(
@@ -166,7 +171,7 @@ def _expense_reports(
     labelled = rulebook.categorize(find_numbered_expenses(rows, sources=sources))
     used = {"description_clean", "under_own_name", *summaries.DETAIL_COLUMNS, *audit.AUDITED}
     labelled = keep(labelled.select(*(name for name in labelled.columns if name in used)))
-    tallied = keep(summaries.tally(labelled))
+    tallied = _stored_tally(labelled, keep)
     details = summaries.group_details(
         summaries.detail_lines(labelled), tallied, order_by=["row_index"]
     )
@@ -195,13 +200,19 @@ def _enriched_reports(
     has_original = F.array_contains("headers_found", "CategoryOriginal")
     category = F.when(has_original, F.col("category_original")).otherwise(F.col("category"))
     rows = rows.withColumns(cells | {"category": category})
-    tallied = keep(summaries.tally(rows))
+    tallied = _stored_tally(rows, keep)
     columns = {header: name for name, header in headers.items()}
     label = columns.get("description") or columns.get("_description_clean")
     details = summaries.group_details(rows, tallied, list(headers), ENRICHED_ORDER, label)
     return _spending_reports(rows, tallied, replace(details, headers=headers))
 
 
+def _stored_tally(labelled: DataFrame, keep: Step) -> DataFrame:
+    tallied = keep(summaries.tally(labelled))
+    # If one task sufficed to write it, saying so spares every report on it all its shuffles.
+    return tallied.coalesce(1) if len(tallied.inputFiles()) == 1 else tallied
+
+
 def _spending_reports(lines: DataFrame, tallied: DataFrame, details: Report) -> dict[str, Report]:
     return {
         SUMMARY: summaries.merchant_summary(lines),

@@ -105,8 +105,8 @@ def detail_lines(labelled: DataFrame) -> DataFrame:
     untrimmed = ("details", "payee", "debit", "amount")
     cells = {name: trim(present(name)) for name in untrimmed if name in labelled.columns}
     if "under_own_name" in labelled.columns:
-        cells["description"] = F.col("description")
-        cells = {name: F.when(F.col("under_own_name")[name], cell) for name, cell in cells.items()}
+        for role in labelled.schema["under_own_name"].dataType.names:
+            cells[role] = F.when(F.col("under_own_name")[role], cells.get(role, F.col(role)))
     return labelled.withColumns(cells)
 
 
@@ -126,7 +126,7 @@ def group_details(
 
 
 def write_group_details(lines: DataFrame, path: str) -> DataFrame:
-    """Write the ``group_details`` and return them numbered, all from one sorted copy of the lines."""
+    """Write the ``group_details`` and return them numbered, from one sorted copy of the lines."""
     body = _with_slug(_detail_body(lines, DETAIL_COLUMNS, POSITION)).withColumns(
         {"signed_amount": F.col("signed_amount").cast(MONEY_TOTAL), "is_total": F.lit(False)}
     )

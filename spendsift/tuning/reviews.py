@@ -45,8 +45,8 @@ def rulebook_accuracy(
     line. The expenses are joined to their labels once, and all rulebooks match in the same pass.
     """
     reviewed = expenses.join(labels, "row_id").select("description", "spend", "label")
-    for number, rulebook in enumerate(rulebooks.values()):
-        reviewed = rulebook.keywords.with_winner(reviewed).withColumnRenamed("winner", f"by{number}")
+    for number, book in enumerate(rulebooks.values()):
+        reviewed = book.keywords.with_winner(reviewed).withColumnRenamed("winner", f"by{number}")
     outcomes = (
         F.struct(F.lit(name).alias("rulebook"), F.col(f"by{number}.category").alias("given"))
         for number, name in enumerate(rulebooks)

@@ -201,7 +201,7 @@ def test_statement_detail_tables(spark, data_dir, statements, report, tmp_path):
     position, lines = itemgetter("source_dir", "source_file", "source_row"), []
     for expense in sorted(spec_rows(table, "labelled"), key=position):
         cells = records[position(expense)[:2]][expense["source_row"] - 1]
-        dates = (by_hand.day(cells.get(name)) for name in ("posted_date", "transaction_date", "date"))
+        dates = map(by_hand.day, map(cells.get, ("posted_date", "transaction_date", "date")))
         texts = map(cells.get, ("description", "details", "payee", "memo", "debit", "amount"))
         rest = itemgetter("signed_amount", "category", "source_file", "source_dir")(expense)
         shown = (*dates, *(text and text.strip(by_hand.SPACE) for text in texts), *rest)
@@ -264,7 +264,8 @@ def test_enriched_detail_tables(spark, data_dir, enriched):
     for row in sorted(enriched, key=itemgetter("path", "number")):
         if row.get("CategoryGroup") is not None:
             cells = map(row.get, ("posted_date", "description", "memo", "amount"))
-            category, name = row.get("CategoryOriginal", row["Category"]), row["path"].split("/")[-1]
+            category = row.get("CategoryOriginal", row["Category"])
+            name = row["path"].rpartition("/")[2]
             lines.append((row["CategoryGroup"], row["amount"], (*cells, category, name)))
     label = "__GROUP_TOTAL__" if any("description" in row for row in enriched) else None
     expected = detail_tables(lines, lambda total: (None, label, None, total, None, None))

@@ -94,7 +94,7 @@ def test_spread_categories(spark, data):
 def test_very_long_names_are_linked_in_linear_time(spark):
     name = invented_word(random.Random(8), 100_000)
     names = [name, name[:70_000] + name[70_001:], name[:150_000], name[::-1]]
-    totals = spark.createDataFrame([(text, 1, 1) for text in names], ["merchant", "expenses", "spend"])
+    totals = spark.createDataFrame(zip(names, [1] * 4, [1] * 4), ["merchant", "expenses", "spend"])
     assert sorted(tuples(merchant_families(totals), "family_size")) == [(1,), (3,), (3,), (3,)]
 
 

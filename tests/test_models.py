@@ -157,7 +157,7 @@ def test_segments_are_a_settled_k_means_split(spark, data_dir, tmp_path):
 
 def test_a_poor_start_with_empty_segments_is_carried_on_until_it_settles(spark):
     values = np.linspace(0, 1, 40)[:, None] ** 3
-    points = spark.createDataFrame([(value, 1) for value in values.tolist()], ["profile", "accounts"])
+    points = spark.createDataFrame(zip(values.tolist(), [1] * 40), ["profile", "accounts"])
     segments = np.abs(values - np.ravel(settle(points, [[0.0], [7.0], [9.0]], 5))).argmin(axis=1)
     assert set(segments) == set(range(5))
     means = [values[segments == segment].mean() for segment in range(5)]
