@@ -277,9 +277,16 @@ def _guess_layouts(records: DataFrame) -> DataFrame:
 
 def _split_cells(records: DataFrame) -> DataFrame:
     """Add the ``raw`` cells, by another delimiter if only that one gives enough of them."""
-    record, delimiter = F.col("record"), F.col("delimiter")
-    enough = {name: occurrences(record, name) >= F.col("width") - 1 for name in DELIMITERS}
-    own_count = F.length(record) - F.length(F.replace(record, delimiter))
+    record, delimiter, bare = F.col("record"), F.col("delimiter"), F.col("bare")
+
+    def quoted_cell(_: str, quote: str) -> str:
+        inside = f"(?:[^{quote}]++|{quote}{quote})*+"
+        return f"(?<![^{_SEPARATORS}]){quote}{inside}{quote}(?![^{_SEPARATORS}])"
+
+    without_quoted_cells = F.regexp_replace(record, dialect_pattern(quoted_cell), "")
+    records = evaluate_once(records, bare=without_quoted_cells)
+    enough = {name: occurrences(bare, name) >= F.col("width") - 1 for name in DELIMITERS}
+    own_count = F.length(bare) - F.length(F.replace(bare, delimiter))
     other = F.when(
         own_count * 2 < F.col("width") - 1,
         F.coalesce(*(F.when(fits, name) for name, fits in enough.items())),

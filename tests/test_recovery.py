@@ -86,7 +86,7 @@ def test_tall_cells_and_records_without_money_survive_beside_broken_quotes(spark
         f'x,"{TALL_CELL}",-100': (TALL_CELL, "-100"),
         f'x,"{TALL_CELL}"': (TALL_CELL, None),
         'x,"OAK, LTD "EAST" SIDE",pending': ('OAK, LTD "EAST" SIDE', "pending"),
-        'x;"two\nlines";-3': ("two\nlines", "-3"),
+        'x;"two\nlines, and, commas";-3': ("two\nlines, and, commas", "-3"),
     }
     files = file_table(spark, {"a.csv": (HEADER + "\n".join(lines)).encode()})
     rows = recover_transactions(files).orderBy("source_row")
