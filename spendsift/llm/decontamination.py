@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.columns import evaluate_once
 from spendsift.llm.batches import Words, list_array, ranges, run_starts, split_words, text_udf
-from spendsift.llm.documents import SPANS, boxed, doc_id, document_key, unboxed, without_spans
+from spendsift.llm.documents import SPANS, doc_id, document_key, restored, set_aside, without_spans
 from spendsift.llm.fm_index import FmIndex
 from spendsift.llm.scratch import Scratch, keep
 
@@ -69,15 +69,15 @@ def remove_contamination(
     """
     settings = benchmark, window_words, shard_bytes, block_bytes
     text, n_hit = F.col("text"), F.col("found.n_hit")
-    rows = docs.select(document_key(), boxed(docs), text.cast("binary"))
+    rows = docs.select(document_key(), *set_aside(docs), text.cast("binary"))
     with Scratch(docs.sparkSession) as scratch:
-        hit = _search(rows.drop("others"), *settings).where(n_hit > 0)
+        hit = _search(rows.select("document", "text"), *settings).where(n_hit > 0)
         hit = hit.select("document", "found.spans", "text").dropDuplicates(["document"])
         cut = scratch.store(hit.withColumn("text", without_spans(text, F.col("spans"))))
         is_saved = ((n_hit == 0) & (F.col("found.n_words") > 0)).alias("is_saved")
         edits = keep(_search(cut, *settings).select("document", "spans", is_saved))
     kept = rows.join(edits, "document", "left").where(F.coalesce("is_saved", F.lit(True)))
-    return unboxed(kept, docs, without_spans(text, F.col("spans")).cast("string"))
+    return restored(kept, docs, without_spans(text, F.col("spans")).cast("string"))
 
 
 def _search(
@@ -100,7 +100,8 @@ def _search(
         search = text_udf(partial(_search_shard, block, window_words), _FOUND, shard_bytes)
         table = evaluate_once(table, more=search(F.col("text"), F.col("found.spans")))
         item_ids = F.coalesce(F.concat("found.item_ids", "more.item_ids"), "more.item_ids")
-        table = table.withColumn("found", F.col("more").withField("item_ids", item_ids)).drop("more")
+        found = F.col("more").withField("item_ids", item_ids)
+        table = table.withColumn("found", found).drop("more")
     return table
 
 

@@ -39,15 +39,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def boxed(docs: DataFrame) -> Column:
-    """All columns but ``text`` as one struct ``others``, where no working column can hit them."""
-    return F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("others")
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns but ``text`` under numbered names, where no working column can hit them."""
+    places = enumerate(docs.columns)
+    return [F.col(quoted(name)).alias(f"aside_{n}") for n, name in places if name != "text"]
 
 
-def unboxed(table: DataFrame, like: DataFrame, text: Column) -> DataFrame:
-    """Undo ``boxed``, giving the columns of ``like`` with a new text."""
-    columns = {name: F.col("others")[name] for name in like.columns} | {"text": text}
-    return table.select(*(column.alias(name) for name, column in columns.items()))
+def restored(table: DataFrame, like: DataFrame, text: Column) -> DataFrame:
+    """Undo ``set_aside``, giving the columns of ``like`` with a new text."""
+    columns = (text if name == "text" else f"aside_{n}" for n, name in enumerate(like.columns))
+    return table.select(*columns).toDF(*like.columns)
 
 
 def using(value: Column, expression: Callable[[Column], Column]) -> Column:
@@ -64,7 +65,7 @@ def without_spans(data: Column, spans: Column) -> Column:
     ends = F.array_append(spans["start"], F.length(data).cast("long"))
 
     def gaps(whole: Column) -> Column:
-        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+        return F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start))
 
-    kept = F.array_join(using(data, gaps), "").cast("binary")
+    kept = F.array_join(using(data, gaps).cast("array<string>"), "").cast("binary")
     return F.when(F.size(spans) > 0, kept).otherwise(data)

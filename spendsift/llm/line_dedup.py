@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import evaluate_once
-from spendsift.llm.documents import boxed, document_key, unboxed
+from spendsift.llm.documents import document_key, restored, set_aside
 from spendsift.llm.line_sketches import (
     LineSimilarity,
     bitmaps,
@@ -45,10 +45,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     return edited.select("document.doc_id", "text", "n_lines", "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+) -> DataFrame:
     """All rows and columns of ``docs``, with the texts that ``dedup_lines`` leaves."""
-    rows = docs.select(document_key(), boxed(docs), "text")
-    return unboxed(_edited(rows, _kept_lines(docs, similarity)), docs, F.col("text"))
+    rows = docs.select(document_key(), *set_aside(docs), "text")
+    return restored(_edited(rows, _kept_lines(docs, similarity)), docs, F.col("text"))
 
 
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -111,8 +113,8 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 def _followers(
     sharing: DataFrame, candidates: DataFrame, similarity: LineSimilarity, scratch: Scratch
 ) -> DataFrame:
-    """Each bucket's lines with its ``leader``: the one with most ``mates``, or else the shortest."""
-    lines = candidates.select("line_id", "signature", "mates", F.octet_length("line").alias("bytes"))
+    """Each bucket's lines with its ``leader``: the shortest of those with most ``mates``."""
+    lines = candidates.selectExpr("line_id", "signature", "mates", "octet_length(line) AS bytes")
     members = scratch.store(sharing.join(lines, "line_id"))
     standing = F.struct("mates", -F.col("bytes"), "line_id", "signature")
     leaders = members.groupBy("bucket").agg(F.max(standing).alias("best"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.columns import long_array
 from spendsift.llm.batches import text_udf
-from spendsift.llm.documents import boxed, document_key, unboxed
+from spendsift.llm.documents import document_key, restored, set_aside
 from spendsift.llm.scratch import Scratch, keep
 from spendsift.operators.graphs import connected_components, unite
 from spendsift.operators.skew import salted_join
@@ -54,8 +54,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest id."""
     firsts = _grouped(docs, shingle_words, max_distance, tile_size).select("first").distinct()
-    rows = docs.select(document_key(), boxed(docs), "text").dropDuplicates(["document"])
-    return unboxed(rows.join(firsts.toDF("document"), "document", "left_semi"), docs, F.col("text"))
+    rows = docs.select(document_key(), *set_aside(docs), "text").dropDuplicates(["document"])
+    survivors = rows.join(firsts.toDF("document"), "document", "left_semi")
+    return restored(survivors, docs, F.col("text"))
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:

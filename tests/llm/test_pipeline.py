@@ -76,11 +76,14 @@ def test_the_sequences_hold_exactly_what_was_kept(spark, planted):
     assert found == {n: corpus.plain_ids(text, 2) for n, text in (clean | repaired).items()}
 
 
-def test_lengths_follow_edited_texts(spark, tiny_data):
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.remove_repeated_lines, corpus_pipeline.decontaminate]
+)
+def test_lengths_follow_edited_texts(spark, tiny_data, stage):
     docs = queries.read_table(spark, tiny_data, "documents")
-    result = corpus_pipeline.decontaminate(spark, docs, tiny_data)
+    result = stage(spark, docs, tiny_data)
     assert result.dtypes == docs.dtypes
-    rows = tuples(result, "text", "n_chars")
+    rows = tuples(result.toArrow(), "text", "n_chars")
     assert all(len(text) == size for text, size in rows)
     assert set(rows) - set(tuples(docs, "text", "n_chars"))
 
