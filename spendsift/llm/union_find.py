@@ -37,8 +37,8 @@ def _smallest_targets(pointers: DataFrame) -> DataFrame:
 
 
 def _compress(pointers: DataFrame) -> DataFrame:
-    moved = with_root(pointers.toDF("node", "target"), _smallest_targets(pointers), "target", "node")
-    return moved.select("node", "root")
+    targets = pointers.toDF("node", "target")
+    return with_root(targets, _smallest_targets(pointers), "target", "node").select("node", "root")
 
 
 def _unite(pointers: DataFrame) -> DataFrame:

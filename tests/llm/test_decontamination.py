@@ -93,8 +93,8 @@ def test_hits_match_sliding_windows_whatever_the_shards_and_blocks(spark, plante
 
 
 def test_removal_leaves_no_window_and_spares_clean_rows(spark):
-    rows = [(1, "Keep é, red FOX! and this"), (2, "red fox"), (3, "red red fox fox"), (4, "fox red")]
-    docs = corpus.documents(spark, [*rows, (5, None), (None, "")])
+    rows = [(1, "Keep é, red FOX! and this"), (2, "red fox"), (3, "red red fox fox")]
+    docs = corpus.documents(spark, [*rows, (4, "fox red"), (5, None), (None, "")])
     result = remove_contamination(docs, corpus.table(spark, "benchmark", [(1, "red fox")]))
     expected = [(1, "Keep é, ! and this"), (4, "fox red"), (5, None), (None, "")]
     assert_same_rows(result.select("doc_id", "text"), expected)

@@ -20,7 +20,8 @@ def counted(text):
     lines = [line for line in (text or "").split("\n") if corpus.spaced_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    covered = {start + step for start in starts for step in range(3)}
     return (
         len(words),
         sum(map(len, words)),
@@ -58,7 +59,8 @@ def test_a_spam_host_loses_its_good_pages_but_a_small_host_is_shrunk(spark):
     kept = Counter(host for host, is_kept, _ in rows if is_kept)
     assert kept == {f"site{n}.example": 38 for n in range(30)} | {"small.example": 1, "": 2}
     rates = {host: rate for host, _, rate in rows}
-    assert 0.05 < rates["site0.example"] < rates["small.example"] < 0.5 < rates["spam.example"] < 0.9
+    assert 0.05 < rates["site0.example"] < rates["small.example"] < 0.5
+    assert 0.5 < rates["spam.example"] < 0.9
 
 
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):

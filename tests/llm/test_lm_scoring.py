@@ -67,7 +67,8 @@ def test_the_recursions_sum_over_all_segmentations(words):
     lattice = Lattice(pa.array(words), SMALL.branches, SMALL.piece_at)
     totals, uses = [], np.zeros(len(SMALL.pieces))
     for word in words:
-        paths = [(path, math.exp(SMALL.log_probs[path].sum())) for path in segmentations(b" " + word)]
+        spellings = segmentations(b" " + word)
+        paths = [(path, math.exp(SMALL.log_probs[path].sum())) for path in spellings]
         totals.append(sum(weight for _, weight in paths))
         for path, weight in paths:
             np.add.at(uses, path, 3 * weight / totals[-1])
@@ -79,8 +80,8 @@ def test_the_recursions_sum_over_all_segmentations(words):
 def test_scores_are_the_same_by_broadcast_and_by_join(spark, vocabulary, broadcast_bytes):
     rng = random.Random(12)
     rows = [(n, corpus.prose(rng)) for n in range(10)] + corpus.odd_rows(long_words=3000)
-    held_out = F.col("doc_id") % 2 == 1
-    found = score_likelihood(corpus.documents(spark, rows), vocabulary, held_out, 0, broadcast_bytes)
+    docs, held_out = corpus.documents(spark, rows), F.col("doc_id") % 2 == 1
+    found = score_likelihood(docs, vocabulary, held_out, 0, broadcast_bytes)
 
     baseline = list(plain_baseline(rows, lambda n: n is not None and n % 2 == 1))
     end_rate = (sum(not row[1] for row in baseline) + 0.5) / (baseline[0][4] + 1)

@@ -74,11 +74,13 @@ def test_every_id_lies_in_exactly_one_sequence(spark, rows, name):
 @pytest.mark.parametrize("cache_bytes", [0, 2**20])
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, monkeypatch, cache_bytes):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", cache_bytes)
-    rng, parts = random.Random(19), [*"aZ1'`.é \t\n\x0b\x1c\x85\xa0\u0301Σİ🛒", "'s", "<|endoftext|>"]
+    rng = random.Random(19)
+    parts = [*"aZ1'`.é \t\n\x0b\x1c\x85\xa0\u0301Σİ🛒", "'s", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)]
     batches = pa.table({"text": [text.encode() for text in texts]}).to_batches(20)
     found = [ids for _, ids, _ in encoder(spark).encode(iter(batches))]
-    assert np.concatenate(found).tolist() == [n for text in texts for n in corpus.plain_ids(text, 2)]
+    expected = [number for text in texts for number in corpus.plain_ids(text, 2)]
+    assert np.concatenate(found).tolist() == expected
 
 
 def test_sequence_ids_depend_on_the_seed_but_not_on_partitioning(spark, rows, settings):
