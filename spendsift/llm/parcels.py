@@ -17,7 +17,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from spendsift.llm.batches import offsets_of
-from spendsift.llm.planes import from_planes, to_planes
 
 # A passage is the bytes of a document from ``offset`` on.
 PASSAGES = "doc_id long, text_hash long, offset long, text binary"
@@ -76,28 +75,33 @@ def send_back(
 
 def pack(columns: np.ndarray) -> bytes:
     """Compress the byte planes in use of each column, or of its differences if it ascends."""
-    header, body = [len(columns)], []
+    values = np.array(columns, _LONG, order="C")
+    ascends = (values[:, 1:] >= values[:, :-1]).all(axis=1).tolist()
+    header, body = [len(values)], []
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    for column in columns.astype(_LONG, copy=False):
-        ascends = (column[1:] >= column[:-1]).all()
-        values = np.diff(column, prepend=0) if ascends else column
-        width = max(1, (int(values.view(np.uint64).max()).bit_length() + 7) // 8)
-        header.append(width | (_AS_DIFFERENCES if ascends else 0))
-        for plane in to_planes(values)[:width]:
-            body += compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    for column, as_differences in zip(values, ascends):
+        if as_differences:
+            column[1:] -= column[:-1]
+        width = max(1, (int(column.view(np.uint64).max()).bit_length() + 7) // 8)
+        header.append(width | _AS_DIFFERENCES * as_differences)
+        for byte in range(width):
+            body.append(compressor.compress(column.view(np.uint8)[byte::8].copy()))
+            body.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([bytes(header), *body, compressor.flush()])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The inverse of ``pack``."""
     header = parcel[1 : 1 + parcel[0]]
-    planes = zstandard.ZstdDecompressor().decompressobj().decompress(parcel[1 + len(header) :])
+    data = zstandard.ZstdDecompressor().decompressobj().decompress(parcel[1 + len(header) :])
     widths = [entry & ~_AS_DIFFERENCES for entry in header]
-    count = len(planes) // sum(widths)
-    columns = np.empty((len(header), count), _LONG)
-    for column, entry, (start, end) in zip(columns, header, pairwise(offsets_of(widths) * count)):
-        values = from_planes(planes[start:end].ljust(8 * count, b"\0"), _LONG, count)
-        column[:] = values.cumsum() if entry & _AS_DIFFERENCES else values
+    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), -1))
+    columns = np.zeros((len(header), len(data) // sum(widths)), _LONG)
+    for column, width, entry in zip(columns, widths, header):
+        for byte in range(width):
+            column.view(np.uint8)[byte::8] = next(planes)
+        if entry & _AS_DIFFERENCES:
+            column.cumsum(out=column)
     return columns
 
 

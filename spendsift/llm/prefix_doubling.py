@@ -29,6 +29,7 @@ from spendsift.llm.scratch import Scratch
 from spendsift.operators.ordering import number_rows
 
 _BYTES_IN_A_RANK = 7
+_BLOCKS_PER_RANGE = 2
 _MAX_KEY_RANGES = 2**19
 _SAMPLES_PER_RANGE = 32
 _UNIQUE = -1
@@ -78,14 +79,17 @@ def dense_ranks(keys: np.ndarray) -> np.ndarray:
     place_bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + place_bits < 64:
         # Sorting values is several times faster than sorting indices by them.
-        tagged = np.sort(keys << place_bits | np.arange(len(keys)))
-        order, in_order = tagged & (2**place_bits - 1), tagged >> place_bits
+        order = keys << place_bits
+        order |= np.arange(len(keys), dtype=np.uint32)
+        order.sort()
+        is_new = (order[1:] ^ order[:-1]) >= 2**place_bits
+        order &= 2**place_bits - 1
     else:
         order = np.argsort(keys)
-        in_order = keys[order]
-    ranks = np.zeros(len(keys), np.int64)
-    ranks[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1])
-    return ranks
+        is_new = np.diff(keys[order]) != 0
+    ranks = np.zeros(len(keys), np.uint32)
+    ranks[order[1:]] = np.cumsum(is_new, dtype=np.uint32)
+    return ranks.astype(np.int64)
 
 
 def pair_ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -113,7 +117,7 @@ class _Block:
 
     def local_names(self, widths: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The order within the block of each position's prefix, at the last two ``widths``."""
-        names = dense_ranks(leading_bytes(self.data, widths[0]))
+        names = dense_ranks(self._short_keys(widths[0]))
         for narrow, wide in pairwise(widths):
             shorter, shift = names, wide - narrow
             names = pair_ranks(shorter[: len(shorter) - shift], shorter[shift:])
@@ -125,6 +129,17 @@ class _Block:
         np.minimum.at(firsts, names, self.passages["doc_id"].to_numpy()[passages])
         return firsts
 
+    def _short_keys(self, width: int) -> np.ndarray:
+        """Numbers that sort like ``leading_bytes`` but are smaller, as few byte pairs occur."""
+        count = len(self.data) - width + 1
+        pairs = leading_bytes(self.data, 2)
+        numbers = np.cumsum(np.bincount(pairs) > 0) - 1
+        digits, keys = numbers[pairs], np.zeros(count, np.int64)
+        for start in range(0, width - 1, 2):
+            keys *= numbers[-1] + 1
+            keys += digits[start : start + count]
+        return keys << 8 | np.frombuffer(self.data, np.uint8)[width - 1 :]
+
 
 def _pair_up(
     widths: list[int],
@@ -208,7 +223,7 @@ def _later_windows(widths: list[int], passages: pa.Table, replies: pa.Table) ->
 def _splitters(blocks: DataFrame, window: int, block_bytes: int) -> list[bytes]:
     """Sorted windows, fewer than ``_MAX_KEY_RANGES``, that cut the suffixes into even ranges."""
     total = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
-    key_ranges = min(math.ceil(total / block_bytes), _MAX_KEY_RANGES)
+    key_ranges = min(math.ceil(total / (_BLOCKS_PER_RANGE * block_bytes)), _MAX_KEY_RANGES)
     if key_ranges < 2:
         return []
     stride = math.ceil(total / (key_ranges * _SAMPLES_PER_RANGE))

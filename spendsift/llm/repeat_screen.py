@@ -32,7 +32,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_PER_STEP = 2**15
 # Anchors get this many bits more than it takes to number the corpus's bytes.
 _SPARE_BITS = 8
-_BLOCKS_PER_RANGE = 2
+_BLOCKS_PER_RANGE = 4
 
 
 class _AnchorRuns(NamedTuple):
@@ -56,7 +56,8 @@ def possible_repeats(blocks: DataFrame, window: int, block_bytes: int) -> DataFr
             for part in (batch[rows] for rows in runs(batch["block"].to_numpy())):
                 found = _anchor_runs(part["text"], window, bits)
                 order = np.argsort(found.anchors)
-                anchors, ids = found.anchors[order], part["doc_id"].to_numpy()[found.passages[order]]
+                anchors = found.anchors[order]
+                ids = part["doc_id"].to_numpy()[found.passages[order]]
                 heads = run_starts(anchors)
                 is_shared = np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads)
                 anchors = np.repeat(anchors[heads], 1 + is_shared)
