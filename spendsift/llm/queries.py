@@ -121,8 +121,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_dir or new_folder(spark, "tokens")
     encoder = TokenEncoder(spark, vocabulary_file(TOKENIZER_FILE), end_id=1)
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
-    checksum = ids_crc32(F.col("token_ids"), encoder.dtype).alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", checksum)
+    return read_token_files(spark, folder).drop("token_ids")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ from spendsift.llm.batches import runs
 from spendsift.llm.documents import ids_and_bytes
 from spendsift.llm.planes import from_planes, to_planes
 from spendsift.llm.scratch import Scratch
-from spendsift.llm.tokens import TokenEncoder
+from spendsift.llm.tokens import TokenEncoder, crc32_of
 from spendsift.sources.file_access import FileSystems
 
 _WRITTEN = "doc_id long, n_tokens long, part int, file string, file_start long"
@@ -117,7 +117,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and packed ``token_ids`` of each document in ``folder``."""
+    """Each document's ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``token_ids``."""
     layout = read_format(spark, folder)
     planes_folder = storage.task_location(spark, f"{folder}/planes")
 
@@ -135,6 +135,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         "doc_id": batch["doc_id"][rows],
                         "start": batch["start"][rows],
                         "n_tokens": pa.array(map(len, ids), pa.int64()),
+                        "ids_crc32": pa.array(map(crc32_of, ids), pa.int64()),
                         "token_ids": pa.array([some.tobytes() for some in ids], pa.binary()),
                     }
                 )
@@ -143,7 +144,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stretches = index.repartition(tasks, "file", F.floor(F.col("file_start") / _TOKENS_PER_READ))
     return stretches.sortWithinPartitions("start").mapInArrow(
-        read_part, "doc_id long, start long, n_tokens long, token_ids binary"
+        read_part, "doc_id long, start long, n_tokens long, ids_crc32 long, token_ids binary"
     )
 
 

@@ -141,19 +141,23 @@ class _WordCache:
         return np.arange(len(self._words) - len(words), len(self._words))
 
 
+def crc32_of(ids: np.ndarray) -> int:
+    """The CRC-32 of ids as little-endian unsigned 32-bit integers, however they are stored."""
+    return zlib.crc32(ids.astype("<u4"))
+
+
 def ids_crc32(packed_ids: Column, dtype: np.dtype) -> Column:
-    """The CRC-32 of ids packed as ``dtype``, taken over little-endian unsigned 32-bit integers."""
+    """``crc32_of`` a column of ids packed as ``dtype``."""
 
     def checksums(values: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(value, dtype).astype("<u4") for value in values.to_pylist())
-        return pa.array(map(zlib.crc32, widened), pa.int64())
+        return pa.array([crc32_of(np.frombuffer(ids, dtype)) for ids in values.to_pylist()])
 
     return text_udf(checksums, "long")(packed_ids)
 
 
 def _ids_of(tokenizer: Tokenizer, text: bytes, dtype: np.dtype) -> np.ndarray:
-    (found,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-    return np.array(found.ids, dtype)
+    strings = [text.decode(errors="replace")]
+    return np.array(tokenizer.encode_batch_fast(strings, add_special_tokens=False)[0].ids, dtype)
 
 
 def _is_word_bound(definition: dict) -> bool:
