@@ -8,13 +8,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.columns import heaviest, text_array
 from spendsift.functions.text import merchant_name
 from spendsift.operators.cleaning import clean_text
 from spendsift.sinks.csv_reports import Report
+from spendsift.storage import new_version, newest_version
 from spendsift.tuning.reviews import latest_labels
 from spendsift.workspace import materialize
 
@@ -51,12 +52,13 @@ class CategoryModel:
 
     @classmethod
     def load(cls, path: str) -> CategoryModel:
-        """Read a model that ``save`` wrote."""
-        return cls(PipelineModel.load(path))
+        """Read the last model that ``save`` finished writing to ``path``."""
+        return cls(PipelineModel.load(newest_version(SparkSession.active(), path)))
 
     def save(self, path: str) -> None:
-        """Write the model, even an empty one, in place of any older one at ``path``."""
-        self._pipeline.write().overwrite().save(path)
+        """Add the model, even an empty one, to the folder ``path`` as its newest version."""
+        with new_version(SparkSession.active(), path) as folder:
+            self._pipeline.save(folder)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_category`` and its probability, ``confidence``, to cleaned rows."""

@@ -52,13 +52,13 @@ def statement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_overlap_repeats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Expenses without the repeats from overlapping exports, which go to an audit table."""
+    """Expenses without the repeats from overlapping exports, which go to a new audit table."""
     expenses = Dataset(spark, data_dir).expenses.select(
         "row_id", *SOURCE, "posted_date", "description_clean", "signed_amount"
     )
     kept, dropped = repeats.drop_overlap_repeats(expenses)
     folder = output_dir or new_folder(spark, "overlaps")
-    dropped.write.mode("overwrite").parquet(f"{folder}/dropped_expenses")
+    dropped.write.parquet(f"{folder}/dropped_expenses")
     return money_as_double(kept)
 
 

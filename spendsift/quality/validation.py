@@ -33,13 +33,12 @@ def quarantine(rows: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write each row to the accepted or to the quarantine table, and return the two.
 
     Both are written in one pass, as the partitions ``verdict=accepted`` and
-    ``verdict=quarantined`` of ``output_dir/checked_rows``.
+    ``verdict=quarantined`` of ``output_dir/checked_rows``, which must not exist yet.
     """
     verdict = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
     checked = with_reasons(rows).withColumn("verdict", verdict)
     path = f"{output_dir}/checked_rows"
-    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(path)
+    checked.write.partitionBy("verdict").parquet(path)
     stored = rows.sparkSession.read.schema(checked.schema).parquet(literal(path))
     accepted = stored.where(F.col("verdict") == "accepted").drop("verdict", "reasons")
     return accepted, stored.where(F.col("verdict") == "quarantined").drop("verdict")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +69,29 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
     file_system, path = hadoop_path(spark, location)
     if file_system.exists(path) or not file_system.rename(hadoop_path(spark, draft)[1], path):
         raise FileExistsError(location)
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a fresh path in ``folder``, which becomes its newest version if the block succeeds.
+
+    Nothing is deleted, so a failed write leaves the version before it in use.
+    """
+    name = uuid.uuid4().hex
+    yield f"{folder}/{name}"
+    publish_text(spark, _version_file(folder, _versions(spark, folder) + 1), name)
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The path that the last successful ``new_version`` of ``folder`` yielded."""
+    if not (number := _versions(spark, folder)):
+        raise FileNotFoundError(f"Nothing has been saved to {folder}.")
+    return f"{folder}/{read_text(spark, _version_file(folder, number))}"
+
+
+def _versions(spark: SparkSession, folder: str) -> int:
+    return next(n for n in count() if not exists(spark, _version_file(folder, n + 1)))
+
+
+def _version_file(folder: str, number: int) -> str:
+    return f"{folder}/version-{number}"

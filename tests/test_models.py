@@ -9,6 +9,7 @@ import pytest
 from spendsift.models import classifier, queries
 from spendsift.models.classifier import CategoryModel
 from spendsift.models.segments import settle
+from spendsift.storage import new_version
 from spendsift.tuning.reviews import latest_labels
 from tests.helpers import (
     NOON,
@@ -94,6 +95,18 @@ def test_an_empty_model_replaces_a_saved_one(spark, tmp_path):
     assert tuples(predicted, "predicted_category") == [(None,)]
 
 
+def test_saving_deletes_nothing_and_a_failed_save_leaves_the_last_model(spark, tmp_path):
+    rows, folder = examples(spark, [("Oak Vet", None, "Pets")]), str(tmp_path)
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileNotFoundError):
+        CategoryModel.load(folder)
+    CategoryModel.fit(rows).save(folder)
+    with pytest.raises(OSError, match="disk full"), new_version(spark, folder):
+        raise OSError("disk full")
+    assert tuples(CategoryModel.load(folder).predict(rows), "predicted_category") == [("Pets",)]
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_backtest_without_training_rows(spark, tmp_path):
     tested = queries.category_model_backtest(spark, reviewed_dataset(tmp_path, [("x", LATER, "A")]))
     assert tuples(tested) == [(1, "A", None, False)]

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from spendsift import cli
 from spendsift.dataset import Dataset
@@ -247,6 +248,15 @@ def test_one_folders_report_can_be_read_alone(spark, odd_data, tmp_path):
     )
 
 
+def test_quarantine_does_not_replace_an_existing_folder(spark, odd_data, tmp_path):
+    earlier = tmp_path / "checked_rows" / "notes.txt"
+    earlier.parent.mkdir()
+    earlier.write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        quarantine(Dataset(spark, odd_data).rows, str(tmp_path))
+    assert earlier.read_text() == "keep"
+
+
 def test_every_row_is_accepted_or_quarantined_unchanged(spark, odd_data, tmp_path):
     rows = Dataset(spark, odd_data).rows
     accepted, quarantined = quarantine(rows, f"{tmp_path}/out [1]")
