@@ -17,7 +17,7 @@ from spendsift.operators.categorize import Rulebook
 from spendsift.operators.expenses import find_expenses
 from spendsift.operators.ordering import number_rows
 from spendsift.reports.summaries import folder_summaries
-from spendsift.storage import literal, read_text, write_text
+from spendsift.storage import literal, new_version, newest_version, read_text, write_text
 
 BUCKETS = 16
 _LAYOUT_FILE = "_layout.json"
@@ -26,7 +26,7 @@ _LAYOUT_FILE = "_layout.json"
 def write_folder_reports(
     rows: DataFrame, rulebook: Rulebook, output_dir: str, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Write every folder's numbered summary, replacing earlier ones, and return them as stored.
+    """Write every folder's numbered summary as the newest version, and return them as stored.
 
     Choose ``buckets`` so that each holds a few gigabytes at most.
     """
@@ -35,10 +35,10 @@ def write_folder_reports(
     bucketed = report.lines.withColumn("bucket", _bucket(F.col("source_dir"), buckets))
     lines = number_rows(bucketed, report.order_by, ["bucket", "source_dir"])
     in_order = lines.sortWithinPartitions("bucket", "source_dir", "line_no")
-    writer = in_order.write.partitionBy("bucket")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     layout = {"buckets": buckets, "schema": lines.schema.jsonValue()}
-    write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(layout))
+    with new_version(spark, path) as folder:
+        in_order.write.partitionBy("bucket").parquet(folder)
+        write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
     return read_folder_reports(spark, output_dir)
 
 
@@ -46,7 +46,7 @@ def read_folder_reports(
     spark: SparkSession, output_dir: str, source_dir: str | None = None
 ) -> DataFrame:
     """One folder's stored summary in line order, or by default those of all folders."""
-    path = _table_path(output_dir)
+    path = newest_version(spark, _table_path(output_dir))
     layout = json.loads(read_text(spark, f"{path}/{_LAYOUT_FILE}"))
     lines = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(literal(path))
     if source_dir is not None:

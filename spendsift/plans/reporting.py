@@ -1,7 +1,7 @@
 """The three jobs that write a set of reports: from raw exports, raw rows or categorized files.
 
-Each report is a folder of CSV files in ``output_dir``. A rerun replaces these folders and
-touches nothing else. ``run_status.json`` says whether the last run finished, or why it failed.
+Each report is a folder of CSV files in ``output_dir``. A rerun supersedes it with a new version and
+deletes nothing. ``run_status.json`` says whether the last run finished, or why it failed.
 """
 
 from __future__ import annotations

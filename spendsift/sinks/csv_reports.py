@@ -1,4 +1,8 @@
-"""Reports as folders of CSV files, whose lines read in report order from part to part."""
+"""Reports as folders of CSV files, whose lines read in report order from part to part.
+
+Each write is a new version of its folder. It takes the place of the one before only once it is
+complete, and deletes nothing.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.columns import ColumnOrName, quoted
 from spendsift.operators.ordering import SortedRows, number_rows
-from spendsift.storage import allows_any_letter, literal
+from spendsift.storage import allows_any_letter, literal, new_version, newest_version
 from spendsift.workspace import run_together, session_setting
 
 SPLIT_COLUMN = "group_slug"
@@ -61,7 +65,7 @@ class Report:
         return number_rows(self.lines, self.order_by, self.sections)
 
     def write(self, path: str) -> None:
-        """Write the report, replacing an earlier one at ``path``."""
+        """Write the report as the newest version of ``path``."""
         lines, order = self._with_folders(self.lines, path), [*self.sections, *self.order_by]
         if self.places is None:
             return self._save(lines.orderBy(*order), path)
@@ -81,10 +85,11 @@ class Report:
         return in_order.numbered()
 
     def read_back(self, path: str) -> DataFrame:
-        """The lines as they stand in the files at ``path``, under their ``headers``."""
-        schema = self._with_folders(self.lines, path).schema
-        reader = self.lines.sparkSession.read.schema(schema).options(**_DIALECT)
-        lines = reader.csv(literal(path), multiLine=True, nullValue=_NULL_MARKER)
+        """The lines as they stand in the newest version of ``path``, under their ``headers``."""
+        spark, schema = self.lines.sparkSession, self._with_folders(self.lines, path).schema
+        reader = spark.read.schema(schema).options(**_DIALECT)
+        files = literal(newest_version(spark, path))
+        lines = reader.csv(files, multiLine=True, nullValue=_NULL_MARKER)
         if self._split_by:
             lines = lines.withColumn(SPLIT_COLUMN, F.col(_WHOLE_SLUG))
         return self._headed(lines.select(*map(quoted, self.lines.columns)))
@@ -106,14 +111,15 @@ class Report:
         return lines.toDF(*(names.get(name, name) for name in lines.columns))
 
     def _save(self, lines: DataFrame, path: str) -> None:
-        lines = self._headed(lines)
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer = writer.partitionBy(self._split_by).options(**_DIALECT)
-        if len({name.lower() for name in lines.columns}) == len(lines.columns):
-            return writer.csv(path)
-        # By default the writer rejects headers that differ only in letter case.
-        with session_setting(lines.sparkSession, "spark.sql.caseSensitive", "true"):
-            return writer.csv(path)
+        spark, lines = lines.sparkSession, self._headed(lines)
+        writer = lines.write.partitionBy(self._split_by).options(**_DIALECT)
+        with new_version(spark, path) as folder:
+            if len({name.lower() for name in lines.columns}) == len(lines.columns):
+                writer.csv(folder)
+            else:
+                # By default the writer rejects headers that differ only in letter case.
+                with session_setting(spark, "spark.sql.caseSensitive", "true"):
+                    writer.csv(folder)
 
 
 def write_reports(reports: Mapping[str, Report], output_dir: str) -> None:
@@ -124,7 +130,7 @@ def write_reports(reports: Mapping[str, Report], output_dir: str) -> None:
 
 
 def write_wide_table(table: DataFrame, path: str) -> None:
-    """Write a table of few rows as one file, ordered by its first column.
+    """Write a table of few rows as one file, ordered by its first column, in a new version.
 
     The header goes out as an ordinary line, because Spark's writer rejects column names that
     differ only in letter case.
@@ -133,8 +139,9 @@ def write_wide_table(table: DataFrame, path: str) -> None:
     header = table.sparkSession.range(1).select(F.lit(0).alias("part"), *map(F.lit, table.columns))
     body = table.toDF(*places).selectExpr("1 AS part", *(f"string({name})" for name in places))
     lines = header.union(body).toDF("part", *places).repartition(1)
-    writer = lines.sortWithinPartitions("part", places[0]).drop("part").write.mode("overwrite")
-    writer.options(**{**_DIALECT, "header": False}).csv(path)
+    writer = lines.sortWithinPartitions("part", places[0]).drop("part").write
+    with new_version(table.sparkSession, path) as folder:
+        writer.options(**{**_DIALECT, "header": False}).csv(folder)
 
 
 def _folder_name(slug: Column, any_letter: bool) -> Column:

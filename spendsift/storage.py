@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import count
 
 from pyspark.sql import SparkSession
@@ -75,9 +76,10 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a fresh path in ``folder``, which becomes its newest version if the block succeeds.
 
-    Nothing is deleted, so a failed write leaves the version before it in use.
+    The file ``version-N`` with the highest number names that path. Nothing is deleted, so a failed
+    write leaves the version before it in use.
     """
-    name = uuid.uuid4().hex
+    name = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     yield f"{folder}/{name}"
     publish_text(spark, _version_file(folder, _versions(spark, folder) + 1), name)
 

@@ -105,10 +105,16 @@ def write_files(folder, contents):
         path.write_bytes(data)
 
 
+def current(folder):
+    """The newest version of a written report, or the folder itself if it has no versions."""
+    pointers = {int(path.name.split("-")[1]): path for path in Path(folder).glob("version-*")}
+    return Path(folder, pointers[max(pointers)].read_text() if pointers else "")
+
+
 def csv_lines(folder, as_dicts=True):
     """The lines of a written report, part by part, as any CSV reader sees them."""
     lines = []
-    for part in sorted(Path(folder).rglob("part-*.csv")):
+    for part in sorted(current(folder).rglob("part-*.csv")):
         with part.open(encoding="utf-8", newline="") as file:
             lines += csv.DictReader(file) if as_dicts else csv.reader(file)
     return lines

@@ -13,12 +13,13 @@ from spendsift.plans.folder_reports import read_folder_reports, write_folder_rep
 from spendsift.quality import queries as quality
 from spendsift.quality.validation import quarantine
 from spendsift.reports import queries
-from spendsift.sinks.csv_reports import Report
+from spendsift.sinks.csv_reports import Report, write_wide_table
 from spendsift.sources.archives import TableArchive
 from tests.helpers import (
     KEYWORD_RULES,
     assert_same_rows,
     csv_lines,
+    current,
     file_table,
     rulebook,
     spec_rows,
@@ -111,14 +112,14 @@ def test_main_job_writes_every_report_in_order(spark, tmp_path, settings):
         ("negative.csv", 3, -44.5),
         ("positive.csv", 2, -203),
     ]
-    details = out / "group_detail_tables" / "group_slug=Trips"
+    details = current(out / "group_detail_tables") / "group_slug=Trips"
     assert columns(details, "posted_date", "description", "signed_amount") == [
         ("2024-01-11", "ESPRESSO BAR", -3),
         ("2024-02-12", "GRAND HOTEL", -200),
         ("", "__GROUP_TOTAL__", -203),
     ]
     assert "credit" not in csv_lines(details)[0]
-    household = out / "group_category_summaries" / "group_slug=Household"
+    household = current(out / "group_category_summaries") / "group_slug=Household"
     assert columns(household, "category", "count") == [
         ("Coffee", 2),
         ("Dining", 2),
@@ -140,10 +141,36 @@ def test_a_rerun_replaces_its_reports_and_never_reads_them(spark, tmp_path, sett
         written = reporting.report_statements(spark, [tmp_path], str(tmp_path), book)
         assert written["load_report"].count() == 3
     assert columns(tmp_path / "merchant_summary", "count", "total_amount")[-1] == SUMMARY[-1][3:]
-    assert not (tmp_path / "group_detail_tables" / "group_slug=Before").exists()
+    groups = {path.name for path in current(tmp_path / "group_detail_tables").iterdir()}
+    assert "group_slug=After" in groups and "group_slug=Before" not in groups
     assert (tmp_path / "notes.txt").read_bytes() == b"mine"
 
 
+def test_writing_a_report_deletes_nothing_in_its_folder(spark, tmp_path):
+    folder = tmp_path / "folder_summaries"
+    write_files(folder, {"notes.txt": b"mine"})
+    rows = statement_rows(spark, [{"source_dir": "a"}])
+    for write in (
+        lambda: Report(spark.range(2), ["id"]).write(str(folder)),
+        lambda: write_wide_table(spark.range(2), str(folder)),
+        lambda: write_folder_reports(rows, rulebook(spark), str(tmp_path)),
+    ):
+        before = snapshot(folder)
+        write()
+        assert before.items() < snapshot(folder).items()
+
+
+def test_a_failed_write_leaves_the_last_report_in_use(spark, tmp_path):
+    first, second = Report(spark.range(2), ["id"]), Report(spark.range(5, 6), ["id"])
+    first.write(str(tmp_path))
+    failing = spark.range(1).selectExpr("id", "string(raise_error('disk full')) AS note")
+    with pytest.raises(Exception, match="disk full"):
+        Report(failing, ["id"]).write(str(tmp_path))
+    assert_same_rows(first.read_back(str(tmp_path)), [(0,), (1,)])
+    second.write(str(tmp_path))
+    assert_same_rows(second.read_back(str(tmp_path)), [(5,)])
+
+
 def test_a_folder_that_is_only_named_like_a_report_is_not_replaced(spark, tmp_path):
     write_files(tmp_path / "source_totals", STATEMENTS)
     before = snapshot(tmp_path)
@@ -197,7 +224,7 @@ def test_group_files_hold_the_returned_lines_in_order(
     written = columns(tmp_path / name, "category_group", amount)
     expected = tuples(lines.orderBy("category_group", "line_no"), "category_group", amount)
     assert sorted(written, key=lambda line: line[0]) == expected
-    shared_folder = columns(tmp_path / name / "group_slug=A_B", "category_group")
+    shared_folder = columns(current(tmp_path / name) / "group_slug=A_B", "category_group")
     assert set(shared_folder) == {("A B",), ("A/B",)}
 
 
@@ -337,7 +364,8 @@ def test_command_line(spark, tmp_path, capsys):
     options = [f"{tmp_path}/inbox", "--keyword-rules", f"{tmp_path}/rules.csv", "--output"]
     cli.main(["statements", *options, f"{tmp_path}/reports"])
     assert "-1296.3500" in capsys.readouterr().out
-    assert len(csv_lines(tmp_path / "reports" / "group_detail_tables" / "group_slug=Travel")) == 3
+    details = current(tmp_path / "reports" / "group_detail_tables")
+    assert len(csv_lines(details / "group_slug=Travel")) == 3
     cli.main(["load", *options, f"{tmp_path}/stored"])
     assert "|loaded|3" in capsys.readouterr().out
 
