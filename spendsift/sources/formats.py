@@ -35,14 +35,19 @@ _TITLE = f"{_MARK}*+".join("table ") + rf"{_FILLER}[^\r\n]++"
 _PREAMBLE = rf"(?iU)\A(?:{_FILLER}(?:{_TITLE})?+(?:{LINE_BREAK}|\z))*+"
 
 
-def record_pattern(delimiter: str, quote: str) -> str:
-    """A regular expression for one record without its line ending, for Java and for Python.
+def cell_pattern(delimiter: str, quote: str) -> str:
+    """A regular expression for one cell with its quotes, for Java and for Python.
 
     A cell that starts with the quote runs to its closing quote or to the end of the text.
     """
     delimiter = re.escape(delimiter)
-    cell = rf"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}?+)?+[^{delimiter}\r\n]*+"
-    return f"{cell}(?:{delimiter}{cell})*+"
+    return rf"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}?+)?+[^{delimiter}\r\n]*+"
+
+
+def record_pattern(delimiter: str, quote: str) -> str:
+    """A regular expression for one record without its line ending, for Java and for Python."""
+    cell = cell_pattern(delimiter, quote)
+    return f"{cell}(?:{re.escape(delimiter)}{cell})*+"
 
 
 def dialect_pattern(build: Callable[[str, str], str] = record_pattern) -> Column:

@@ -7,8 +7,7 @@ and has been read by one task anyway, stay in that task.
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -16,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from spendsift.functions.columns import evaluate_once
-from spendsift.sources.formats import LINE_BREAK, dialect_pattern
+from spendsift.sources.formats import LINE_BREAK, cell_pattern, dialect_pattern, record_pattern
 from spendsift.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -28,8 +26,6 @@ Step = Callable[[DataFrame], DataFrame]
 LARGE_FILE_BYTES = 8 * 2**20
 # A generous length for a statement line; it turns a piece size into a number of records.
 _BYTES_PER_RECORD = 400
-# Cells take ten times the room as Python objects, so they move into Arrow at this interval.
-_TEXT_PER_CONVERSION = 2**17
 
 
 class OpenFiles(NamedTuple):
@@ -97,25 +93,42 @@ def tokenize(pieces: DataFrame) -> DataFrame:
 
 
 def split_records(text: Column) -> Column:
-    """The text's records, each an array of unquoted cells, in the row's own dialect."""
-    read_csv = F.arrow_udf(_read_csv, ArrayType(ArrayType(StringType())))
-    return read_csv(text, F.col("delimiter"), F.col("quote_char"))
+    """The text's records, each an array of unquoted cells, in the row's own dialect.
 
-
-def _read_csv(texts: pa.Array, delimiters: pa.Array, quotes: pa.Array) -> pa.Array:
+    It reads as Python's ``csv`` module does: an empty line has no cells, and what follows a closing
+    quote stays in the cell. A null text has no records.
+    """
     # ``from_csv`` cannot do this: it needs a constant dialect and width, and reads one record.
-    csv.field_size_limit(2**31 - 1)
-    of_records = pa.list_(pa.list_(pa.string()))
-    done, files, size = [], [], 0
-    rows = zip(texts.fill_null("").to_pylist(), delimiters.to_pylist(), quotes.to_pylist())
-    for text, delimiter, quote in rows:
-        lines = io.StringIO(text, newline="")
-        files.append(list(csv.reader(lines, delimiter=delimiter, quotechar=quote)))
-        size += len(text)
-        if size > _TEXT_PER_CONVERSION:
-            done.append(pa.array(files, of_records))
-            files, size = [], 0
-    return pa.concat_arrays([*done, pa.array(files, of_records)])
+    records = F.regexp_extract_all(F.coalesce(text, F.lit("")), dialect_pattern(_next_record), 1)
+    return F.transform(records, _split_cells)
+
+
+def _next_record(delimiter: str, quote: str) -> str:
+    without_quotes = rf"[^{quote}\r\n]*+"
+    return rf"(?!\z)({without_quotes}|{record_pattern(delimiter, quote)})(?:{LINE_BREAK}|\z)"
+
+
+def _split_cells(record: Column) -> Column:
+    delimiter, quote = F.col("delimiter"), F.col("quote_char")
+    after_delimiter = dialect_pattern(lambda d, q: f"{re.escape(d)}({cell_pattern(d, q)})")
+    with_quotes = F.regexp_extract_all(F.concat(delimiter, record), after_delimiter, 1)
+    return (
+        F.when(record == "", F.array())
+        .when(record.contains(quote), F.transform(with_quotes, _unquote))
+        .otherwise(F.split(record, F.concat(F.lit("\\"), delimiter)))
+    )
+
+
+def _unquote(cell: Column) -> Column:
+    quote = F.col("quote_char")
+    # Each match drops one quote: the opening one, the first of a pair, or the closing one.
+    marks = dialect_pattern(lambda _, q: rf"(?s)\A{q}([^{q}]*+)|\G{q}({q}[^{q}]*+|.*+)")
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return (
+        F.when(~cell.startswith(quote), cell)
+        .when(cell.endswith(quote) & ~inner.contains(quote), inner)
+        .otherwise(F.regexp_replace(cell, marks, F.lit("$1$2")))
+    )
 
 
 def _explode(pieces: DataFrame) -> DataFrame:
