@@ -27,4 +27,8 @@ def folders_above(path: ColumnOrName) -> Column:
     """Every folder that holds the path, at any depth: ``a/b/c.csv`` gives ``a`` and ``a/b``."""
     parts = F.split(path, "/")
     folders = F.slice(parts, 1, F.size(parts) - 1)
-    return F.transform(folders, lambda _, depth: F.array_join(F.slice(parts, 1, depth + 1), "/"))
+
+    def down_to(_: Column, depth: Column) -> Column:
+        return F.call_function("substring_index", as_column(path), F.lit("/"), depth + 1)
+
+    return F.transform(folders, down_to)

@@ -112,6 +112,27 @@ class SortedRows:
         return self._pinned.select("*", run).join(carries, "_run", "left")
 
 
+class _WrittenRows(SortedRows):
+    """Sorted rows read back from files that cannot be split. Each file counts as a partition."""
+
+    def __init__(self, table: DataFrame, within: Sequence[str]):
+        self._columns = table.columns
+        self._within = list(within)
+        file = table.metadataColumn("_metadata")["file_name"]
+        places = {"_part": file, "_place": F.monotonically_increasing_id()}
+        self._pinned = pin(table.withColumns(places))
+
+    def _runs_of_group(self):
+        """The window over a group's files, named ``part-<task>-<job>.c<count>``, as written."""
+        task = F.split("_part", "-")[1].cast("int")
+        return Window.partitionBy(*self._within).orderBy(task, F.length("_part"), "_part")
+
+
+def number_as_written(lines: DataFrame, within: Sequence[str], name: str = "line_no") -> DataFrame:
+    """``number_rows`` for the groups of a report that was read back, without sorting it again."""
+    return _WrittenRows(lines, within).numbered(name)
+
+
 def number_rows(
     table: DataFrame,
     order_by: Sequence[ColumnOrName],

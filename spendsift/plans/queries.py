@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendsift.dataset import Dataset
 from spendsift.functions.money import money_as_double
-from spendsift.operators.ordering import number_rows
+from spendsift.operators.ordering import number_as_written, number_rows
 from spendsift.plans import reporting
 from spendsift.plans.archive_load import ExpenseArchive
 from spendsift.plans.folder_reports import BUCKETS, write_folder_reports
@@ -49,7 +49,7 @@ def statement_detail_tables(
     """Turn the requested raw exports into all reports; returns each group's lines as written."""
     data, folder = Dataset(spark, data_dir), output_dir or new_folder(spark, "reports")
     written = reporting.report_archive(data.requested_statements, folder, data.rulebook)
-    return _numbered_details(written[reporting.DETAILS], ["row_index"], DETAIL_COLUMNS)
+    return _numbered_details(written[reporting.DETAILS], DETAIL_COLUMNS)
 
 
 def rows_to_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def enriched_detail_tables(
     lines = written[reporting.DETAILS].withColumnsRenamed(_ENRICHED_DETAILS)
     shown = list(_ENRICHED_DETAILS.values())
     absent = {name: F.lit(None).cast("string") for name in shown if name not in lines.columns}
-    return _numbered_details(lines.withColumns(absent), reporting.ENRICHED_ORDER, shown)
+    return _numbered_details(lines.withColumns(absent), shown)
 
 
 def enriched_flat_report(
@@ -157,7 +157,7 @@ def recategorize_stored_expenses(
     return money_as_double(history.relabel(data.draft_rulebook))
 
 
-def _numbered_details(lines: DataFrame, order_by: Sequence[str], shown: Sequence[str]) -> DataFrame:
+def _numbered_details(lines: DataFrame, shown: Sequence[str]) -> DataFrame:
     group = ["category_group", "group_slug"]
-    numbered = number_rows(lines, ["is_total", *order_by], group)
+    numbered = number_as_written(lines, group)
     return money_as_double(numbered.select(*group, "line_no", "is_total", *shown))

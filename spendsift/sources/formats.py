@@ -145,7 +145,9 @@ def _quote_char(text: Column, delimiter: Column) -> Column:
     """The quote character that more often starts a line or follows the delimiter."""
     double, single = QUOTES
     sample = F.substring(text, 1, QUOTE_SAMPLE)
+    # Counting is costly, and in most files no single quote stands where a cell could start.
+    sample = F.when(sample.rlike(rf"{single}(?<![^{''.join(DELIMITERS)}\r\n]{single})"), sample)
     start = F.lit("\n")
     marked = F.concat(start, F.replace(F.replace(sample, delimiter, start), F.lit("\r"), start))
     single_wins = occurrences(marked, "\n" + single) > occurrences(marked, "\n" + double)
-    return F.when(sample.contains(single) & single_wins, single).otherwise(double)
+    return F.when(single_wins, single).otherwise(double)

@@ -179,8 +179,9 @@ def _scan(files: OpenFiles) -> DataFrame:
         kept = F.when(F.col("status") == LOADED, F.filter("records", _is_transaction))
         names = F.col("header_names")
         by_name = (place_of(names, name).alias(name) for name in (*SIDE_COLUMNS, *SHOWN_ROLES))
-        return judge_header(pieces).select(
+        return with_lineage(judge_header(pieces)).select(
             "file_path",
+            *SOURCE,
             "piece",
             "status",
             "error",
@@ -199,7 +200,7 @@ def _scan(files: OpenFiles) -> DataFrame:
 
 
 def _rows(scanned: DataFrame) -> DataFrame:
-    return with_lineage(scanned.where(F.col("source_row").isNotNull())).drop("status", "error")
+    return scanned.where(F.col("source_row").isNotNull()).drop("status", "error")
 
 
 def _report(requested: DataFrame, scanned: DataFrame) -> DataFrame:
