@@ -66,6 +66,11 @@ class Rulebook:
         grouped = salted_join(rows, labels, [label], rows.columns, "left")
         return grouped.select(*rows.columns, F.coalesce(name, label).alias(name))
 
+    @property
+    def keeps_order(self) -> bool:
+        """Whether ``categorize`` leaves each row in its place. Very large rulebooks are joined."""
+        return self.keywords.is_broadcast and len(self._first_group_rules) <= GROUP_RULES_PER_PASS
+
     @property
     def group_names(self) -> list[str]:
         """The distinct groups that the group rules name, sorted."""

@@ -24,12 +24,16 @@ def find_expenses(
 
 
 def find_numbered_expenses(
-    rows: DataFrame, ratio: int = signs.POSITIVES_PER_NEGATIVE, sources: DataFrame | None = None
+    rows: DataFrame,
+    ratio: int = signs.POSITIVES_PER_NEGATIVE,
+    sources: DataFrame | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
     """``find_expenses`` with ``row_index``: 0, 1, ... by folder, file and position.
 
     The vote also counts each slice's expenses, so only the slices are sorted across the cluster.
-    Rows are numbered within their slice, in the partitions that the join already made.
+    Rows are numbered within their slice, in the partitions that the join already made. With
+    ``in_order`` those follow ``row_index``, which takes one more scan of the rows to sample them.
     """
     counted = signs.vote_by_slice(rows, *signs.spending_under_each_mode(), ratio=ratio).select(
         *signs.SLICE, "sign_mode", signs.figure_for_mode("expenses").alias("_expenses")
@@ -37,7 +41,8 @@ def find_numbered_expenses(
     counted = signs.of_sources(counted, sources)
     slices = SortedRows(counted, signs.SLICE).with_total_before("_expenses", "_before")
     in_slice = Window.partitionBy(*signs.SLICE).orderBy("source_row")
-    numbered = _spending(signs.join_slices(rows, slices)).withColumn(
+    join = signs.join_slices_in_order if in_order else signs.join_slices
+    numbered = _spending(join(rows, slices)).withColumn(
         "row_index", F.col("_before") + F.row_number().over(in_slice) - 1
     )
     return with_dates(clean_text(numbered.drop("_expenses", "_before")))

@@ -45,6 +45,11 @@ class KeywordMatcher:
         """The distinct rules, keywords upper-cased; empty keywords are left out."""
         return self._usable.distinct()
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the rules are small enough to be matched without a shuffle."""
+        return self._index is not None
+
     def with_hits(self, rows: DataFrame, text: str = "description") -> DataFrame:
         """Add ``hits``: every rule that hits the text, once each, the winner first."""
         if self._index is None:

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsift.functions.columns import ColumnOrName, as_column, evaluate_once
+from spendsift.functions.columns import ColumnOrName, as_column, evaluate_once, stack
 from spendsift.functions.money import parse_money
 from spendsift.functions.text import is_missing
 from spendsift.operators.cleaning import with_money_values
@@ -135,6 +135,20 @@ def join_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
     return sliced(rows).join(slices.hint("merge"), list(SLICE))
 
 
+def join_slices_in_order(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """``join_slices`` whose one shuffle also leaves the rows in order from partition to partition.
+
+    Each slice is sorted in among the rows, just ahead of its own, and hands its columns down.
+    """
+    rows = sliced(rows).dropna(subset=list(SLICE))
+    figures = F.struct(*(name for name in slices.columns if name not in SLICE))
+    both = stack([rows, slices.select(*SLICE, figures.alias("_slice"))]).repartitionByRange(*SLICE)
+    in_slice = Window.partitionBy(*SLICE).orderBy("source_row")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = both.withColumn("_slice", F.first("_slice").over(so_far))
+    return joined.dropna(subset=["source_row", "_slice"]).select("*", "_slice.*").drop("_slice")
+
+
 def with_sign_mode(
     rows: DataFrame, ratio: int = POSITIVES_PER_NEGATIVE, sources: DataFrame | None = None
 ) -> DataFrame:

@@ -32,7 +32,7 @@ from spendsift.sources.records import Step
 from spendsift.sources.starter_rules import starter_rulebook
 from spendsift.sources.statements import LOADED, load_statements
 from spendsift.storage import exists, write_text
-from spendsift.workspace import run_together, temporary_tables
+from spendsift.workspace import pin, run_together, temporary_tables
 
 SUMMARY = "merchant_summary"
 DETAILS = "group_detail_tables"
@@ -167,18 +167,29 @@ def control_totals(written: Mapping[str, DataFrame]) -> DataFrame:
 def _expense_reports(
     rows: DataFrame, rulebook: Rulebook, keep: Step, sources: DataFrame | None = None
 ) -> dict[str, Report]:
-    """All reports on raw rows, sharing one table of labelled expenses and one tally of it."""
-    labelled = rulebook.categorize(find_numbered_expenses(rows, sources=sources))
-    used = {"description_clean", "under_own_name", *summaries.DETAIL_COLUMNS, *audit.AUDITED}
-    labelled = keep(labelled.select(*(name for name in labelled.columns if name in used)))
+    """All reports on raw rows, sharing one table of labelled expenses and one tally of it.
+
+    That table is kept in order, so the reports that list expenses do not each shuffle them again.
+    """
+    expenses = find_numbered_expenses(rows, sources=sources, in_order=rulebook.keeps_order)
+    labelled = rulebook.categorize(expenses)
+    used = {*summaries.DETAIL_COLUMNS, *audit.AUDITED, "under_own_name"} - {"description"}
+    # With the texts of most varied length last, the stored rows compress better.
+    stored = [name for name in labelled.columns if name in used]
+    labelled = labelled.select(*stored, "description", "description_clean")
+    labelled = pin(labelled if rulebook.keeps_order else labelled.orderBy("row_index"))
     tallied = _stored_tally(labelled, keep)
     details = summaries.group_details(
         summaries.detail_lines(labelled), tallied, order_by=["row_index"]
     )
+    details = replace(details, in_place=summaries.details_in_place(tallied))
+    audits = audit.audit_reports(labelled, rulebook, tallied)
+    for name in ("rule_matches", "rule_misses"):
+        audits[name] = replace(audits[name], in_place=F.lit(True))
     return {
         **_spending_reports(labelled, tallied, details),
         "source_totals": summaries.source_totals(labelled),
-        **audit.audit_reports(labelled, rulebook, tallied),
+        **audits,
     }
 
 

@@ -42,6 +42,10 @@ DETAIL_COLUMNS = (
     "source_dir",
 )
 
+# Groups that are smaller, or beyond this number, would be strewn over too many small files.
+MIN_LINES_IN_PLACE = 10_000
+MAX_GROUPS_IN_PLACE = 32
+
 _GROUP_SECTIONS = ("group_slug", "category_group")
 
 
@@ -125,6 +129,21 @@ def group_details(
     return Report(_with_slug(with_totals), ["is_total", *order_by], _GROUP_SECTIONS)
 
 
+def details_in_place(tallied: DataFrame) -> Column:
+    """Which ``group_details`` need no shuffle if the expenses lie in order, for ``in_place``.
+
+    They are the expenses of the largest groups that have a folder to themselves.
+    """
+    groups = _with_slug(tallied.dropna(subset="category_group")).groupBy("group_slug").agg(
+        F.min("category_group").alias("first"),
+        F.max("category_group").alias("last"),
+        expense_count(tallied).alias("lines"),
+    )
+    large = groups.where((F.col("first") == F.col("last")) & (F.col("lines") >= MIN_LINES_IN_PLACE))
+    largest = large.orderBy(F.desc("lines"), "first").select("first").take(MAX_GROUPS_IN_PLACE)
+    return ~F.col("is_total") & F.col("category_group").isin([name for (name,) in largest])
+
+
 def write_group_details(lines: DataFrame, path: str) -> DataFrame:
     """Write the ``group_details`` and return them numbered, from one sorted copy of the lines."""
     body = _with_slug(_detail_body(lines, DETAIL_COLUMNS, POSITION)).withColumns(

@@ -47,7 +47,9 @@ class Report:
     ``sections`` names the columns that divide it into separately numbered tables. If the first
     is ``group_slug``, each slug is written to a folder of its own. ``headers`` gives columns other
     names in the files. ``places`` says that the order is by one number from 0 up to that, which
-    lets the lines be dealt out without sampling them first.
+    lets the lines be dealt out without sampling them first. ``in_place`` selects lines that are in
+    order from partition to partition, and ahead of all others of their folder. They are written
+    from where they lie, and only the others are shuffled.
     """
 
     lines: DataFrame
@@ -55,6 +57,7 @@ class Report:
     sections: Sequence[str] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
     places: int | None = None
+    in_place: Column | None = None
 
     def ordered(self) -> DataFrame:
         """The lines in report order."""
@@ -67,6 +70,10 @@ class Report:
     def write(self, path: str) -> None:
         """Write the report as the newest version of ``path``."""
         lines, order = self._with_folders(self.lines, path), [*self.sections, *self.order_by]
+        if self.in_place is not None:
+            others = lines.where(~self.in_place.eqNullSafe(True)).repartitionByRange(*order)
+            lines = lines.where(self.in_place).union(others)
+            return self._save(lines.sortWithinPartitions(*order), path)
         if self.places is None:
             return self._save(lines.orderBy(*order), path)
         files = self.places // _LINES_PER_FILE + 1

@@ -1,11 +1,61 @@
 """Long reports keep their order with few shuffles. The statements are made up for the test."""
 
+import random
+
 import pytest
 
 from spendsift.operators import ordering
+from spendsift.plans import reporting
 from spendsift.sinks.csv_reports import Report
 from spendsift.workspace import pin
-from tests.helpers import assert_same_rows, plan
+from tests.helpers import assert_same_rows, csv_lines, current, plan, rulebook, statement_rows
+
+# One large group, two that share a folder, and a small one.
+LABELS = ["Large"] * 12 + ["A B", "A/B"] * 4 + ["Small"]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("keyword_bytes", [2**20, 0])
+def test_expenses_are_listed_in_order_from_where_they_lie(
+    spark, tmp_path, monkeypatch, keyword_bytes
+):
+    saved, save = {}, Report._save
+
+    def note_and_save(report, lines, path):
+        saved[path.rsplit("/", 1)[1]] = lines
+        save(report, lines, path)
+
+    monkeypatch.setattr(Report, "_save", note_and_save)
+    monkeypatch.setattr("spendsift.operators.keywords.MAX_BROADCAST_BYTES", keyword_bytes)
+    monkeypatch.setattr("spendsift.reports.summaries.MIN_LINES_IN_PLACE", 500, raising=False)
+    rng = random.Random(4)
+    rows = [
+        {
+            "source_file": name,
+            "source_row": number,
+            "description": f"{rng.choice(['ROASTERY', 'ZZ'])} {name} {number}",
+            "category": rng.choice(LABELS),
+            "debit": "1",
+        }
+        for name, size in (("a.csv", 300), ("b.csv", 4_500), ("c.csv", 300))
+        for number in range(1, size + 1)
+    ]
+    mixed = statement_rows(spark, rng.sample(rows, len(rows)))
+    reporting.report_rows(mixed, str(tmp_path), rulebook(spark))
+
+    def descriptions(lines):
+        return [line["description"] for line in lines]
+
+    for name, word in (("rule_matches", "ROASTERY"), ("rule_misses", "ZZ")):
+        lines = csv_lines(tmp_path / name)
+        listed = [(int(line["row_index"]), line["description"]) for line in lines]
+        assert listed == [(n, text) for n, text in enumerate(descriptions(rows)) if word in text]
+        assert "Exchange" not in plan(saved[name])
+    missed = [row for row in rows if "ZZ" in row["description"]]
+    for slug, groups in {"Large": ["Large"], "A_B": ["A B", "A/B"], "Small": ["Small"]}.items():
+        tables = (descriptions(row for row in missed if row["category"] == g) for g in groups)
+        lines = csv_lines(current(tmp_path / reporting.DETAILS) / f"group_slug={slug}")
+        assert descriptions(lines) == [t for table in tables for t in (*table, "__GROUP_TOTAL__")]
 
 
 @pytest.mark.usefixtures("like_a_cluster")
