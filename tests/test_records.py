@@ -16,6 +16,7 @@ from tests.helpers import write_dataset
 
 FILE_JOBS = [
     "statements_to_reports",
+    "resume_statement_load",
     "scan_headerless",
     "enriched_files_to_reports",
 ]
