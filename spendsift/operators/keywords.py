@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ _RULE_TYPE = "struct<priority:int,category:string,keyword:string>"
 
 MAX_BROADCAST_RULES = 250_000
 MAX_BROADCAST_BYTES = 8 * 2**20
+# Matching copies its texts several times, so it takes about this much of a batch at once.
+_SLICE_BYTES = 2**20
 
 
 class KeywordMatcher:
@@ -102,35 +107,47 @@ def _build_index(rules: pa.Table) -> tuple[pa.StructArray, ahocorasick.Automaton
     return pa.array(distinct, pa.struct(rules.schema)), automaton
 
 
+def _slices(texts: pa.Array) -> list[pa.Array]:
+    """Runs of whole texts, in order. Beyond its first text, each has under ``_SLICE_BYTES``."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+    return [texts[start:end] for start, end in pairwise([0, *cuts, len(texts)])]
+
+
 def _ranked_hits(automaton: ahocorasick.Automaton, texts: pa.Array) -> Iterator[list[int]]:
-    """For each text, the places of the rules that hit it, best first and possibly repeated."""
+    """For each text, the places of the rules that hit it, once each and best first."""
     for text in texts.to_numpy(zero_copy_only=False):
-        hits = [
-            (priority, end - length, -length, place)
-            for end, entries in (automaton.iter(text) if automaton else ())
-            for priority, length, place in entries
-        ]
-        yield [hit[-1] for hit in sorted(hits)]
+        leftmost = {}
+        for end, entries in automaton.iter(text) if automaton else ():
+            for priority, length, place in entries:
+                leftmost.setdefault(place, (priority, end - length, -length, place))
+        yield sorted(leftmost, key=leftmost.get)
 
 
 def _best_hit(index: Broadcast, text: Column) -> Column:
-    @F.arrow_udf(_RULE_TYPE)
-    def best_keyword_hit(texts: pa.Array) -> pa.Array:
+    def match(texts: pa.Array) -> pa.Array:
         rules, automaton = index.value
         distinct = texts.dictionary_encode()
         best = [hits[0] if hits else None for hits in _ranked_hits(automaton, distinct.dictionary)]
         return rules.take(pa.array(best, pa.int32()).take(distinct.indices))
 
+    @F.arrow_udf(_RULE_TYPE)
+    def best_keyword_hit(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([match(part) for part in _slices(texts)])
+
     return best_keyword_hit(text)
 
 
 def _all_hits(index: Broadcast, text: Column) -> Column:
-    @F.arrow_udf(f"array<{_RULE_TYPE}>")
-    def all_keyword_hits(texts: pa.Array) -> pa.Array:
+    def match(texts: pa.Array) -> pa.Array:
         rules, automaton = index.value
         distinct = texts.fill_null("").dictionary_encode()
-        found = [list(dict.fromkeys(hits)) for hits in _ranked_hits(automaton, distinct.dictionary)]
+        found = list(_ranked_hits(automaton, distinct.dictionary))
         places = pa.array(found, pa.list_(pa.int32())).take(distinct.indices)
         return pa.ListArray.from_arrays(places.offsets, rules.take(places.values))
 
+    @F.arrow_udf(f"array<{_RULE_TYPE}>")
+    def all_keyword_hits(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([match(part) for part in _slices(texts)])
+
     return all_keyword_hits(text)
